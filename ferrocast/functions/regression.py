@@ -1,65 +1,42 @@
-"""Least-squares lines through the few yearly points of one series, without leaving the row.
-
-``points`` is always an array of structs with numeric fields ``x`` and ``y``, one per year.
-"""
+"""Ordinary least-squares lines from Spark's regression aggregates."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_NO_POINTS = "named_struct('n', 0L, 'x', 0D, 'y', 0D, 'xx', 0D, 'xy', 0D, 'yy', 0D)"
-
 
-def fit_line(points: Column) -> Column:
-    """The ordinary least-squares line of y on x.
+def fit_line(x: Column, y: Column, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the line of y on x through the rows that have both.
 
     Returns a struct of ``points``, ``slope``, ``intercept``, ``correlation``, ``mean_x`` and
     ``spread_x`` (the summed squared deviations of x). The line is null if x is constant, and the
-    correlation also if y is. Moments are updated by Welford's method on offsets from the first
-    point, so large values that barely differ keep their precision.
+    correlation also if y is.
     """
-    origin = F.get(points, 0)
-
-    def add(seen: Column, point: Column) -> Column:
-        n = seen["n"] + 1
-        dx = (point["x"] - origin["x"]).cast("double") - seen["x"]
-        dy = (point["y"] - origin["y"]).cast("double") - seen["y"]
-        weight = seen["n"] / n
-        return F.struct(
-            n.alias("n"),
-            (seen["x"] + dx / n).alias("x"),
-            (seen["y"] + dy / n).alias("y"),
-            (seen["xx"] + weight * dx * dx).alias("xx"),
-            (seen["xy"] + weight * dx * dy).alias("xy"),
-            (seen["yy"] + weight * dy * dy).alias("yy"),
-        )
-
-    def solve(seen: Column) -> Column:
-        slope = F.try_divide(seen["xy"], seen["xx"])
-        mean_x, mean_y = seen["x"] + origin["x"], seen["y"] + origin["y"]
-        return F.struct(
-            seen["n"].alias("points"),
-            slope.alias("slope"),
-            (mean_y - slope * mean_x).alias("intercept"),
-            F.try_divide(seen["xy"], F.sqrt(seen["xx"] * seen["yy"])).alias("correlation"),
-            mean_x.alias("mean_x"),
-            seen["xx"].alias("spread_x"),
-        )
 
-    return F.aggregate(points, F.expr(_NO_POINTS), add, solve)
+    def of_points(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
+
+    def varies(axis: Column, other: Column) -> Column:
+        # Judged on the values themselves, since a computed variance need not be exactly zero.
+        paired = F.when(other.isNotNull(), axis)
+        return of_points(F.min(paired)) < of_points(F.max(paired))
+
+    count, mean_x, mean_y, xx, xy, yy = (
+        of_points(moment(y, x))
+        for moment in (F.regr_count, F.regr_avgx, F.regr_avgy, F.regr_sxx, F.regr_sxy, F.regr_syy)
+    )
+    slope = F.when(varies(x, y), F.try_divide(xy, xx))
+    return F.struct(
+        count.alias("points"),
+        slope.alias("slope"),
+        (mean_y - slope * mean_x).alias("intercept"),
+        F.when(varies(x, y) & varies(y, x), F.try_divide(xy, F.sqrt(xx * yy))).alias("correlation"),
+        mean_x.alias("mean_x"),
+        xx.alias("spread_x"),
+    )
 
 
 def predict(line: Column, x: Column) -> Column:
     """The line's value at x."""
     return line["slope"] * x + line["intercept"]
-
-
-def residuals(line: Column, points: Column) -> Column:
-    """How far each point lies above the line."""
-    return F.transform(points, lambda point: point["y"] - predict(line, point["x"]))
-
-
-def sum_of_squares(values: Column) -> Column:
-    """The sum of the squares of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ferrocast.jobs.build import Build
 from ferrocast.settings import DEFAULTS, Settings
 
+_BEFORE_SPLIT = ("clean_eaf_ratios", "forecast_modeled")
+
 
 def _rebuilt(build: Build, *names: str) -> DataFrame:
     build.run(names)
@@ -63,21 +65,19 @@ def bof_eaf_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split the forecast between basic oxygen and electric arc furnaces."""
-    return _rebuilt(Build.at(spark, data_dir, output, settings), "forecast_modeled", "bof_eaf_forecast")
+    return _rebuilt(Build.at(spark, data_dir, output, settings), *_BEFORE_SPLIT, "bof_eaf_forecast")
 
 
 def raw_material_demand(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Derive the demand for iron ore, coking coal and scrap from the furnace split."""
-    return _rebuilt(Build.at(spark, data_dir, output, settings), "forecast_modeled", "raw_material_demand")
+    return _rebuilt(Build.at(spark, data_dir, output, settings), *_BEFORE_SPLIT, "raw_material_demand")
 
 
 def build_dashboard(build: Build) -> None:
     """Store the dashboard with as few other tables as possible."""
-    build.run(
-        ["forecast_modeled", "crude_steel_forecast", "bof_eaf_forecast", "global_steel_dashboard"],
-    )
+    build.run([*_BEFORE_SPLIT, "crude_steel_forecast", "bof_eaf_forecast", "global_steel_dashboard"])
 
 
 def global_steel_dashboard(

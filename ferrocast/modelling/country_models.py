@@ -1,22 +1,21 @@
 """Fitting and judging the per-country lines that the parameter sheet only states.
 
-A model's points are the years with both an indicator value (x) and a reported output (y). They fit
-in one row, so after a single join every fit runs where its row already is.
+A model's points are the years with both an indicator value (x) and a reported output (y). There is
+at most one per year, so a model's group or window is never longer than the horizon.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ferrocast.columns import MODEL_KEY
-from ferrocast.functions.regression import fit_line, predict, residuals, sum_of_squares
+from ferrocast.columns import MODEL_KEY, SERIES_KEY
+from ferrocast.functions.regression import fit_line, predict
 from ferrocast.modelling.huber import fit_huber_lines
 from ferrocast.operators.measures import route_by_correlation
-from ferrocast.operators.projections import compute_once
 from ferrocast.operators.skew import lookup
 from ferrocast.plans import gold, silver
-from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, output_by_year
+from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, output_by_year, series_years
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs
 from ferrocast.storage.layers import GOLD
@@ -25,31 +24,41 @@ from ferrocast.storage.tables import Warehouse
 FEWEST_POINTS = 8
 
 _MODEL = ("country", "indicator AS indicator_used")
+_IS_POINT = "y IS NOT NULL"
+_HAS_FIT = f"line.points >= {FEWEST_POINTS} AND line.slope IS NOT NULL"
 
 
-def fit_to_actuals(series: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Add each series' ``points`` and fitted ``line``; drop series with too few points or a constant x."""
-    points = F.expr(
-        "filter(transform(history, h -> struct(h.year AS year, h.value AS x, output[h.year] AS y)),"
-        " point -> point.y IS NOT NULL)"
+def _line(window: WindowSpec | None = None) -> Column:
+    return fit_line(F.col("x"), F.col("y"), window).alias("line")
+
+
+def _against_output(series: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
+    """The years of each series with its value ``x`` and the country's reported output ``y``, if any.
+
+    The two meet while they are one row each, so the join moves a row per series, not per year.
+    """
+    output = output_by_year(latest_actuals(inputs.steel_actuals, settings))
+    return series_years(lookup(series, output, ["country"]), settings).selectExpr(
+        "*", "output[year] AS actual_tons", "double(value) AS x", "double(actual_tons) AS y"
     )
-    paired = compute_once(lookup(series, output_by_year(actuals), ["country"]), "points", points)
-    fitted = compute_once(paired.where(F.size("points") >= FEWEST_POINTS), "line", fit_line(F.col("points")))
-    return fitted.where("line.slope IS NOT NULL")
 
 
-def _refitted(inputs: Inputs, settings: Settings) -> DataFrame:
-    """A fit for every country and indicator that the parameter sheet names, on either route."""
-    chosen = gold.driving_series(inputs.indicator_sheet, silver.clean_model_params(inputs.model_sheet, settings))
-    return fit_to_actuals(indicator_series(chosen, settings, MODEL_KEY), latest_actuals(inputs.steel_actuals, settings))
+def model_years(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """Those years for every country and indicator that the parameter sheet names, on either route."""
+    chosen = gold.driving_series(inputs.indicator_sheet, silver.named_rows(inputs.model_sheet))
+    return _against_output(indicator_series(chosen, settings, MODEL_KEY), inputs, settings)
 
 
 def fit_country_models(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refit and store each country's slope, intercept and correlation from its reported output."""
-    models = _refitted(Inputs(spark, data_dir), settings).selectExpr(
-        *_MODEL, "line.points", "line.slope", "line.intercept", "line.correlation"
+    models = (
+        model_years(Inputs(spark, data_dir), settings)
+        .groupBy(*MODEL_KEY)
+        .agg(_line())
+        .where(_HAS_FIT)
+        .selectExpr(*_MODEL, "line.points", "line.slope", "line.intercept", "line.correlation")
     )
     description = "Least-squares lines of reported output on each country's chosen indicator"
     return Warehouse(spark, output).materialize(models, GOLD, "fitted_model_params", description)
@@ -65,10 +74,14 @@ def select_best_indicator(
     """
     inputs = Inputs(spark, data_dir)
     series = indicator_series(economic_series(inputs.spread_sheet, settings), settings)
-    candidates = fit_to_actuals(series, latest_actuals(inputs.steel_actuals, settings))
     preference = F.struct(-F.col("corr"), "indicator", F.col("sector").isNull(), "sector")
     winners = (
-        candidates.withColumn("corr", F.round("line.correlation", 9))
+        _against_output(series, inputs, settings)
+        .where(_IS_POINT)
+        .groupBy(*SERIES_KEY)
+        .agg(_line())
+        .where(f"{_HAS_FIT} AND line.correlation IS NOT NULL")
+        .withColumn("corr", F.round("line.correlation", 9))
         .groupBy("country")
         .agg(
             F.min_by(F.struct("indicator", "sector", "corr", "line"), preference).alias("best"),
@@ -89,37 +102,31 @@ def select_best_indicator(
 
 def backtest_country_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict each reported year from a line fitted only on earlier years, beside repeating the last figure."""
-    trials = (
-        _refitted(Inputs(spark, data_dir), settings)
-        .select(*MODEL_KEY, "points", F.posexplode("points").alias("earlier", "point"))
-        .where(F.col("earlier") >= FEWEST_POINTS)
-    )
+    in_time = Window.partitionBy(*MODEL_KEY).orderBy("year")
+    earlier_line = _line(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        compute_once(trials, "line", fit_line(F.slice("points", 1, F.col("earlier"))))
-        .where("line.slope IS NOT NULL")
-        .withColumn("predicted_tons", predict(F.col("line"), F.col("point.x")))
-        .selectExpr(
-            *_MODEL,
-            "point.year",
-            "line.points AS training_points",
-            "predicted_tons",
-            "point.y AS actual_tons",
-            "points[earlier - 1].y AS naive_tons",
-        )
+        model_years(Inputs(spark, data_dir), settings)
+        .where(_IS_POINT)
+        .select("*", earlier_line, F.lag("actual_tons").over(in_time).alias("naive_tons"))
+        .where(_HAS_FIT)
+        .withColumn("predicted_tons", predict(F.col("line"), F.col("x")))
+        .selectExpr(*_MODEL, "year", "line.points AS training_points", "predicted_tons", "actual_tons", "naive_tons")
     )
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the years after each refitted model's last point, with a band of two standard errors."""
-    line, x, n = F.col("line"), F.col("value"), F.col("line.points")
-    variance = sum_of_squares(residuals(line, F.col("points"))) / (n - 2)
-    standard_error = F.sqrt(F.col("variance") * (1 + 1 / n + (x - line["mean_x"]) ** 2 / line["spread_x"]))
+    model = Window.partitionBy(*MODEL_KEY)
+    line, x, y, n = F.col("line"), F.col("x"), F.col("y"), F.col("line.points")
+    variance = F.sum((y - F.col("predicted_tons")) ** 2).over(model) / (n - 2)
+    last_point = F.max(F.when(y.isNotNull(), F.col("year"))).over(model)
     return (
-        _refitted(Inputs(spark, data_dir), settings)
-        .withColumns({"variance": variance, "last_point": F.element_at("points.year", -1)})
-        .select(*MODEL_KEY, "line", "variance", "last_point", F.inline("history"))
+        model_years(Inputs(spark, data_dir), settings)
+        .select("*", _line(model), last_point.alias("last_point"))
+        .where(_HAS_FIT)
+        .withColumn("predicted_tons", predict(line, x))
+        .withColumn("standard_error", F.sqrt(variance * (1 + 1 / n + (x - line["mean_x"]) ** 2 / line["spread_x"])))
         .where("year > last_point")
-        .withColumns({"predicted_tons": predict(line, x), "standard_error": standard_error})
         .selectExpr(
             *_MODEL,
             "year",
@@ -134,6 +141,12 @@ def forecast_intervals(spark: SparkSession, data_dir: str, settings: Settings =
 def robust_country_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refit the country models under Huber's loss, so slipped decimals and outage years weigh less."""
     huber = F.pandas_udf(fit_huber_lines, "delta double, slope double, intercept double, loss double")
-    xs, ys = (F.col(f"points.{axis}").cast("array<double>") for axis in "xy")
-    refitted = _refitted(Inputs(spark, data_dir), settings).withColumn("robust", huber(xs, ys))
-    return refitted.selectExpr(*_MODEL, "line.points", "robust.*")
+    return (
+        model_years(Inputs(spark, data_dir), settings)
+        .where(_IS_POINT)
+        .groupBy(*MODEL_KEY)
+        .agg(_line(), F.sort_array(F.collect_list(F.struct("year", "x", "y"))).alias("history"))
+        .where(_HAS_FIT)
+        .withColumn("robust", huber("history.x", "history.y"))
+        .selectExpr(*_MODEL, "line.points", "robust.*")
+    )

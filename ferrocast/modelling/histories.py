@@ -21,9 +21,11 @@ DAMPING = 0.9
 SMOOTHING_WEIGHTS = (0.2, 0.4, 0.6, 0.8)
 
 
-def _years_after(df: DataFrame, last: str, settings: Settings) -> DataFrame:
-    remaining = F.sequence(F.col(last) + 1, F.lit(settings.last_year))
-    return df.where(F.col(last) < settings.last_year).withColumn("year", F.explode(remaining))
+def _years_after(histories: DataFrame, settings: Settings) -> DataFrame:
+    """Repeat each row for every ``year`` of the horizon after its ``last_year``."""
+    last = F.col("last_year")
+    remaining = F.sequence(last + 1, F.lit(settings.last_year))
+    return histories.where(last < settings.last_year).withColumn("year", F.explode(remaining))
 
 
 def _smooth(tons: Column, weights: Column) -> Column:
@@ -62,7 +64,7 @@ def smoothed_fallback_forecast(spark: SparkSession, data_dir: str, settings: Set
     grid = ", ".join(f"struct({a}D AS alpha, {b}D AS beta)" for a in SMOOTHING_WEIGHTS for b in SMOOTHING_WEIGHTS)
     best = F.array_min(F.transform(F.expr(f"array({grid})"), lambda weights: _smooth(F.col("run"), weights)))
     damped_years = DAMPING * (1 - DAMPING ** (F.col("year") - F.col("last_year"))) / (1 - DAMPING)
-    return _years_after(compute_once(runs, "fit", best), "last_year", settings).select(
+    return _years_after(compute_once(runs, "fit", best), settings).select(
         "country", "year", "fit.alpha", "fit.beta", (F.col("fit.level") + F.col("fit.trend") * damped_years).alias(TONS)
     )
 
@@ -70,15 +72,14 @@ def smoothed_fallback_forecast(spark: SparkSession, data_dir: str, settings: Set
 def eaf_adoption_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Project each country's reported electric-arc share along an S-curve: a line in the log-odds."""
     electric = F.col("eaf_tons_thousands")
-    log_odds = F.log(over_positive(electric, F.col(TONS) - electric))
-    point = F.struct(F.col("year").alias("x"), log_odds.alias("y"))
-    histories = (
+    curves = (
         latest_actuals(Inputs(spark, data_dir).steel_actuals, settings)
         .where((electric > 0) & (electric < F.col(TONS)))
+        .withColumn("log_odds", F.log(over_positive(electric, F.col(TONS) - electric)))
         .groupBy("country")
-        .agg(F.sort_array(F.collect_list(point)).alias("history"), F.max("year").alias("last_year"))
-        .where(F.size("history") >= FEWEST_YEARS)
+        .agg(fit_line(F.col("year"), F.col("log_odds")).alias("line"), F.max("year").alias("last_year"))
+        .where(F.col("line.points") >= FEWEST_YEARS)
     )
-    curves = compute_once(histories, "line", fit_line(F.col("history")))
     share = 1 / (1 + F.exp(-predict(F.col("line"), F.col("year"))))
-    return _years_after(curves, "last_year", settings).select("country", "year", "line.points", share.alias("eaf_ratio"))
+    projected = _years_after(curves, settings)
+    return projected.select("country", "year", "line.points", share.alias("eaf_ratio"))

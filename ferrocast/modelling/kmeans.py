@@ -9,64 +9,70 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ferrocast.functions.arithmetic import repeatable_sum
+from ferrocast.functions.arithmetic import repeatable_mean
+from ferrocast.operators.projections import compute_once
 
 Vector = Sequence[float]
 
 
-def _squared_distances(centres: Sequence[Vector]) -> list[str]:
-    return [" + ".join(f"pow(vector[{i}] - {x!r}D, 2)" for i, x in enumerate(centre)) for centre in centres]
-
-
-def _assign(points: DataFrame, centres: Sequence[Vector]) -> DataFrame:
-    """Add ``nearest``, the position of the closest centre, and the squared distance ``gap`` to it."""
+def _with_gaps(points: DataFrame, centres: Sequence[Vector]) -> DataFrame:
+    """Add ``gaps``, the squared distance to each centre, and ``nearest``, the position of the smallest."""
+    width = len(centres[0])
+    coordinates = ", ".join(f"{x!r}D" for centre in centres for x in centre)
+    gaps = ", ".join(
+        " + ".join(f"pow(vector[{i}] - centres[{number * width + i}], 2)" for i in range(width))
+        for number in range(len(centres))
+    )
+    # As data instead of literals, new centres do not make Spark compile new code at every step.
     return (
-        points.withColumn("gaps", F.expr(f"array({', '.join(_squared_distances(centres))})"))
-        .selectExpr("*", "array_min(gaps) AS gap", "int(array_position(gaps, array_min(gaps)) - 1) AS nearest")
-        .drop("gaps")
+        compute_once(points, "centres", F.expr(f"array({coordinates})"))
+        .selectExpr("* EXCEPT (centres)", f"array({gaps}) AS gaps")
+        .selectExpr("*", "int(array_position(gaps, array_min(gaps)) - 1) AS nearest")
     )
 
 
-def _clusters(assigned: DataFrame, width: int) -> list[Row]:
-    """Per non-empty ``nearest``: its ``size``, its ``mean`` and how many members ``moved`` into it."""
-    mean = F.array(*(repeatable_sum(F.col("vector")[i]) / F.count("*") for i in range(width)))
-    moved = F.count_if(F.col("cluster") != F.col("nearest"))
-    summary = assigned.groupBy("nearest").agg(F.count("*").alias("size"), mean.alias("mean"), moved.alias("moved"))
-    return sorted(summary.collect())
-
-
 def refine_clusters(
-    points: DataFrame, count: int, width: int, tolerance: float = 0.02, most_steps: int = 200
+    points: DataFrame, count: int, width: int, tolerance: float = 0.03, most_steps: int = 200
 ) -> tuple[DataFrame, list[Vector]]:
     """Improve the ``cluster`` (from 0) of each ``vector`` until few points would rather be elsewhere.
 
     Returns the points with their ``cluster`` and ``distance`` to its mean, and the means. There are
     ``count`` clusters unless there are fewer distinct vectors.
     """
-    clusters = _clusters(points.withColumn("nearest", F.col("cluster")), width)
+    axes = [F.col("vector")[i] for i in range(width)]
+    summary = (
+        F.count("*").alias("size"),
+        F.count_if(F.col("cluster") != F.col("nearest")).alias("arrivals"),
+        F.array(*map(repeatable_mean, axes)).alias("centre"),
+        F.array(*map(F.avg, axes)).alias("mean"),
+    )
+
+    def by_nearest(assigned: DataFrame) -> list[Row]:
+        return sorted(assigned.groupBy("nearest").agg(*summary).collect())
+
+    current, clusters = points, by_nearest(points.withColumn("nearest", F.col("cluster")))
     if not clusters:
         return points.withColumn("distance", F.lit(0.0)), []
-    population = sum(cluster.size for cluster in clusters)
-    current = points
+    allowed_moves = tolerance * sum(cluster.size for cluster in clusters)
     for _ in range(most_steps):
-        centres = [cluster.mean for cluster in clusters]
-        proposed = _clusters(_assign(current, centres), width)
-        if len(proposed) == count and sum(cluster.moved for cluster in proposed) <= tolerance * population:
+        centres = [cluster.centre for cluster in clusters]
+        proposed = by_nearest(_with_gaps(current, centres))
+        if len(proposed) == count and sum(cluster.arrivals for cluster in proposed) <= allowed_moves:
             break
         # A centre that attracts nobody gives way to the point that is served worst.
         while len(proposed) < count:
             centres = [centres[cluster.nearest] for cluster in proposed]
-            gap, farthest = _assign(current, centres).agg(F.max(F.struct("gap", "vector"))).first()[0]
+            gap, farthest = _with_gaps(current, centres).selectExpr("max(struct(array_min(gaps), vector))").first()[0]
             if gap == 0:
                 break
             centres.append(farthest)
-            proposed = _clusters(_assign(current, centres), width)
-        current = _assign(points, centres).withColumn("cluster", F.col("nearest")).drop("nearest", "gap")
+            proposed = by_nearest(_with_gaps(current, centres))
+        current = _with_gaps(points, centres).selectExpr("* EXCEPT (cluster, gaps, nearest)", "nearest AS cluster")
         clusters = proposed
         if len(clusters) < count:
             break
     means = [cluster.mean for cluster in clusters]
-    return current.withColumn("distance", F.expr(f"sqrt(array({', '.join(_squared_distances(means))})[cluster])")), means
+    return _with_gaps(current, means).selectExpr("* EXCEPT (gaps, nearest)", "sqrt(gaps[cluster]) AS distance"), means

@@ -13,11 +13,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferrocast.columns import COUNTRY_YEAR, TONS
-from ferrocast.functions.arithmetic import or_zero, repeatable_sum
-from ferrocast.operators.projections import compute_once
+from ferrocast.columns import COUNTRY_YEAR, SERIES_KEY, TONS
+from ferrocast.functions.arithmetic import or_zero, repeatable_mean, repeatable_sum
 from ferrocast.operators.skew import lookup
-from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, output_by_year, with_log_growth
+from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, output_by_year, yearly_log_growth
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs
 from ferrocast.storage.layers import GOLD
@@ -38,16 +37,19 @@ _OUTAGE = 0.3
 # A slight ridge penalty keeps the fit defined when there are few examples or none.
 _RIDGE = 1e-3
 
+_OUTPUT_GROWTH = "ln(try_divide(double(output[year]), double(output[year - 1])))"
 
-def _tracking_weights(series: DataFrame) -> DataFrame:
-    """Add ``weight``, which rises as the series' growth stays closer to that of the ``output``."""
-    output_growth = "ln(try_divide(double(output[s.year]), double(output[s.year - 1])))"
-    misses = F.expr(f"array_compact(transform(steps, s -> abs(s.growth - {output_growth})))")
-    summed = F.aggregate(
-        "misses", F.lit(_PRIOR_YEARS * _PRIOR_MISS), lambda so_far, miss: so_far + F.least(miss, F.lit(_OUTAGE))
+
+def _tracking_weights(series: DataFrame, settings: Settings) -> DataFrame:
+    """Each series' ``weight``, which rises as its growth stays closer to that of the country's ``output``."""
+    miss = F.when(F.col("miss") > _OUTAGE, _OUTAGE).otherwise(F.col("miss"))
+    typical_miss = (or_zero(repeatable_sum(miss)) + _PRIOR_YEARS * _PRIOR_MISS) / (F.count(miss) + _PRIOR_YEARS)
+    return (
+        yearly_log_growth(series, settings)
+        .withColumn("miss", F.expr(f"abs(growth - {_OUTPUT_GROWTH})"))
+        .groupBy(*SERIES_KEY)
+        .agg(((_PRIOR_MISS / typical_miss) ** _SHARPNESS).alias("weight"))
     )
-    typical_miss = summed / (F.size("misses") + _PRIOR_YEARS)
-    return compute_once(series, "misses", misses).withColumn("weight", (_PRIOR_MISS / typical_miss) ** _SHARPNESS)
 
 
 def growth_examples(sheet: DataFrame, known: DataFrame, last_label: int, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,21 +58,19 @@ def growth_examples(sheet: DataFrame, known: DataFrame, last_label: int, setting
     ``known`` holds the actuals that the model may see.
     """
     output = output_by_year(known)
-    series = lookup(indicator_series(economic_series(sheet, settings), settings), output, ["country"])
+    series = indicator_series(economic_series(sheet, settings), settings)
+    weights = _tracking_weights(lookup(series, output, ["country"]), settings)
     growth, weight = F.col("growth"), F.col("weight")
     signals = (
-        _tracking_weights(with_log_growth(series))
-        .select("country", "weight", F.inline("steps"))
+        yearly_log_growth(lookup(series, weights, SERIES_KEY, nulls_match=True), settings)
         .groupBy(*COUNTRY_YEAR)
         .agg(
             (repeatable_sum(weight * growth) / repeatable_sum(weight)).alias("tracked"),
-            (repeatable_sum(growth) / F.count("*")).alias("mean"),
+            repeatable_mean(growth).alias("mean"),
         )
     )
     years = output.withColumn("year", F.explode(F.lit(list(settings.years)))).selectExpr(
-        *COUNTRY_YEAR,
-        f"output[{last_label}] AS base_tons",
-        "ln(try_divide(double(output[year]), double(output[year - 1]))) AS label",
+        *COUNTRY_YEAR, f"output[{last_label}] AS base_tons", f"{_OUTPUT_GROWTH} AS label"
     )
     return years.join(signals, list(COUNTRY_YEAR), "left").select(
         *years.columns,

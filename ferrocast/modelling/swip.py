@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferrocast.columns import COUNTRY_YEAR, FALLBACK_ROUTE, MODEL_ROUTE, TONS
-from ferrocast.functions.arithmetic import amount, repeatable_sum
+from ferrocast.functions.arithmetic import amount, or_zero, repeatable_mean
 from ferrocast.operators.filters import select_series
 from ferrocast.operators.measures import constant_forecast
 from ferrocast.operators.unions import union_all
 from ferrocast.plans.facts import modeled_extremes
-from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, with_log_growth
+from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, yearly_log_growth
 from ferrocast.plans.silver import clean_model_params
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs
@@ -40,23 +40,19 @@ _ANCHOR_YEARS = 3
 
 def index_growth(sheet: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each country-year's ``growth`` of the index, as a logarithm, over the industries that have data."""
-    division = F.floor("nace_code")
-    industry = F.coalesce(
-        *(
-            F.when(division.isin(*divisions), F.struct(F.lit(name).alias("name"), F.lit(share).alias("share")))
-            for name, (divisions, share) in STEEL_USERS.items()
-        )
-    )
     activity = select_series(economic_series(sheet, settings), "indicator", ACTIVITY_KEYWORDS)
-    series = indicator_series(activity, settings).withColumn("industry", industry).where("industry IS NOT NULL")
-    growth, share = F.col("growth"), F.col("share")
+    series = indicator_series(activity, settings).withColumn("division", F.floor("nace_code").cast("bigint"))
+    covered = F.col("division").isin([division for divisions, _ in STEEL_USERS.values() for division in divisions])
+
+    weighted_growth, weight = F.lit(0.0), F.lit(0.0)
+    for divisions, share in STEEL_USERS.values():
+        industry_growth = repeatable_mean(F.when(F.col("division").isin(*divisions), F.col("growth")))
+        weighted_growth += share * or_zero(industry_growth)
+        weight += F.when(industry_growth.isNotNull(), share).otherwise(0.0)
     return (
-        with_log_growth(series)
-        .select("country", "industry.*", F.inline("steps"))
-        .groupBy(*COUNTRY_YEAR, "name", "share")
-        .agg((repeatable_sum(growth) / F.count("*")).alias("growth"))
+        yearly_log_growth(series.where(covered), settings)
         .groupBy(*COUNTRY_YEAR)
-        .agg((repeatable_sum(share * growth) / repeatable_sum(share)).alias("growth"))
+        .agg((weighted_growth / weight).alias("growth"))
     )
 
 
@@ -99,7 +95,7 @@ def swip_index_forecast(spark: SparkSession, data_dir: str, settings: Settings =
         (F.col("primary_indicator") == FALLBACK_ROUTE) | (F.col("swip_flag") == FALLBACK_ROUTE)
     )
     own = stage(index_growth(inputs.spread_sheet, settings))
-    world = own.groupBy("year").agg((repeatable_sum(F.col("growth")) / F.count("*")).alias("world_growth"))
+    world = own.groupBy("year").agg(repeatable_mean(F.col("growth")).alias("world_growth"))
     country = Window.partitionBy("country")
 
     def relative_to(year: Column | int) -> Column:

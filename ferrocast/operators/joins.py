@@ -42,39 +42,21 @@ def exclude_keys(df: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]
     return lookup(df, taken.distinct(), keys, "left_anti")
 
 
-def join_facts(
-    base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], block_rows: int = 128
-) -> DataFrame:
+def join_facts(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], fan_out: int = 32) -> DataFrame:
     """Left-join several tables on one key, giving every combination of their rows.
 
     The extra column ``first_match`` is true once per base row: on its combination with the
     smallest row of each other table (ascending by column, nulls last).
 
-    A key with n rows in each of three tables has n**3 combinations, so the danger is the output,
-    long before n itself is large. The other tables therefore travel in blocks of at most
-    ``block_rows`` rows; combinations of blocks are spread over the cluster and only then unpacked.
+    A key with n rows in each of three tables has n**3 combinations, so the output is a danger long
+    before n is. Rows are therefore ranked before they are combined, and the joins are salted.
     """
-    keys = list(keys)
-    blocks = [f"_block{number}" for number in range(len(others))]
-    joined = base.withColumn("_row", F.row_number().over(Window.partitionBy(keys).orderBy(base.columns)))
-    for block, other in zip(blocks, others):
-        joined = joined.join(_in_blocks(other, keys, block, block_rows), keys, "left")
-
-    rows = joined.repartition(*keys, "_row", *(f"{block}_number" for block in blocks))
-    measures, first_match = [], F.lit(True)
-    for block in blocks:
-        rows = rows.withColumn(block, F.explode_outer(block))
-        measures.append(f"{block}.measures.*")
-        first_match &= F.coalesce(F.col(f"{block}.place") == 0, F.lit(True))
-    return rows.select(*base.columns, *measures, first_match.alias("first_match"))
-
-
-def _in_blocks(df: DataFrame, keys: list[str], name: str, block_rows: int) -> DataFrame:
-    measures = [column for column in df.columns if column not in keys]
-    ascending = Window.partitionBy(keys).orderBy(*map(F.asc_nulls_last, measures))
-    placed = require_values(df, keys).select(
-        *keys, (F.row_number().over(ascending) - 1).alias("place"), F.struct(*measures).alias("measures")
-    )
-    return placed.groupBy(*keys, F.floor(F.col("place") / block_rows).alias(f"{name}_number")).agg(
-        F.collect_list(F.struct("place", "measures")).alias(name)
-    )
+    rows = base.withColumn("first_match", F.lit(True))
+    for other in others:
+        measures = [name for name in other.columns if name not in keys]
+        ascending = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, measures))
+        ranked = require_values(other, keys).withColumn("_place", F.row_number().over(ascending))
+        rows = salted_join(rows, ranked, keys, "left", fan_out).selectExpr(
+            "* EXCEPT (first_match, _place)", "first_match AND coalesce(_place, 1) = 1 AS first_match"
+        )
+    return rows

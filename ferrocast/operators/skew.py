@@ -33,33 +33,39 @@ def lookup(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", fan_out: int = 256
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", fan_out: int = 64
 ) -> DataFrame:
     """An inner or left join for keys that may repeat on both sides.
 
-    Such a key can have small inputs and a huge output, which adaptive execution does not notice.
-    A key with more than ``fan_out`` right rows is therefore cut into parts of about that size, and
-    its left rows visit every part. Every matching pair still comes out exactly once.
+    Such a key can have small inputs and a huge output, which adaptive execution does not notice. So
+    the right side's keys are counted first. One with more than ``fan_out`` rows is cut into parts of
+    about that size, and its left rows visit every part. Every matching pair still comes out once.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
     keys = list(keys)
-    right = require_values(right, keys)
-    crowded = F.broadcast(
-        right.groupBy(keys)
-        .agg(F.ceil(F.count("*") / fan_out).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), *keys)
-        .limit(_MOST_SALTED_KEYS)
-    )
-    parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(_MOST_PARTS))
+    crowded = _crowded_keys(right, keys, fan_out)
+    if crowded is None:
+        return left.join(right, keys, how)
+
+    parts = F.coalesce("_parts", F.lit(1))
     # The salt depends on a row's content and input partition but not on its position, so a task
     # that is run again sends every row where it went before.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *right.columns), parts)
-    divided = right.join(crowded, keys, "left").select(*right.columns, salt.alias("_part"))
+    divided = right.join(crowded, keys, "left").select(*right.columns, salt.alias("_part"), F.lit(True).alias("_met"))
     visiting = left.join(crowded, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    joined = lookup(visiting, divided.withColumn("_matched", F.lit(True)), [*keys, "_part"], how)
-    if how == "left":
-        # A crowded key has matches by definition, even where one of its parts came out empty.
-        joined = joined.where(F.col("_parts").isNull() | F.col("_matched"))
-    return joined.drop("_parts", "_part", "_matched")
+    # A broadcast join would leave all of a key's parts in the task that reads its left rows.
+    joined = visiting.join(divided.hint("merge"), [*keys, "_part"], how)
+    # A crowded key has matches by definition, even where one of its parts came out empty.
+    return joined.where("_met OR _parts IS NULL").drop("_parts", "_part", "_met")
+
+
+def _crowded_keys(rows: DataFrame, keys: list[str], fan_out: int) -> DataFrame | None:
+    """The keys with more than ``fan_out`` rows and their number of ``_parts``, ready to broadcast."""
+    counted = (
+        require_values(rows, keys)
+        .groupBy(keys)
+        .agg(F.least(F.ceil(F.count("*") / fan_out), F.lit(_MOST_PARTS)).alias("_parts"))
+    )
+    worst = counted.where("_parts > 1").orderBy(F.desc("_parts")).limit(_MOST_SALTED_KEYS).collect()
+    return F.broadcast(rows.sparkSession.createDataFrame(worst, counted.schema)) if worst else None

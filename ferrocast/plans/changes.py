@@ -6,7 +6,7 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrocast.columns import COUNTRY_YEAR, RAW_SERIES_KEY
@@ -59,22 +59,24 @@ class ChangeFeed:
         rows = self.usable(changes).select(*by, *self.target_schema, *self.order)
         return latest_per_key(rows, [*by, *self.key], self.order)
 
-    def snapshots(self, target: DataFrame, changes: DataFrame, known_from: Column, count: int) -> DataFrame:
-        """The target's rows in each of ``count`` successive states, numbered from 0 in ``snapshot``.
+    def timeline(self, target: DataFrame, changes: DataFrame, known_from: Column, count: int) -> DataFrame:
+        """The target's rows over ``count`` successive snapshots, numbered from 0.
 
-        ``known_from`` gives the first snapshot that includes a change. All states come from one
-        pass over the target.
+        ``known_from`` gives the first snapshot that includes a change. Each row appears once, with
+        the snapshots that hold it: from ``since`` up to, but not including, ``until``.
         """
-        every_snapshot = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-        known = self.usable(changes).withColumn("known_from", known_from)
-        changed = self.winners(known.withColumn("snapshot", every_snapshot).where("snapshot >= known_from"), "snapshot")
-        first_change = known.groupBy(*self.key).agg(F.min("known_from").alias("replaced_from"))
-        untouched = (
-            lookup(target, first_change, self.key, "left", nulls_match=True)
-            .withColumn("snapshot", every_snapshot)
-            .where("replaced_from IS NULL OR snapshot < replaced_from")
+        known = self.usable(changes).withColumn("since", known_from).where(F.col("since") < count)
+        rank, arrivals = F.struct(*self.order), Window.partitionBy(*self.key).orderBy("since")
+        changed = (
+            self.winners(known, "since")
+            .withColumn("takes_over", rank == F.max(rank).over(arrivals))
+            .where("takes_over")
+            .withColumn("until", F.lead("since", default=count).over(arrivals))
+            .drop("takes_over", *self.order)
         )
-        return untouched.drop("replaced_from").unionByName(changed.drop(*self.order))
+        first_change = known.groupBy(*self.key).agg(F.min("since").alias("until"))
+        imported = lookup(target, first_change, self.key, "left", nulls_match=True).fillna({"until": count})
+        return imported.withColumn("since", F.lit(0)).where("since < until").unionByName(changed)
 
 
 # An edit with a null tonnage withdraws the override.

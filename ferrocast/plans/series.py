@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrocast.columns import COUNTRY_YEAR, SERIES_KEY, TONS
+from ferrocast.functions.arithmetic import over_positive
 from ferrocast.functions.cells import parse_noisy_number
 from ferrocast.functions.labels import mentions
 from ferrocast.operators.filters import require_values
-from ferrocast.operators.projections import compute_once
 from ferrocast.operators.reshape import year_column
 from ferrocast.plans.gold import stated_tonnages
 from ferrocast.plans.silver import country_series
@@ -35,29 +35,45 @@ def horizon_values(settings: Settings = DEFAULTS) -> Column:
 def indicator_series(
     sheet: DataFrame, settings: Settings = DEFAULTS, key: Sequence[str] = SERIES_KEY, combine: str = "min"
 ) -> DataFrame:
-    """One row per series with ``history``, its ``year`` and ``value`` pairs in order of time.
+    """One row per series with ``figures``, one per year of the horizon, and the years ``stated`` there.
 
     Where sheet rows repeat a series, the aggregate ``combine`` settles each year, by default on the
     smallest value. ``nace_code`` is the smallest among the rows that have any value.
     """
     rows = country_series(sheet).select(*key, "nace_code", horizon_values(settings).alias("cells"))
-    yearly = ", ".join(
-        f"named_struct('year', {year}, 'value', {combine}(cells[{position}]))"
-        for position, year in enumerate(settings.years)
-    )
-    series = rows.groupBy(*key).agg(
+    figures = {year: f"{combine}(cells[{position}])" for position, year in enumerate(settings.years)}
+    stated = (f"nvl2({figure}, {year}, 0)" for year, figure in figures.items())
+    return rows.groupBy(*key).agg(
         F.min(F.when(F.array_max("cells").isNotNull(), F.col("nace_code"))).alias("nace_code"),
-        F.expr(f"array({yearly})").alias("history"),
+        F.expr(f"array({', '.join(figures.values())}) AS figures"),
+        F.expr(f"array_remove(array({', '.join(stated)}), 0) AS stated"),
     )
-    return compute_once(series, "history", F.filter("history", lambda point: point["value"].isNotNull()))
 
 
-def series_years(series: DataFrame) -> DataFrame:
-    """A row per series and year with a value. ``before`` and ``after`` are the nearest other such years."""
+def series_years(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A row per series and ``year`` with a ``value``.
+
+    ``year_before``, ``value_before``, ``year_after`` and ``value_after`` are the nearest other such years.
+    """
+    years = series.select("*", F.posexplode("stated").alias("position", "year")).selectExpr(
+        "*", "get(stated, position - 1) AS year_before", "get(stated, position + 1) AS year_after"
+    )
+    values = (f"figures[year{side} - {settings.first_year}] AS value{side}" for side in ("", "_before", "_after"))
+    return years.selectExpr("* EXCEPT (figures, stated, position)", *values)
+
+
+def yearly_log_growth(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A row per series and ``year`` with its ``growth`` in that year, as a logarithm.
+
+    Growth across a gap is spread evenly over its years. A step that more than doubles or halves the
+    series is taken for a typing error and left out, as is one to or from a value that is not positive.
+    """
     return (
-        series.select("*", F.posexplode("history").alias("position", "point"))
-        .selectExpr("*", "point.*", "get(history, position - 1) AS before", "get(history, position + 1) AS after")
-        .drop("history", "position", "point")
+        series_years(series, settings)
+        .withColumn("factor", over_positive("value", "value_before"))
+        .where("factor BETWEEN 0.5 AND 2")
+        .withColumn("growth", F.log("factor") / (F.col("year") - F.col("year_before")))
+        .withColumn("year", F.explode(F.sequence(F.col("year_before") + 1, "year")))
     )
 
 
@@ -85,21 +101,3 @@ def output_by_year(actuals: DataFrame) -> DataFrame:
 def economic_series(sheet: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The sheet rows that could explain steel output: named indicators other than furnace shares."""
     return sheet.where(~mentions(F.col("indicator"), settings.eaf_keywords))
-
-
-def with_log_growth(series: DataFrame) -> DataFrame:
-    """Replace ``history`` by ``steps``: each ``year`` with the series' ``growth`` in it, as a logarithm.
-
-    Growth across a gap is spread evenly over its years. A step that more than doubles or halves the
-    series is taken for a typing error and left out, as is one to or from a value that is not positive.
-    """
-    positive = compute_once(series, "history", F.expr("filter(history, h -> h.value > 0)"))
-    moves = (
-        "transform(history, (h, i) -> struct(get(history, i - 1).year AS since, h.year AS until,"
-        " ln(double(h.value) / double(get(history, i - 1).value)) AS change))"
-    )
-    steps = (
-        f"flatten(transform(filter({moves}, move -> abs(move.change) <= ln(2)), move -> transform("
-        "sequence(move.since + 1, move.until), year -> struct(year, move.change / (move.until - move.since) AS growth))))"
-    )
-    return compute_once(positive, "steps", F.expr(steps)).drop("history")

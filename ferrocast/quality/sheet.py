@@ -118,7 +118,7 @@ def world_total_reconciliation(spark: SparkSession, data_dir: str, settings: Set
     )
     totalled = keep_keys(inputs.indicator_sheet, stated, ["indicator"])
     summed = (
-        series_years(indicator_series(totalled, settings, MODEL_KEY, combine="sum"))
+        series_years(indicator_series(totalled, settings, MODEL_KEY, combine="sum"), settings)
         .groupBy("indicator", "year")
         .agg(total("value").alias("country_total"), F.count("*").alias("countries"))
     )
@@ -141,20 +141,11 @@ def indicator_spikes(
     A year is flagged if it is more than ``factor`` times above, or below, both of the calendar years
     beside it. Those must be positive.
     """
-    value, before, after = F.col("value"), F.col("before.value"), F.col("after.value")
-    direction = F.when(value > F.greatest(before, after) * factor, "up").when(
-        value * factor < F.least(before, after), "down"
-    )
+    value, neighbours = F.col("value"), ("value_before", "value_after")
+    direction = F.when(value > F.greatest(*neighbours) * factor, "up").when(value * factor < F.least(*neighbours), "down")
     return (
-        series_years(indicator_series(Inputs(spark, data_dir).spread_sheet, settings))
-        .where("before.year = year - 1 AND after.year = year + 1 AND before.value > 0 AND after.value > 0")
-        .select(
-            *SERIES_KEY,
-            "year",
-            "value",
-            before.alias("value_before"),
-            after.alias("value_after"),
-            direction.alias("direction"),
-        )
+        series_years(indicator_series(Inputs(spark, data_dir).spread_sheet, settings), settings)
+        .where("year_before = year - 1 AND year_after = year + 1 AND value_before > 0 AND value_after > 0")
+        .select(*SERIES_KEY, "year", "value", *neighbours, direction.alias("direction"))
         .where("direction IS NOT NULL")
     )

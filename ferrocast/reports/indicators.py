@@ -14,21 +14,19 @@ from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs
 
 
-def yearly_growth(series: DataFrame) -> DataFrame:
+def yearly_growth(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each year of each series with its change and growth since the latest earlier year with a value."""
-    change = F.col("value") - F.col("before.value")
-    return series_years(series).withColumns(
-        {
-            "previous_year": F.col("before.year"),
-            "value_change": change.cast(TOTAL),
-            "growth_rate": over_positive(change, "before.value"),
-        }
+    change = F.col("value") - F.col("value_before")
+    return (
+        series_years(series, settings)
+        .withColumnRenamed("year_before", "previous_year")
+        .withColumns({"value_change": change.cast(TOTAL), "growth_rate": over_positive(change, "value_before")})
     )
 
 
 def indicator_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the change and growth of every series from one stated year to the next, even across gaps."""
-    growth = yearly_growth(indicator_series(Inputs(spark, data_dir).spread_sheet, settings))
+    growth = yearly_growth(indicator_series(Inputs(spark, data_dir).spread_sheet, settings), settings)
     return growth.select(*SERIES_KEY, "year", "value", "previous_year", "value_change", "growth_rate")
 
 
@@ -38,8 +36,8 @@ def sector_growth_rollup(spark: SparkSession, data_dir: str, settings: Settings
     group = ["region", "indicator", "nace_division", "year"]
     series = attach_region(indicator_series(inputs.spread_sheet, settings), inputs.country_regions)
     growth = (
-        yearly_growth(series.withColumn("nace_division", F.floor("nace_code").cast("bigint")))
-        .where("previous_year = year - 1 AND before.value > 0")
+        yearly_growth(series.withColumn("nace_division", F.floor("nace_code").cast("bigint")), settings)
+        .where("previous_year = year - 1 AND value_before > 0")
         .select(*group, "growth_rate")
     )
     counts = [F.count("*").alias("series_count"), F.count_if(F.col("growth_rate") > 0).alias("growing_series")]
@@ -48,10 +46,10 @@ def sector_growth_rollup(spark: SparkSession, data_dir: str, settings: Settings
 
 def fill_indicator_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill the years that are missing inside a series by straight-line interpolation."""
-    year, start, end = F.col("filled_year"), F.col("year"), F.col("after.year")
-    on_the_line = (F.col("value") * (end - year) + F.col("after.value") * (year - start)) / (end - start)
+    year, start, end = F.col("filled_year"), F.col("year"), F.col("year_after")
+    on_the_line = (F.col("value") * (end - year) + F.col("value_after") * (year - start)) / (end - start)
     return (
-        series_years(indicator_series(Inputs(spark, data_dir).spread_sheet, settings))
+        series_years(indicator_series(Inputs(spark, data_dir).spread_sheet, settings), settings)
         .withColumn("filled_year", F.explode(F.sequence(start, F.coalesce(end - 1, start))))
         .select(
             *SERIES_KEY,

@@ -29,23 +29,22 @@ QUARTER_STARTS = (date(2024, 1, 1), date(2024, 4, 1), date(2024, 7, 1), date(202
 def snapshot_facts(inputs: Inputs, known_from: Column, count: int, settings: Settings = DEFAULTS) -> DataFrame:
     """The facts in ``count`` successive states of the inputs, numbered from 0 in ``snapshot``.
 
-    ``known_from`` gives the first state that includes a release or edit. The sheet is read once,
-    and only its series that can affect a forecast are repeated per state.
+    ``known_from`` gives the first state that includes a release or edit. The sheet is read once, and
+    each version of a series is parsed and scored once, however many states it is part of.
     """
     params = silver.clean_model_params(inputs.model_sheet, settings)
-    imported = stage(gold.forecast_series(inputs.indicator_sheet, params, settings).hint("rebalance"))
-    releases = gold.forecast_series(inputs.indicator_releases, params, settings)
-    sheet = RELEASES.snapshots(imported, releases, known_from, count)
-    every_snapshot = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    candidates = gather_candidates(
-        overrides=EDITS.snapshots(inputs.analyst_overrides, inputs.override_edits, known_from, count),
-        modeled=modeled_extremes(sheet, params, settings, by=["snapshot"]),
-        fallback=gold.forecast_fallback(params, settings).withColumn("snapshot", every_snapshot),
-        ratios=silver.clean_eaf_ratios(sheet, settings),
-        settings=settings,
-        by=["snapshot"],
+    imported, releases = (
+        gold.forecast_series(rows, params, settings) for rows in (inputs.indicator_sheet, inputs.indicator_releases)
     )
-    return facts_from(candidates, settings)
+    sheet = stage(RELEASES.timeline(imported, releases, known_from, count))
+    inputs_over_time = (
+        EDITS.timeline(inputs.analyst_overrides, inputs.override_edits, known_from, count),
+        modeled_extremes(sheet, params, settings, by=["since", "until"]),
+        gold.forecast_fallback(params, settings).withColumns({"since": F.lit(0), "until": F.lit(count)}),
+        silver.clean_eaf_ratios(sheet, settings),
+    )
+    snapshots = (rows.withColumn("snapshot", F.expr("explode(sequence(since, until - 1))")) for rows in inputs_over_time)
+    return facts_from(gather_candidates(*snapshots, settings, by=["snapshot"]), settings)
 
 
 def forecast_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import accumulate
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,15 +115,15 @@ class Inputs:
     def spread_sheet(self) -> DataFrame:
         """The indicator sheet for jobs that parse every cell.
 
-        A sheet too small for its scan to occupy the cluster is dealt out to all cores first. A
-        large one is left as it is.
+        A sheet in so few and small files that its scan cannot occupy the cluster is dealt out to
+        all cores first. Any other is left as it is.
         """
         if "indicator_sheet" in self.given:
             return self.indicator_sheet
         cores = self.spark.sparkContext.defaultParallelism
-        sizes = self.locate("indicator_sheet")[0].file_sizes()
-        large = any(size > cores * _BYTES_PER_CORE for size in accumulate(sizes))
-        return self.indicator_sheet if large else self.indicator_sheet.repartition(cores)
+        sizes = list(islice(self.locate("indicator_sheet")[0].file_sizes(), cores))
+        few_and_small = len(sizes) < cores and sum(sizes) < cores * _BYTES_PER_CORE
+        return self.indicator_sheet.repartition(cores) if few_and_small else self.indicator_sheet
 
     @cached_property
     def model_sheet(self) -> DataFrame:
