@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# Spark's CSV parser aborts the job on a line with more fields than this.
+_PARSER_FIELD_LIMIT = 20_480
+
 
 def is_well_quoted(line: Column) -> Column:
     """Whether every quote in the line opens a field, closes one or is doubled inside one.
@@ -29,4 +32,6 @@ def field_count(line: Column) -> Column:
 def split_record(line: Column, names: Sequence[str]) -> Column:
     """The leading fields of a well-quoted line as a struct of texts; an empty field is null."""
     schema = ", ".join(f"{name} string" for name in names)
-    return F.from_csv(line, schema, {"escape": '"'})
+    named_fields = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}+", 0)
+    parsable = F.when(F.octet_length(line) < _PARSER_FIELD_LIMIT, line).otherwise(named_fields)
+    return F.from_csv(parsable, schema, {"escape": '"'})

@@ -11,6 +11,9 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Distances are computed for this many rows at a time, which keeps a task's memory small.
+_BLOCK_ROWS = 128
+
 
 class SpaceSplit:
     """Space halved ``depth`` times at a sample's medians, along the sample's principal axes.
@@ -57,14 +60,18 @@ class SpaceSplit:
 
 
 def closest_in_tile(tile: pd.DataFrame, count: int) -> pd.DataFrame:
-    """For each row that ``asks``, the ``count`` nearest of the tile's other rows and their distances."""
-    askers, others = tile[tile["asks"]], tile[~tile["asks"]]
-    if askers.empty or others.empty:
-        return pd.DataFrame(columns=["id", "peers", "distances"])
-    origin = np.stack(others["vector"]).mean(axis=0)
-    a, b = np.stack(askers["vector"]) - origin, np.stack(others["vector"]) - origin
-    count = min(count, len(b))
-    nearest = np.argpartition((b * b).sum(axis=1) - 2 * a @ b.T, count - 1, axis=1)[:, :count]
-    distances = np.linalg.norm(a[:, None] - b[nearest], axis=2)
-    peers = others["id"].to_numpy()[nearest]
-    return pd.DataFrame({"id": askers["id"].to_numpy(), "peers": list(peers), "distances": list(distances)})
+    """For each row with a ``radius``, the ``count`` nearest rows without one that lie within it."""
+    asks = tile["radius"].notna().to_numpy()
+    if asks.all() or not asks.any():
+        return pd.DataFrame(columns=["id", "peer", "distance"])
+    ids, vectors = tile["id"].to_numpy(), np.stack(tile["vector"])
+    vectors = vectors - vectors[~asks].mean(axis=0)
+    askers, others = vectors[asks], vectors[~asks]
+    count, norms = min(count, len(others)), (others * others).sum(axis=1)
+    blocks = np.split(askers, range(_BLOCK_ROWS, len(askers), _BLOCK_ROWS))
+    nearest = np.vstack([np.argpartition(norms - 2 * block @ others.T, count - 1)[:, :count].copy() for block in blocks])
+    distances = np.linalg.norm(askers[:, None] - others[nearest], axis=2)
+    asker, slot = np.nonzero(distances <= tile["radius"].to_numpy()[asks, None])
+    return pd.DataFrame(
+        {"id": ids[asks][asker], "peer": ids[~asks][nearest[asker, slot]], "distance": distances[asker, slot]}
+    )

@@ -22,9 +22,12 @@ from ferrocast.storage.scratch import stage
 # about two million vectors and 4 MB. Beyond that cells grow, and are searched in several tiles.
 _MOST_HALVINGS = 18
 _SAMPLE_PER_CELL = 8
+# Large cells mean fewer cells to visit; smaller ones are used only to give every core some.
+_LARGEST_CELL = 2048
+_SMALLEST_CELL = 256
 
 
-def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 512) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int, cell_size: int | None = None) -> DataFrame:
     """For each ``id`` with a ``vector``, its ``count`` nearest others: ``peer``, ``place``, ``distance``.
 
     Equal vectors search once between them. At most ``count + 1`` of them can be among anyone's
@@ -32,7 +35,10 @@ def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 512) -> D
     """
     points = stage(points)
     wanted = count + 1
-    split = _split_space(points, cell_size)
+    size, width = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    per_core = size // points.sparkSession.sparkContext.defaultParallelism
+    cell_size = cell_size or min(max(per_core, _SMALLEST_CELL), _LARGEST_CELL)
+    split = _split_space(points, size, width, cell_size)
 
     @F.pandas_udf("long")
     def home_cell(vectors: pd.Series) -> pd.Series:
@@ -44,18 +50,18 @@ def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 512) -> D
 
     searched = stage(top_rows(points, ["vector"], ["id"], wanted).withColumn("cell", home_cell("vector")))
     askers = searched.where("place = 1")
-    at_home = stage(_search(askers, searched, wanted, 2 * cell_size))
+    at_home = _search(askers.withColumn("radius", F.lit(math.inf)), searched, wanted, 2 * cell_size)
+    at_home = stage(top_rows(at_home, ["id"], ["distance", "peer"], wanted))
 
-    bound = F.min(F.when(F.size("distances") == wanted, F.array_max("distances")).otherwise(math.inf))
+    bounds = at_home.where(F.col("place") == wanted).selectExpr("id", "distance AS radius")
     travellers = (
-        askers.join(at_home.groupBy("id").agg(bound.alias("radius")), "id")
+        askers.join(bounds, "id", "left")
+        .fillna({"radius": math.inf})
         .withColumnRenamed("cell", "home")
         .withColumn("cell", F.explode(cells_within("vector", "radius")))
         .where("cell != home")
     )
-    found = at_home.unionByName(_search(travellers, searched, wanted, 2 * cell_size)).selectExpr(
-        "id", "inline(arrays_zip(peers, distances)) AS (peer, distance)"
-    )
+    found = at_home.drop("place").unionByName(_search(travellers, searched, wanted, 2 * cell_size))
     nearest = (
         top_rows(found, ["id"], ["distance", "peer"], wanted)
         .groupBy("id")
@@ -68,26 +74,24 @@ def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 512) -> D
     )
 
 
-def _split_space(points: DataFrame, cell_size: int) -> SpaceSplit:
-    size, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if size <= cell_size:
-        return SpaceSplit(np.zeros((1, width or 1)), depth=0)
-    depth = min(math.ceil(math.log2(size / cell_size)), _MOST_HALVINGS)
-    fraction = min(1.0, max(_SAMPLE_PER_CELL * 2**depth, 64) / size)
-    sample = points.select("vector").sample(fraction, seed=0).toArrow()["vector"]
-    return SpaceSplit(sample.combine_chunks().flatten().to_numpy().reshape(-1, width), depth)
+def _split_space(points: DataFrame, size: int, width: int, cell_size: int) -> SpaceSplit:
+    """Cuts that leave about ``cell_size`` different vectors in a cell."""
+    fraction = min(1.0, _SAMPLE_PER_CELL / max(cell_size, size / 2**_MOST_HALVINGS))
+    drawn = points.select("vector").sample(fraction, seed=0).toArrow()["vector"]
+    sample = np.unique(drawn.combine_chunks().flatten().to_numpy().reshape(-1, width), axis=0)
+    if len(sample) <= _SAMPLE_PER_CELL:
+        return SpaceSplit(np.zeros((1, width)), depth=0)
+    return SpaceSplit(sample, min(math.ceil(math.log2(len(sample) / fraction / cell_size)), _MOST_HALVINGS))
 
 
 def _search(askers: DataFrame, searched: DataFrame, count: int, tile_size: int) -> DataFrame:
-    """Each asker's nearest ``peers`` and their ``distances`` in every tile of its ``cell``.
+    """Each asker's nearest peers within its ``radius``, from every tile of its ``cell``.
 
     A crowded cell is cut into a grid of tiles with about ``tile_size`` rows of each kind at most, so
     a task's work is bounded however the points are distributed.
     """
-    asks = F.col("asks")
-    rows = askers.select("cell", "id", "vector", F.lit(True).alias("asks")).unionByName(
-        searched.select("cell", "id", "vector", F.lit(False).alias("asks"))
-    )
+    asks, located = F.col("radius").isNotNull(), ("cell", "id", "vector")
+    rows = askers.select(*located, "radius").unionByName(searched.select(*located), allowMissingColumns=True)
     grids = (
         rows.groupBy("cell")
         .agg(F.ceil(F.count_if(asks) / tile_size).alias("high"), F.ceil(F.count_if(~asks) / tile_size).alias("wide"))
@@ -103,7 +107,5 @@ def _search(askers: DataFrame, searched: DataFrame, count: int, tile_size: int)
         .withColumn("tile_row", positions(asks, "high"))
         .withColumn("tile_column", positions(~asks, "wide"))
         .groupBy("cell", "tile_row", "tile_column")
-        .applyInPandas(
-            lambda tile: closest_in_tile(tile, count), "id string, peers array<string>, distances array<double>"
-        )
+        .applyInPandas(lambda tile: closest_in_tile(tile, count), "id string, peer string, distance double")
     )

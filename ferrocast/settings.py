@@ -57,6 +57,8 @@ class Settings:
         object.__setattr__(self, "eaf_keywords", tuple(self.eaf_keywords))
         if not SHEET_YEARS[0] <= self.first_year <= self.last_year <= SHEET_YEARS[-1]:
             raise ValueError(f"The horizon must lie within {SHEET_YEARS[0]}-{SHEET_YEARS[-1]}")
+        if self.base_year not in self.years:
+            raise ValueError("base_year must lie within the horizon")
         if self.fallback_column not in ("swip_flag", "primary_indicator"):
             raise ValueError("fallback_column must be 'swip_flag' or 'primary_indicator'")
 

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from ferrocast.session import create_session
+from tests.awkward import awkward_tables
+from tests.tables import SCHEMAS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +39,36 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_rows() -> dict[str, list]:
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward_rows, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, object]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
