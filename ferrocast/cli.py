@@ -81,4 +81,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         if args.output and "output" not in accepted:
             result = Warehouse(spark, args.output).materialize(result, MARTS, args.job, summary_of(job))
         if args.show:
-            result.show(args.show)
+            result.show(args.show, truncate=40)

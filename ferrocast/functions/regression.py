@@ -18,7 +18,7 @@ def fit_line(x: Column, y: Column, window: WindowSpec | None = None) -> Column:
         return aggregate if window is None else aggregate.over(window)
 
     def varies(axis: Column, other: Column) -> Column:
-        # Judged on the values themselves, since a computed variance need not be exactly zero.
+        # Decided on the values themselves, since a computed variance need not be exactly zero.
         paired = F.when(other.isNotNull(), axis)
         return of_points(F.min(paired)) < of_points(F.max(paired))
 

@@ -6,8 +6,6 @@ files in that folder.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from ferrocast.plans.exports import (
     LAYOUTS,
     MODEL_EXPORTS,
     SheetLayout,
+    check_headers,
     check_lines,
     refused_lines,
     sheet_rows,
@@ -27,6 +26,7 @@ from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.export_files import read_export_folder
 from ferrocast.sources.inputs import Inputs
 from ferrocast.storage.layers import QUARANTINE, RAW
+from ferrocast.storage.scratch import stage
 from ferrocast.storage.tables import Warehouse
 
 
@@ -45,12 +45,21 @@ def load_exports(lines: DataFrame, layout: SheetLayout, warehouse: Warehouse) ->
     new = lines.where(layout.owns_file())
     if raw.exists():
         new = exclude_keys(new, [raw.read()], ["file_name"])
-    checked = check_lines(new, [layout])
-    quarantine.upsert(refused_lines(checked), clearing=new)
+    # Once Spark knows how small the headers are, it need not shuffle the lines to meet them.
+    headers = stage(check_headers(new))
+    checked = check_lines(new, headers)
+    quarantine.upsert(refused_lines(checked), clearing=headers)
     raw.append(sheet_rows(checked, layout))
     return raw.read()
 
 
+def _quarantine_strays(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Set aside the files that no loader would take."""
+    strays = lines.where(~F.greatest(*(layout.owns_file() for layout in LAYOUTS)))
+    quarantine = warehouse.table(QUARANTINE, "other_exports", ["file_name"])
+    quarantine.upsert(strays.withColumn("reason", F.lit("unknown_file")))
+
+
 def load_indicator_exports(
     spark: SparkSession, data_dir: str, output: str | None = None, exports: str | None = None
 ) -> DataFrame:
@@ -68,8 +77,9 @@ def load_model_exports(
 def export_file_audit(spark: SparkSession, data_dir: str, exports: str | None = None) -> DataFrame:
     """Account for every exported file: its verdict, and how many lines load or are quarantined."""
     accepted, is_data, is_bad = F.col("accepted"), F.col("line_no") > 1, F.col("reason").isNotNull()
+    lines = _export_lines(spark, data_dir, exports)
     return (
-        check_lines(_export_lines(spark, data_dir, exports))
+        check_lines(lines, stage(check_headers(lines)))
         .groupBy("file_name", "accepted")
         .agg(
             F.count_if(is_data).alias("data_lines"),
@@ -89,7 +99,12 @@ def build_from_exports(
 ) -> DataFrame:
     """Run the whole forecast from exported files, and return the stored dashboard."""
     lines, warehouse = _export_lines(spark, data_dir, exports), Warehouse(spark, output)
-    sheet, models = side_by_side(spark, *(partial(load_exports, lines, layout, warehouse) for layout in LAYOUTS))
+    sheet, models, _ = side_by_side(
+        spark,
+        lambda: load_exports(lines, INDICATOR_EXPORTS, warehouse),
+        lambda: load_exports(lines, MODEL_EXPORTS, warehouse),
+        lambda: _quarantine_strays(lines, warehouse),
+    )
     inputs = Inputs(spark, data_dir, indicator_sheet=sheet.drop("file_name"), model_sheet=models.drop("file_name"))
     build = Build(inputs, warehouse, settings)
     build.run()

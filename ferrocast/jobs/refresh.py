@@ -1,12 +1,15 @@
 """Carrying changed inputs through the stored tables without rebuilding them.
 
-No figure depends on another country's, so a refresh recomputes the countries that a change names
-and writes only their rows. Those countries come from the feed, not from what the merge altered, so
-running a refresh again also completes one that was interrupted.
+No figure depends on another country's, so a refresh recomputes the countries that have changed and
+writes only their rows. A refreshed table is tagged with the versions of the merged inputs that it
+includes, and the next refresh starts from there. It therefore also completes an interrupted one,
+and restores the merged changes after a full build.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrocast.columns import SERIES_KEY
@@ -20,64 +23,74 @@ from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.storage.scratch import stage
 
 
-def apply_edits(build: Build, edits: DataFrame) -> None:
-    """Merge override edits and update the forecast, split, demand and dashboard tables."""
-    overrides = MergedTable(build.warehouse, EDITS).start_from(build.inputs.analyst_overrides)
-    overrides.merge(edits)
-    countries = stage(EDITS.usable(edits).select("country").distinct())
-    _propagate(build, countries, analyst_overrides=keep_keys(overrides.read(), countries, ["country"]))
+def apply_edits(build: Build) -> None:
+    """Merge the override edits and update the forecast, split, demand and dashboard tables."""
+    included = _included_versions(build)
+    overrides = MergedTable(build.warehouse, EDITS)
+    version = overrides.catch_up(build.inputs)
+    countries = stage(overrides.changed_rows(included[EDITS.name]).select("country").distinct())
+    changed = {"analyst_overrides": keep_keys(overrides.read(), countries, ["country"])}
+    _propagate(build, countries, changed, {**included, EDITS.name: version})
 
 
-def apply_releases(build: Build, releases: DataFrame) -> None:
-    """Merge indicator releases and update the seven tables that depend on the sheet."""
-    merged = MergedTable(build.warehouse, RELEASES).start_from(build.inputs.spread_sheet)
-    merged.merge(releases)
-    sheet, released = merged.read(), RELEASES.usable(releases)
+def apply_releases(build: Build) -> None:
+    """Merge the indicator releases and update the seven tables that depend on the sheet."""
+    merged = MergedTable(build.warehouse, RELEASES)
+    version = merged.catch_up(build.inputs)
     side_by_side(
         build.spark,
-        lambda: _refresh_indicators(build, sheet, released),
-        lambda: _refresh_forecasts(build, sheet, released),
+        lambda: _refresh_indicators(build, merged, version),
+        lambda: _refresh_forecasts(build, merged, version),
     )
 
 
-def _refresh_indicators(build: Build, sheet: DataFrame, released: DataFrame) -> None:
+def _included_versions(build: Build) -> dict[str, int | None]:
+    """Per feed, the merged version that reached the dashboard, which is the last table to be written."""
+    return {feed.name: build.table("global_steel_dashboard").tag(feed.name) for feed in (EDITS, RELEASES)}
+
+
+def _refresh_indicators(build: Build, merged: MergedTable, version: int) -> None:
     """One country can hold much of this table, so it is refreshed series by series."""
-    series = silver.country_series(released)
-    rows = keep_keys(silver.country_series(sheet), series, SERIES_KEY, nulls_match=True)
+    table = build.table("clean_indicators")
+    released = silver.country_series(merged.changed_rows(table.tag(RELEASES.name)))
+    series = stage(released.select(*SERIES_KEY))
+    rows = keep_keys(silver.country_series(merged.read()), series, SERIES_KEY, nulls_match=True)
     values = silver.yearly_values(rows, build.settings).select(*silver.INDICATOR_COLUMNS)
-    build.table("clean_indicators").upsert(values, clearing=series)
+    table.upsert(values, clearing=series, **{RELEASES.name: version})
 
 
-def _refresh_forecasts(build: Build, sheet: DataFrame, released: DataFrame) -> None:
-    settings, params = build.settings, build.read("clean_model_params")
-    countries = stage(countries_named(gold.forecast_series(released, params, settings)))
+def _refresh_forecasts(build: Build, merged: MergedTable, version: int) -> None:
+    included, settings = _included_versions(build), build.settings
+    sheet, params = merged.read(), build.read("clean_model_params")
+    released = gold.forecast_series(merged.changed_rows(included[RELEASES.name]), params, settings)
+    countries = stage(countries_named(released))
     models = gold.usable_models(keep_keys(params, countries, ["country"]))
-    _propagate(
-        build,
-        countries,
-        clean_indicators=silver.clean_indicators(gold.driving_series(sheet, models), settings),
-        positional_sheet=keep_keys(sheet, countries.toDF("location"), ["location"]),
-    )
-
-
-def _propagate(build: Build, countries: DataFrame, **changed: DataFrame) -> None:
-    """Recompute, for these countries, every table that reads something ``changed``."""
+    changed = {
+        "clean_indicators": silver.clean_indicators(gold.driving_series(sheet, models), settings),
+        "positional_sheet": keep_keys(sheet, countries.toDF("location"), ["location"]),
+    }
+    _propagate(build, countries, changed, {**included, RELEASES.name: version})
+
+
+def _propagate(
+    build: Build, countries: DataFrame, changed: Mapping[str, DataFrame], included: Mapping[str, int | None]
+) -> None:
+    """Recompute, for these countries, every table that reads one of the ``changed`` sources."""
+
+    def unchanged(name: str) -> DataFrame:
+        if name in TABLES:
+            rows = build.read(name)
+        elif name == EDITS.target and included[EDITS.name]:
+            rows = MergedTable(build.warehouse, EDITS).read(included[EDITS.name])
+        else:
+            rows = getattr(build.inputs, name)
+        return keep_keys(rows, countries, ["country"])
+
+    fresh = dict(changed)
     for name, spec in TABLES.items():
-        if changed.keys() & set(spec.reads):
-            sources = [
-                changed[source] if source in changed else keep_keys(_unchanged(build, source), countries, ["country"])
-                for source in spec.reads
-            ]
-            changed[name] = build.table(name).upsert(spec.plan(*sources, build.settings), clearing=countries)
-
-
-def _unchanged(build: Build, name: str) -> DataFrame:
-    if name in TABLES:
-        return build.read(name)
-    overrides = MergedTable(build.warehouse, EDITS)
-    if name == EDITS.target and overrides.table.exists():
-        return overrides.read()
-    return getattr(build.inputs, name)
+        if fresh.keys() & set(spec.reads):
+            sources = [fresh[source] if source in fresh else unchanged(source) for source in spec.reads]
+            fresh[name] = build.table(name).upsert(spec.plan(*sources, build.settings), countries, **included)
 
 
 def rebuild_after_overrides(
@@ -89,7 +102,7 @@ def rebuild_after_overrides(
     """
     build = Build.at(spark, data_dir, output, settings)
     build.ensure()
-    apply_edits(build, build.inputs.override_edits)
+    apply_edits(build)
     return build.dashboard()
 
 
@@ -102,5 +115,5 @@ def rebuild_after_releases(
     """
     build = Build.at(spark, data_dir, output, settings)
     build.ensure()
-    apply_releases(build, build.inputs.indicator_releases)
+    apply_releases(build)
     return build.dashboard()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ferrocast.columns import MODEL_KEY, SERIES_KEY
 from ferrocast.functions.regression import fit_line, predict
 from ferrocast.modelling.huber import fit_huber_lines
+from ferrocast.operators.filters import require_values
 from ferrocast.operators.measures import route_by_correlation
 from ferrocast.operators.skew import lookup
 from ferrocast.plans import gold, silver
@@ -150,3 +151,47 @@ def robust_country_models(spark: SparkSession, data_dir: str, settings: Settings
         .withColumn("robust", huber("history.x", "history.y"))
         .selectExpr(*_MODEL, "line.points", "robust.*")
     )
+
+
+def model_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which lines of the parameter sheet have aged, by setting each beside a fresh fit.
+
+    ``stated_error`` and ``refit_error`` are root-mean-square errors against reported output, in
+    thousands of tonnes. ``refit_route`` is the route that today's correlation would earn.
+    """
+    inputs = Inputs(spark, data_dir)
+    stated = require_values(silver.clean_model_params(inputs.model_sheet, settings), ["slope", "intercept"]).selectExpr(
+        "country",
+        "indicator_used AS indicator",
+        "slope AS stated_slope",
+        "intercept AS stated_intercept",
+        "primary_indicator AS stated_route",
+    )
+    line = F.col("line")
+    fits = (
+        model_years(inputs, settings)
+        .where(_IS_POINT)
+        .select("*", _line(Window.partitionBy(*MODEL_KEY)))
+        .where(_HAS_FIT)
+        .groupBy(*MODEL_KEY, "line")
+        .agg(F.avg((F.col("y") - predict(line, F.col("x"))) ** 2).alias("least_squares"))
+        .withColumn("corr", F.round(line["correlation"], 9))
+    )
+    # Any other line's squared error exceeds the fitted one's by its offset at the mean and its tilt,
+    # so stated lines need not be paired with the points.
+    tilt = F.col("stated_slope") - line["slope"]
+    offset = tilt * line["mean_x"] + F.col("stated_intercept") - line["intercept"]
+    excess = offset**2 + tilt**2 * line["spread_x"] / line["points"]
+    return (
+        lookup(stated.distinct(), route_by_correlation(fits, settings.correlation_threshold), MODEL_KEY)
+        .withColumn("stated_error", F.sqrt(F.col("least_squares") + excess))
+        .selectExpr(
+            *_MODEL,
+            "line.points",
+            *(f"stated_{name}" for name in ("slope", "intercept", "route", "error")),
+            "line.slope AS refit_slope",
+            "line.intercept AS refit_intercept",
+            "primary_indicator AS refit_route",
+            "sqrt(least_squares) AS refit_error",
+        )
+    )

@@ -69,7 +69,8 @@ def closest_in_tile(tile: pd.DataFrame, count: int) -> pd.DataFrame:
     askers, others = vectors[asks], vectors[~asks]
     count, norms = min(count, len(others)), (others * others).sum(axis=1)
     blocks = np.split(askers, range(_BLOCK_ROWS, len(askers), _BLOCK_ROWS))
-    nearest = np.vstack([np.argpartition(norms - 2 * block @ others.T, count - 1)[:, :count].copy() for block in blocks])
+    rankings = (np.argpartition(norms - 2 * block @ others.T, count - 1) for block in blocks)
+    nearest = np.vstack([ranking[:, :count].copy() for ranking in rankings])
     distances = np.linalg.norm(askers[:, None] - others[nearest], axis=2)
     asker, slot = np.nonzero(distances <= tile["radius"].to_numpy()[asks, None])
     return pd.DataFrame(

@@ -40,7 +40,7 @@ def restrict_horizon(df: DataFrame, first: int, last: int) -> DataFrame:
 
 def require_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with a null in any of the columns. Unlike ``dropna`` this reaches the file scan."""
-    return df.where(reduce(operator.and_, (F.col(name).isNotNull() for name in columns)))
+    return df.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def keep_any_positive(df: DataFrame, columns: Sequence[str]) -> DataFrame:

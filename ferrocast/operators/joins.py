@@ -11,11 +11,32 @@ from pyspark.sql import functions as F
 from ferrocast.columns import MODEL_KEY, OTHER_REGION
 from ferrocast.operators.filters import require_values
 from ferrocast.operators.skew import lookup, salted_join
+from ferrocast.storage.files import reads_more_than
+
+# Spark's default size up to which it broadcasts a join side.
+_BROADCAST_BYTES = 10 * 1024 * 1024
+_MOST_LISTED_VALUES = 1000
+
+
+def prefilter(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join, drop the rows whose value in one key column does not occur in ``other`` at all.
+
+    When ``other`` is too large to broadcast, the join shuffles every row. A column with few values
+    can be sent instead, as a filter that reaches the scan. If it has many, nothing is dropped here
+    and the join alone decides.
+    """
+    if not reads_more_than(other, _BROADCAST_BYTES):
+        return rows
+    values = [row[0] for row in other.select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
+    if len(values) > _MOST_LISTED_VALUES:
+        return rows
+    return rows.where(F.col(column).isin([value for value in values if value is not None]))
 
 
 def join_model_params(values: DataFrame, params: DataFrame) -> DataFrame:
     """Pair indicator values with every parameter row that names their country and indicator."""
-    return salted_join(values, params.withColumnRenamed("indicator_used", "indicator"), MODEL_KEY)
+    models = params.withColumnRenamed("indicator_used", "indicator")
+    return salted_join(prefilter(values, models, "indicator"), models, MODEL_KEY)
 
 
 def join_with_default(

@@ -6,7 +6,7 @@ the lines of one huge file can be handled by any number of tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,16 +50,19 @@ MODEL_EXPORTS = SheetLayout("models_", "model_exports", MODEL_SHEET, _has_model_
 LAYOUTS = (INDICATOR_EXPORTS, MODEL_EXPORTS)
 
 
-def check_lines(lines: DataFrame, layouts: Sequence[SheetLayout] = LAYOUTS) -> DataFrame:
+def check_headers(lines: DataFrame) -> DataFrame:
+    """Per file that has a header: its ``width``, and whether it ``passes`` (null for an unknown kind)."""
+    header = F.regexp_replace("line_text", "\\A\N{BYTE ORDER MARK}", "")
+    passes = F.coalesce(*(F.when(layout.owns_file(), layout.accepts(header)) for layout in LAYOUTS))
+    return lines.where("line_no = 1").select("file_name", passes.alias("passes"), field_count(header).alias("width"))
+
+
+def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add ``accepted``, the verdict on the line's file, and ``reason``, null for a sound line.
 
     A whole file is refused as 'missing_header', 'unknown_file' or 'bad_header'; a single line as
     'empty_line', 'bad_quoting' or 'wrong_field_count'.
     """
-    header = F.regexp_replace("line_text", "\\A\N{BYTE ORDER MARK}", "")
-    passes = F.coalesce(*(F.when(layout.owns_file(), layout.accepts(header)) for layout in layouts))
-    headers = lines.where("line_no = 1").select("file_name", passes.alias("passes"), field_count(header).alias("width"))
-
     line = F.col("line_text")
     reason = (
         F.when(F.col("width").isNull(), "missing_header")

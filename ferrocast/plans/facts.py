@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrocast.columns import COUNTRY_YEAR, DEMANDS, FALLBACK, MODEL_KEY, MODELED, OVERRIDE, TONS
+from ferrocast.columns import COUNTRY_YEAR, DEMANDS, FALLBACK, FRACTION, MODEL_KEY, MODELED, OVERRIDE, TONS
 from ferrocast.functions.arithmetic import or_zero, total
 from ferrocast.operators.filters import require_values
-from ferrocast.operators.joins import attach_region
+from ferrocast.operators.joins import attach_region, prefilter
 from ferrocast.operators.measures import apply_intensities, score_linear_model, split_by_share
 from ferrocast.operators.skew import lookup
 from ferrocast.operators.unions import union_all
@@ -48,7 +48,8 @@ def modeled_extremes(
         F.max(F.abs("slope")).cast("double").alias("steepest"),
         F.max(F.abs("intercept")).cast("double").alias("highest"),
     )
-    values = silver.yearly_values(lookup(silver.country_series(sheet), reach, MODEL_KEY), settings)
+    series = silver.country_series(prefilter(sheet, models, "indicator"))
+    values = silver.yearly_values(lookup(series, reach, MODEL_KEY), settings)
     may_not_fit = F.abs("value") * F.col("steepest") + F.col("highest") > _SAFE_TONS
     extremes = (
         values.groupBy(*by, *MODEL_KEY, "year", F.when(may_not_fit, F.col("value")).alias("outsized"))
@@ -62,7 +63,7 @@ def gather_candidates(
     overrides: DataFrame,
     modeled: DataFrame,
     fallback: DataFrame,
-    ratios: DataFrame,
+    ratios: DataFrame | None,
     settings: Settings = DEFAULTS,
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -76,13 +77,16 @@ def gather_candidates(
         gold.stated_tonnages(rows, settings).select(*keys, F.col(TONS).alias(method))
         for method, rows in zip(_METHODS, (overrides, modeled, fallback))
     ]
-    stacked = require_values(union_all([*claims, ratios.select(*keys, "eaf_ratio")], True), ["country"])
+    stacked = union_all(claims, fill_missing=True).withColumn("eaf_ratio", F.lit(None).cast(FRACTION))
+    if ratios is not None:
+        stacked = union_all([stacked, ratios.select(*keys, "eaf_ratio")], fill_missing=True)
 
     def varies(column: str) -> Column:
         return F.min(column) < F.max(column)
 
     disputed = F.coalesce(*map(varies, _METHODS)) | F.coalesce(varies("eaf_ratio"), F.lit(False))
-    return stacked.groupBy(keys).agg(
+    named = require_values(stacked, ["country"])
+    return named.groupBy(keys).agg(
         *(F.min(method).alias(method) for method in _METHODS),
         F.min(plausible_ratio()).alias("stated_ratio"),
         disputed.alias("disputed"),
@@ -102,24 +106,21 @@ def decide(candidates: DataFrame, settings: Settings = DEFAULTS, methods: Sequen
     return demand.withColumns({name: F.when(F.col(TONS) > 0, F.col(name)) for name in DEMANDS})
 
 
-def candidates_from(
-    sheet: DataFrame, params: DataFrame, overrides: DataFrame, settings: Settings = DEFAULTS, shares: bool = True
-) -> DataFrame:
-    """Gather the candidates straight from the raw sheet. Without ``shares`` that part is not read."""
-    modeled = modeled_extremes(sheet, params, settings)
-    ratios = silver.clean_eaf_ratios(sheet if shares else sheet.limit(0), settings)
-    return gather_candidates(overrides, modeled, gold.forecast_fallback(params, settings), ratios, settings)
-
-
 def facts_from(candidates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The country-years that have a forecast, with all their measures."""
     return require_values(decide(candidates, settings), [TONS])
 
 
 def current_candidates(inputs: Inputs, settings: Settings = DEFAULTS, shares: bool = True) -> DataFrame:
-    """The candidates of the inputs as they were imported."""
+    """The candidates of the inputs as they were imported. Without ``shares`` those are not read."""
     params = silver.clean_model_params(inputs.model_sheet, settings)
-    return candidates_from(inputs.indicator_sheet, params, inputs.analyst_overrides, settings, shares)
+    return gather_candidates(
+        inputs.analyst_overrides,
+        modeled_extremes(inputs.indicator_sheet, params, settings),
+        gold.forecast_fallback(params, settings),
+        silver.clean_eaf_ratios(inputs.positional_sheet, settings) if shares else None,
+        settings,
+    )
 
 
 def current_facts(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:

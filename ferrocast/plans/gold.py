@@ -30,7 +30,7 @@ from ferrocast.columns import (
 from ferrocast.functions.arithmetic import amount
 from ferrocast.functions.labels import label_stem, mentions
 from ferrocast.operators.filters import keep_any_positive, require_values, restrict_horizon, select_route
-from ferrocast.operators.joins import join_model_params, join_with_default, keep_keys
+from ferrocast.operators.joins import join_model_params, join_with_default, keep_keys, prefilter
 from ferrocast.operators.measures import (
     apply_intensities,
     constant_forecast,
@@ -66,7 +66,8 @@ def driving_series(sheet: DataFrame, params: DataFrame) -> DataFrame:
     They are a small part of the sheet, and picking them while they are wide spares unpivoting and
     parsing all the others.
     """
-    return keep_keys(_with_country(sheet), model_keys(params), MODEL_KEY).drop("country")
+    keys = model_keys(params)
+    return keep_keys(_with_country(prefilter(sheet, keys, "indicator")), keys, MODEL_KEY).drop("country")
 
 
 def forecast_series(sheet: DataFrame, params: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

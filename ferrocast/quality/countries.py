@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrocast.columns import FALLBACK_ROUTE, MODEL_ROUTE, MODELED, OVERRIDE
+from ferrocast.columns import COUNTRY_YEAR, FALLBACK_ROUTE, MODEL_ROUTE, MODELED, OVERRIDE, TONS
 from ferrocast.functions.arithmetic import or_zero
 from ferrocast.functions.labels import folded_country
 from ferrocast.operators.filters import require_values
 from ferrocast.operators.skew import lookup
 from ferrocast.operators.unions import union_all
 from ferrocast.plans import silver
-from ferrocast.plans.facts import current_candidates
+from ferrocast.plans.facts import current_candidates, current_tonnages
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs
+from ferrocast.storage.scratch import stage
 
 
 def invalid_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,14 @@ def invalid_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.groupBy("country", "column_name", "cell_text").agg(F.count("*").alias("occurrences"))
 
 
+def _with_suggestions(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """The rows whose ``country`` the region table lacks, with the ``nearest`` row of that table, if any."""
+    folded = folded_country(F.col("country")).alias("folded")
+    unknown = lookup(rows, regions, ["country"], "left_anti").select("*", folded)
+    known = regions.groupBy(folded).agg(F.min(F.struct("country", "region")).alias("nearest"))
+    return lookup(unknown, known, ["folded"], "left")
+
+
 def unmatched_country_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find country spellings that the region table does not know, and suggest the intended country.
 
@@ -40,10 +49,7 @@ def unmatched_country_labels(spark: SparkSession, data_dir: str, settings: Setti
         .groupBy("found_in", "country")
         .agg(F.count("*").alias("row_count"))
     )
-    folded = folded_country(F.col("country")).alias("folded")
-    unknown = lookup(labels, inputs.country_regions, ["country"], "left_anti").select("*", folded)
-    known = inputs.country_regions.groupBy(folded).agg(F.min(F.struct("country", "region")).alias("nearest"))
-    return lookup(unknown, known, ["folded"], "left").selectExpr(
+    return _with_suggestions(labels, inputs.country_regions).selectExpr(
         "found_in",
         "country AS label",
         "row_count",
@@ -52,6 +58,21 @@ def unmatched_country_labels(spark: SparkSession, data_dir: str, settings: Setti
     )
 
 
+def double_counted_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find forecasts under a misspelled name whose real country has its own forecast for that year.
+
+    A mistyped override hides nothing, so world totals count both. ``crude_steel_tons_thousands`` is
+    the misspelled row's tonnage and ``country_tons`` the one that it was probably meant to replace.
+    """
+    inputs = Inputs(spark, data_dir)
+    forecasts = stage(current_tonnages(inputs, settings))
+    misspelled = _with_suggestions(forecasts, inputs.country_regions).selectExpr(
+        "country AS label", "year", "forecast_method", TONS, "nearest.*"
+    )
+    intended = forecasts.selectExpr(*COUNTRY_YEAR, "forecast_method AS country_method", f"{TONS} AS country_tons")
+    return lookup(misspelled, intended, COUNTRY_YEAR)
+
+
 def model_route_diagnosis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell why each country of the parameter sheet has or lacks a modeled forecast.
 

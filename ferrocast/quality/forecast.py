@@ -124,7 +124,7 @@ def forecast_coverage_gaps(spark: SparkSession, data_dir: str, settings: Setting
 def forecast_review_sample(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = 50, seed: int = 0
 ) -> DataFrame:
-    """Draw ``size`` forecasts from every region and method for people to check.
+    """Draw a fixed number of forecasts from every region and method for people to check.
 
     Rows are drawn by a hash of their country and year, so the same inputs and seed give the same
     sample. ``weight`` is the number of forecasts that each drawn row stands for.

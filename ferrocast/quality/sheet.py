@@ -142,7 +142,8 @@ def indicator_spikes(
     beside it. Those must be positive.
     """
     value, neighbours = F.col("value"), ("value_before", "value_after")
-    direction = F.when(value > F.greatest(*neighbours) * factor, "up").when(value * factor < F.least(*neighbours), "down")
+    larger, smaller = F.greatest(*neighbours), F.least(*neighbours)
+    direction = F.when(value > larger * factor, "up").when(value * factor < smaller, "down")
     return (
         series_years(indicator_series(Inputs(spark, data_dir).spread_sheet, settings), settings)
         .where("year_before = year - 1 AND year_after = year + 1 AND value_before > 0 AND value_after > 0")

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrocast.columns import COUNTRY_YEAR, TONS
+from ferrocast.columns import COUNTRY_YEAR, FALLBACK, MODELED, TONS
 from ferrocast.functions.arithmetic import over_positive, total
+from ferrocast.operators.filters import require_values
 from ferrocast.operators.joins import attach_region
 from ferrocast.operators.median import aggregate_with_median
+from ferrocast.operators.skew import lookup
 from ferrocast.plans import series
-from ferrocast.plans.facts import current_tonnages
+from ferrocast.plans.changes import EDITS
+from ferrocast.plans.facts import current_candidates, current_tonnages
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs
 
@@ -45,3 +48,30 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, settings: Settings = D
         over_positive(F.sum(F.abs("error")), F.sum("actual")).alias("weighted_error"),
     ]
     return aggregate_with_median(errors, group, "relative_error", "median_error", scores)
+
+
+def analyst_track_record(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure whether each analyst's overrides land closer to reported output than the computed forecast.
+
+    An analyst's last word on a country-year counts, even if a colleague replaced it later; a
+    withdrawal takes it back. Errors are fractions of the reported output, and ``value_added`` is
+    positive where the overrides did better.
+    """
+    inputs = Inputs(spark, data_dir)
+    last_words = require_values(EDITS.winners(inputs.override_edits, "analyst_id"), [TONS])
+    computed = current_candidates(inputs, settings, shares=False).select(
+        *COUNTRY_YEAR, F.coalesce(MODELED, FALLBACK).alias("computed")
+    )
+    outcomes = require_values(computed, ["computed"]).join(_positive_actuals(inputs, settings), list(COUNTRY_YEAR))
+    own_miss, computed_miss = (F.abs(F.col(name) - F.col("actual")) for name in (TONS, "computed"))
+    return (
+        lookup(last_words, outcomes, COUNTRY_YEAR)
+        .groupBy("analyst_id")
+        .agg(
+            F.count("*").alias("overrides"),
+            F.count_if(own_miss < computed_miss).alias("improvements"),
+            over_positive(F.sum(own_miss), F.sum("actual")).alias("override_error"),
+            over_positive(F.sum(computed_miss), F.sum("actual")).alias("computed_error"),
+        )
+        .withColumn("value_added", F.col("computed_error") - F.col("override_error"))
+    )

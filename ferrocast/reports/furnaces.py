@@ -71,9 +71,8 @@ def eaf_transition(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         F.collect_list("year").alias("years"),
     )
     majority_year = F.array_min(F.filter("years", lambda year: year > F.col("last_minority")))
-    return lookup(countries, inputs.country_regions, ["country"]).select(
-        "country", "region", "first_year", "last_year", "first_ratio", "last_ratio", majority_year.alias("majority_year")
-    )
+    mapped = lookup(countries, inputs.country_regions, ["country"]).withColumn("majority_year", majority_year)
+    return mapped.select("country", "region", "first_year", "last_year", "first_ratio", "last_ratio", "majority_year")
 
 
 def split_with_carried_ratio(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -43,7 +43,8 @@ def snapshot_facts(inputs: Inputs, known_from: Column, count: int, settings: Set
         gold.forecast_fallback(params, settings).withColumns({"since": F.lit(0), "until": F.lit(count)}),
         silver.clean_eaf_ratios(sheet, settings),
     )
-    snapshots = (rows.withColumn("snapshot", F.expr("explode(sequence(since, until - 1))")) for rows in inputs_over_time)
+    holding_snapshots = F.expr("explode(sequence(since, until - 1))")
+    snapshots = (rows.withColumn("snapshot", holding_snapshots) for rows in inputs_over_time)
     return facts_from(gather_candidates(*snapshots, settings, by=["snapshot"]), settings)
 
 

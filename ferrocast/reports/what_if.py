@@ -106,8 +106,8 @@ def threshold_sensitivity(
     every_year = spark.range(settings.first_year, settings.last_year + 1, numPartitions=1).selectExpr("int(id) AS year")
     stacked = union_all([require_values(union_all(claims, fill_missing=True), ["country"]), every_year], True)
     per_threshold = ", ".join(
-        f"struct(CAST({threshold} AS decimal(3,2)) AS threshold, min(if(corr >= {threshold}, {TONS}, NULL)) AS {MODELED})"
-        for threshold in thresholds
+        f"struct(CAST({least} AS decimal(3,2)) AS threshold, min(if(corr >= {least}, {TONS}, NULL)) AS {MODELED})"
+        for least in thresholds
     )
     override, modeled, fallback = F.col(OVERRIDE), F.col(MODELED), F.col(FALLBACK)
     return (

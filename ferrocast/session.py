@@ -23,7 +23,10 @@ def create_session(master: str | None = None, config: Mapping[str, str] | None =
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(config or {})).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
+    defaults = dict(_SQL_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -18,7 +18,8 @@ from ferrocast.sources.regions import region_dimension
 from ferrocast.sources.schemas import Schema
 from ferrocast.storage.files import SharedPath
 
-FILE_FORMATS = ("parquet", "orc", "csv")
+# The formats that an input may have, with their reader options.
+FILE_FORMATS = {"parquet": {}, "orc": {}, "csv": {"header": True, "escape": '"'}}
 
 # Below this many bytes per core, a file's row groups are too few to give every core one.
 _BYTES_PER_CORE = 64 * 1024 * 1024
@@ -31,32 +32,32 @@ def _column_name(header: str) -> str:
     return year_column(year) if year else header.lower().replace(" ", "_")
 
 
-def conform(df: DataFrame, schema: Schema, by_position: bool = False) -> DataFrame:
-    """Give a table exactly the declared columns and types, or raise ``SchemaError``."""
+def conform(df: DataFrame, schema: Schema, origin: str, by_position: bool = False) -> DataFrame:
+    """Give a table exactly the declared columns and types, or raise a ``SchemaError`` naming its origin."""
     if df.dtypes == list(schema.items()):
         return df
-    if by_position:
-        df = project_positional(df, dict(enumerate(schema, start=1)))
-    else:
-        headers = {_column_name(header): header for header in df.columns}
-        df = project_named(df, {headers.get(name, name): name for name in schema})
+    try:
+        if by_position:
+            df = project_positional(df, dict(enumerate(schema, start=1)))
+        else:
+            headers = {_column_name(header): header for header in df.columns}
+            df = project_named(df, {headers.get(name, name): name for name in schema})
+    except SchemaError as error:
+        raise SchemaError(f"{origin}: {error}") from None
     return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
 
 
+def _as_stored(spark: SparkSession, location: str, fmt: str) -> DataFrame:
+    if fmt == "table":
+        return spark.table(location)
+    return spark.read.load(location, fmt, **FILE_FORMATS.get(fmt, {}))
+
+
 def scan_source(
     spark: SparkSession, location: str, schema: Schema, fmt: str = "parquet", by_position: bool = False
 ) -> DataFrame:
     """Read a file, a folder of files or (with ``fmt='table'``) a catalog table as a declared input."""
-    if fmt == "table":
-        stored = spark.table(location)
-    elif fmt == "csv":
-        stored = spark.read.csv(location, header=True, escape='"', enforceSchema=by_position)
-    else:
-        stored = spark.read.format(fmt).load(location)
-    try:
-        return conform(stored, schema, by_position)
-    except SchemaError as error:
-        raise SchemaError(f"{location}: {error}") from None
+    return conform(_as_stored(spark, location, fmt), schema, location, by_position)
 
 
 def scan_overrides(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
@@ -75,6 +76,7 @@ class Inputs:
         self.spark = spark
         self.folder = SharedPath(spark, data_dir)
         self.given = given
+        self._opened = {name: (rows, name) for name, rows in given.items()}
 
     def locate(self, name: str) -> tuple[SharedPath, str]:
         """Where a table lies, and in which format."""
@@ -91,15 +93,17 @@ class Inputs:
         """
         if self.given.keys() & set(names):
             return uuid4().hex
-        pattern = f"{{{','.join(names)}}}.{{{','.join(FILE_FORMATS)}}}"
-        files = self.spark.read.load(str(self.folder / pattern), "binaryFile", recursiveFileLookup=True)
+        candidates = (self.folder / f"{name}.{fmt}" for name in names for fmt in FILE_FORMATS)
+        present = [str(path) for path in candidates if path.exists()]
+        files = self.spark.read.load(present, "binaryFile", recursiveFileLookup=True)
         return str(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
     def _read(self, name: str, schema: Schema, by_position: bool = False) -> DataFrame:
-        if name in self.given:
-            return conform(self.given[name], schema, by_position)
-        path, fmt = self.locate(name)
-        return scan_source(self.spark, str(path), schema, fmt, by_position)
+        if name not in self._opened:
+            path, fmt = self.locate(name)
+            self._opened[name] = _as_stored(self.spark, str(path), fmt), str(path)
+        stored, origin = self._opened[name]
+        return conform(stored, schema, origin, by_position)
 
     @cached_property
     def indicator_sheet(self) -> DataFrame:

@@ -124,17 +124,17 @@ def forecast_with_shares(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def output_by_furnace(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The furnace split that each of those shares gives."""
+    """Each country-year's tonnage split by furnace type, once per stated share."""
     return measures.split_by_share(forecast_with_shares(spark, data_dir, settings))
 
 
 def materials_by_furnace(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The materials that each of those splits needs, even where that is nothing or negative."""
+    """The materials that each furnace split needs, even where that is nothing or negative."""
     return measures.apply_intensities(output_by_furnace(spark, data_dir, settings), gold.intensities(settings))
 
 
 def material_buyers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The splits that need some iron ore or scrap."""
+    """The furnace splits that need some iron ore or scrap."""
     return filters.keep_any_positive(materials_by_furnace(spark, data_dir, settings), gold.ORE_OR_SCRAP)
 
 
@@ -156,5 +156,5 @@ def yearly_tonnage_change(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def yearly_tonnage_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """That change as a fraction of the earlier tonnage."""
+    """Each country-year's growth in tonnage since the country's previous forecast year."""
     return windows.period_growth(current_tonnages(Inputs(spark, data_dir), settings), TONS, ["country"], ["year"])

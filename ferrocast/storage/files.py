@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -31,6 +33,10 @@ class SharedPath:
         system, path = self.resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self.resolve()
+        return system.getFileStatus(path).isDirectory()
+
     def file_sizes(self) -> Iterator[int]:
         """The sizes of the files at or below this path, listed only as far as they are consumed."""
         system, path = self.resolve()
@@ -61,3 +67,9 @@ class SharedPath:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.location)
+
+
+def reads_more_than(df: DataFrame, size: int) -> bool:
+    """Whether the files behind a DataFrame hold more than ``size`` bytes."""
+    files = (SharedPath(df.sparkSession, unquote(url)) for url in df.inputFiles())
+    return any(total > size for total in accumulate(sum(file.file_sizes()) for file in files))

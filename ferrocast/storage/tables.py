@@ -64,6 +64,12 @@ class History:
             raise FileNotFoundError(f"No committed version {number or ''} at {self.path}")
         return Version(**json.loads(self._file(number).read_text()))
 
+    def needed_folders(self, versions: int = 1) -> set[str]:
+        """The data folders of the newest ``versions``. A retention policy may expire any other."""
+        newest = self.count()
+        kept = map(self.get, range(max(newest - versions, 0) + 1, newest + 1))
+        return {str(self.path / name) for version in kept for name in (*version.folders, *version.patches)}
+
     def new_folder(self) -> str:
         """A name for a data folder that no other write uses."""
         return f"data-{uuid4().hex}"

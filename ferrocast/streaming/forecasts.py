@@ -13,7 +13,7 @@ from ferrocast.columns import COUNTRY_YEAR, DEMANDS, TONS
 from ferrocast.jobs.build import Build
 from ferrocast.jobs.merges import MergedTable
 from ferrocast.jobs.threads import side_by_side
-from ferrocast.operators.joins import attach_region, keep_keys
+from ferrocast.operators.joins import attach_region, keep_keys, prefilter
 from ferrocast.operators.unions import latest_per_key, union_all
 from ferrocast.plans import gold, silver
 from ferrocast.plans.changes import EDITS, RELEASES, countries_named
@@ -49,8 +49,8 @@ def stream_modeled_forecast(
 
     if not table.exists():
         table.replace(scored(inputs.indicator_sheet.withColumns(origin)))
-    latest = RELEASES.winners(read_feed(inputs, RELEASES.name, RELEASES.schema, pace))
-    return run_into(table, latest, apply, pace, mode="update").drop(*origin)
+    releases = prefilter(read_feed(inputs, RELEASES.name, RELEASES.schema, pace), gold.model_keys(models), "indicator")
+    return run_into(table, RELEASES.winners(releases), apply, pace, mode="update").drop(*origin)
 
 
 def stream_live_forecast(
@@ -78,8 +78,11 @@ def stream_live_forecast(
     if not table.exists():
         table.replace(gold.crude_steel_forecast(build.inputs.analyst_overrides, *computed, settings))
     # An edit without a full key forms a group of its own, so that each one reaches the quarantine.
-    stray = F.when(F.col("country").isNull() | F.col("year").isNull(), F.col(EDITS.id))
-    feed = read_feed(build.inputs, EDITS.name, EDITS.schema, pace).withColumn("stray", stray)
+    # The long notes of all other edits stay out of the state.
+    stray = F.col("country").isNull() | F.col("year").isNull()
+    feed = read_feed(build.inputs, EDITS.name, EDITS.schema, pace).withColumns(
+        {"stray": F.when(stray, F.col(EDITS.id)), "note": F.when(stray, F.col("note"))}
+    )
     return run_into(table, latest_per_key(feed, [*EDITS.key, "stray"], EDITS.order), apply, pace, mode="update")
 
 
@@ -105,9 +108,10 @@ class RegionalTotals:
         """Store the totals of the imported inputs, unless an earlier run has."""
         if self.table.exists():
             return
+        imported = gold.forecast_series(self.inputs.indicator_sheet, self.params, self.settings)
         side_by_side(
             self.spark,
-            lambda: self.sheet.start_from(gold.forecast_series(self.inputs.indicator_sheet, self.params, self.settings)),
+            lambda: self.sheet.start_from(imported),
             lambda: self.overrides.start_from(self.inputs.analyst_overrides),
         )
         sheet = self.sheet.read()

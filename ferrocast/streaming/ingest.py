@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ferrocast.functions.cells import is_empty
 from ferrocast.functions.times import elapsed_microseconds, microseconds, utc_week_start
 from ferrocast.plans.changes import RELEASES
-from ferrocast.plans.exports import INDICATOR_EXPORTS, check_lines, refused_lines, sheet_rows
+from ferrocast.plans.exports import INDICATOR_EXPORTS, check_headers, check_lines, refused_lines, sheet_rows
 from ferrocast.plans.series import horizon_cells, horizon_values
 from ferrocast.plans.silver import INDICATOR_COLUMNS, clean_indicators
 from ferrocast.settings import DEFAULTS, Settings
@@ -18,6 +18,7 @@ from ferrocast.sources.export_files import number_lines, with_origin
 from ferrocast.sources.inputs import Inputs
 from ferrocast.sources.schemas import SHEET_EXPORT_LINES, ddl
 from ferrocast.storage.layers import MARTS, QUARANTINE, SILVER
+from ferrocast.storage.scratch import stage
 from ferrocast.storage.tables import Warehouse
 from ferrocast.streaming.runner import CATCH_UP, Pace, append_into, read_feed, run_into
 
@@ -45,15 +46,18 @@ def stream_sheet_exports(
     else:
         arriving = read_feed(Inputs(spark, data_dir), "sheet_export_lines", SHEET_EXPORT_LINES, pace)
 
-    def cleaned(lines: DataFrame) -> DataFrame:
-        return clean_indicators(sheet_rows(check_lines(lines, [INDICATOR_EXPORTS]), INDICATOR_EXPORTS), settings)
+    def cleaned(checked: DataFrame) -> DataFrame:
+        return clean_indicators(sheet_rows(checked, INDICATOR_EXPORTS), settings)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch, spark) if exports else batch
-        quarantine.upsert(refused_lines(check_lines(lines, [INDICATOR_EXPORTS])))
-        values.append(cleaned(lines), batch_id=batch_id)
+        checked = check_lines(lines, stage(check_headers(lines)))
+        quarantine.upsert(refused_lines(checked))
+        values.append(cleaned(checked), batch_id=batch_id)
 
-    values.create(cleaned(spark.createDataFrame([], ddl(SHEET_EXPORT_LINES))).schema)
+    if not values.exists():
+        no_lines = spark.createDataFrame([], ddl(SHEET_EXPORT_LINES))
+        values.create(cleaned(check_lines(no_lines, check_headers(no_lines))).schema)
     return run_into(values, arriving.where(INDICATOR_EXPORTS.owns_file()), apply, pace)
 
 

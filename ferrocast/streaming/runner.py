@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import FILE_FORMATS, Inputs
 from ferrocast.sources.schemas import Schema, ddl
 from ferrocast.storage.scratch import scratch_scope
 from ferrocast.storage.tables import Table
@@ -26,9 +26,12 @@ class Pace:
     files_per_batch: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.options(**({"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}))
+        """A stream reader that keeps to the batch size."""
+        reader = spark.readStream
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
     def trigger(self) -> dict[str, object]:
+        """The arguments for a stream writer's ``trigger``."""
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
@@ -37,13 +40,15 @@ CATCH_UP = Pace()
 
 def read_feed(inputs: Inputs, name: str, schema: Schema, pace: Pace = CATCH_UP) -> DataFrame:
     """An input table as a stream with its declared schema. New files in its folder are new rows."""
-    _, fmt = inputs.locate(name)
-    # As a pattern, the path may match a single file as well as a folder.
-    pattern = inputs.folder / f"{{{name}}}.{fmt}"
-    return pace.reader(inputs.spark).load(str(pattern), fmt, ddl(schema), header=True, escape='"')
+    path, fmt = inputs.locate(name)
+    # Spark's file stream takes a folder or a pattern, but not the plain path of one file.
+    watched = path if path.is_folder() else inputs.folder / f"{{{name}}}.{fmt}"
+    return pace.reader(inputs.spark).load(str(watched), fmt, ddl(schema), **FILE_FORMATS[fmt])
 
 
-def run_into(table: Table, stream: DataFrame, apply: Callable[..., object], pace: Pace, mode: str = "append") -> DataFrame:
+def run_into(
+    table: Table, stream: DataFrame, apply: Callable[..., object], pace: Pace, mode: str = "append"
+) -> DataFrame:
     """Run a stream that maintains ``table``, and return the table's rows once it stops.
 
     ``apply(batch, batch_id=...)`` must commit to ``table`` last, tagged with that id. The stream's

@@ -11,8 +11,8 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def scanned_schemas(df: DataFrame) -> list[str]:
-    """The columns that each file scan of the plan reads."""
+def scan_details(df: DataFrame, detail: str) -> list[str]:
+    """One detail, such as 'ReadSchema', of each file scan in the plan."""
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
-    return [line for line in printed.getvalue().splitlines() if line.startswith("ReadSchema")]
+    return [line for line in printed.getvalue().splitlines() if line.startswith(detail)]

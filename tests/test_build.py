@@ -1,5 +1,7 @@
 """What a build does when things go wrong, when it runs again and when its inputs change."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from ferrocast.jobs.build import TABLES, Build, full_build, resume_build
 from ferrocast.jobs.refresh import apply_edits, apply_releases
 from ferrocast.operators.projections import SchemaError
+from ferrocast.quality.countries import invalid_model_params
 from ferrocast.settings import Settings
 from tests.compare import assert_same_rows, defined
 from tests.tables import arrow_table, write_tables
@@ -68,7 +71,7 @@ def test_bad_inputs_stop_the_build_before_any_write(spark, awkward_rows, tmp_pat
 
 
 def test_strict_parsing_succeeds_once_the_listed_cells_are_emptied(spark, awkward_rows, awkward_dir, tmp_path):
-    invalid = {(row["column_name"], row["cell_text"]) for row in defined(awkward_dir, "invalid_model_params").to_pylist()}
+    invalid = {(row.column_name, row.cell_text) for row in invalid_model_params(spark, awkward_dir).collect()}
     typed = arrow_table("model_sheet", awkward_rows["model_sheet"]).to_pylist()
     repaired = [{name: cell for name, cell in row.items() if (name, cell) not in invalid} for row in typed]
     build = Build.at(spark, write_tables(tmp_path, model_sheet=repaired), str(tmp_path), Settings(strict_params=True))
@@ -76,14 +79,34 @@ def test_strict_parsing_succeeds_once_the_listed_cells_are_emptied(spark, awkwar
     assert_same_rows(build.read("clean_model_params"), defined(awkward_dir, "clean_model_params"))
 
 
-def test_refreshes_combine_and_leave_every_table_as_a_full_build_would(spark, awkward_rows, awkward_dir, tmp_path):
-    build = Build.at(spark, awkward_dir, str(tmp_path / "out"))
+def test_refreshes_combine_and_leave_every_table_as_a_full_build_would(
+    spark, awkward_rows, awkward_dir, tmp_path, monkeypatch
+):
+    feeds = {name: awkward_rows[name] for name in ("override_edits", "indicator_releases")}
+
+    def deliver(half):
+        data_dir = write_tables(tmp_path, **{name: rows[half::2] for name, rows in feeds.items()})
+        return Build.at(spark, data_dir, str(tmp_path / "out"))
+
+    write_tables(tmp_path, **awkward_rows)
+    build = deliver(0)
     build.run()
-    apply_edits(build, build.inputs.override_edits)
+    apply_edits(build)
     assert versions(build) == [1, 1, 1, 1, 1, 2, 2, 2, 2]
-    apply_releases(build, build.inputs.indicator_releases)
-    assert versions(build) == [2, 1, 2, 2, 1, 3, 3, 3, 3]
-    apply_edits(build, build.inputs.override_edits)
+    # These releases are merged, but the refresh stops before they reach the dashboard.
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setitem(TABLES, "raw_material_demand", replace(TABLES["raw_material_demand"], plan=lambda *_: 1 / 0))
+        apply_releases(build)
+
+    build = deliver(1)
+    apply_edits(build)
+    before = versions(build)
+    apply_releases(build)
+    assert [now - then for now, then in zip(versions(build), before)] == [1, 0, 1, 1, 0, 1, 1, 1, 1]
+
+    apply_edits(build)
+    dashboard = build.table("global_steel_dashboard")
+    assert spark.read.parquet(str(dashboard.path / dashboard.history.get().patches[-1])).isEmpty()
 
     merged_dir = tmp_path / "merged"
     write_tables(merged_dir, **awkward_rows)

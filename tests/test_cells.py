@@ -39,7 +39,9 @@ def python_noisy_number(text):
     return python_number(re.sub("[ ,$%]", "", text))
 
 
-@pytest.mark.parametrize(("function", "expected"), [(parse_number, python_number), (parse_noisy_number, python_noisy_number)])
+@pytest.mark.parametrize(
+    ("function", "expected"), [(parse_number, python_number), (parse_noisy_number, python_noisy_number)]
+)
 @pytest.mark.parametrize("ansi", [True, False])
 def test_every_short_text_is_read_as_python_reads_it(spark, configure, function, expected, ansi):
     configure({"spark.sql.ansi.enabled": ansi})

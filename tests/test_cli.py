@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from ferrocast.cli import all_jobs, main
@@ -15,12 +17,18 @@ def test_help_lists_every_job(capsys):
     assert all(name in printed for name in all_jobs())
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_job_runs_with_the_settings_of_a_file(spark, small_dir, tmp_path, capsys):
     settings = tmp_path / "settings.json"
     settings.write_text('{"fallback_tons": 12.5}')
     main(["forecast_fallback", "--data", small_dir, "--output", str(tmp_path), "--settings", str(settings)])
     assert "12.500000" in capsys.readouterr().out
-    assert Warehouse(spark, str(tmp_path)).scan_model(GOLD, "forecast_fallback").first().crude_steel_tons_thousands == 12.5
+    stored = Warehouse(spark, str(tmp_path)).scan_model(GOLD, "forecast_fallback")
+    assert stored.first().crude_steel_tons_thousands == 12.5
 
 
 def test_a_report_is_stored_as_a_mart(spark, small_dir, tmp_path):

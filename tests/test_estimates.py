@@ -13,12 +13,13 @@ from tests.tables import series, write_tables
 @pytest.fixture(scope="module")
 def crowded_dir(awkward_rows, tmp_path_factory):
     """The awkward sheet plus enough series of one indicator and source to overflow the sketches."""
-    crowd = [
-        series(f"Land {n % 21_000}", "Crowded", {2024: (n * 7919) % 60_013, 2025: n % 3 or None}, sector=str(n), source="Big")
-        for n in range(60_000)
-    ]
-    swapped = [series("Aland", "x", {2024: 1}, source="Swap"), series("Aland", None, {2024: 1}, sector="x", source="Swap")]
-    return write_tables(tmp_path_factory.mktemp("crowded"), indicator_sheet=awkward_rows["indicator_sheet"] + crowd + swapped)
+    sheet = list(awkward_rows["indicator_sheet"])
+    for n in range(60_000):
+        cells = {2024: (n * 7919) % 60_013, 2025: n % 3 or None}
+        sheet.append(series(f"Land {n % 21_000}", "Crowded", cells, sector=str(n), source="Big"))
+    for indicator, sector in (("x", None), (None, "x")):
+        sheet.append(series("Aland", indicator, {2024: 1}, sector=sector, source="Swapped"))
+    return write_tables(tmp_path_factory.mktemp("crowded"), indicator_sheet=sheet)
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 """The fitted models against brute force and held-out years."""
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -106,7 +107,7 @@ def test_the_pooled_model_predicts_every_year_of_every_country_with_a_base(spark
     actuals = {(row["country"], row["year"]): row["crude_steel_tons_thousands"] for row in reported}
     bases = {country: tons for (country, year), tons in actuals.items() if year == 2019 and tons > 0}
     rows = pooled_growth_model(spark, awkward_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(country, year) for country in sorted(bases) for year in range(2020, 2034)]
+    assert sorted(row[:2] for row in rows) == sorted(product(bases, range(2020, 2034)))
     for row in rows:
         assert (row.base_tons, row.actual_tons) == (bases[row.country], actuals.get(row[:2]))
         assert 0 <= row.predicted_tons < np.inf
@@ -140,12 +141,12 @@ def test_the_swip_index_weighs_industries_and_takes_the_best_anchor(spark, tmp_p
     rows = {(row.country, row.year): row for row in result}
     assert len(result) == len(rows) == 3 * 31
     yearly = 1.06 ** (2 / 3)
-    for year in range(2003, 2034):
-        assert rows["Aland", year].swip_index == pytest.approx(100 * yearly ** (year - 2023), rel=1e-5)
-        tons = {country: float(rows[country, year].crude_steel_tons_thousands) for country in ("Aland", "Bland", "Cland")}
-        levels = {"Aland": 500 * yearly**2, "Bland": 230 * yearly, "Cland": 1000}
-        assert tons == pytest.approx({name: level * yearly ** (year - 2023) for name, level in levels.items()}, rel=1e-5)
-    origins = [(rows[country, 2030].index_source, rows[country, 2030].anchor) for country in ("Aland", "Bland", "Cland")]
+    base_levels = {"Aland": 500 * yearly**2, "Bland": 230 * yearly, "Cland": 1000}
+    for (country, year), row in rows.items():
+        index = yearly ** (year - 2023)
+        assert row.swip_index == pytest.approx(100 * index, rel=1e-5)
+        assert float(row.crude_steel_tons_thousands) == pytest.approx(base_levels[country] * index, rel=1e-5)
+    origins = [(rows[country, 2030].index_source, rows[country, 2030].anchor) for country in base_levels]
     assert origins == [("own", "actuals"), ("world", "weak_model"), ("world", "placeholder")]
 
 

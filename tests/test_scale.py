@@ -3,12 +3,13 @@
 import pytest
 
 from ferrocast.modelling.country_models import model_years
+from ferrocast.operators import joins
 from ferrocast.reports.compound_growth import forecast_cagr_check
 from ferrocast.reports.indicators import indicator_growth
 from ferrocast.reports.markets import country_year_facts, top_markets
 from ferrocast.sources.inputs import Inputs
 from tests.compare import assert_same_rows, defined
-from tests.plans import executed_plan, scanned_schemas
+from tests.plans import executed_plan, scan_details
 from tests.tables import day, land, series, write_tables
 
 # Thresholds under which Spark treats a few thousand rows as it would treat terabytes.
@@ -26,14 +27,14 @@ def lopsided_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("lopsided")
     countries = [f"Land {number}" for number in range(64)]
     for part, country in enumerate(countries):
-        districts = [series("Bigland", "Output", {2024: part * 50 + n}, sector=f"District {part}/{n}") for n in range(50)]
+        districts = [series("Bigland", "Output", {2024: part * 50 + n}, sector=f"{part}/{n}") for n in range(50)]
         land(folder, "indicator_sheet", [*districts, series(country, "Output", {2024: part})])
     return write_tables(
         folder,
         model_sheet=[(country, "Output", "90%", "2", "1") for country in ["Bigland", *countries]],
         analyst_overrides=[],
         country_regions=[],
-        steel_actuals=[(number, country, 2024, 1, None, day(0)) for number, country in enumerate(["Bigland", *countries])],
+        steel_actuals=[(n, country, 2024, 1, None, day(0)) for n, country in enumerate(["Bigland", *countries])],
     )
 
 
@@ -45,6 +46,17 @@ def test_a_dominant_series_key_is_split_when_nothing_can_be_broadcast(spark, lop
     assert "BroadcastExchange" not in executed_plan(facts)
 
 
+@pytest.mark.parametrize(("most_values", "pushed"), [(1000, True), (1, False)])
+def test_unused_indicators_are_dropped_at_the_scan_if_models_are_many(
+    spark, awkward_dir, monkeypatch, most_values, pushed
+):
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_MOST_LISTED_VALUES", most_values)
+    facts = country_year_facts(spark, awkward_dir)
+    assert any("In(indicator" in filters for filters in scan_details(facts, "PushedFilters")) == pushed
+    assert_same_rows(facts, defined(awkward_dir, "country_year_facts"))
+
+
 def test_many_series_and_many_models_of_one_country_are_not_paired(spark, tmp_path):
     size = 50_000
     data_dir = write_tables(
@@ -58,7 +70,8 @@ def test_many_series_and_many_models_of_one_country_are_not_paired(spark, tmp_pa
 
 
 def test_only_the_needed_columns_and_years_are_read(spark, small_dir):
-    (sheet,) = [columns for columns in scanned_schemas(forecast_cagr_check(spark, small_dir)) if "y2033" in columns]
+    scans = scan_details(forecast_cagr_check(spark, small_dir), "ReadSchema")
+    (sheet,) = [columns for columns in scans if "y2033" in columns]
     assert "y2023" in sheet
     assert not [name for name in ("y2022", "sector", "contact_email") if name in sheet]
 

@@ -38,6 +38,8 @@ def test_readers_keep_their_version_and_old_versions_stay_readable(spark, wareho
     assert (ids(earlier), ids(table.read(1)), ids(table.read())) == ([0], [0], [0, 5])
     assert ids(spark.read.parquet(table.compact())) == [0, 5]
     assert table.tag("batch_id") == 4
+    assert table.history.needed_folders() == {table.compact()}
+    assert len(table.history.needed_folders(versions=9)) == 3
 
 
 def test_versions_are_counted_and_a_number_is_taken_only_once(warehouse):

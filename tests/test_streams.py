@@ -71,7 +71,8 @@ def test_text_files_are_picked_up_one_by_one_and_bad_ones_quarantined(spark, awk
     values = ingest.stream_sheet_exports(spark, "", output, pace=Pace(files_per_batch=6), exports=folder)
     assert_same_rows(values, defined(awkward_dir, "stream_sheet_exports"))
     quarantined = Warehouse(spark, output).scan_model(QUARANTINE, "exported_indicators")
-    assert {row.reason for row in quarantined.collect()} == {"bad_header", "empty_line", "bad_quoting", "wrong_field_count"}
+    reasons = {row.reason for row in quarantined.collect()}
+    assert reasons == {"bad_header", "empty_line", "bad_quoting", "wrong_field_count"}
 
 
 def test_edits_without_a_key_are_quarantined_once_each(spark, awkward_dir, tmp_path):

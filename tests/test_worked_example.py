@@ -18,7 +18,7 @@ def row(location, indicator, *cells, **labels):
 
 # The countries are real, but their figures are made up.
 SHEET = [
-    row("China", "Production index", 90, 100, 110.5, "#REF!", "1,200", sector="Basic metals, iron", nace_code="NACE 24.1"),
+    row("China", "Production index", 90, 100, 110.5, "#REF!", "1,200", sector="Metals, iron", nace_code="NACE 24.1"),
     row("China", "EAF share", 9, 10, 12.5, "n/a", "20%"),
     row("Germany:DE", "Construction", None, -250, "$50", "12-3", 80, sector="Buildings", nace_code="F41"),
     row("Germany", "Electric arc furnace share", None, 30, 30, 30, 100, nace_code="none"),
@@ -37,7 +37,13 @@ MODELS = [
     ("Peru", "Production index", "40%", "1", "0", "1%", None),
     ("Total - World", "Production index", "99%", "1", "0", "1%", "SWIP"),
 ]
-OVERRIDES = [("China", 2022, 1300), ("China", 2024, None), ("Brazil", 2023, 0), ("Brazil", 2024, 500), ("Brazil", 2034, 9)]
+OVERRIDES = [
+    ("China", 2022, 1300),
+    ("China", 2024, None),
+    ("Brazil", 2023, 0),
+    ("Brazil", 2024, 500),
+    ("Brazil", 2034, 9),
+]
 
 DASHBOARD = [
     ("Atlantis", "Other", 2023, 1000, 1000, 0, 0, 1600, 800, 0, "swip_fallback", None, None),
