@@ -12,6 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from ferrocast.jobs.build import Build
+from ferrocast.jobs.refresh import with_stored_forecast
 from ferrocast.session import create_session
 from ferrocast.settings import Settings
 from ferrocast.storage.layers import MARTS
@@ -25,14 +27,14 @@ JOB_PACKAGES = ("jobs", "quality", "reports", "modelling", "streaming", "steps")
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name. A job is a public function whose arguments start with ``spark, data_dir``."""
+    """Every job by name. A job is a public function whose arguments start with ``spark, data``."""
     jobs = {}
     for package_name in JOB_PACKAGES:
         package = importlib.import_module(f"ferrocast.{package_name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 arguments = list(inspect.signature(function).parameters)
-                if not name.startswith("_") and arguments[:2] == ["spark", "data_dir"]:
+                if not name.startswith("_") and arguments[:2] == ["spark", "data"]:
                     jobs[name] = function
     return jobs
 
@@ -51,6 +53,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="folder that holds the input tables")
         command.add_argument("--output", help="warehouse folder; without it the result is only shown")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
+        if "output" not in accepted:
+            command.add_argument("--stored", action="store_true", help="take the forecast from the tables in --output")
         if "settings" in accepted:
             command.add_argument("--settings", type=Path, help="JSON file with the assumptions to change")
         if "exports" in accepted:
@@ -64,11 +68,15 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. With ``--output``, the result of a job that stores nothing itself becomes a mart."""
     jobs = all_jobs()
-    args = _parser(jobs).parse_args(argv)
+    parser = _parser(jobs)
+    parser.set_defaults(settings=None, stored=False)
+    args = parser.parse_args(argv)
+    if args.stored and not args.output:
+        parser.error("--stored needs --output")
     job = jobs[args.job]
     accepted = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in ("output", "exports") if name in accepted}
-    if getattr(args, "settings", None):
+    if args.settings:
         options["settings"] = Settings.from_json(args.settings.read_text("utf-8"))
     if "pace" in accepted:
         options["pace"] = Pace(args.every, args.files_per_batch)
@@ -77,7 +85,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("ferrocast").setLevel(logging.INFO)
     spark = create_session()
     with scratch_scope(spark):
-        result = job(spark, args.data, **options)
+        data = with_stored_forecast(Build.at(spark, args.data, args.output)) if args.stored else args.data
+        result = job(spark, data, **options)
         if args.output and "output" not in accepted:
             result = Warehouse(spark, args.output).materialize(result, MARTS, args.job, summary_of(job))
         if args.show:

@@ -18,7 +18,7 @@ from ferrocast.operators.ordering import order_output
 from ferrocast.operators.unions import union_all
 from ferrocast.plans import dashboard, gold, silver
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.catalog import register, with_comments
 from ferrocast.storage.layers import GOLD, MARTS, SILVER
 from ferrocast.storage.tables import Table, Warehouse
@@ -125,9 +125,9 @@ class Build:
         self.settings = settings
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str, output: str | None, settings: Settings = DEFAULTS) -> Build:
-        """A build from the tables in ``data_dir`` into ``output``, or into scratch space without one."""
-        return cls(Inputs(spark, data_dir), Warehouse(spark, output), settings)
+    def at(cls, spark: SparkSession, data: Source, output: str | None, settings: Settings = DEFAULTS) -> Build:
+        """A build from the tables in ``data`` into ``output``, or into scratch space without one."""
+        return cls(Inputs.of(spark, data), Warehouse(spark, output), settings)
 
     def table(self, name: str) -> Table:
         spec = TABLES[name]
@@ -199,9 +199,9 @@ class Build:
     def _check_inputs(self, names: Collection[str]) -> None:
         """Open every input that is needed, so that a bad one stops the build before any write."""
         needed = set().union(*map(_upstream, names)) - set(TABLES)
-        opened = {name: getattr(self.inputs, name) for name in sorted(needed)}
-        if self.settings.strict_params and "model_sheet" in opened:
-            silver.require_readable_params(opened["model_sheet"])
+        side_by_side(self.spark, *(partial(getattr, self.inputs, name) for name in sorted(needed)))
+        if self.settings.strict_params and "model_sheet" in needed:
+            silver.require_readable_params(self.inputs.model_sheet)
 
     def _store(self, name: str, stored: Collection[str], tags: dict[str, object]) -> None:
         self.table(name).replace(with_comments(self.plan(name, stored), COLUMN_DESCRIPTIONS), **tags)
@@ -235,21 +235,21 @@ def _with_upstream_intact(is_intact: Callable[[str], bool]) -> list[str]:
 
 
 def full_build(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild and store all nine tables, and return a summary row for each."""
-    build = Build.at(spark, data_dir, output, settings)
+    build = Build.at(spark, data, output, settings)
     build.rebuild()
     return build.summary()
 
 
 def resume_build(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Finish a build that stopped midway, and report which tables were 'reused' and which 'built'.
 
     A table is reused only if its write completed and the input files and settings are unchanged.
     """
-    build = Build.at(spark, data_dir, output, settings)
+    build = Build.at(spark, data, output, settings)
     action = F.when(F.col("table_name").isin(build.resume()), "reused").otherwise("built")
     return build.summary().select("table_name", action.alias("action"), "row_count", "measure_sum")

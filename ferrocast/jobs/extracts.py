@@ -10,6 +10,7 @@ from ferrocast.jobs.build import Build
 from ferrocast.jobs.single_tables import build_dashboard
 from ferrocast.plans.dashboard import DASHBOARD
 from ferrocast.settings import DEFAULTS, Settings
+from ferrocast.sources.inputs import Source
 from ferrocast.sources.schemas import ddl
 from ferrocast.storage.files import SharedPath
 from ferrocast.storage.layers import MARTS
@@ -67,13 +68,13 @@ class DashboardExtracts:
 
 
 def publish_dashboard_extracts(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export the dashboard as sorted text files, a folder per region, and return them read back.
 
     The dashboard is built first unless ``output`` holds one.
     """
-    build = Build.at(spark, data_dir, output, settings)
+    build = Build.at(spark, data, output, settings)
     if not build.table("global_steel_dashboard").exists():
         build_dashboard(build)
     extracts = DashboardExtracts(build.warehouse.root / MARTS / "dashboard_extracts")

@@ -1,6 +1,6 @@
 """Loading the sheets' exported files into raw tables.
 
-The jobs read the table ``sheet_export_lines`` in ``data_dir`` or, if ``exports`` is given, the text
+The jobs read the table ``sheet_export_lines`` in ``data`` or, if ``exports`` is given, the text
 files in that folder.
 """
 
@@ -24,14 +24,14 @@ from ferrocast.plans.exports import (
 )
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.export_files import read_export_folder
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.layers import QUARANTINE, RAW
 from ferrocast.storage.scratch import stage
 from ferrocast.storage.tables import Warehouse
 
 
-def _export_lines(spark: SparkSession, data_dir: str, exports: str | None) -> DataFrame:
-    return read_export_folder(spark, exports) if exports else Inputs(spark, data_dir).sheet_export_lines
+def _export_lines(spark: SparkSession, data: Source, exports: str | None) -> DataFrame:
+    return read_export_folder(spark, exports) if exports else Inputs.of(spark, data).sheet_export_lines
 
 
 def load_exports(lines: DataFrame, layout: SheetLayout, warehouse: Warehouse) -> DataFrame:
@@ -61,23 +61,23 @@ def _quarantine_strays(lines: DataFrame, warehouse: Warehouse) -> None:
 
 
 def load_indicator_exports(
-    spark: SparkSession, data_dir: str, output: str | None = None, exports: str | None = None
+    spark: SparkSession, data: Source, output: str | None = None, exports: str | None = None
 ) -> DataFrame:
     """Load the 'indicators_' files whose header is exactly the sheet's, quarantining bad lines."""
-    return load_exports(_export_lines(spark, data_dir, exports), INDICATOR_EXPORTS, Warehouse(spark, output))
+    return load_exports(_export_lines(spark, data, exports), INDICATOR_EXPORTS, Warehouse(spark, output))
 
 
 def load_model_exports(
-    spark: SparkSession, data_dir: str, output: str | None = None, exports: str | None = None
+    spark: SparkSession, data: Source, output: str | None = None, exports: str | None = None
 ) -> DataFrame:
     """Load the 'models_' files by column position, refusing those with fewer than seven columns."""
-    return load_exports(_export_lines(spark, data_dir, exports), MODEL_EXPORTS, Warehouse(spark, output))
+    return load_exports(_export_lines(spark, data, exports), MODEL_EXPORTS, Warehouse(spark, output))
 
 
-def export_file_audit(spark: SparkSession, data_dir: str, exports: str | None = None) -> DataFrame:
+def export_file_audit(spark: SparkSession, data: Source, exports: str | None = None) -> DataFrame:
     """Account for every exported file: its verdict, and how many lines load or are quarantined."""
     accepted, is_data, is_bad = F.col("accepted"), F.col("line_no") > 1, F.col("reason").isNotNull()
-    lines = _export_lines(spark, data_dir, exports)
+    lines = _export_lines(spark, data, exports)
     return (
         check_lines(lines, stage(check_headers(lines)))
         .groupBy("file_name", "accepted")
@@ -92,20 +92,20 @@ def export_file_audit(spark: SparkSession, data_dir: str, exports: str | None =
 
 def build_from_exports(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     output: str | None = None,
     settings: Settings = DEFAULTS,
     exports: str | None = None,
 ) -> DataFrame:
     """Run the whole forecast from exported files, and return the stored dashboard."""
-    lines, warehouse = _export_lines(spark, data_dir, exports), Warehouse(spark, output)
+    lines, warehouse = _export_lines(spark, data, exports), Warehouse(spark, output)
     sheet, models, _ = side_by_side(
         spark,
         lambda: load_exports(lines, INDICATOR_EXPORTS, warehouse),
         lambda: load_exports(lines, MODEL_EXPORTS, warehouse),
         lambda: _quarantine_strays(lines, warehouse),
     )
-    inputs = Inputs(spark, data_dir, indicator_sheet=sheet.drop("file_name"), model_sheet=models.drop("file_name"))
-    build = Build(inputs, warehouse, settings)
+    loaded = {"indicator_sheet": sheet.drop("file_name"), "model_sheet": models.drop("file_name")}
+    build = Build(Inputs.of(spark, data).replacing(**loaded), warehouse, settings)
     build.run()
     return build.dashboard()

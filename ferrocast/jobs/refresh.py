@@ -20,6 +20,7 @@ from ferrocast.operators.joins import keep_keys
 from ferrocast.plans import gold, silver
 from ferrocast.plans.changes import EDITS, RELEASES, countries_named
 from ferrocast.settings import DEFAULTS, Settings
+from ferrocast.sources.inputs import Inputs, Source, StoredForecast
 from ferrocast.storage.scratch import stage
 
 
@@ -44,6 +45,20 @@ def apply_releases(build: Build) -> None:
     )
 
 
+def with_stored_forecast(build: Build) -> Inputs:
+    """Inputs on which reports describe the warehouse as it stands, refreshes included.
+
+    They then read the small gold tables instead of the whole indicator sheet.
+    """
+    computed = map(build.read, ("forecast_modeled", "forecast_fallback", "clean_eaf_ratios"))
+    return build.inputs.replacing(StoredForecast(_overrides_in_force(build), *computed))
+
+
+def _overrides_in_force(build: Build) -> DataFrame:
+    version = _included_versions(build)[EDITS.name]
+    return MergedTable(build.warehouse, EDITS).read(version) if version else build.inputs.analyst_overrides
+
+
 def _included_versions(build: Build) -> dict[str, int | None]:
     """Per feed, the merged version that reached the dashboard, which is the last table to be written."""
     return {feed.name: build.table("global_steel_dashboard").tag(feed.name) for feed in (EDITS, RELEASES)}
@@ -80,8 +95,8 @@ def _propagate(
     def unchanged(name: str) -> DataFrame:
         if name in TABLES:
             rows = build.read(name)
-        elif name == EDITS.target and included[EDITS.name]:
-            rows = MergedTable(build.warehouse, EDITS).read(included[EDITS.name])
+        elif name == EDITS.target:
+            rows = _overrides_in_force(build)
         else:
             rows = getattr(build.inputs, name)
         return keep_keys(rows, countries, ["country"])
@@ -94,26 +109,26 @@ def _propagate(
 
 
 def rebuild_after_overrides(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Carry the override edits through to the stored dashboard, and return it.
 
     Tables that ``output`` does not hold yet are built first.
     """
-    build = Build.at(spark, data_dir, output, settings)
+    build = Build.at(spark, data, output, settings)
     build.ensure()
     apply_edits(build)
     return build.dashboard()
 
 
 def rebuild_after_releases(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Carry the indicator releases through to the stored dashboard, and return it.
 
     Tables that ``output`` does not hold yet are built first.
     """
-    build = Build.at(spark, data_dir, output, settings)
+    build = Build.at(spark, data, output, settings)
     build.ensure()
     apply_releases(build)
     return build.dashboard()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ferrocast.jobs.build import Build
 from ferrocast.settings import DEFAULTS, Settings
+from ferrocast.sources.inputs import Source
 
 _BEFORE_SPLIT = ("clean_eaf_ratios", "forecast_modeled")
 
@@ -20,59 +21,59 @@ def _rebuilt(build: Build, *names: str) -> DataFrame:
 
 
 def clean_indicators(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Turn the wide, dirty indicator sheet into a row per series and year with a readable value."""
-    return _rebuilt(Build.at(spark, data_dir, output, settings), "clean_indicators")
+    return _rebuilt(Build.at(spark, data, output, settings), "clean_indicators")
 
 
 def clean_model_params(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Read each country's regression parameters and route it to its model or to the fallback."""
-    return _rebuilt(Build.at(spark, data_dir, output, settings), "clean_model_params")
+    return _rebuilt(Build.at(spark, data, output, settings), "clean_model_params")
 
 
 def clean_eaf_ratios(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pull the yearly electric-arc-furnace shares out of the indicator sheet."""
-    return _rebuilt(Build.at(spark, data_dir, output, settings), "clean_eaf_ratios")
+    return _rebuilt(Build.at(spark, data, output, settings), "clean_eaf_ratios")
 
 
 def forecast_modeled(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Forecast crude steel from each well-correlated country's chosen indicator."""
-    return _rebuilt(Build.at(spark, data_dir, output, settings), "forecast_modeled")
+    return _rebuilt(Build.at(spark, data, output, settings), "forecast_modeled")
 
 
 def forecast_fallback(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each country that is flagged for the fallback its placeholder forecast."""
-    return _rebuilt(Build.at(spark, data_dir, output, settings), "forecast_fallback")
+    return _rebuilt(Build.at(spark, data, output, settings), "forecast_fallback")
 
 
 def crude_steel_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Choose each country-year's forecast: overrides beat the model, which beats the placeholder."""
-    return _rebuilt(Build.at(spark, data_dir, output, settings), "forecast_modeled", "crude_steel_forecast")
+    return _rebuilt(Build.at(spark, data, output, settings), "forecast_modeled", "crude_steel_forecast")
 
 
 def bof_eaf_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split the forecast between basic oxygen and electric arc furnaces."""
-    return _rebuilt(Build.at(spark, data_dir, output, settings), *_BEFORE_SPLIT, "bof_eaf_forecast")
+    return _rebuilt(Build.at(spark, data, output, settings), *_BEFORE_SPLIT, "bof_eaf_forecast")
 
 
 def raw_material_demand(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Derive the demand for iron ore, coking coal and scrap from the furnace split."""
-    return _rebuilt(Build.at(spark, data_dir, output, settings), *_BEFORE_SPLIT, "raw_material_demand")
+    return _rebuilt(Build.at(spark, data, output, settings), *_BEFORE_SPLIT, "raw_material_demand")
 
 
 def build_dashboard(build: Build) -> None:
@@ -81,9 +82,9 @@ def build_dashboard(build: Build) -> None:
 
 
 def global_steel_dashboard(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish forecast, furnace split, material demand, region and growth by country and year."""
-    build = Build.at(spark, data_dir, output, settings)
+    build = Build.at(spark, data, output, settings)
     build_dashboard(build)
     return build.dashboard()

@@ -18,7 +18,7 @@ from ferrocast.operators.skew import lookup
 from ferrocast.plans import gold, silver
 from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, output_by_year, series_years
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.layers import GOLD
 from ferrocast.storage.tables import Warehouse
 
@@ -51,11 +51,11 @@ def model_years(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def fit_country_models(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refit and store each country's slope, intercept and correlation from its reported output."""
     models = (
-        model_years(Inputs(spark, data_dir), settings)
+        model_years(Inputs.of(spark, data), settings)
         .groupBy(*MODEL_KEY)
         .agg(_line())
         .where(_HAS_FIT)
@@ -66,14 +66,14 @@ def fit_country_models(
 
 
 def select_best_indicator(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Propose a new parameter sheet: per country, the series that correlates best with reported output.
 
     Correlations are compared at nine decimals so that noise in the last bits cannot decide; ties go
     to the smallest indicator and sector.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     series = indicator_series(economic_series(inputs.spread_sheet, settings), settings)
     preference = F.struct(-F.col("corr"), "indicator", F.col("sector").isNull(), "sector")
     winners = (
@@ -101,12 +101,12 @@ def select_best_indicator(
     return Warehouse(spark, output).materialize(proposal, GOLD, "proposed_model_params", description)
 
 
-def backtest_country_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def backtest_country_models(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict each reported year from a line fitted only on earlier years, beside repeating the last figure."""
     in_time = Window.partitionBy(*MODEL_KEY).orderBy("year")
     earlier_line = _line(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        model_years(Inputs(spark, data_dir), settings)
+        model_years(Inputs.of(spark, data), settings)
         .where(_IS_POINT)
         .select("*", earlier_line, F.lag("actual_tons").over(in_time).alias("naive_tons"))
         .where(_HAS_FIT)
@@ -115,14 +115,14 @@ def backtest_country_models(spark: SparkSession, data_dir: str, settings: Settin
     )
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_intervals(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the years after each refitted model's last point, with a band of two standard errors."""
     model = Window.partitionBy(*MODEL_KEY)
     line, x, y, n = F.col("line"), F.col("x"), F.col("y"), F.col("line.points")
     variance = F.sum((y - F.col("predicted_tons")) ** 2).over(model) / (n - 2)
     last_point = F.max(F.when(y.isNotNull(), F.col("year"))).over(model)
     return (
-        model_years(Inputs(spark, data_dir), settings)
+        model_years(Inputs.of(spark, data), settings)
         .select("*", _line(model), last_point.alias("last_point"))
         .where(_HAS_FIT)
         .withColumn("predicted_tons", predict(line, x))
@@ -139,11 +139,11 @@ def forecast_intervals(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def robust_country_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def robust_country_models(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Refit the country models under Huber's loss, so slipped decimals and outage years weigh less."""
     huber = F.pandas_udf(fit_huber_lines, "delta double, slope double, intercept double, loss double")
     return (
-        model_years(Inputs(spark, data_dir), settings)
+        model_years(Inputs.of(spark, data), settings)
         .where(_IS_POINT)
         .groupBy(*MODEL_KEY)
         .agg(_line(), F.sort_array(F.collect_list(F.struct("year", "x", "y"))).alias("history"))
@@ -153,13 +153,13 @@ def robust_country_models(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
-def model_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_drift(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which lines of the parameter sheet have aged, by setting each beside a fresh fit.
 
     ``stated_error`` and ``refit_error`` are root-mean-square errors against reported output, in
     thousands of tonnes. ``refit_route`` is the route that today's correlation would earn.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     stated = require_values(silver.clean_model_params(inputs.model_sheet, settings), ["slope", "intercept"]).selectExpr(
         "country",
         "indicator_used AS indicator",

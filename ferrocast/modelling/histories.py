@@ -14,7 +14,7 @@ from ferrocast.plans.facts import modeled_extremes
 from ferrocast.plans.series import latest_actuals, output_by_year
 from ferrocast.plans.silver import clean_model_params
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 
 FEWEST_YEARS = 5
 DAMPING = 0.9
@@ -45,13 +45,13 @@ def _smooth(tons: Column, weights: Column) -> Column:
     return F.aggregate(F.slice(tons, 2, F.size(tons)), state(F.lit(0.0), tons[0], F.lit(0.0)), step)
 
 
-def smoothed_fallback_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def smoothed_fallback_forecast(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast countries without a modeled forecast by damped-trend smoothing of their reported output.
 
     Only the last unbroken run of years is used. Each country takes the smoothing weights that would
     have predicted that run best, one year ahead.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     modeled = modeled_extremes(inputs.indicator_sheet, clean_model_params(inputs.model_sheet, settings), settings)
     unmodeled = exclude_keys(output_by_year(latest_actuals(inputs.steel_actuals, settings)), [modeled], ["country"])
     # A year belongs to the last run if as many entries follow it as calendar years do.
@@ -69,11 +69,11 @@ def smoothed_fallback_forecast(spark: SparkSession, data_dir: str, settings: Set
     )
 
 
-def eaf_adoption_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def eaf_adoption_curves(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Project each country's reported electric-arc share along an S-curve: a line in the log-odds."""
     electric = F.col("eaf_tons_thousands")
     curves = (
-        latest_actuals(Inputs(spark, data_dir).steel_actuals, settings)
+        latest_actuals(Inputs.of(spark, data).steel_actuals, settings)
         .where((electric > 0) & (electric < F.col(TONS)))
         .withColumn("log_odds", F.log(over_positive(electric, F.col(TONS) - electric)))
         .groupBy("country")

@@ -13,7 +13,7 @@ from ferrocast.operators.ordering import with_band
 from ferrocast.plans.facts import current_tonnages
 from ferrocast.plans.series import by_year
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.layers import GOLD
 from ferrocast.storage.scratch import stage
 from ferrocast.storage.tables import Warehouse
@@ -38,20 +38,20 @@ def country_outlooks(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def similar_countries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, peers: int = 5) -> DataFrame:
+def similar_countries(spark: SparkSession, data: Source, settings: Settings = DEFAULTS, peers: int = 5) -> DataFrame:
     """Find each country's closest peers by the shape of their forecast, for cross-checking outlooks."""
-    outlooks = country_outlooks(Inputs(spark, data_dir), settings).withColumnRenamed("country", "id")
+    outlooks = country_outlooks(Inputs.of(spark, data), settings).withColumnRenamed("country", "id")
     return nearest_neighbours(outlooks, peers).withColumnRenamed("id", "country")
 
 
 def cluster_country_outlooks(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, types: int = 5
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS, types: int = 5
 ) -> DataFrame:
     """Group countries into market types by the shape of their forecast, and store each type's mean.
 
     The search starts from equal bands of ``log_growth``, the growth over the whole outlook.
     """
-    outlooks = country_outlooks(Inputs(spark, data_dir), settings).withColumn("log_growth", F.element_at("vector", -1))
+    outlooks = country_outlooks(Inputs.of(spark, data), settings).withColumn("log_growth", F.element_at("vector", -1))
     banded = stage(with_band(outlooks, ["log_growth", "country"], types).withColumnRenamed("band", "cluster"))
     clustered, means = refine_clusters(banded, types, width=settings.last_year - settings.base_year)
 

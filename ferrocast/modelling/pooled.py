@@ -18,7 +18,7 @@ from ferrocast.functions.arithmetic import or_zero, repeatable_mean, repeatable_
 from ferrocast.operators.skew import lookup
 from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, output_by_year, yearly_log_growth
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.layers import GOLD
 from ferrocast.storage.scratch import stage
 from ferrocast.storage.tables import Warehouse
@@ -115,7 +115,7 @@ def held_out_error(predictions: DataFrame) -> DataFrame:
 
 def pooled_growth_model(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     output: str | None = None,
     settings: Settings = DEFAULTS,
     last_label: int = 2019,
@@ -124,7 +124,7 @@ def pooled_growth_model(
 
     Stores the model, its predictions and its error on the held-out years beside the baseline's.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse(spark, output)
     actuals = latest_actuals(inputs.steel_actuals, settings)
     known = actuals.where(F.col("year") <= last_label)
     examples = stage(growth_examples(inputs.spread_sheet, known, last_label, settings))

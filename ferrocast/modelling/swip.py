@@ -18,7 +18,7 @@ from ferrocast.plans.facts import modeled_extremes
 from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, yearly_log_growth
 from ferrocast.plans.silver import clean_model_params
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.scratch import stage
 
 # The steel-using industries: their NACE divisions and their rough shares of steel consumption.
@@ -83,14 +83,14 @@ def _anchors(inputs: Inputs, params: DataFrame, settings: Settings) -> DataFrame
     )
 
 
-def swip_index_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def swip_index_forecast(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast weakly correlated and flagged countries over the whole horizon from the SWIP index.
 
     ``swip_index`` is 100 in the base year. In a year without data of its own a country follows the
     average country (``index_source`` 'world'). ``anchor`` tells what sets the level: reported
     'actuals', else the country's 'weak_model', else the 'placeholder' tonnage.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     params = clean_model_params(inputs.model_sheet, settings).where(
         (F.col("primary_indicator") == FALLBACK_ROUTE) | (F.col("swip_flag") == FALLBACK_ROUTE)
     )

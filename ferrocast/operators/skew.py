@@ -67,5 +67,5 @@ def _crowded_keys(rows: DataFrame, keys: list[str], fan_out: int) -> DataFrame |
         .groupBy(keys)
         .agg(F.least(F.ceil(F.count("*") / fan_out), F.lit(_MOST_PARTS)).alias("_parts"))
     )
-    worst = counted.where("_parts > 1").orderBy(F.desc("_parts")).limit(_MOST_SALTED_KEYS).collect()
-    return F.broadcast(rows.sparkSession.createDataFrame(worst, counted.schema)) if worst else None
+    worst = counted.where("_parts > 1").orderBy(F.desc("_parts")).limit(_MOST_SALTED_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(worst)) if worst.num_rows else None

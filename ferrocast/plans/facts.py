@@ -112,19 +112,19 @@ def facts_from(candidates: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def current_candidates(inputs: Inputs, settings: Settings = DEFAULTS, shares: bool = True) -> DataFrame:
-    """The candidates of the inputs as they were imported. Without ``shares`` those are not read."""
-    params = silver.clean_model_params(inputs.model_sheet, settings)
-    return gather_candidates(
-        inputs.analyst_overrides,
-        modeled_extremes(inputs.indicator_sheet, params, settings),
-        gold.forecast_fallback(params, settings),
-        silver.clean_eaf_ratios(inputs.positional_sheet, settings) if shares else None,
-        settings,
-    )
+    """The candidates of the stored forecast, else of the imports. Without ``shares`` those are not read."""
+    if inputs.stored:
+        overrides, modeled, fallback, ratios = inputs.stored
+    else:
+        params = silver.clean_model_params(inputs.model_sheet, settings)
+        overrides, fallback = inputs.analyst_overrides, gold.forecast_fallback(params, settings)
+        modeled = modeled_extremes(inputs.indicator_sheet, params, settings)
+        ratios = silver.clean_eaf_ratios(inputs.positional_sheet, settings) if shares else None
+    return gather_candidates(overrides, modeled, fallback, ratios if shares else None, settings)
 
 
 def current_facts(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """The facts of the inputs as they were imported."""
+    """The facts of the stored forecast, else of the inputs as they were imported."""
     return facts_from(current_candidates(inputs, settings), settings)
 
 

@@ -14,13 +14,13 @@ from ferrocast.operators.unions import union_all
 from ferrocast.plans import silver
 from ferrocast.plans.facts import current_candidates, current_tonnages
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.scratch import stage
 
 
-def invalid_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_model_params(spark: SparkSession, data: Source) -> DataFrame:
     """List every parameter cell that would stop a strict build, with how often it occurs."""
-    cells = silver.unreadable_params(Inputs(spark, data_dir).model_sheet)
+    cells = silver.unreadable_params(Inputs.of(spark, data).model_sheet)
     return cells.groupBy("country", "column_name", "cell_text").agg(F.count("*").alias("occurrences"))
 
 
@@ -32,12 +32,12 @@ def _with_suggestions(rows: DataFrame, regions: DataFrame) -> DataFrame:
     return lookup(unknown, known, ["folded"], "left")
 
 
-def unmatched_country_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unmatched_country_labels(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Find country spellings that the region table does not know, and suggest the intended country.
 
     A suggestion differs from the label only by case, outer spaces or a ':code' suffix.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     tables = {
         "clean_indicators": silver.clean_indicators(inputs.spread_sheet, settings),
         "clean_model_params": silver.clean_model_params(inputs.model_sheet, settings),
@@ -58,13 +58,13 @@ def unmatched_country_labels(spark: SparkSession, data_dir: str, settings: Setti
     )
 
 
-def double_counted_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def double_counted_forecasts(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Find forecasts under a misspelled name whose real country has its own forecast for that year.
 
     A mistyped override hides nothing, so world totals count both. ``crude_steel_tons_thousands`` is
     the misspelled row's tonnage and ``country_tons`` the one that it was probably meant to replace.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     forecasts = stage(current_tonnages(inputs, settings))
     misspelled = _with_suggestions(forecasts, inputs.country_regions).selectExpr(
         "country AS label", "year", "forecast_method", TONS, "nearest.*"
@@ -73,13 +73,13 @@ def double_counted_forecasts(spark: SparkSession, data_dir: str, settings: Setti
     return lookup(misspelled, intended, COUNTRY_YEAR)
 
 
-def model_route_diagnosis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_route_diagnosis(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell why each country of the parameter sheet has or lacks a modeled forecast.
 
     ``status`` names how far its best parameter row got, and ``uncovered`` is true if neither an
     override nor the placeholder steps in.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     routed = F.col("primary_indicator") == MODEL_ROUTE
     obstacle = (
         F.when(F.bool_or(routed & F.col("slope").isNotNull() & F.col("intercept").isNotNull()), "no_series")

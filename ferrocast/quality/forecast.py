@@ -19,7 +19,7 @@ from ferrocast.operators.unions import union_all
 from ferrocast.plans import gold, silver
 from ferrocast.plans.facts import current_tonnages
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 
 
 def _row_checks(rows: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
@@ -55,20 +55,20 @@ def check_expectations(build: Build) -> DataFrame:
 
 
 def build_expectations(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Test the tables in ``output`` against what the forecast promises, building any that are missing."""
-    build = Build.at(spark, data_dir, output, settings)
+    build = Build.at(spark, data, output, settings)
     build.ensure(TABLES.keys() - {"clean_indicators", "forecast_fallback", "raw_material_demand"})
     return check_expectations(build)
 
 
-def duplicate_country_years(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def duplicate_country_years(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the country-years with several dashboard rows, and show which input multiplies them.
 
     The rows are counted, not produced, so this can be run when the dashboard itself would explode.
     """
-    build = Build.at(spark, data_dir, None, settings)
+    build = Build.at(spark, data, None, settings)
     build.run(["forecast_modeled", "clean_eaf_ratios"])
     forecast = require_values(build.plan("crude_steel_forecast", stored=["forecast_modeled"]), ["country"])
     tonnages = forecast.groupBy(*COUNTRY_YEAR, "method", TONS).agg(F.count("*").alias("forecasts"))
@@ -101,9 +101,9 @@ def duplicate_country_years(spark: SparkSession, data_dir: str, settings: Settin
     )
 
 
-def forecast_coverage_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_coverage_gaps(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List each country's stretches of years without a forecast: 'leading', 'inner', 'trailing' or 'all'."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     first, last = settings.first_year, settings.last_year
     listed = silver.named_rows(inputs.model_sheet).select("country")
     # With a post just outside each end of the horizon, every gap lies between two posts.
@@ -122,14 +122,14 @@ def forecast_coverage_gaps(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def forecast_review_sample(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = 50, seed: int = 0
+    spark: SparkSession, data: Source, settings: Settings = DEFAULTS, size: int = 50, seed: int = 0
 ) -> DataFrame:
     """Draw a fixed number of forecasts from every region and method for people to check.
 
     Rows are drawn by a hash of their country and year, so the same inputs and seed give the same
     sample. ``weight`` is the number of forecasts that each drawn row stands for.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     stratum = ["region", "forecast_method"]
     forecasts = attach_region(current_tonnages(inputs, settings), inputs.country_regions)
     drawn = top_rows(forecasts, stratum, [F.xxhash64(F.lit(seed), *COUNTRY_YEAR), *COUNTRY_YEAR], size)

@@ -16,7 +16,7 @@ from ferrocast.functions.cells import parse_noisy_number
 from ferrocast.plans.series import horizon_cells
 from ferrocast.plans.silver import country_series
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 
 _MERGE_LANES = 256
 # A KLL sketch of this size misplaces a quantile by about 0.3% of the ranks.
@@ -39,7 +39,7 @@ def _partial_sketches(rows: DataFrame, key: str, yearly_structs: Sequence[str])
     )
 
 
-def approx_indicator_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_indicator_quantiles(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the spread of each indicator across countries per year, to set plausibility limits.
 
     The count, minimum and maximum are exact. Values are sketched as whole millionths, so each
@@ -48,7 +48,7 @@ def approx_indicator_quantiles(spark: SparkSession, data_dir: str, settings: Set
     millionths = F.transform(
         horizon_cells(settings), lambda cell: (parse_noisy_number(cell) * _MILLIONTHS).cast("bigint")
     )
-    rows = country_series(Inputs(spark, data_dir).spread_sheet).select("indicator", millionths.alias("v"))
+    rows = country_series(Inputs.of(spark, data).spread_sheet).select("indicator", millionths.alias("v"))
     yearly = [
         f"struct({year} AS year, count(v[{i}]) AS cells, min(v[{i}]) AS low, max(v[{i}]) AS high,"
         f" kll_sketch_agg_bigint(v[{i}], {_KLL_SIZE}) AS sketch)"
@@ -70,11 +70,11 @@ def approx_indicator_quantiles(spark: SparkSession, data_dir: str, settings: Set
     )
 
 
-def approx_source_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_source_coverage(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate how many countries and series each source covers, per year and (year null) overall."""
     # A hash skips nulls, so the flag keeps a missing indicator apart from a missing sector.
     series = F.xxhash64(*SERIES_KEY, F.col("indicator").isNull())
-    rows = country_series(Inputs(spark, data_dir).spread_sheet).select(
+    rows = country_series(Inputs.of(spark, data).spread_sheet).select(
         "source",
         F.xxhash64("country").alias("country"),
         series.alias("series"),

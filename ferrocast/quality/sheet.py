@@ -20,11 +20,11 @@ from ferrocast.operators.reshape import unpivot_years
 from ferrocast.plans import silver
 from ferrocast.plans.series import horizon_cells, indicator_series, series_years
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.scratch import stage
 
 
-def dropped_sheet_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dropped_sheet_rows(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the sheet rows that give no clean value, by location and the first reason that applies."""
     location = F.col("location")
     country = label_stem(location, ":")
@@ -35,7 +35,7 @@ def dropped_sheet_rows(spark: SparkSession, data_dir: str, settings: Settings =
         .when(location.isin(silver.CHECK_ROW, silver.SECTION_TITLE) | (country == silver.WORLD_TOTAL), "sentinel")
         .when(F.forall(horizon_cells(settings), lambda cell: parse_noisy_number(cell).isNull()), "no_values")
     )
-    dropped = require_values(compute_once(Inputs(spark, data_dir).indicator_sheet, "reason", reason), ["reason"])
+    dropped = require_values(compute_once(Inputs.of(spark, data).indicator_sheet, "reason", reason), ["reason"])
     return dropped.groupBy("location", "reason").agg(F.count("*").alias("row_count"))
 
 
@@ -45,11 +45,11 @@ def _read_cells(sheet: DataFrame, settings: Settings) -> DataFrame:
     return cells.withColumn("has_value", parse_noisy_number(F.col("cell")).isNotNull())
 
 
-def cell_error_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cell_error_profile(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the usable, empty, error-token and otherwise unreadable cells of each source and year."""
     cell = F.col("cell")
     return (
-        _read_cells(Inputs(spark, data_dir).spread_sheet, settings)
+        _read_cells(Inputs.of(spark, data).spread_sheet, settings)
         .groupBy("source", "year")
         .agg(
             F.count("*").alias("cells"),
@@ -62,7 +62,7 @@ def cell_error_profile(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def frequent_bad_cells(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, one_in: int = 100
+    spark: SparkSession, data: Source, settings: Settings = DEFAULTS, one_in: int = 100
 ) -> DataFrame:
     """Find the texts that make up at least one in a hundred unusable cells.
 
@@ -70,7 +70,7 @@ def frequent_bad_cells(
     texts collapse before the shuffle, so the counts are exact at the cost of an estimate.
     """
     counts = (
-        _read_cells(Inputs(spark, data_dir).spread_sheet, settings)
+        _read_cells(Inputs.of(spark, data).spread_sheet, settings)
         .where("cell IS NOT NULL AND NOT has_value")
         .groupBy(F.col("cell").alias("cell_text"))
         .agg(F.count("*").alias("approx_count"))
@@ -80,13 +80,13 @@ def frequent_bad_cells(
     return frequent.withColumn("listed", F.col("cell_text").isin(*INDICATOR_ERROR_TOKENS))
 
 
-def eaf_series_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def eaf_series_audit(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag series that are read as electric-arc shares but probably should not be, or not like this.
 
     A series is listed if a share is outside 0-100, if cells are lost to a '%' sign, if all shares
     look like fractions, or if a one-word keyword only matched inside another word ('Seafood').
     """
-    series = silver.eaf_series(Inputs(spark, data_dir).positional_sheet, settings)
+    series = silver.eaf_series(Inputs.of(spark, data).positional_sheet, settings)
     cell, percent = F.col("cell"), F.col("percent")
     cells = unpivot_years(series, MODEL_KEY, settings.years).withColumn("percent", parse_number(cell))
     true_match = "(?iu)" + "|".join(
@@ -107,9 +107,9 @@ def eaf_series_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
     )
 
 
-def world_total_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def world_total_reconciliation(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the sheet's own world totals with the sums of the cleaned country values."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     total_rows = inputs.indicator_sheet.where(F.col("location") == silver.WORLD_TOTAL)
     stated = stage(
         silver.yearly_values(require_values(total_rows, ["indicator"]), settings)
@@ -134,7 +134,7 @@ def world_total_reconciliation(spark: SparkSession, data_dir: str, settings: Set
 
 
 def indicator_spikes(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, factor: int = 3
+    spark: SparkSession, data: Source, settings: Settings = DEFAULTS, factor: int = 3
 ) -> DataFrame:
     """Find one-year spikes and dips, such as slipped decimal points, before they reach the forecast.
 
@@ -145,7 +145,7 @@ def indicator_spikes(
     larger, smaller = F.greatest(*neighbours), F.least(*neighbours)
     direction = F.when(value > larger * factor, "up").when(value * factor < smaller, "down")
     return (
-        series_years(indicator_series(Inputs(spark, data_dir).spread_sheet, settings), settings)
+        series_years(indicator_series(Inputs.of(spark, data).spread_sheet, settings), settings)
         .where("year_before = year - 1 AND year_after = year + 1 AND value_before > 0 AND value_after > 0")
         .select(*SERIES_KEY, "year", "value", *neighbours, direction.alias("direction"))
         .where("direction IS NOT NULL")

@@ -15,12 +15,12 @@ from ferrocast.plans import series
 from ferrocast.plans.changes import EDITS
 from ferrocast.plans.facts import current_candidates, current_tonnages
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 
 
-def latest_actuals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def latest_actuals(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Reduce reported steel output to the latest figure per country and year."""
-    return series.latest_actuals(Inputs(spark, data_dir).steel_actuals, settings)
+    return series.latest_actuals(Inputs.of(spark, data).steel_actuals, settings)
 
 
 def _positive_actuals(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -28,13 +28,13 @@ def _positive_actuals(inputs: Inputs, settings: Settings) -> DataFrame:
     return actuals.select(*COUNTRY_YEAR, F.col(TONS).alias("actual")).where("actual > 0")
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Score overrides, models and placeholders against reported output, by region and year.
 
     ``bias`` and ``weighted_error`` weigh countries by their output, and ``median_error`` weighs them
     equally. All three are fractions of the reported output.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     group = ["region", "forecast_method", "year"]
     error = F.col(TONS) - F.col("actual")
     pairs = current_tonnages(inputs, settings).join(_positive_actuals(inputs, settings), list(COUNTRY_YEAR))
@@ -50,14 +50,14 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, settings: Settings = D
     return aggregate_with_median(errors, group, "relative_error", "median_error", scores)
 
 
-def analyst_track_record(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def analyst_track_record(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure whether each analyst's overrides land closer to reported output than the computed forecast.
 
     An analyst's last word on a country-year counts, even if a colleague replaced it later; a
     withdrawal takes it back. Errors are fractions of the reported output, and ``value_added`` is
     positive where the overrides did better.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     last_words = require_values(EDITS.winners(inputs.override_edits, "analyst_id"), [TONS])
     computed = current_candidates(inputs, settings, shares=False).select(
         *COUNTRY_YEAR, F.coalesce(MODELED, FALLBACK).alias("computed")

@@ -10,7 +10,7 @@ from ferrocast.functions.arithmetic import over_positive
 from ferrocast.plans.facts import current_tonnages
 from ferrocast.plans.silver import clean_model_params
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 
 
 def _stated_rates(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -23,9 +23,9 @@ def _real_forecasts(inputs: Inputs, settings: Settings) -> DataFrame:
     return current_tonnages(inputs, settings).where(F.col("forecast_method") != FALLBACK)
 
 
-def extend_forecast_by_cagr(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extend_forecast_by_cagr(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Extend forecasts that end early to the end of the horizon at the country's stated growth rate."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     ending_early = (
         _real_forecasts(inputs, settings)
         .groupBy("country")
@@ -40,9 +40,9 @@ def extend_forecast_by_cagr(spark: SparkSession, data_dir: str, settings: Settin
     )
 
 
-def forecast_cagr_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_cagr_check(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Set the growth that each forecast implies from the base year on beside the stated rate."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     years = F.col("last_year") - F.col("first_year")
     return (
         _real_forecasts(inputs, settings.from_base_year())

@@ -15,12 +15,12 @@ from ferrocast.operators.skew import lookup
 from ferrocast.plans import gold, silver
 from ferrocast.plans.facts import current_candidates, current_facts, facts_from, plausible_ratio
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 
 _HALF = Decimal("0.5")
 
 
-def demand_change_drivers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def demand_change_drivers(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each yearly change in material demand into a steel-volume part and a furnace-mix part.
 
     The volume effect is the change that last year's mix would have given; the mix effect is the rest.
@@ -40,7 +40,7 @@ def demand_change_drivers(spark: SparkSession, data_dir: str, settings: Settings
         )
 
     return (
-        current_facts(Inputs(spark, data_dir), settings)
+        current_facts(Inputs.of(spark, data), settings)
         .where(F.col(TONS) > 0)
         .withColumn("before", last_year)
         .where("before.year = year - 1")
@@ -49,12 +49,12 @@ def demand_change_drivers(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
-def eaf_transition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def eaf_transition(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how far each country with a region moves towards electric arc furnaces.
 
     ``majority_year`` is the year from which every stated share is above one half.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     ratio = F.col("ratio")
     yearly = (
         silver.clean_eaf_ratios(inputs.positional_sheet, settings)
@@ -75,14 +75,14 @@ def eaf_transition(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return mapped.select("country", "region", "first_year", "last_year", "first_ratio", "last_ratio", "majority_year")
 
 
-def split_with_carried_ratio(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def split_with_carried_ratio(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Split output by the last known electric-arc share, so a missing cell does not mean all basic-oxygen.
 
     ``ratio_year`` is the year that the share comes from.
     """
     stated = F.when(F.col("stated_ratio").isNotNull(), F.struct("year", "stated_ratio"))
     carried = (
-        current_candidates(Inputs(spark, data_dir), settings)
+        current_candidates(Inputs.of(spark, data), settings)
         .withColumn("known", F.last(stated, ignorenulls=True).over(Window.partitionBy("country").orderBy("year")))
         .withColumns({"ratio_year": F.col("known.year"), "stated_ratio": F.col("known.stated_ratio")})
     )

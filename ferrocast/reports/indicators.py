@@ -11,7 +11,7 @@ from ferrocast.operators.joins import attach_region
 from ferrocast.operators.median import aggregate_with_median
 from ferrocast.plans.series import indicator_series, series_years
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 
 
 def yearly_growth(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,15 +24,15 @@ def yearly_growth(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def indicator_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def indicator_growth(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the change and growth of every series from one stated year to the next, even across gaps."""
-    growth = yearly_growth(indicator_series(Inputs(spark, data_dir).spread_sheet, settings), settings)
+    growth = yearly_growth(indicator_series(Inputs.of(spark, data).spread_sheet, settings), settings)
     return growth.select(*SERIES_KEY, "year", "value", "previous_year", "value_change", "growth_rate")
 
 
-def sector_growth_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sector_growth_rollup(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise one-year growth by region, indicator and NACE division, with its exact median."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     group = ["region", "indicator", "nace_division", "year"]
     series = attach_region(indicator_series(inputs.spread_sheet, settings), inputs.country_regions)
     growth = (
@@ -44,12 +44,12 @@ def sector_growth_rollup(spark: SparkSession, data_dir: str, settings: Settings
     return aggregate_with_median(growth, group, "growth_rate", "median_growth", counts)
 
 
-def fill_indicator_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fill_indicator_gaps(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill the years that are missing inside a series by straight-line interpolation."""
     year, start, end = F.col("filled_year"), F.col("year"), F.col("year_after")
     on_the_line = (F.col("value") * (end - year) + F.col("value_after") * (year - start)) / (end - start)
     return (
-        series_years(indicator_series(Inputs(spark, data_dir).spread_sheet, settings), settings)
+        series_years(indicator_series(Inputs.of(spark, data).spread_sheet, settings), settings)
         .withColumn("filled_year", F.explode(F.sequence(start, F.coalesce(end - 1, start))))
         .select(
             *SERIES_KEY,

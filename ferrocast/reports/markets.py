@@ -14,25 +14,25 @@ from ferrocast.operators.skew import lookup
 from ferrocast.plans.facts import current_facts, regional_facts
 from ferrocast.plans.series import by_year
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 
 RANKED_MEASURES = {"crude_steel": TONS, **MATERIALS}
 SHEET_MEASURES = {"crude_steel": TONS, "bof": BOF, "eaf": EAF, **MATERIALS}
 
 
-def country_year_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def country_year_facts(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the dashboard's measures at exactly one row per country-year, so they can be added up.
 
     ``disputed`` marks the rows whose inputs offered several different tonnages or shares.
     """
-    return regional_facts(Inputs(spark, data_dir), settings).select(
+    return regional_facts(Inputs.of(spark, data), settings).select(
         *COUNTRY_YEAR, "region", TONS, BOF, EAF, "eaf_ratio", *DEMANDS, "forecast_method", "disputed"
     )
 
 
-def top_markets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, places: int = 20) -> DataFrame:
+def top_markets(spark: SparkSession, data: Source, settings: Settings = DEFAULTS, places: int = 20) -> DataFrame:
     """Rank each year's largest steel producers and raw-material buyers, with their share of the world."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     ranking = ["year", "measure"]
     amounts = (
         current_facts(inputs, settings)
@@ -54,9 +54,9 @@ def top_markets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     )
 
 
-def forecast_wide_sheet(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_wide_sheet(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Lay the forecast out like the analysts' sheets: a row per country and measure, a column per year."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     countries = (
         current_facts(inputs, settings)
         .groupBy("country")

@@ -9,16 +9,16 @@ from ferrocast.columns import BOF, DEMANDS, EAF, TONS
 from ferrocast.functions.arithmetic import over_positive, total
 from ferrocast.plans.facts import regional_facts
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 
 _TONNAGES = (TONS, BOF, EAF, *DEMANDS)
 
 
-def regional_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def regional_rollup(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Total production and material demand per region and for the world, with shares and growth."""
     totals = [total(name).alias(name) for name in _TONNAGES]
     regions = (
-        regional_facts(Inputs(spark, data_dir), settings)
+        regional_facts(Inputs.of(spark, data), settings)
         .groupBy("region", "year")
         .agg(F.count("*").alias("countries"), *totals)
     )
@@ -43,7 +43,7 @@ def regional_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
-def forecast_method_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_method_mix(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how much of each region's forecast rests on overrides, models or placeholders.
 
     The ``assumed_bof`` columns cover the countries counted as all basic-oxygen for lack of a share.
@@ -51,7 +51,7 @@ def forecast_method_mix(spark: SparkSession, data_dir: str, settings: Settings =
     assumed = F.col("stated_ratio").isNull()
     in_region = F.sum(F.count("*")).over(Window.partitionBy("region", "year"))
     return (
-        regional_facts(Inputs(spark, data_dir), settings)
+        regional_facts(Inputs.of(spark, data), settings)
         .groupBy("region", "year", "forecast_method")
         .agg(
             F.count("*").alias("countries"),

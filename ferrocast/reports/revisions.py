@@ -18,7 +18,7 @@ from ferrocast.plans.changes import EDITS, RELEASES
 from ferrocast.plans.facts import demand_totals, facts_from, gather_candidates, modeled_extremes
 from ferrocast.plans.series import horizon_values
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.layers import MARTS
 from ferrocast.storage.scratch import stage
 from ferrocast.storage.tables import Warehouse
@@ -48,7 +48,7 @@ def snapshot_facts(inputs: Inputs, known_from: Column, count: int, settings: Set
     return facts_from(gather_candidates(*snapshots, settings, by=["snapshot"]), settings)
 
 
-def forecast_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_diff(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the country-years that merging all releases and edits adds, removes or changes."""
     compared = {"tons": TONS, "eaf_ratio": "eaf_ratio", "method": "forecast_method"}
     sides = {
@@ -58,7 +58,7 @@ def forecast_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     }
     kind = F.when(F.col("old_tons").isNull(), "added").when(F.col("new_tons").isNull(), "removed").otherwise("changed")
     return (
-        snapshot_facts(Inputs(spark, data_dir), F.lit(1), 2, settings)
+        snapshot_facts(Inputs.of(spark, data), F.lit(1), 2, settings)
         .groupBy(*COUNTRY_YEAR)
         .agg(*(value.alias(name) for name, value in sides.items()))
         .where(" OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in compared))
@@ -67,10 +67,10 @@ def forecast_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def forecast_vintages(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, as_of: Sequence[date] = QUARTER_STARTS
+    spark: SparkSession, data: Source, settings: Settings = DEFAULTS, as_of: Sequence[date] = QUARTER_STARTS
 ) -> DataFrame:
     """Reconstruct the regional forecast as it stood on given days, from what had arrived before them (UTC)."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     days = F.lit(sorted(set(as_of)))
     days_missed = F.size(F.filter(days, lambda day: day <= utc_date("received_at")))
     return (
@@ -84,9 +84,9 @@ def forecast_vintages(
     )
 
 
-def indicator_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def indicator_revisions(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the values that each release revises, adds or withdraws against the series' previous release."""
-    feed = Inputs(spark, data_dir).indicator_releases.withColumn("typed_sector", F.col("sector"))
+    feed = Inputs.of(spark, data).indicator_releases.withColumn("typed_sector", F.col("sector"))
     releases = (
         silver.country_series(feed)
         .withColumn("sector", F.col("typed_sector"))
@@ -109,13 +109,13 @@ def indicator_revisions(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def override_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def override_history(spark: SparkSession, data: Source, output: str | None = None) -> DataFrame:
     """Store the audit trail of edited overrides: which value held from when to when, and who set it.
 
     ``valid_to`` is exclusive, and null while the value still holds.
     """
     described = ["edit_id", *COUNTRY_YEAR, TONS, "analyst_id"]
-    edits = EDITS.usable(Inputs(spark, data_dir).override_edits).select(*described, "edited_at").distinct()
+    edits = EDITS.usable(Inputs.of(spark, data).override_edits).select(*described, "edited_at").distinct()
     periods = with_adjacent(edits, COUNTRY_YEAR, EDITS.order, ["edited_at"], following=True)
     history = require_values(periods, [TONS]).selectExpr(
         *described, "edited_at AS valid_from", "adjacent.edited_at AS valid_to"

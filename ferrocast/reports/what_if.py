@@ -31,14 +31,14 @@ from ferrocast.operators.unions import union_all
 from ferrocast.plans import gold, silver
 from ferrocast.plans.facts import current_candidates, decide, modeled_extremes, regional_facts
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 
 THRESHOLDS = tuple(Decimal(percent) / 100 for percent in range(50, 100, 5))
 
 
-def override_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def override_impact(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how far each override moves output and material demand from the computed forecast."""
-    overridden = require_values(current_candidates(Inputs(spark, data_dir), settings), [OVERRIDE])
+    overridden = require_values(current_candidates(Inputs.of(spark, data), settings), [OVERRIDE])
     without = decide(overridden, settings, [MODELED, FALLBACK])
     both = decide(without.withColumn("computed", F.struct(TONS, "forecast_method", *DEMANDS)), settings, [OVERRIDE])
     effects = (
@@ -54,13 +54,13 @@ def override_impact(spark: SparkSession, data_dir: str, settings: Settings = DEF
     ).withColumn("relative_effect", over_positive("tons_effect", "computed_tons"))
 
 
-def scenario_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scenario_demand(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute regional output and material demand under each set of planning assumptions.
 
     A scenario scales output, shifts the electric-arc share and sets its own material factors from
     its start year on. Countries with the same share react alike, so they are added up first.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     output = (
         regional_facts(inputs, settings)
         .where(F.col(TONS) > 0)
@@ -89,13 +89,13 @@ def scenario_demand(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def threshold_sensitivity(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, thresholds: Sequence[Decimal] = THRESHOLDS
+    spark: SparkSession, data: Source, settings: Settings = DEFAULTS, thresholds: Sequence[Decimal] = THRESHOLDS
 ) -> DataFrame:
     """Show how coverage and world output would change with another correlation threshold.
 
     Models are scored once, at the lowest threshold; the others only leave some of them out.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     params = silver.clean_model_params(inputs.model_sheet, replace(settings, correlation_threshold=min(thresholds)))
     claims = [
         gold.stated_tonnages(inputs.analyst_overrides, settings).withColumnRenamed(TONS, OVERRIDE),

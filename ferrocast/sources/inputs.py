@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import islice
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,19 +66,41 @@ def scan_overrides(spark: SparkSession, location: str, fmt: str = "parquet") ->
     return require_values(scan_source(spark, location, schemas.ANALYST_OVERRIDES, fmt), [TONS])
 
 
+class StoredForecast(NamedTuple):
+    """The stored tables from which a forecast can be put together without reading the sheets."""
+
+    overrides: DataFrame
+    modeled: DataFrame
+    fallback: DataFrame
+    ratios: DataFrame
+
+
 class Inputs:
     """The input tables in one folder, each a file or folder named ``<table>.<format>``.
 
     A table is opened and checked when it is first used, so a job needs only those it reads.
-    Passing a DataFrame by table name, such as a catalog table, takes the place of that file.
+    Passing a DataFrame by table name, such as a catalog table, takes the place of that file. With a
+    ``stored`` forecast, reports describe that one instead of computing their own.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, stored: StoredForecast | None = None, **given: DataFrame
+    ) -> None:
         self.spark = spark
-        self.folder = SharedPath(spark, data_dir)
+        self.folder = SharedPath(spark, folder)
+        self.stored = stored
         self.given = given
         self._opened = {name: (rows, name) for name, rows in given.items()}
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: Source) -> Inputs:
+        """The inputs that a job's ``data`` argument stands for."""
+        return data if isinstance(data, Inputs) else cls(spark, data)
+
+    def replacing(self, stored: StoredForecast | None = None, **given: DataFrame) -> Inputs:
+        """These inputs with some tables, or the stored forecast, given differently."""
+        return Inputs(self.spark, str(self.folder), stored or self.stored, **{**self.given, **given})
+
     def locate(self, name: str) -> tuple[SharedPath, str]:
         """Where a table lies, and in which format."""
         for fmt in FILE_FORMATS:
@@ -171,3 +194,7 @@ class Inputs:
     def demand_scenarios(self) -> DataFrame:
         """Named sets of planning assumptions."""
         return self._read("demand_scenarios", schemas.DEMAND_SCENARIOS)
+
+
+# What every job takes as ``data``: the input folder, or inputs that the caller has put together.
+Source = str | Inputs

@@ -12,64 +12,64 @@ from ferrocast.operators.ordering import order_output
 from ferrocast.plans import gold, silver
 from ferrocast.plans.facts import current_tonnages
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs, scan_overrides
+from ferrocast.sources.inputs import Inputs, Source, scan_overrides
 from ferrocast.sources.regions import region_dimension
 from ferrocast.steps.sheets import weakly_correlated_params
 from ferrocast.storage.layers import RAW, SILVER
 from ferrocast.storage.tables import Warehouse
 
 
-def stated_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+def stated_overrides(spark: SparkSession, data: Source) -> DataFrame:
     """The overrides that give a tonnage; zero is one."""
-    location, fmt = Inputs(spark, data_dir).locate("analyst_overrides")
+    location, fmt = Inputs.of(spark, data).locate("analyst_overrides")
     return scan_overrides(spark, str(location), fmt)
 
 
-def overrides_in_horizon(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def overrides_in_horizon(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The overrides for a year of the reporting horizon."""
-    return filters.restrict_horizon(Inputs(spark, data_dir).analyst_overrides, settings.first_year, settings.last_year)
+    return filters.restrict_horizon(Inputs.of(spark, data).analyst_overrides, settings.first_year, settings.last_year)
 
 
-def complete_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_overrides(spark: SparkSession, data: Source) -> DataFrame:
     """The overrides that have a country, a year and a tonnage."""
-    return filters.require_values(Inputs(spark, data_dir).analyst_overrides, [*COUNTRY_YEAR, TONS])
+    return filters.require_values(Inputs.of(spark, data).analyst_overrides, [*COUNTRY_YEAR, TONS])
 
 
-def sorted_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_overrides(spark: SparkSession, data: Source) -> DataFrame:
     """All overrides by country and year, with those that lack one last."""
-    return order_output(Inputs(spark, data_dir).analyst_overrides, COUNTRY_YEAR)
+    return order_output(Inputs.of(spark, data).analyst_overrides, COUNTRY_YEAR)
 
 
-def overrides_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def overrides_by_region(spark: SparkSession, data: Source) -> DataFrame:
     """Each override with the region it will be reported under."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return joins.attach_region(inputs.analyst_overrides, inputs.country_regions)
 
 
-def archived_model_sheet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archived_model_sheet(spark: SparkSession, data: Source, output: str | None = None) -> DataFrame:
     """Store the parameter sheet as a new version of a raw table, so that earlier ones stay readable."""
-    sheet = Inputs(spark, data_dir).model_sheet
+    sheet = Inputs.of(spark, data).model_sheet
     return Warehouse(spark, output).materialize(sheet, RAW, "model_sheet", "The parameter sheet as imported")
 
 
 def stored_model_params(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The cleaned parameters as ``output`` holds them; they are built only if it has none."""
-    build = Build.at(spark, data_dir, output, settings)
+    build = Build.at(spark, data, output, settings)
     build.ensure(["clean_model_params"])
     return build.warehouse.scan_model(SILVER, "clean_model_params")
 
 
-def completed_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def completed_regions(spark: SparkSession, data: Source) -> DataFrame:
     """The inputs' region table, completed by the built-in countries that it does not list."""
-    given = Inputs(spark, data_dir).country_regions
+    given = Inputs.of(spark, data).country_regions
     return unions.union_all([given, joins.exclude_keys(region_dimension(spark), [given], ["country"])])
 
 
-def model_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_inputs(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each chosen indicator's values beside the coefficients that apply to them, on either route."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     params = silver.clean_model_params(inputs.model_sheet, settings)
     values = silver.clean_indicators(gold.driving_series(inputs.indicator_sheet, params), settings)
     return joins.join_model_params(values, params).select(
@@ -77,19 +77,19 @@ def model_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     )
 
 
-def model_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_scores(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What every model would forecast, including those too weakly correlated to be used."""
-    return measures.score_linear_model(model_inputs(spark, data_dir, settings))
+    return measures.score_linear_model(model_inputs(spark, data, settings))
 
 
-def placeholders_by_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def placeholders_by_correlation(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The placeholders there would be if a weak correlation, not the analysts' flag, asked for them."""
-    weak = weakly_correlated_params(spark, data_dir, settings)
+    weak = weakly_correlated_params(spark, data, settings)
     return measures.constant_forecast(weak, settings.fallback_year, settings.fallback_tons)
 
 
-def _tiers(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, DataFrame]:
-    build = Build.at(spark, data_dir, None, settings)
+def _tiers(spark: SparkSession, data: Source, settings: Settings) -> dict[str, DataFrame]:
+    build = Build.at(spark, data, None, settings)
     tiers = {
         OVERRIDE: build.inputs.analyst_overrides,
         MODELED: build.plan("forecast_modeled"),
@@ -98,49 +98,49 @@ def _tiers(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str,
     return {method: gold.stated_tonnages(rows, settings).select(*COUNTRY_YEAR, TONS) for method, rows in tiers.items()}
 
 
-def competing_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def competing_forecasts(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """All overrides, modeled rows and placeholders in one table, before precedence decides."""
-    tiers = _tiers(spark, data_dir, settings)
+    tiers = _tiers(spark, data, settings)
     return unions.union_all(rows.withColumn("method", F.lit(method)) for method, rows in tiers.items())
 
 
-def modeled_without_override(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def modeled_without_override(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The modeled rows that no override hides."""
-    tiers = _tiers(spark, data_dir, settings)
+    tiers = _tiers(spark, data, settings)
     return joins.exclude_keys(tiers[MODELED], [tiers[OVERRIDE]], COUNTRY_YEAR)
 
 
-def computed_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def computed_forecast(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The forecast before analysts touch it: modeled rows, else placeholders."""
-    tiers = _tiers(spark, data_dir, settings)
+    tiers = _tiers(spark, data, settings)
     return unions.merge_by_precedence({method: tiers[method] for method in (MODELED, FALLBACK)}, COUNTRY_YEAR)
 
 
-def forecast_with_shares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_with_shares(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each country-year's tonnage beside every electric-arc share stated for it, or 0 if there is none."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     shares = silver.clean_eaf_ratios(inputs.indicator_sheet, settings).drop("eaf_ratio_pct")
     return joins.join_with_default(current_tonnages(inputs, settings), shares, COUNTRY_YEAR, {"eaf_ratio": 0})
 
 
-def output_by_furnace(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def output_by_furnace(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each country-year's tonnage split by furnace type, once per stated share."""
-    return measures.split_by_share(forecast_with_shares(spark, data_dir, settings))
+    return measures.split_by_share(forecast_with_shares(spark, data, settings))
 
 
-def materials_by_furnace(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def materials_by_furnace(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The materials that each furnace split needs, even where that is nothing or negative."""
-    return measures.apply_intensities(output_by_furnace(spark, data_dir, settings), gold.intensities(settings))
+    return measures.apply_intensities(output_by_furnace(spark, data, settings), gold.intensities(settings))
 
 
-def material_buyers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def material_buyers(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The furnace splits that need some iron ore or scrap."""
-    return filters.keep_any_positive(materials_by_furnace(spark, data_dir, settings), gold.ORE_OR_SCRAP)
+    return filters.keep_any_positive(materials_by_furnace(spark, data, settings), gold.ORE_OR_SCRAP)
 
 
-def combined_measures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def combined_measures(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The dashboard's rows before region and growth; ``first_match`` marks one per forecast row."""
-    build = Build.at(spark, data_dir, None, settings)
+    build = Build.at(spark, data, None, settings)
     stored = ["forecast_modeled", "crude_steel_forecast", "bof_eaf_forecast"]
     build.run(stored)
     others = [
@@ -150,11 +150,11 @@ def combined_measures(spark: SparkSession, data_dir: str, settings: Settings = D
     return joins.join_facts(build.read("crude_steel_forecast"), others, COUNTRY_YEAR)
 
 
-def yearly_tonnage_change(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def yearly_tonnage_change(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each country-year's tonnage minus that of the country's previous forecast year."""
-    return windows.period_change(current_tonnages(Inputs(spark, data_dir), settings), TONS, ["country"], ["year"])
+    return windows.period_change(current_tonnages(Inputs.of(spark, data), settings), TONS, ["country"], ["year"])
 
 
-def yearly_tonnage_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def yearly_tonnage_growth(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each country-year's growth in tonnage since the country's previous forecast year."""
-    return windows.period_growth(current_tonnages(Inputs(spark, data_dir), settings), TONS, ["country"], ["year"])
+    return windows.period_growth(current_tonnages(Inputs.of(spark, data), settings), TONS, ["country"], ["year"])

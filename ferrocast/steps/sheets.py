@@ -10,110 +10,110 @@ from ferrocast.operators.measures import route_by_correlation
 from ferrocast.operators.projections import project_named, project_positional
 from ferrocast.plans import silver
 from ferrocast.settings import DEFAULTS, SHEET_YEARS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.sources.schemas import SERIES_LABELS
 
 _SERIES = ("location", "indicator")
 
 
-def raw_indicator_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_indicator_sheet(spark: SparkSession, data: Source) -> DataFrame:
     """The indicator sheet as it is read: checked against its declared schema, nothing cleaned."""
-    return Inputs(spark, data_dir).indicator_sheet
+    return Inputs.of(spark, data).indicator_sheet
 
 
-def series_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_contacts(spark: SparkSession, data: Source) -> DataFrame:
     """Whom to ask about each series: the sheet's columns picked by header and renamed."""
     renames = {"location": "country", "indicator": "indicator", "source": "publisher", "contact_email": "email"}
-    return project_named(Inputs(spark, data_dir).indicator_sheet, renames, {"sheet": "indicators"})
+    return project_named(Inputs.of(spark, data).indicator_sheet, renames, {"sheet": "indicators"})
 
 
-def params_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def params_by_position(spark: SparkSession, data: Source) -> DataFrame:
     """The columns of the parameter sheet that decide a country's route, picked by position."""
     positions = {1: "country", 3: "correlation_text", 7: "swip_flag"}
-    return project_positional(Inputs(spark, data_dir).model_sheet, positions)
+    return project_positional(Inputs.of(spark, data).model_sheet, positions)
 
 
-def params_without_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def params_without_totals(spark: SparkSession, data: Source) -> DataFrame:
     """The parameter sheet without its blank, total, check and ruler rows."""
-    return filters.drop_sentinel_rows(Inputs(spark, data_dir).model_sheet, "location", silver.SENTINELS)
+    return filters.drop_sentinel_rows(Inputs.of(spark, data).model_sheet, "location", silver.SENTINELS)
 
 
-def series_without_separators(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_without_separators(spark: SparkSession, data: Source) -> DataFrame:
     """The labels of the indicator sheet without its separator and row-id rows."""
-    labels = Inputs(spark, data_dir).indicator_sheet.select(*SERIES_LABELS)
+    labels = Inputs.of(spark, data).indicator_sheet.select(*SERIES_LABELS)
     return filters.drop_pattern_rows(labels, "location", (*silver.SEPARATOR_PATTERNS, silver.HASH_PATTERN))
 
 
-def furnace_share_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def furnace_share_series(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The labels of the series whose name marks them as electric-arc shares."""
-    labels = Inputs(spark, data_dir).indicator_sheet.select(*SERIES_LABELS)
+    labels = Inputs.of(spark, data).indicator_sheet.select(*SERIES_LABELS)
     return filters.select_series(labels, "indicator", settings.eaf_keywords)
 
 
-def cells_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def cells_by_header(spark: SparkSession, data: Source) -> DataFrame:
     """Every cell of the indicator sheet as a row, with the year of its column's header."""
-    return reshape.unpivot_years(Inputs(spark, data_dir).indicator_sheet, _SERIES)
+    return reshape.unpivot_years(Inputs.of(spark, data).indicator_sheet, _SERIES)
 
 
-def share_cells_by_position(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def share_cells_by_position(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cell of the electric-arc series as a row, with the year that its position stands for."""
-    series = silver.eaf_series(Inputs(spark, data_dir).positional_sheet, settings)
+    series = silver.eaf_series(Inputs.of(spark, data).positional_sheet, settings)
     return reshape.unpivot_positions(series, _SERIES, len(SERIES_LABELS) + 1, len(SHEET_YEARS), SHEET_YEARS[0])
 
 
-def params_without_error_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def params_without_error_tokens(spark: SparkSession, data: Source) -> DataFrame:
     """The parameter sheet with error tokens such as '#REF!' turned into nulls."""
-    return cleaning.null_error_cells(Inputs(spark, data_dir).model_sheet, list(silver.PARAM_CELLS))
+    return cleaning.null_error_cells(Inputs.of(spark, data).model_sheet, list(silver.PARAM_CELLS))
 
 
-def cleaned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_labels(spark: SparkSession, data: Source) -> DataFrame:
     """Each series' location and sector as typed, beside the country and sector they are cleaned to."""
-    labels = Inputs(spark, data_dir).indicator_sheet.selectExpr(
+    labels = Inputs.of(spark, data).indicator_sheet.selectExpr(
         "location", "sector AS sector_text", "location AS country", "sector"
     )
     return cleaning.normalize_labels(labels, silver.LABEL_DELIMITERS)
 
 
-def industry_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_codes(spark: SparkSession, data: Source) -> DataFrame:
     """Each series' industry text beside the NACE code that is found in it."""
-    texts = Inputs(spark, data_dir).indicator_sheet.selectExpr(*_SERIES, "nace_code AS nace_text", "nace_code")
+    texts = Inputs.of(spark, data).indicator_sheet.selectExpr(*_SERIES, "nace_code AS nace_text", "nace_code")
     return cleaning.extract_codes(texts, "nace_code")
 
 
-def parsed_indicator_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def parsed_indicator_cells(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each indicator cell of the horizon beside the value it is read as, null if it is unusable."""
-    cells = reshape.unpivot_years(Inputs(spark, data_dir).spread_sheet, _SERIES, settings.years)
+    cells = reshape.unpivot_years(Inputs.of(spark, data).spread_sheet, _SERIES, settings.years)
     return cleaning.clean_noisy_numbers(cells.selectExpr("*", "cell AS value"), ["value"])
 
 
-def parsed_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_coefficients(spark: SparkSession, data: Source) -> DataFrame:
     """Each slope and intercept as typed, beside the number it is read as."""
-    texts = Inputs(spark, data_dir).model_sheet.selectExpr(
+    texts = Inputs.of(spark, data).model_sheet.selectExpr(
         "location", "slope AS slope_text", "intercept AS intercept_text", "slope", "intercept"
     )
     return cleaning.clean_grouped_numbers(texts, ["slope", "intercept"], strict=False)
 
 
-def parsed_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_growth_rates(spark: SparkSession, data: Source) -> DataFrame:
     """Each stated growth rate as typed, '3.5%' or '0.035', beside the fraction it is read as."""
-    texts = Inputs(spark, data_dir).model_sheet.selectExpr("location", "cagr AS cagr_text", "cagr")
+    texts = Inputs.of(spark, data).model_sheet.selectExpr("location", "cagr AS cagr_text", "cagr")
     return cleaning.clean_percentages(texts, ["cagr"], strict=False)
 
 
-def parsed_share_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def parsed_share_cells(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cell of the electric-arc series beside the percentage and fraction it is read as."""
-    cells = share_cells_by_position(spark, data_dir, settings)
+    cells = share_cells_by_position(spark, data, settings)
     return cleaning.clean_shares(cells.selectExpr("*", "cell AS share"), "share")
 
 
-def country_routes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def country_routes(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each parameter row's correlation and the route that it earns."""
-    parsed = silver.parse_params(silver.named_rows(Inputs(spark, data_dir).model_sheet), strict=False)
+    parsed = silver.parse_params(silver.named_rows(Inputs.of(spark, data).model_sheet), strict=False)
     correlations = parsed.selectExpr("country", "best_correlation AS corr")
     return route_by_correlation(correlations, settings.correlation_threshold)
 
 
-def weakly_correlated_params(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weakly_correlated_params(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cleaned parameter rows that are routed to the fallback."""
-    params = silver.clean_model_params(Inputs(spark, data_dir).model_sheet, settings)
+    params = silver.clean_model_params(Inputs.of(spark, data).model_sheet, settings)
     return filters.select_route(params, "primary_indicator", FALLBACK_ROUTE)

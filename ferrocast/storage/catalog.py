@@ -18,7 +18,9 @@ def with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
 
 def register(table: Table, database: str, name: str) -> None:
     """Point the external catalog table ``database.name`` at the table's current rows."""
-    spark = table.path.spark
+    spark, version = table.path.spark, table.history.get()
+    if version.partition_by:
+        raise ValueError("The catalog cannot move all partitions of a table at once; store it unpartitioned")
     location = table.compact()
     qualified = f"`{database}`.`{name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -26,6 +28,5 @@ def register(table: Table, database: str, name: str) -> None:
         literal = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{literal}'")
     else:
-        version = table.history.get()
         schema = StructType.fromJson(version.schema)
         spark.catalog.createTable(qualified, location, "parquet", schema, version.description)

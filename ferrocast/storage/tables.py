@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +36,14 @@ class Version:
     folders: list[str]
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
     description: str = ""
     tags: dict = field(default_factory=dict)
 
+    def followed_by(self, **changes: object) -> Version:
+        """The next version, which is like this one but for the ``changes``."""
+        return replace(self, number=self.number + 1, **changes)
+
 
 class History:
     """The numbered versions kept under one folder."""
@@ -82,10 +87,13 @@ class History:
 class Table:
     """A stored table. With a ``key`` it takes upserts, and without one appends."""
 
-    def __init__(self, path: SharedPath, key: Sequence[str] = (), description: str = "") -> None:
+    def __init__(
+        self, path: SharedPath, key: Sequence[str] = (), description: str = "", partition_by: Sequence[str] = ()
+    ) -> None:
         self.path = path
         self.key = list(key)
         self.description = description
+        self.partition_by = list(partition_by)
         self.history = History(path)
 
     def exists(self) -> bool:
@@ -98,7 +106,7 @@ class Table:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows as of now, or of an earlier version. Later writes do not affect the result."""
         version = self.history.get(number)
-        rows = self._scan(version.folders, StructType.fromJson(version.schema))
+        rows = self._scan_base(version)
         if not version.patches:
             return rows
         changes = union_all(
@@ -115,11 +123,12 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Start the table empty, unless it exists."""
         if not self.exists():
-            self._commit(1, schema.jsonValue(), [], [], {})
+            self.history.commit(self._fresh_version(schema, {}))
 
     def replace(self, rows: DataFrame, **tags: object) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self.history.count() + 1, rows.schema.jsonValue(), [self._write(rows)], [], tags)
+        version = self._fresh_version(rows.schema, tags)
+        self.history.commit(replace(version, folders=[self._write(rows, self.partition_by)]))
 
     def append(self, rows: DataFrame, **tags: object) -> None:
         """Add ``rows`` to the table, creating it if need be."""
@@ -128,8 +137,8 @@ class Table:
         base = self.history.get()
         if base.key:
             raise ValueError(f"{self.path} has a key; use upsert")
-        folder = self._write(self._conformed(rows, base))
-        self._commit(base.number + 1, base.schema, [*base.folders, folder], [], tags)
+        folder = self._write(self._conformed(rows, base), base.partition_by)
+        self.history.commit(base.followed_by(folders=[*base.folders, folder], tags=tags))
 
     def upsert(self, rows: DataFrame, clearing: DataFrame | None = None, **tags: object) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys, and empty the keys in ``clearing``.
@@ -150,15 +159,14 @@ class Table:
             cleared = clearing.select(self.key).distinct().withColumn("_cleared", F.lit(True))
             patch = patch.unionByName(cleared, allowMissingColumns=True)
         folder = self._write(patch)
-        self._commit(base.number + 1, base.schema, base.folders, [*base.patches, folder], tags)
+        self.history.commit(base.followed_by(patches=[*base.patches, folder], tags=tags))
         return self._scan_patch(folder, base).where("_cleared IS NULL").drop("_cleared")
 
     def compact(self) -> str:
         """Bring the table into one plain Parquet folder, unless it is one, and return its location."""
         base = self.history.get()
         if len(base.folders) != 1 or base.patches:
-            folders = [self._write(self.read(base.number))]
-            base = Version(base.number + 1, base.schema, folders, [], base.key, base.description, base.tags)
+            base = base.followed_by(folders=[self._write(self.read(base.number), base.partition_by)], patches=[])
             self.history.commit(base)
         return str(self.path / base.folders[0])
 
@@ -171,18 +179,24 @@ class Table:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.path.spark.read.schema(schema).parquet(*(str(self.path / name) for name in folders))
 
+    def _scan_base(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if version.partition_by and version.folders:
+            # Spark finds partitions below one folder at a time, and lists their columns last.
+            return union_all(self._scan([folder], schema) for folder in version.folders).select(schema.names)
+        return self._scan(version.folders, schema)
+
     def _scan_patch(self, folder: str, version: Version) -> DataFrame:
         return self._scan([folder], StructType.fromJson(version.schema).add("_cleared", "boolean"))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = self.history.new_folder()
-        rows.write.parquet(str(self.path / folder))
+        rows.write.parquet(str(self.path / folder), partitionBy=list(partition_by) or None)
         return folder
 
-    def _commit(
-        self, number: int, schema: dict, folders: list[str], patches: list[str], tags: Mapping[str, object]
-    ) -> None:
-        self.history.commit(Version(number, schema, folders, patches, self.key, self.description, dict(tags)))
+    def _fresh_version(self, schema: StructType, tags: dict[str, object]) -> Version:
+        number = self.history.count() + 1
+        return Version(number, schema.jsonValue(), [], [], self.key, self.partition_by, self.description, tags)
 
 
 class Warehouse:
@@ -195,9 +209,11 @@ class Warehouse:
     def table(self, layer: str, name: str, key: Sequence[str] = (), description: str = "") -> Table:
         return Table(self.root / layer / name, key, description)
 
-    def materialize(self, rows: DataFrame, layer: str, name: str, description: str = "") -> DataFrame:
-        """Replace a table by ``rows`` and return it as stored."""
-        self.table(layer, name, description=description).replace(rows)
+    def materialize(
+        self, rows: DataFrame, layer: str, name: str, description: str = "", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace a table by ``rows``, optionally in a folder per value of some columns, and return it."""
+        Table(self.root / layer / name, description=description, partition_by=partition_by).replace(rows)
         return self.scan_model(layer, name)
 
     def scan_model(self, layer: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ferrocast.plans import gold, silver
 from ferrocast.plans.changes import EDITS, RELEASES
 from ferrocast.plans.facts import modeled_extremes
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.layers import MARTS
 from ferrocast.storage.scratch import stage
 from ferrocast.storage.tables import Warehouse
@@ -36,10 +36,10 @@ def _new_overrides(inputs: Inputs, settings: Settings, pace: Pace) -> DataFrame:
 
 
 def stream_override_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise an alert when an incoming override departs from a positive modeled forecast by over a quarter."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     params = silver.clean_model_params(inputs.model_sheet, settings)
     modeled = stage(
         modeled_extremes(inputs.indicator_sheet, params, settings)
@@ -68,11 +68,11 @@ def stream_override_alerts(
 
 def stream_stale_overrides(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     output: str | None = None,
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
-    salts: int = 8,
+    salts: int = 16,
 ) -> DataFrame:
     """Warn when a country's driving indicator is republished within thirty days after an override was set.
 
@@ -81,7 +81,7 @@ def stream_stale_overrides(
     a busy country's edits spread over ``salts`` partitions per period. ``salts`` is part of the stored
     state and cannot change between runs.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     edits = _new_overrides(inputs, settings, pace).withColumns(
         {"period": period_number("edited_at", STALE_WITHIN), "salt": F.pmod(F.hash(EDITS.id), F.lit(salts))}
     )

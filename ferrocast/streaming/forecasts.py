@@ -19,7 +19,7 @@ from ferrocast.plans import gold, silver
 from ferrocast.plans.changes import EDITS, RELEASES, countries_named
 from ferrocast.plans.facts import demand_totals, facts_from, gather_candidates, modeled_extremes
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.layers import GOLD, MARTS, QUARANTINE
 from ferrocast.storage.scratch import stage
 from ferrocast.storage.tables import Warehouse
@@ -27,14 +27,14 @@ from ferrocast.streaming.runner import CATCH_UP, Pace, read_feed, run_into
 
 
 def stream_modeled_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the modeled forecast current by rescoring each series when it is republished.
 
     The stream's state is the latest release of each series, so an older one that arrives late changes
     nothing. Stored rows name the series they come from, which lets a release replace just those.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     models = gold.usable_models(silver.clean_model_params(inputs.model_sheet, settings))
     origin = {f"typed_{name}": F.col(name) for name in RELEASES.key}
     table = Warehouse(spark, output).table(GOLD, "live_forecast_modeled", origin, "Modeled forecasts by source series")
@@ -54,14 +54,14 @@ def stream_modeled_forecast(
 
 
 def stream_live_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Apply analysts' edits and withdrawals to the final crude steel forecast as they arrive.
 
     The stream's state is the latest edit of each country-year. A withdrawal brings back the computed
     rows beneath it, and edits without a country or year are quarantined.
     """
-    build = Build.at(spark, data_dir, output, settings)
+    build = Build.at(spark, data, output, settings)
     build.ensure(["forecast_modeled"])
     computed = [build.read("forecast_modeled"), build.plan("forecast_fallback")]
     table = build.warehouse.table(GOLD, "live_crude_steel_forecast", COUNTRY_YEAR, "The forecast with the latest edits")
@@ -161,10 +161,10 @@ class RegionalTotals:
 
 
 def stream_regional_demand(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep regional output and material demand current while both releases and override edits arrive."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     totals = RegionalTotals(inputs, Warehouse(spark, output), settings)
     totals.start()
     feeds = (

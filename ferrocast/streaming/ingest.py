@@ -15,7 +15,7 @@ from ferrocast.plans.series import horizon_cells, horizon_values
 from ferrocast.plans.silver import INDICATOR_COLUMNS, clean_indicators
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.export_files import number_lines, with_origin
-from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.sources.schemas import SHEET_EXPORT_LINES, ddl
 from ferrocast.storage.layers import MARTS, QUARANTINE, SILVER
 from ferrocast.storage.scratch import stage
@@ -27,7 +27,7 @@ LATE_AFTER = timedelta(hours=24)
 
 def stream_sheet_exports(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     output: str | None = None,
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
@@ -44,7 +44,7 @@ def stream_sheet_exports(
     if exports:
         arriving = with_origin(pace.reader(spark).text(exports))
     else:
-        arriving = read_feed(Inputs(spark, data_dir), "sheet_export_lines", SHEET_EXPORT_LINES, pace)
+        arriving = read_feed(Inputs.of(spark, data), "sheet_export_lines", SHEET_EXPORT_LINES, pace)
 
     def cleaned(checked: DataFrame) -> DataFrame:
         return clean_indicators(sheet_rows(checked, INDICATOR_EXPORTS), settings)
@@ -62,13 +62,13 @@ def stream_sheet_exports(
 
 
 def stream_clean_releases(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Clean and unpivot indicator releases as they arrive, appending every published value once.
 
     A release may be redelivered at any time, so there is no watermark; the state is one id per release.
     """
-    releases = read_feed(Inputs(spark, data_dir), RELEASES.name, RELEASES.schema, pace)
+    releases = read_feed(Inputs.of(spark, data), RELEASES.name, RELEASES.schema, pace)
     values = clean_indicators(releases.dropDuplicates([RELEASES.id]), settings).select(
         "release_id", "year", "published_at", *(name for name in INDICATOR_COLUMNS if name != "year")
     )
@@ -77,14 +77,14 @@ def stream_clean_releases(
 
 
 def stream_release_quality(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep count of each source's releases, late releases and bad cells per week of publication.
 
     A late release updates the week it was published in, however long ago.
     """
     key = ["source", "week_start"]
-    measured = read_feed(Inputs(spark, data_dir), RELEASES.name, RELEASES.schema, pace).select(
+    measured = read_feed(Inputs.of(spark, data), RELEASES.name, RELEASES.schema, pace).select(
         "release_id",
         "source",
         utc_week_start("published_at").alias("week_start"),

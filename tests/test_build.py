@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrocast.jobs.build import TABLES, Build, full_build, resume_build
-from ferrocast.jobs.refresh import apply_edits, apply_releases
+from ferrocast.jobs.refresh import apply_edits, apply_releases, with_stored_forecast
 from ferrocast.operators.projections import SchemaError
-from ferrocast.quality.countries import invalid_model_params
+from ferrocast.quality.countries import invalid_model_params, model_route_diagnosis
+from ferrocast.reports.compound_growth import forecast_cagr_check
+from ferrocast.reports.markets import country_year_facts
 from ferrocast.settings import Settings
 from tests.compare import assert_same_rows, defined
 from tests.tables import arrow_table, write_tables
@@ -118,3 +120,9 @@ def test_refreshes_combine_and_leave_every_table_as_a_full_build_would(
         pq.write_table(table, merged_dir / f"{name}.parquet")
     for name in TABLES:
         assert_same_rows(build.read(name), defined(str(merged_dir), name))
+
+    stored = with_stored_forecast(build)
+    for report in (country_year_facts, model_route_diagnosis, forecast_cagr_check):
+        rows = report(spark, stored)
+        assert_same_rows(rows, defined(str(merged_dir), report.__name__))
+        assert not [file for file in rows.inputFiles() if "indicator_sheet" in file]

@@ -46,6 +46,11 @@ def test_overrides_from_the_catalog(spark):
     assert scan_overrides(spark, "typed_overrides", "table").collect() == [("Aland", 2024, 0)]
 
 
+def test_a_dataframe_can_stand_in_for_a_file(spark, tmp_path):
+    inputs = Inputs(spark, str(tmp_path), model_sheet=spark.createDataFrame(MODELS))
+    assert [row.country for row in clean_model_params(spark, inputs).collect()] == ["Aland"]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No model_sheet"):
         clean_model_params(spark, str(tmp_path))

@@ -42,6 +42,15 @@ def test_readers_keep_their_version_and_old_versions_stay_readable(spark, wareho
     assert len(table.history.needed_folders(versions=9)) == 3
 
 
+def test_a_partitioned_table_keeps_its_column_order_and_takes_appends(spark, warehouse):
+    rows = spark.range(6).selectExpr("int(2020 + id % 2) AS year", "id")
+    stored = warehouse.materialize(rows, "layer", "yearly", partition_by=["year"])
+    assert stored.dtypes == rows.dtypes
+    assert {Path(file).parent.name for file in stored.inputFiles()} == {"year=2020", "year=2021"}
+    warehouse.table("layer", "yearly").append(rows)
+    assert ids(warehouse.scan_model("layer", "yearly").where("year = 2021")) == [1, 1, 3, 3, 5, 5]
+
+
 def test_versions_are_counted_and_a_number_is_taken_only_once(warehouse):
     history = warehouse.table("layer", "numbers").history
     for number in range(1, 20):
