@@ -6,7 +6,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,12 +212,18 @@ class Build:
             return getattr(self.inputs, name)
         if name in stored:
             return self.read(name)
+        if name == "clean_model_params":
+            return self._unstored_params
         if name == "clean_indicators":
             # Only the models read this table, so unless it is stored only their series are cleaned.
             models = gold.usable_models(self._source("clean_model_params", stored))
             return silver.clean_indicators(gold.driving_series(self.inputs.indicator_sheet, models), self.settings)
         return self.plan(name, stored)
 
+    @cached_property
+    def _unstored_params(self) -> DataFrame:
+        return self.plan("clean_model_params")
+
     def _fingerprint(self) -> str:
         state = f"{self.inputs.fingerprint(_INPUT_TABLES)} {self.settings}"
         return hashlib.sha256(state.encode()).hexdigest()

@@ -44,7 +44,7 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
     keys = list(keys)
-    crowded = _crowded_keys(right, keys, fan_out)
+    crowded = crowded_keys(right, keys, fan_out)
     if crowded is None:
         return left.join(right, keys, how)
 
@@ -60,11 +60,11 @@ def salted_join(
     return joined.where("_met OR _parts IS NULL").drop("_parts", "_part", "_met")
 
 
-def _crowded_keys(rows: DataFrame, keys: list[str], fan_out: int) -> DataFrame | None:
-    """The keys with more than ``fan_out`` rows and their number of ``_parts``, ready to broadcast."""
+def crowded_keys(rows: DataFrame, keys: Sequence[str], fan_out: int) -> DataFrame | None:
+    """The keys with more than ``fan_out`` rows and their number of ``_parts``, or None if there are none."""
     counted = (
         require_values(rows, keys)
-        .groupBy(keys)
+        .groupBy(*keys)
         .agg(F.least(F.ceil(F.count("*") / fan_out), F.lit(_MOST_PARTS)).alias("_parts"))
     )
     worst = counted.where("_parts > 1").orderBy(F.desc("_parts")).limit(_MOST_SALTED_KEYS).toArrow()

@@ -16,12 +16,14 @@ from ferrocast.functions.arithmetic import or_zero, total
 from ferrocast.operators.filters import require_values
 from ferrocast.operators.joins import attach_region, prefilter
 from ferrocast.operators.measures import apply_intensities, score_linear_model, split_by_share
-from ferrocast.operators.skew import lookup
+from ferrocast.operators.skew import crowded_keys, lookup
 from ferrocast.operators.unions import union_all
 from ferrocast.plans import gold, silver
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs
 
+# Up to this many parameter rows per country and indicator, scoring every pair is the cheapest way.
+_FEW_MODELS = 32
 # A little below the largest tonnage that fits, leaving room for the error of a check in doubles.
 _SAFE_TONS = 0.99e12
 
@@ -38,25 +40,36 @@ def modeled_extremes(
 ) -> DataFrame:
     """Modeled rows that include each model's lowest and highest tonnage of every year.
 
-    A line takes its extremes at the ends, so only the smallest and largest value of a country's
-    indicator need scoring, and many series never pair up with many models. The exception is a value
-    so large that its tonnage may not fit and be dropped; each such value is scored by itself.
+    Series meet their models while they are wide, so only those that have a model are parsed.
     ``by`` names further columns of the sheet that keep its rows apart.
     """
     models = gold.usable_models(params).withColumnRenamed("indicator_used", "indicator")
+    series = silver.country_series(prefilter(sheet, models, "indicator"))
+    if crowded_keys(gold.model_keys(params), MODEL_KEY, _FEW_MODELS) is None:
+        paired = silver.yearly_values(lookup(series, models, MODEL_KEY), settings)
+    else:
+        paired = lookup(_outermost_values(series, models, settings, by), models, MODEL_KEY)
+    return require_values(score_linear_model(paired), [TONS])
+
+
+def _outermost_values(series: DataFrame, models: DataFrame, settings: Settings, by: Sequence[str]) -> DataFrame:
+    """The only values worth scoring, so that many series never pair up with many models.
+
+    A line takes its extremes at the ends: the smallest and largest value of a country's indicator in
+    a year. The exception is a value so large that its tonnage may not fit and be dropped; each such
+    value is kept by itself.
+    """
     reach = models.groupBy(*MODEL_KEY).agg(
         F.max(F.abs("slope")).cast("double").alias("steepest"),
         F.max(F.abs("intercept")).cast("double").alias("highest"),
     )
-    series = silver.country_series(prefilter(sheet, models, "indicator"))
-    values = silver.yearly_values(lookup(series, reach, MODEL_KEY), settings)
     may_not_fit = F.abs("value") * F.col("steepest") + F.col("highest") > _SAFE_TONS
-    extremes = (
-        values.groupBy(*by, *MODEL_KEY, "year", F.when(may_not_fit, F.col("value")).alias("outsized"))
+    return (
+        silver.yearly_values(lookup(series, reach, MODEL_KEY), settings)
+        .groupBy(*by, *MODEL_KEY, "year", F.when(may_not_fit, F.col("value")).alias("outsized"))
         .agg(F.array_distinct(F.array(F.min("value"), F.max("value"))).alias("ends"))
         .select(*by, *MODEL_KEY, "year", F.explode("ends").alias("value"))
     )
-    return require_values(score_linear_model(lookup(extremes, models, MODEL_KEY)), [TONS])
 
 
 def gather_candidates(

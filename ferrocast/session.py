@@ -17,6 +17,11 @@ _SQL_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def create_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. SQL settings made by the cluster or in ``config`` win."""
     builder = SparkSession.builder.appName("ferrocast").config("spark.ui.enabled", "false")
@@ -24,7 +29,7 @@ def create_session(master: str | None = None, config: Mapping[str, str] | None =
         builder = builder.master(master)
     spark = builder.config(map=dict(config or {})).getOrCreate()
     defaults = dict(_SQL_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ferrocast.session import is_local
 from ferrocast.storage.files import SharedPath
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -20,7 +21,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ferrocast-"))
     return context.getCheckpointDir()

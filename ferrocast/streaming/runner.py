@@ -6,13 +6,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from ferrocast.session import is_local
 from ferrocast.sources.inputs import FILE_FORMATS, Inputs
 from ferrocast.sources.schemas import Schema, ddl
 from ferrocast.storage.scratch import scratch_scope
 from ferrocast.storage.tables import Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,6 +49,20 @@ def read_feed(inputs: Inputs, name: str, schema: Schema, pace: Pace = CATCH_UP)
     return pace.reader(inputs.spark).load(str(watched), fmt, ddl(schema), **FILE_FORMATS[fmt])
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream. On a single machine with no partition count chosen, it gets one per core.
+
+    Stream state is never coalesced, so Spark's default would mean 200 stores and files per batch.
+    """
+    if spark.conf.get(_PARTITIONS, None) or not is_local(spark):
+        return writer.start()
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
+
 def run_into(
     table: Table, stream: DataFrame, apply: Callable[..., object], pace: Pace, mode: str = "append"
 ) -> DataFrame:
@@ -64,13 +81,13 @@ def run_into(
         with scratch_scope(stream.sparkSession):
             apply(batch, batch_id=batch_id)
 
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", str(table.path / "_checkpoint"))
         .trigger(**pace.trigger())
         .foreachBatch(apply_once)
-        .start()
     )
+    query = _start(stream.sparkSession, writer)
     try:
         query.awaitTermination()
     finally:

@@ -7,6 +7,8 @@ from ferrocast.operators import joins
 from ferrocast.reports.compound_growth import forecast_cagr_check
 from ferrocast.reports.indicators import indicator_growth
 from ferrocast.reports.markets import country_year_facts, top_markets
+from ferrocast.reports.revisions import forecast_vintages
+from ferrocast.reports.what_if import threshold_sensitivity
 from ferrocast.sources.inputs import Inputs
 from tests.compare import assert_same_rows, defined
 from tests.plans import executed_plan, scan_details
@@ -69,6 +71,14 @@ def test_many_series_and_many_models_of_one_country_are_not_paired(spark, tmp_pa
     assert (fact.crude_steel_tons_thousands, fact.disputed) == (-size, True)
 
 
+@pytest.mark.parametrize("job", [country_year_facts, threshold_sensitivity, forecast_vintages])
+def test_scoring_only_the_outermost_values_changes_no_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr("ferrocast.plans.facts._FEW_MODELS", 1)
+    rows = job(spark, awkward_dir)
+    assert "steepest" in executed_plan(rows)
+    assert_same_rows(rows, defined(awkward_dir, job.__name__))
+
+
 def test_only_the_needed_columns_and_years_are_read(spark, small_dir):
     scans = scan_details(forecast_cagr_check(spark, small_dir), "ReadSchema")
     (sheet,) = [columns for columns in scans if "y2033" in columns]

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,11 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert ids(outside) == [0, 1]
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_path(spark).startswith(shared)
+
+
+@pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster.example"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(session)

@@ -82,6 +82,14 @@ def test_edits_without_a_key_are_quarantined_once_each(spark, awkward_dir, tmp_p
     assert_same_rows(quarantined.drop("reason"), run_sql(awkward_dir, keyless))
 
 
+def test_a_local_stream_gets_a_partition_per_core_and_leaves_the_session_as_it_was(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    values = ingest.stream_clean_releases(session, awkward_dir)
+    assert len(values.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_a_running_stream_takes_in_files_that_land_later(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "out")).table(SILVER, "released_indicators")
 
