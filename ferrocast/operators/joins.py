@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrocast.columns import MODEL_KEY, OTHER_REGION
@@ -18,25 +18,23 @@ _BROADCAST_BYTES = 10 * 1024 * 1024
 _MOST_LISTED_VALUES = 1000
 
 
-def prefilter(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """Ahead of a join, drop the rows whose value in one key column does not occur in ``other`` at all.
+def could_match(other: DataFrame, column: str) -> Column:
+    """A filter for use ahead of a join: whether a row's value in one key column occurs in ``other``.
 
     When ``other`` is too large to broadcast, the join shuffles every row. A column with few values
-    can be sent instead, as a filter that reaches the scan. If it has many, nothing is dropped here
-    and the join alone decides.
+    can be sent instead, as a list that reaches the scan. If ``other`` is small or the column has many
+    values, every row passes and the join alone decides.
     """
     if not reads_more_than(other, _BROADCAST_BYTES):
-        return rows
-    values = [row[0] for row in other.select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
-    if len(values) > _MOST_LISTED_VALUES:
-        return rows
-    return rows.where(F.col(column).isin([value for value in values if value is not None]))
+        return F.lit(True)
+    values = [row[0] for row in require_values(other, [column]).select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
+    return F.col(column).isin(values) if len(values) <= _MOST_LISTED_VALUES else F.lit(True)
 
 
 def join_model_params(values: DataFrame, params: DataFrame) -> DataFrame:
     """Pair indicator values with every parameter row that names their country and indicator."""
     models = params.withColumnRenamed("indicator_used", "indicator")
-    return salted_join(prefilter(values, models, "indicator"), models, MODEL_KEY)
+    return salted_join(values.where(could_match(models, "indicator")), models, MODEL_KEY)
 
 
 def join_with_default(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ferrocast.columns import COUNTRY_YEAR, DEMANDS, FALLBACK, FRACTION, MODEL_KEY, MODELED, OVERRIDE, TONS
 from ferrocast.functions.arithmetic import or_zero, total
 from ferrocast.operators.filters import require_values
-from ferrocast.operators.joins import attach_region, prefilter
+from ferrocast.operators.joins import attach_region, could_match
 from ferrocast.operators.measures import apply_intensities, score_linear_model, split_by_share
 from ferrocast.operators.skew import crowded_keys, lookup
 from ferrocast.operators.unions import union_all
@@ -44,7 +44,7 @@ def modeled_extremes(
     ``by`` names further columns of the sheet that keep its rows apart.
     """
     models = gold.usable_models(params).withColumnRenamed("indicator_used", "indicator")
-    series = silver.country_series(prefilter(sheet, models, "indicator"))
+    series = silver.country_series(sheet.where(could_match(models, "indicator")))
     if crowded_keys(gold.model_keys(params), MODEL_KEY, _FEW_MODELS) is None:
         paired = silver.yearly_values(lookup(series, models, MODEL_KEY), settings)
     else:

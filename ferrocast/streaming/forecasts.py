@@ -13,7 +13,7 @@ from ferrocast.columns import COUNTRY_YEAR, DEMANDS, TONS
 from ferrocast.jobs.build import Build
 from ferrocast.jobs.merges import MergedTable
 from ferrocast.jobs.threads import side_by_side
-from ferrocast.operators.joins import attach_region, keep_keys, prefilter
+from ferrocast.operators.joins import attach_region, could_match, keep_keys
 from ferrocast.operators.unions import latest_per_key, union_all
 from ferrocast.plans import gold, silver
 from ferrocast.plans.changes import EDITS, RELEASES, countries_named
@@ -49,8 +49,9 @@ def stream_modeled_forecast(
 
     if not table.exists():
         table.replace(scored(inputs.indicator_sheet.withColumns(origin)))
-    releases = prefilter(read_feed(inputs, RELEASES.name, RELEASES.schema, pace), gold.model_keys(models), "indicator")
-    return run_into(table, RELEASES.winners(releases), apply, pace, mode="update").drop(*origin)
+    releases = read_feed(inputs, RELEASES.name, RELEASES.schema, pace)
+    latest = RELEASES.winners(releases.where(could_match(gold.model_keys(models), "indicator")))
+    return run_into(table, latest, apply, pace, mode="update").drop(*origin)
 
 
 def stream_live_forecast(

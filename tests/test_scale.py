@@ -2,14 +2,16 @@
 
 import pytest
 
+from ferrocast.jobs.single_tables import forecast_modeled
 from ferrocast.modelling.country_models import model_years
 from ferrocast.operators import joins
 from ferrocast.reports.compound_growth import forecast_cagr_check
 from ferrocast.reports.indicators import indicator_growth
 from ferrocast.reports.markets import country_year_facts, top_markets
-from ferrocast.reports.revisions import forecast_vintages
+from ferrocast.reports.revisions import forecast_diff, forecast_vintages
 from ferrocast.reports.what_if import threshold_sensitivity
 from ferrocast.sources.inputs import Inputs
+from ferrocast.streaming.forecasts import stream_modeled_forecast
 from tests.compare import assert_same_rows, defined
 from tests.plans import executed_plan, scan_details
 from tests.tables import day, land, series, write_tables
@@ -59,6 +61,12 @@ def test_unused_indicators_are_dropped_at_the_scan_if_models_are_many(
     assert_same_rows(facts, defined(awkward_dir, "country_year_facts"))
 
 
+@pytest.mark.parametrize("job", [forecast_modeled, forecast_diff, stream_modeled_forecast])
+def test_dropping_unused_indicators_changes_no_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", 0)
+    assert_same_rows(job(spark, awkward_dir), defined(awkward_dir, job.__name__))
+
+
 def test_many_series_and_many_models_of_one_country_are_not_paired(spark, tmp_path):
     size = 50_000
     data_dir = write_tables(
