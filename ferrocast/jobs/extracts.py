@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ferrocast.storage.files import SharedPath
 from ferrocast.storage.layers import MARTS
 from ferrocast.storage.tables import History, Version
 
+log = logging.getLogger(__name__)
+
 _CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -79,4 +83,5 @@ def publish_dashboard_extracts(
         build_dashboard(build)
     extracts = DashboardExtracts(build.warehouse.root / MARTS / "dashboard_extracts")
     extracts.publish(build.read("global_steel_dashboard"))
+    log.info("The current extracts lie in %s", extracts.current_folder())
     return extracts.read()

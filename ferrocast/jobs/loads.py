@@ -40,8 +40,8 @@ def load_exports(lines: DataFrame, layout: SheetLayout, warehouse: Warehouse) ->
     The raw table is written last and in one step, so a file is either loaded completely or tried
     again. A refused file is tried again too, and leaves the quarantine once it is sent corrected.
     """
-    raw = warehouse.table(RAW, layout.table)
-    quarantine = warehouse.table(QUARANTINE, layout.table, ["file_name"])
+    raw = warehouse.table(RAW, layout.table, description="Sheet rows as they were exported, with their file")
+    quarantine = warehouse.table(QUARANTINE, layout.table, ["file_name"], "Refused lines, with the reason")
     new = lines.where(layout.owns_file())
     if raw.exists():
         new = exclude_keys(new, [raw.read()], ["file_name"])

@@ -38,11 +38,13 @@ class SharedPath:
         return system.getFileStatus(path).isDirectory()
 
     def file_sizes(self) -> Iterator[int]:
-        """The sizes of the files at or below this path, listed only as far as they are consumed."""
+        """The sizes of the files that Spark would read here, listed only as far as they are consumed."""
         system, path = self.resolve()
         listing = system.listStatusIterator(path)
         while listing.hasNext():
             entry = listing.next()
+            if entry.getPath().getName().startswith(("_", ".")):
+                continue
             if entry.isDirectory():
                 yield from SharedPath(self.spark, entry.getPath().toString()).file_sizes()
             else:

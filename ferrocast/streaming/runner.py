@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from ferrocast.session import is_local
-from ferrocast.sources.inputs import FILE_FORMATS, Inputs
+from ferrocast.sources.inputs import FILE_FORMATS, Inputs, scan_source
 from ferrocast.sources.schemas import Schema, ddl
 from ferrocast.storage.scratch import scratch_scope
 from ferrocast.storage.tables import Table
@@ -44,6 +44,9 @@ CATCH_UP = Pace()
 def read_feed(inputs: Inputs, name: str, schema: Schema, pace: Pace = CATCH_UP) -> DataFrame:
     """An input table as a stream with its declared schema. New files in its folder are new rows."""
     path, fmt = inputs.locate(name)
+    if any(path.file_sizes()):
+        # A stream would read a missing column as nulls, so what has arrived is checked first.
+        scan_source(inputs.spark, str(path), schema, fmt)
     # Spark's file stream takes a folder or a pattern, but not the plain path of one file.
     watched = path if path.is_folder() else inputs.folder / f"{{{name}}}.{fmt}"
     return pace.reader(inputs.spark).load(str(watched), fmt, ddl(schema), **FILE_FORMATS[fmt])

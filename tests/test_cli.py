@@ -8,6 +8,7 @@ from ferrocast.cli import all_jobs, main
 from ferrocast.storage.layers import GOLD, MARTS
 from ferrocast.storage.tables import Warehouse
 from tests.compare import assert_same_rows, defined
+from tests.tables import write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -31,6 +32,15 @@ def test_a_job_runs_with_the_settings_of_a_file(spark, small_dir, tmp_path, caps
     assert stored.first().crude_steel_tons_thousands == 12.5
 
 
+def test_a_report_can_describe_the_stored_forecast(spark, tmp_path):
+    folders = ["--data", str(tmp_path), "--output", str(tmp_path / "out"), "--show", "0"]
+    write_tables(tmp_path, indicator_sheet=[], model_sheet=[("Aland", *[None] * 5, "SWIP")], analyst_overrides=[])
+    main(["full_build", *folders])
+    write_tables(tmp_path, model_sheet=[])
+    main(["country_year_facts", "--stored", *folders])
+    assert Warehouse(spark, str(tmp_path / "out")).scan_model(MARTS, "country_year_facts").first().country == "Aland"
+
+
 def test_a_report_is_stored_as_a_mart(spark, small_dir, tmp_path):
     main(["indicator_revisions", "--data", small_dir, "--output", str(tmp_path), "--show", "0"])
     stored = Warehouse(spark, str(tmp_path)).scan_model(MARTS, "indicator_revisions")

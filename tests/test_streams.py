@@ -4,15 +4,17 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ferrocast.operators.projections import SchemaError
 from ferrocast.storage.layers import QUARANTINE, SILVER
 from ferrocast.storage.tables import History, Warehouse
 from ferrocast.streaming import alerts, forecasts, ingest
 from ferrocast.streaming.runner import Pace
 from tests.compare import assert_same_rows, defined, run_sql
-from tests.tables import day, land, series, write_export_files, write_tables
+from tests.tables import arrow_table, day, land, series, write_export_files, write_tables
 
 FEEDS = ("indicator_releases", "override_edits", "sheet_export_lines")
 
@@ -82,6 +84,15 @@ def test_edits_without_a_key_are_quarantined_once_each(spark, awkward_dir, tmp_p
     assert_same_rows(quarantined.drop("reason"), run_sql(awkward_dir, keyless))
 
 
+def test_a_feed_may_start_empty_but_not_lack_a_column(spark, tmp_path):
+    feed = tmp_path / "indicator_releases.parquet"
+    feed.mkdir()
+    assert ingest.stream_clean_releases(spark, str(tmp_path)).isEmpty()
+    pq.write_table(arrow_table("indicator_releases", []).drop_columns("release_id"), feed / "part-0.parquet")
+    with pytest.raises(SchemaError, match="missing columns: release_id"):
+        ingest.stream_clean_releases(spark, str(tmp_path))
+
+
 def test_a_local_stream_gets_a_partition_per_core_and_leaves_the_session_as_it_was(spark, awkward_dir):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
