@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ferrocast.jobs.build import Build
 from ferrocast.jobs.threads import side_by_side
-from ferrocast.operators.joins import exclude_keys
+from ferrocast.operators.skew import lookup
 from ferrocast.plans.exports import (
     INDICATOR_EXPORTS,
     LAYOUTS,
@@ -44,7 +44,8 @@ def load_exports(lines: DataFrame, layout: SheetLayout, warehouse: Warehouse) ->
     quarantine = warehouse.table(QUARANTINE, layout.table, ["file_name"], "Refused lines, with the reason")
     new = lines.where(layout.owns_file())
     if raw.exists():
-        new = exclude_keys(new, [raw.read()], ["file_name"])
+        loaded_files = stage(raw.read().select("file_name").distinct())
+        new = lookup(new, loaded_files, ["file_name"], "left_anti")
     # Once Spark knows how small the headers are, it need not shuffle the lines to meet them.
     headers = stage(check_headers(new))
     checked = check_lines(new, headers)

@@ -18,7 +18,7 @@ from ferrocast.jobs.merges import MergedTable
 from ferrocast.jobs.threads import side_by_side
 from ferrocast.operators.joins import keep_keys
 from ferrocast.plans import gold, silver
-from ferrocast.plans.changes import EDITS, RELEASES, countries_named
+from ferrocast.plans.changes import EDITS, RELEASES, countries_named, series_of
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source, StoredForecast
 from ferrocast.storage.scratch import stage
@@ -80,9 +80,10 @@ def _refresh_forecasts(build: Build, merged: MergedTable, version: int) -> None:
     released = gold.forecast_series(merged.changed_rows(included[RELEASES.name]), params, settings)
     countries = stage(countries_named(released))
     models = gold.usable_models(keep_keys(params, countries, ["country"]))
+    driving = gold.driving_series(series_of(sheet, countries, as_typed=False), models)
     changed = {
-        "clean_indicators": silver.clean_indicators(gold.driving_series(sheet, models), settings),
-        "positional_sheet": keep_keys(sheet, countries.toDF("location"), ["location"]),
+        "clean_indicators": silver.clean_indicators(driving, settings),
+        "positional_sheet": series_of(sheet, countries, as_typed=True),
     }
     _propagate(build, countries, changed, {**included, RELEASES.name: version})
 

@@ -107,3 +107,13 @@ def countries_named(series: DataFrame) -> DataFrame:
     """The countries that raw sheet rows can affect: models use the cleaned name, shares the typed one."""
     location = F.col("location")
     return series.select(F.explode(F.array(location, label_stem(location, ":"))).alias("country")).distinct()
+
+
+def series_of(sheet: DataFrame, countries: DataFrame, as_typed: bool) -> DataFrame:
+    """The raw sheet rows of some countries, matched by their typed or their cleaned name.
+
+    A short list of countries is broadcast, so the rest of the sheet never reaches a shuffle.
+    """
+    location = F.col("location")
+    named = sheet.withColumn("country", location if as_typed else label_stem(location, ":"))
+    return lookup(named, countries, ["country"], "left_semi").drop("country")

@@ -16,7 +16,7 @@ from ferrocast.jobs.threads import side_by_side
 from ferrocast.operators.joins import attach_region, could_match, keep_keys
 from ferrocast.operators.unions import latest_per_key, union_all
 from ferrocast.plans import gold, silver
-from ferrocast.plans.changes import EDITS, RELEASES, countries_named
+from ferrocast.plans.changes import EDITS, RELEASES, countries_named, series_of
 from ferrocast.plans.facts import demand_totals, facts_from, gather_candidates, modeled_extremes
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source
@@ -132,13 +132,12 @@ class RegionalTotals:
             lambda: self.overrides.merge(edits),
         )
 
-        def touched(rows: DataFrame, column: str = "country") -> DataFrame:
-            return keep_keys(rows, countries.toDF(column), [column])
-
-        sheet = self.sheet.read()
-        old = touched(self.facts.read(self.table.tag("facts_version")))
-        new = self._facts_of(touched(self.params), touched(self.overrides.read()), sheet, touched(sheet, "location"))
-        new = self.facts.upsert(new, clearing=countries)
+        old, params, overrides = (
+            keep_keys(rows, countries, ["country"])
+            for rows in (self.facts.read(self.table.tag("facts_version")), self.params, self.overrides.read())
+        )
+        sheet, shares = (series_of(self.sheet.read(), countries, as_typed) for as_typed in (False, True))
+        new = self.facts.upsert(self._facts_of(params, overrides, sheet, shares), clearing=countries)
         self._store_totals([self.table.read(), self._counted(old, -1), self._counted(new, 1)], batch_id=batch_id)
 
     def _facts_of(self, params: DataFrame, overrides: DataFrame, sheet: DataFrame, shares: DataFrame) -> DataFrame:
