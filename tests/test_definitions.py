@@ -32,7 +32,7 @@ def runs(spark, request):
             return result.toArrow(), executed_plan(result)
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
         for case in selected

@@ -38,34 +38,51 @@ def halves(name, rows):
     return [shuffled[0::2], shuffled[1::2]]
 
 
-def crash_at_commit(patch, after: bool):
-    """Make a batch's final commit fail, just before it takes effect or just after."""
-    commit = History.commit
+@pytest.fixture(scope="module")
+def crash_points():
+    """Maps an output folder to 'before' or 'after': where its next batch's final commit will fail."""
+    points, commit = {}, History.commit
 
     def crashing(history, version):
-        if "batch_id" not in version.tags or after:
+        point = points.pop(str(history.path).rsplit("/", 2)[0], None) if "batch_id" in version.tags else None
+        if point != "before":
             commit(history, version)
-        if "batch_id" in version.tags:
+        if point:
             raise RuntimeError("power cut")
 
-    patch.setattr(History, "commit", crashing)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(History, "commit", crashing)
+        yield points
+
+
+@pytest.fixture(scope="module")
+def eventful_runs(spark, awkward_rows, crash_points, tmp_path_factory):
+    """All streams side by side, each through two deliveries that both end in a crash and a restart."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    for name, value in spark.conf.getAll.items():
+        if name.startswith("spark.sql.streaming"):
+            session.conf.set(name, value)
+
+    def run(job, folder):
+        output = str(folder / "out")
+        data_dir = write_tables(folder, **{name: rows for name, rows in awkward_rows.items() if name not in FEEDS})
+        for delivery, point in enumerate(("before", "after")):
+            for name in FEEDS:
+                land(folder, name, halves(name, awkward_rows[name])[delivery])
+            crash_points[output] = point
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                job(session, data_dir, output)
+            result = job(session, data_dir, output)
+        return result
+
+    with ThreadPoolExecutor() as pool:
+        return {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in STREAMS}
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_deliveries_crashes_and_restarts_do_not_change_the_result(
-    spark, awkward_rows, awkward_dir, tmp_path, monkeypatch, configure, job
-):
-    configure({"spark.sql.shuffle.partitions": 2})
-    data, output = tmp_path / "data", str(tmp_path / "out")
-    data_dir = write_tables(data, **{name: rows for name, rows in awkward_rows.items() if name not in FEEDS})
-    for delivery, after_commit in enumerate((False, True)):
-        for name in FEEDS:
-            land(data, name, halves(name, awkward_rows[name])[delivery])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            crash_at_commit(patch, after_commit)
-            job(spark, data_dir, output)
-        result = job(spark, data_dir, output)
-    assert_same_rows(result, defined(awkward_dir, job.__name__))
+def test_deliveries_crashes_and_restarts_do_not_change_the_result(eventful_runs, awkward_dir, job):
+    assert_same_rows(eventful_runs[job].result(), defined(awkward_dir, job.__name__))
 
 
 def test_text_files_are_picked_up_one_by_one_and_bad_ones_quarantined(spark, awkward_rows, awkward_dir, tmp_path):
