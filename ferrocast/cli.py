@@ -69,10 +69,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. With ``--output``, the result of a job that stores nothing itself becomes a mart."""
     jobs = all_jobs()
     parser = _parser(jobs)
-    parser.set_defaults(settings=None, stored=False)
+    parser.set_defaults(settings=None, stored=False, every=None)
     args = parser.parse_args(argv)
-    if args.stored and not args.output:
-        parser.error("--stored needs --output")
+    if (args.stored or args.every) and not args.output:
+        parser.error("--stored and --every need --output")
     job = jobs[args.job]
     accepted = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in ("output", "exports") if name in accepted}

@@ -1,7 +1,8 @@
 """Rebuilding one of the nine tables by itself.
 
 Each job replaces its table in ``output`` and returns the stored rows. Earlier tables that it reads
-more than once are stored on the way; the others are computed in the same Spark plan.
+more than once are stored on the way; the others are computed in the same Spark plan. Like a full
+build, these jobs start from the imports, without any merged edits or releases.
 """
 
 from __future__ import annotations

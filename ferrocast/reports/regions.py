@@ -28,7 +28,7 @@ def regional_rollup(spark: SparkSession, data: Source, settings: Settings = DEFA
         *totals,
     )
     world_tons = F.max(F.when(F.col("scope") == "world", F.col(TONS))).over(Window.partitionBy("year"))
-    year_before = Window.partitionBy("scope", "region").orderBy("year").rangeBetween(-1, -1)
+    tons_before = F.max(TONS).over(Window.partitionBy("scope", "region").orderBy("year").rangeBetween(-1, -1))
     return with_world.select(
         "scope",
         F.coalesce("region", F.lit("World")).alias("region"),
@@ -37,9 +37,7 @@ def regional_rollup(spark: SparkSession, data: Source, settings: Settings = DEFA
         *_TONNAGES,
         over_positive(EAF, TONS).alias("eaf_share"),
         over_positive(TONS, world_tons).alias("world_share"),
-        over_positive(F.col(TONS) - F.max(TONS).over(year_before), F.max(TONS).over(year_before)).alias(
-            "yoy_growth_rate"
-        ),
+        over_positive(F.col(TONS) - tons_before, tons_before).alias("yoy_growth_rate"),
     )
 
 

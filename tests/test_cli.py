@@ -23,6 +23,13 @@ def test_the_readme_describes_every_job():
     assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
 
 
+@pytest.mark.parametrize("command", [["top_markets", "--stored"], ["stream_live_forecast", "--every", "1 minute"]])
+def test_options_that_need_a_warehouse_are_refused_without_one(command, capsys):
+    with pytest.raises(SystemExit):
+        main([*command, "--data", "inputs"])
+    assert "need --output" in capsys.readouterr().err
+
+
 def test_a_job_runs_with_the_settings_of_a_file(spark, small_dir, tmp_path, capsys):
     settings = tmp_path / "settings.json"
     settings.write_text('{"fallback_tons": 12.5}')
