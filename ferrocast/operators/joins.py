@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from ferrocast.columns import MODEL_KEY, OTHER_REGION
 from ferrocast.operators.filters import require_values
-from ferrocast.operators.skew import lookup, salted_join
+from ferrocast.operators.skew import crowded_keys, join_in_parts, lookup, salted_join
 from ferrocast.storage.files import reads_more_than
 
 # Spark's default size up to which it broadcasts a join side.
 _BROADCAST_BYTES = 10 * 1024 * 1024
 _MOST_LISTED_VALUES = 1000
+# The most rows of one key that a single task is asked to sort.
+_RANKED_PER_TASK = 1_000_000
 
 
 def could_match(other: DataFrame, column: str) -> Column:
@@ -72,10 +74,29 @@ def join_facts(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]
     """
     rows = base.withColumn("first_match", F.lit(True))
     for other in others:
-        measures = [name for name in other.columns if name not in keys]
-        ascending = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, measures))
-        ranked = require_values(other, keys).withColumn("_place", F.row_number().over(ascending))
-        rows = salted_join(rows, ranked, keys, "left", fan_out).selectExpr(
+        crowded = crowded_keys(other, keys, fan_out)
+        too_long = crowded is not None and not crowded.where(F.col("_parts") * fan_out > _RANKED_PER_TASK).isEmpty()
+        ranked = _with_place(require_values(other, keys), keys, in_heats=too_long)
+        rows = join_in_parts(rows, ranked, keys, "left", crowded).selectExpr(
             "* EXCEPT (first_match, _place)", "first_match AND coalesce(_place, 1) = 1 AS first_match"
         )
     return rows
+
+
+def _with_place(df: DataFrame, keys: Sequence[str], in_heats: bool) -> DataFrame:
+    """Add ``_place``, which is 1 on exactly one row of each key: its smallest.
+
+    ``in_heats`` ranks each input partition's rows by themselves first, and lets only the winners meet.
+    """
+    ascending = [F.asc_nulls_last(name) for name in df.columns if name not in keys]
+    if not in_heats:
+        return df.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(ascending)))
+    lost_heat = F.col("_place") > 1
+    heat = Window.partitionBy(*keys, "_heat").orderBy(ascending)
+    final = Window.partitionBy(*keys, F.when(lost_heat, F.col("_heat"))).orderBy(*ascending, "_heat")
+    return (
+        df.withColumn("_heat", F.spark_partition_id())
+        .withColumn("_place", F.row_number().over(heat))
+        .withColumn("_place", F.when(lost_heat, F.col("_place")).otherwise(F.row_number().over(final)))
+        .drop("_heat")
+    )

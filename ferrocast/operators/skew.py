@@ -41,10 +41,16 @@ def salted_join(
     the right side's keys are counted first. One with more than ``fan_out`` rows is cut into parts of
     about that size, and its left rows visit every part. Every matching pair still comes out once.
     """
+    return join_in_parts(left, right, keys, how, crowded_keys(right, keys, fan_out))
+
+
+def join_in_parts(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, crowded: DataFrame | None
+) -> DataFrame:
+    """The salted join, for a caller that has the right side's ``crowded_keys`` already."""
     if how not in ("inner", "left"):
-        raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
+        raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
     keys = list(keys)
-    crowded = crowded_keys(right, keys, fan_out)
     if crowded is None:
         return left.join(right, keys, how)
 
@@ -61,7 +67,10 @@ def salted_join(
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], fan_out: int) -> DataFrame | None:
-    """The keys with more than ``fan_out`` rows and their number of ``_parts``, or None if there are none."""
+    """The keys with more than ``fan_out`` rows and their number of ``_parts``, or None if there are none.
+
+    The list is collected once, so both sides of a join are sure to see the same one.
+    """
     counted = (
         require_values(rows, keys)
         .groupBy(*keys)

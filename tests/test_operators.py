@@ -48,12 +48,14 @@ def test_salted_join_spreads_the_pairs_of_a_hot_key(spark, configure):
     assert largest_share(salted_join(left, right, ["key"], fan_out=4)) < 0.3
 
 
-def test_join_facts_marks_the_smallest_combination_of_each_base_row(spark):
+@pytest.mark.parametrize("ranked_per_task", [1_000_000, 1])
+def test_join_facts_marks_the_smallest_combination_of_each_base_row(spark, monkeypatch, ranked_per_task):
+    monkeypatch.setattr("ferrocast.operators.joins._RANKED_PER_TASK", ranked_per_task)
     base, first = skewed(spark, 30, "a"), skewed(spark, 30, "b", seed=1).withColumn("b", F.expr("nullif(b % 3, 0)"))
     second = skewed(spark, 30, "c", seed=2)
     smallest = F.row_number().over(Window.partitionBy("a").orderBy(F.asc_nulls_last("b"), "c")) == 1
     expected = base.join(first, "key", "left").join(second, "key", "left").withColumn("first_match", smallest)
-    assert_same_rows(join_facts(base, [first, second], ["key"], fan_out=2), expected)
+    assert_same_rows(join_facts(base, [first.repartition(3), second.repartition(2)], ["key"], fan_out=2), expected)
 
 
 @pytest.mark.parametrize(("following", "plain"), [(False, F.lag), (True, F.lead)])
