@@ -10,6 +10,7 @@ lanes of bounded length, and each lane packs against its part of what the earlie
 from __future__ import annotations
 
 import math
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from ferrocast.storage.scratch import stage
 
 # The largest group of a tier is at most this many times the smallest.
 _TIER_RATIO = 256.0
+_RUN_GROUPS_PER_SHARD = 16
 
 
 class Load(NamedTuple):
@@ -36,7 +38,7 @@ class Load(NamedTuple):
 
 
 # Where a large group makes it impossible to even out all three, bytes matter most.
-BYTES_FIRST = Load(bytes=1.0, tokens=0.1, rows=0.01)
+BYTES_FIRST = Load(bytes=1.0, tokens=0.1, rows=0.005)
 
 
 def stored_size(text: Column | str = "text") -> Column:
@@ -49,11 +51,18 @@ def _totals() -> list[Column]:
 
 
 def place_by_dot_product(demands: np.ndarray, residual: np.ndarray, importance: Load) -> np.ndarray:
-    """The bin of each row of ``demands``, taken largest first. Ties go to the lowest bin."""
+    """The bin of each row of ``demands``. Ties go to the lowest bin.
+
+    The largest come first, and the others in short runs from large to small. In one long descent,
+    neighbours would be too alike to trade rows against bytes.
+    """
     residual = residual.copy()
     weighted = demands * importance
     bins = np.empty(len(demands), np.int32)
-    for item in np.argsort(-weighted.sum(axis=1), kind="stable"):
+    run = _RUN_GROUPS_PER_SHARD * len(residual)
+    largest, others = np.split(np.argsort(-weighted.sum(axis=1), kind="stable"), [run])
+    runs = max(len(others) // run, 1)
+    for item in chain(largest, *(others[start::runs] for start in range(runs))):
         bins[item] = best = (residual @ weighted[item]).argmax()
         residual[best] -= demands[item]
     return bins
