@@ -26,8 +26,8 @@ from ferrocast.operators.skew import lookup
 _FOLDS = 5
 # A term is a suspect if toxic texts have it this many times as often, with this log-likelihood ratio.
 _LEAST_LIFT = 10.0
-_LEAST_EVIDENCE = 5.0
-_VOTES_PER_TEXT = 3
+_LEAST_EVIDENCE = 3.5
+_VOTES_PER_TEXT = 4
 
 
 class ToxicityModel(NamedTuple):

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from ferrocast.llm.texts import byte_view, chunk_slices, from_bytes
 
-# A lexicon entry that ends in this mark stands for all words that begin with it.
+# A stem is a word's first letters, but never its last, followed by this mark.
 STEM_MARK = "*"
 _STEM_LETTERS = 5
 _NEARBY_WORDS = 4
@@ -68,7 +68,8 @@ class _Words:
         self.disguised = pc.and_(irregular, pc.utf8_is_lower(lower))
         restored = pa.array(map(_undisguised, lower.filter(self.disguised).to_pylist()), pa.string())
         self.plain = pc.replace_with_mask(lower, self.disguised, restored)
-        self.stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self.plain, 0, _STEM_LETTERS), STEM_MARK, "")
+        stems = pc.utf8_slice_codeunits(pc.utf8_slice_codeunits(self.plain, 0, _STEM_LETTERS + 1), 0, -1)
+        self.stems = pc.binary_join_element_wise(stems, STEM_MARK, "")
 
     def where(self, by_spelling: np.ndarray) -> np.ndarray:
         """The positions of the words whose spelling has a value other than zero."""
