@@ -38,7 +38,7 @@ class Load(NamedTuple):
 
 
 # Where a large group makes it impossible to even out all three, bytes matter most.
-BYTES_FIRST = Load(bytes=1.0, tokens=0.1, rows=0.005)
+BYTES_FIRST = Load(bytes=1.0, tokens=0.3, rows=0.02)
 
 
 def stored_size(text: Column | str = "text") -> Column:
