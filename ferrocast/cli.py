@@ -16,6 +16,7 @@ from ferrocast.jobs.build import Build
 from ferrocast.jobs.refresh import with_stored_forecast
 from ferrocast.session import create_session
 from ferrocast.settings import Settings
+from ferrocast.sources.inputs import Inputs
 from ferrocast.storage.layers import MARTS
 from ferrocast.storage.scratch import scratch_scope
 from ferrocast.storage.tables import Warehouse
@@ -24,6 +25,14 @@ from ferrocast.streaming.runner import Pace
 Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("jobs", "quality", "reports", "modelling", "streaming", "steps")
+_CATALOG_JOBS = (
+    "build_in_catalog",
+    "full_build",
+    "resume_build",
+    "build_from_exports",
+    "rebuild_after_overrides",
+    "rebuild_after_releases",
+)
 
 
 def all_jobs() -> dict[str, Job]:
@@ -50,10 +59,17 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         accepted = inspect.signature(job).parameters
         command = commands.add_parser(name, help=summary_of(job).replace("%", "%%"), description=inspect.getdoc(job))
-        command.add_argument("--data", required=True, help="folder that holds the input tables")
+        command.add_argument("--data", help="folder that holds the input tables")
+        command.add_argument(
+            "--table", action="append", default=[], metavar="INPUT=NAME", help="read this input from the catalog"
+        )
         command.add_argument("--output", help="warehouse folder; without it the result is only shown")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
-        if "output" not in accepted:
+        if name in _CATALOG_JOBS:
+            command.add_argument(
+                "--catalog", metavar="PREFIX", help="keep the tables current in the schemas PREFIX{slv,gld,marts}"
+            )
+        if getattr(job, "accepts_stored", False):
             command.add_argument("--stored", action="store_true", help="take the forecast from the tables in --output")
         if "settings" in accepted:
             command.add_argument("--settings", type=Path, help="JSON file with the assumptions to change")
@@ -69,10 +85,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. With ``--output``, the result of a job that stores nothing itself becomes a mart."""
     jobs = all_jobs()
     parser = _parser(jobs)
-    parser.set_defaults(settings=None, stored=False, every=None)
+    parser.set_defaults(settings=None, stored=False, every=None, catalog=None, exports=None)
     args = parser.parse_args(argv)
-    if (args.stored or args.every) and not args.output:
-        parser.error("--stored and --every need --output")
+    if (args.stored or args.every or args.catalog is not None) and not args.output:
+        parser.error("--stored, --every and --catalog need --output")
+    if not (args.data or args.table or args.exports) or not all("=" in entry for entry in args.table):
+        parser.error("name the inputs with --data FOLDER or --table INPUT=NAME")
     job = jobs[args.job]
     accepted = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in ("output", "exports") if name in accepted}
@@ -85,7 +103,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("ferrocast").setLevel(logging.INFO)
     spark = create_session()
     with scratch_scope(spark):
-        data = with_stored_forecast(Build.at(spark, args.data, args.output)) if args.stored else args.data
+        data = Inputs(spark, args.data, **dict(entry.split("=", 1) for entry in args.table))
+        if args.catalog is not None:
+            Build.at(spark, data, args.output).register(args.catalog)
+        if args.stored:
+            data = with_stored_forecast(Build.at(spark, data, args.output))
         result = job(spark, data, **options)
         if args.output and "output" not in accepted:
             result = Warehouse(spark, args.output).materialize(result, MARTS, args.job, summary_of(job))

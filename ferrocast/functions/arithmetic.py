@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from ferrocast.columns import AMOUNT, TOTAL
 
-_GRID = 2.0**24
-
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -37,12 +35,8 @@ def over_positive(part: Column | str, whole: Column | str) -> Column:
 
 
 def repeatable_sum(value: Column) -> Column:
-    """Aggregate: a sum of doubles that does not depend on the order in which rows arrive.
-
-    Values are snapped to a binary grid of about seven decimals, on which doubles add up exactly
-    while the sum stays below 500 million.
-    """
-    return F.sum(F.rint(value * _GRID)) / _GRID
+    """Aggregate: a sum of doubles that does not depend on the order of the rows, being exact to twelve places."""
+    return F.sum(value.cast("decimal(38,12)")).cast("double")
 
 
 def repeatable_mean(value: Column) -> Column:

@@ -19,7 +19,7 @@ from ferrocast.operators.unions import union_all
 from ferrocast.plans import dashboard, gold, silver
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source
-from ferrocast.storage.catalog import register, with_comments
+from ferrocast.storage.catalog import CatalogNames, with_comments
 from ferrocast.storage.layers import GOLD, MARTS, SILVER
 from ferrocast.storage.tables import Table, Warehouse
 
@@ -46,7 +46,7 @@ _SPECS = (
     TableSpec(
         silver.clean_indicators,
         SILVER,
-        reads=("spread_sheet",),
+        reads=("indicator_sheet",),
         measure="value",
         description="Every readable indicator value, a row per series and year",
         key=SERIES_KEY,
@@ -112,7 +112,14 @@ _SPECS = (
 # In dependency order.
 TABLES = {spec.plan.__name__: spec for spec in _SPECS}
 
-_INPUT_TABLES = ("indicator_sheet", "model_sheet", "analyst_overrides", "country_regions")
+# The input table behind each source that a plan may read.
+_INPUT_OF = {
+    "indicator_sheet": "indicator_sheet",
+    "positional_sheet": "indicator_sheet",
+    "model_sheet": "model_sheet",
+    "analyst_overrides": "analyst_overrides",
+    "country_regions": "country_regions",
+}
 
 
 class Build:
@@ -123,6 +130,8 @@ class Build:
         self.inputs = inputs
         self.warehouse = warehouse
         self.settings = settings
+        self.catalog = CatalogNames(warehouse)
+        self._input_states = {}
 
     @classmethod
     def at(cls, spark: SparkSession, data: Source, output: str | None, settings: Settings = DEFAULTS) -> Build:
@@ -131,7 +140,7 @@ class Build:
 
     def table(self, name: str) -> Table:
         spec = TABLES[name]
-        return self.warehouse.table(spec.layer, name, spec.key, spec.description)
+        return Table(self.warehouse.root / spec.layer / name, spec.key, spec.description, sort_by=COUNTRY_YEAR)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -145,38 +154,48 @@ class Build:
         spec = TABLES[name]
         return spec.plan(*(self._source(source, stored) for source in spec.reads), self.settings)
 
-    def run(self, names: Collection[str] = TABLES, keep: Collection[str] = (), **tags: object) -> None:
-        """Replace the named tables, except those to ``keep`` as they are stored.
+    def run(self, names: Collection[str] = TABLES, keep: Collection[str] = ()) -> None:
+        """Replace the named tables, except those to ``keep``, which are read as they are stored.
 
         A table is written once all that it reads are complete, so a failure leaves the tables that
-        depend on it untouched. An earlier table that is not named is computed on the way instead.
+        depend on it untouched. An earlier table that is neither named nor kept is computed on the way.
         """
-        self._check_inputs(names)
+        self.check_inputs(names)
         waiting = [name for name in TABLES if name in names and name not in keep]
         while waiting:
             ready = [name for name in waiting if not _upstream(name) & set(waiting)]
-            side_by_side(self.spark, *(partial(self._store, name, names, tags) for name in ready))
+            side_by_side(self.spark, *(partial(self._store, name, {*names, *keep}) for name in ready))
             waiting = [name for name in waiting if name not in ready]
 
     def rebuild(self) -> None:
-        """Replace all tables, marking each with the state of the inputs so that a restart can keep it."""
-        self.run(built_from=self._fingerprint())
+        """Replace all tables."""
+        self.run(TABLES)
 
-    def resume(self) -> list[str]:
-        """Finish a build, and return the tables kept because they were built from the same inputs."""
-        fingerprint = self._fingerprint()
-        complete = _with_upstream_intact(lambda name: self.table(name).tag("built_from") == fingerprint)
-        self.run(keep=complete, built_from=fingerprint)
-        return complete
+    def ensure(self, names: Collection[str] = TABLES) -> list[str]:
+        """Build those of the named tables that are missing or stale, and return the others.
 
-    def ensure(self, names: Collection[str] = TABLES) -> None:
-        """Build those of the named tables that are not stored yet, and what depends on them."""
-        self.run(names, _with_upstream_intact(lambda name: name not in names or self.table(name).exists()))
+        A table is stale if the settings or an input that it depends on have changed since it was built.
+        """
+        self.check_inputs(names)
+        involved = set(names).union(*map(_upstream, names)) & set(TABLES)
+        current = {name for name in involved if self.table(name).tag("built_from") == self._fingerprint(name)}
+        outdated = set(names) - current
+        keep = [name for name in TABLES if name in current and not _upstream(name) & outdated]
+        for name in keep:
+            self.publish(name)
+        self.run(names, keep)
+        return [name for name in keep if name in names]
+
+    def publish(self, name: str) -> None:
+        """Point a table's catalog name, if the warehouse has such names, at its current rows."""
+        self.catalog.publish(self.table(name), TABLES[name].layer, name)
 
     def register(self, prefix: str = "") -> None:
-        """Publish the tables in Spark's catalog, with their descriptions, in a database per layer."""
-        for name, spec in TABLES.items():
-            register(self.table(name), prefix + spec.layer, name)
+        """Publish the tables in Spark's catalog, in a schema per layer. Every later write keeps them current."""
+        self.catalog.assign(layer_schemas(prefix))
+        for name in TABLES:
+            if self.table(name).exists():
+                self.publish(name)
 
     def summary(self) -> DataFrame:
         """Each stored table's layer, row count, distinct countries and the sum of its main measure."""
@@ -196,15 +215,23 @@ class Build:
             )
         )
 
-    def _check_inputs(self, names: Collection[str]) -> None:
-        """Open every input that is needed, so that a bad one stops the build before any write."""
+    def check_inputs(self, names: Collection[str] = TABLES) -> None:
+        """Note the state of each needed input and open it, so that a bad one stops the build before any write.
+
+        The state is taken first: an input that changes meanwhile then looks stale to the next build.
+        """
         needed = set().union(*map(_upstream, names)) - set(TABLES)
+        unseen = sorted({_INPUT_OF[source] for source in needed} - self._input_states.keys())
+        states = side_by_side(self.spark, *(partial(self.inputs.fingerprint, name) for name in unseen))
+        self._input_states.update(zip(unseen, states))
         side_by_side(self.spark, *(partial(getattr, self.inputs, name) for name in sorted(needed)))
         if self.settings.strict_params and "model_sheet" in needed:
             silver.require_readable_params(self.inputs.model_sheet)
 
-    def _store(self, name: str, stored: Collection[str], tags: dict[str, object]) -> None:
-        self.table(name).replace(with_comments(self.plan(name, stored), COLUMN_DESCRIPTIONS), **tags)
+    def _store(self, name: str, stored: Collection[str]) -> None:
+        rows = with_comments(self.plan(name, stored), COLUMN_DESCRIPTIONS)
+        self.table(name).replace(rows, built_from=self._fingerprint(name))
+        self.publish(name)
         log.info("Stored %s", self.table(name).path)
 
     def _source(self, name: str, stored: Collection[str]) -> DataFrame:
@@ -224,9 +251,14 @@ class Build:
     def _unstored_params(self) -> DataFrame:
         return self.plan("clean_model_params")
 
-    def _fingerprint(self) -> str:
-        state = f"{self.inputs.fingerprint(_INPUT_TABLES)} {self.settings}"
-        return hashlib.sha256(state.encode()).hexdigest()
+    def _fingerprint(self, name: str) -> str:
+        states = [self._input_states[_INPUT_OF[source]] for source in sorted(_upstream(name) - set(TABLES))]
+        return hashlib.sha256(f"{states} {self.settings}".encode()).hexdigest()
+
+
+def layer_schemas(prefix: str = "") -> dict[str, str]:
+    """A catalog schema for each layer of the build, named after it."""
+    return {spec.layer: prefix + spec.layer.lower() for spec in TABLES.values()}
 
 
 def _upstream(name: str) -> set[str]:
@@ -235,11 +267,6 @@ def _upstream(name: str) -> set[str]:
     return set(reads).union(*map(_upstream, reads))
 
 
-def _with_upstream_intact(is_intact: Callable[[str], bool]) -> list[str]:
-    broken = {name for name in TABLES if not is_intact(name)}
-    return [name for name in TABLES if name not in broken and not _upstream(name) & broken]
-
-
 def full_build(
     spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -254,8 +281,8 @@ def resume_build(
 ) -> DataFrame:
     """Finish a build that stopped midway, and report which tables were 'reused' and which 'built'.
 
-    A table is reused only if its write completed and the input files and settings are unchanged.
+    A table is reused only if its write completed, and the settings and the inputs it depends on are unchanged.
     """
     build = Build.at(spark, data, output, settings)
-    action = F.when(F.col("table_name").isin(build.resume()), "reused").otherwise("built")
+    action = F.when(F.col("table_name").isin(build.ensure()), "reused").otherwise("built")
     return build.summary().select("table_name", action.alias("action"), "row_count", "measure_sum")

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrocast.columns import COUNTRY_YEAR
 from ferrocast.jobs.build import Build
-from ferrocast.jobs.single_tables import build_dashboard
+from ferrocast.jobs.single_tables import DASHBOARD_TABLES
 from ferrocast.plans.dashboard import DASHBOARD
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Source
+from ferrocast.sources.inputs import STRICT_CSV, Source
 from ferrocast.sources.schemas import ddl
 from ferrocast.storage.files import SharedPath
 from ferrocast.storage.layers import MARTS
-from ferrocast.storage.tables import History, Version
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +34,15 @@ _ROWS_PER_FILE = 1_000_000
 
 
 class DashboardExtracts:
-    """Exports under one location. Each is a new folder that becomes current only when complete."""
+    """The current export, in one fixed folder that holds nothing else.
+
+    An export is written in a sibling archive folder and takes the fixed name only when it is complete.
+    The one before it moves to the archive, where it stays until a retention policy expires it.
+    """
 
     def __init__(self, path: SharedPath) -> None:
         self.path = path
-        self.history = History(path)
+        self.archive = SharedPath(path.spark, f"{path}_archive")
 
     def publish(self, dashboard: DataFrame) -> None:
         """Write a folder per region, every file ascending by country and year.
@@ -46,29 +50,28 @@ class DashboardExtracts:
         Each task sorts and writes the rows it has, so a dominant region needs no shuffle at all.
         Null is an empty field and empty text is ``""``.
         """
-        region = F.col("region")
+        region, export = F.col("region"), uuid4().hex
         folder_name = F.when(region.rlike(r"\A[ -~]+\z"), region).otherwise(F.url_encode(region))
-        folder, number = self.history.new_folder(), self.history.count() + 1
+        draft, replaced = self.archive / f"draft-{export}", self.archive / f"replaced-by-{export}"
         (
             dashboard.withColumn("extract", folder_name)
             .sortWithinPartitions("extract", *COUNTRY_YEAR)
             .write.partitionBy("extract")
             .options(maxRecordsPerFile=_ROWS_PER_FILE, **_CSV_OPTIONS)
-            .csv(str(self.path / folder))
+            .csv(str(draft))
         )
-        self.history.commit(Version(number, dashboard.schema.jsonValue(), [folder]))
-
-    def current_folder(self) -> str:
-        """Where the newest complete export lies."""
-        return str(self.path / self.history.get().folders[0])
+        if self.path.exists():
+            self.path.move_to(replaced)
+        try:
+            draft.move_to(self.path)
+        finally:
+            if replaced.exists() and not self.path.exists():
+                replaced.move_to(self.path)
 
     def read(self) -> DataFrame:
-        """The rows of the newest export."""
-        # By default Spark reads "" as null too; naming a marker that is never written prevents it.
-        reader = self.path.spark.read.schema(ddl(DASHBOARD)).options(
-            multiLine=True, recursiveFileLookup=True, nullValue="\0null\0", **_CSV_OPTIONS
-        )
-        return reader.csv(self.current_folder())
+        """The rows of the current export."""
+        reader = self.path.spark.read.schema(ddl(DASHBOARD)).options(**STRICT_CSV | _CSV_OPTIONS)
+        return reader.csv(str(self.path), recursiveFileLookup=True)
 
 
 def publish_dashboard_extracts(
@@ -76,12 +79,12 @@ def publish_dashboard_extracts(
 ) -> DataFrame:
     """Export the dashboard as sorted text files, a folder per region, and return them read back.
 
-    The dashboard is built first unless ``output`` holds one.
+    They lie in ``<output>/MARTS/dashboard_extracts``. The dashboard is built first unless ``output``
+    holds one from the same inputs and settings.
     """
     build = Build.at(spark, data, output, settings)
-    if not build.table("global_steel_dashboard").exists():
-        build_dashboard(build)
+    build.ensure(DASHBOARD_TABLES)
     extracts = DashboardExtracts(build.warehouse.root / MARTS / "dashboard_extracts")
     extracts.publish(build.read("global_steel_dashboard"))
-    log.info("The current extracts lie in %s", extracts.current_folder())
+    log.info("The current extracts lie in %s", extracts.path)
     return extracts.read()

@@ -26,12 +26,11 @@ from ferrocast.storage.scratch import stage
 
 def apply_edits(build: Build) -> None:
     """Merge the override edits and update the forecast, split, demand and dashboard tables."""
-    included = _included_versions(build)
     overrides = MergedTable(build.warehouse, EDITS)
     version = overrides.catch_up(build.inputs)
-    countries = stage(overrides.changed_rows(included[EDITS.name]).select("country").distinct())
+    countries = stage(overrides.changed_rows(_completed_version(build, EDITS)).select("country").distinct())
     changed = {"analyst_overrides": keep_keys(overrides.read(), countries, ["country"])}
-    _propagate(build, countries, changed, {**included, EDITS.name: version})
+    _propagate(build, countries, changed, {EDITS.name: version})
 
 
 def apply_releases(build: Build) -> None:
@@ -55,13 +54,13 @@ def with_stored_forecast(build: Build) -> Inputs:
 
 
 def _overrides_in_force(build: Build) -> DataFrame:
-    version = _included_versions(build)[EDITS.name]
+    version = build.table("crude_steel_forecast").tag(EDITS.name)
     return MergedTable(build.warehouse, EDITS).read(version) if version else build.inputs.analyst_overrides
 
 
-def _included_versions(build: Build) -> dict[str, int | None]:
-    """Per feed, the merged version that reached the dashboard, which is the last table to be written."""
-    return {feed.name: build.table("global_steel_dashboard").tag(feed.name) for feed in (EDITS, RELEASES)}
+def _completed_version(build: Build, feed: ChangeFeed) -> int | None:
+    """The feed's merged version that reached the dashboard, which is the last table to be written."""
+    return build.table("global_steel_dashboard").tag(feed.name)
 
 
 def _refresh_indicators(build: Build, merged: MergedTable, version: int) -> None:
@@ -72,12 +71,12 @@ def _refresh_indicators(build: Build, merged: MergedTable, version: int) -> None
     rows = keep_keys(silver.country_series(merged.read()), series, SERIES_KEY, nulls_match=True)
     values = silver.yearly_values(rows, build.settings).select(*silver.INDICATOR_COLUMNS)
     table.upsert(values, clearing=series, **{RELEASES.name: version})
+    build.publish("clean_indicators")
 
 
 def _refresh_forecasts(build: Build, merged: MergedTable, version: int) -> None:
-    included, settings = _included_versions(build), build.settings
-    sheet, params = merged.read(), build.read("clean_model_params")
-    released = gold.forecast_series(merged.changed_rows(included[RELEASES.name]), params, settings)
+    sheet, params, settings = merged.read(), build.read("clean_model_params"), build.settings
+    released = gold.forecast_series(merged.changed_rows(_completed_version(build, RELEASES)), params, settings)
     countries = stage(countries_named(released))
     models = gold.usable_models(keep_keys(params, countries, ["country"]))
     driving = gold.driving_series(series_of(sheet, countries, as_typed=False), models)
@@ -85,11 +84,11 @@ def _refresh_forecasts(build: Build, merged: MergedTable, version: int) -> None:
         "clean_indicators": silver.clean_indicators(driving, settings),
         "positional_sheet": series_of(sheet, countries, as_typed=True),
     }
-    _propagate(build, countries, changed, {**included, RELEASES.name: version})
+    _propagate(build, countries, changed, {RELEASES.name: version})
 
 
 def _propagate(
-    build: Build, countries: DataFrame, changed: Mapping[str, DataFrame], included: Mapping[str, int | None]
+    build: Build, countries: DataFrame, changed: Mapping[str, DataFrame], included: Mapping[str, int]
 ) -> None:
     """Recompute, for these countries, every table that reads one of the ``changed`` sources."""
 
@@ -107,6 +106,7 @@ def _propagate(
         if fresh.keys() & set(spec.reads):
             sources = [fresh[source] if source in fresh else unchanged(source) for source in spec.reads]
             fresh[name] = build.table(name).upsert(spec.plan(*sources, build.settings), countries, **included)
+            build.publish(name)
 
 
 def rebuild_after_overrides(
@@ -114,7 +114,7 @@ def rebuild_after_overrides(
 ) -> DataFrame:
     """Carry the override edits through to the stored dashboard, and return it.
 
-    Tables that ``output`` does not hold yet are built first.
+    Tables that ``output`` lacks, or that were built from another import, are built first.
     """
     build = Build.at(spark, data, output, settings)
     build.ensure()
@@ -127,7 +127,7 @@ def rebuild_after_releases(
 ) -> DataFrame:
     """Carry the indicator releases through to the stored dashboard, and return it.
 
-    Tables that ``output`` does not hold yet are built first.
+    Tables that ``output`` lacks, or that were built from another import, are built first.
     """
     build = Build.at(spark, data, output, settings)
     build.ensure()

@@ -14,6 +14,8 @@ from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Source
 
 _BEFORE_SPLIT = ("clean_eaf_ratios", "forecast_modeled")
+# The dashboard, and as few other tables as it takes to store it.
+DASHBOARD_TABLES = (*_BEFORE_SPLIT, "crude_steel_forecast", "bof_eaf_forecast", "global_steel_dashboard")
 
 
 def _rebuilt(build: Build, *names: str) -> DataFrame:
@@ -77,15 +79,10 @@ def raw_material_demand(
     return _rebuilt(Build.at(spark, data, output, settings), *_BEFORE_SPLIT, "raw_material_demand")
 
 
-def build_dashboard(build: Build) -> None:
-    """Store the dashboard with as few other tables as possible."""
-    build.run([*_BEFORE_SPLIT, "crude_steel_forecast", "bof_eaf_forecast", "global_steel_dashboard"])
-
-
 def global_steel_dashboard(
     spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish forecast, furnace split, material demand, region and growth by country and year."""
     build = Build.at(spark, data, output, settings)
-    build_dashboard(build)
+    build.run(DASHBOARD_TABLES)
     return build.dashboard()

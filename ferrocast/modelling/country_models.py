@@ -74,7 +74,7 @@ def select_best_indicator(
     to the smallest indicator and sector.
     """
     inputs = Inputs.of(spark, data)
-    series = indicator_series(economic_series(inputs.spread_sheet, settings), settings)
+    series = indicator_series(economic_series(inputs.indicator_sheet, settings), settings)
     preference = F.struct(-F.col("corr"), "indicator", F.col("sector").isNull(), "sector")
     winners = (
         _against_output(series, inputs, settings)

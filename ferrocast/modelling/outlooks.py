@@ -13,7 +13,7 @@ from ferrocast.operators.ordering import with_band
 from ferrocast.plans.facts import current_tonnages
 from ferrocast.plans.series import by_year
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs, Source
+from ferrocast.sources.inputs import Inputs, Source, accepts_stored
 from ferrocast.storage.layers import GOLD
 from ferrocast.storage.scratch import stage
 from ferrocast.storage.tables import Warehouse
@@ -38,6 +38,7 @@ def country_outlooks(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+@accepts_stored
 def similar_countries(spark: SparkSession, data: Source, settings: Settings = DEFAULTS, peers: int = 5) -> DataFrame:
     """Find each country's closest peers by the shape of their forecast, for cross-checking outlooks."""
     outlooks = country_outlooks(Inputs.of(spark, data), settings).withColumnRenamed("country", "id")

@@ -32,8 +32,6 @@ _PRIOR_MISS = 0.05
 _PRIOR_YEARS = 2
 # A series that misses by half as much as another counts 2**6 times as much.
 _SHARPNESS = 6
-# Larger yearly moves of output (as logarithms) are outages and restarts, which no indicator foretells.
-_OUTAGE = 0.3
 # A slight ridge penalty keeps the fit defined when there are few examples or none.
 _RIDGE = 1e-3
 
@@ -42,7 +40,7 @@ _OUTPUT_GROWTH = "ln(try_divide(double(output[year]), double(output[year - 1])))
 
 def _tracking_weights(series: DataFrame, settings: Settings) -> DataFrame:
     """Each series' ``weight``, which rises as its growth stays closer to that of the country's ``output``."""
-    miss = F.when(F.col("miss") > _OUTAGE, _OUTAGE).otherwise(F.col("miss"))
+    miss = F.when(F.col("miss") > settings.outage_growth, settings.outage_growth).otherwise(F.col("miss"))
     typical_miss = (or_zero(repeatable_sum(miss)) + _PRIOR_YEARS * _PRIOR_MISS) / (F.count(miss) + _PRIOR_YEARS)
     return (
         yearly_log_growth(series, settings)
@@ -81,14 +79,14 @@ def growth_examples(sheet: DataFrame, known: DataFrame, last_label: int, setting
     )
 
 
-def train(examples: DataFrame) -> DataFrame:
+def train(examples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the coefficients by least squares and return them as one row.
 
     The normal equations are summed exactly in one pass, so the model does not depend on how the
     examples are partitioned.
     """
     products = [repeatable_sum(F.col(a) * F.col(b)) for a, b in product(FEATURES, (*FEATURES, "label"))]
-    sums = examples.where(F.abs("label") <= _OUTAGE).agg(*map(or_zero, products)).first()
+    sums = examples.where(F.abs("label") <= settings.outage_growth).agg(*map(or_zero, products)).first()
     moments = np.reshape(sums, (len(FEATURES), -1))
     coefficients = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(FEATURES)), moments[:, -1])
     named = (F.lit(value).alias(name) for name, value in zip(FEATURES, coefficients.tolist()))
@@ -127,8 +125,9 @@ def pooled_growth_model(
     inputs, warehouse = Inputs.of(spark, data), Warehouse(spark, output)
     actuals = latest_actuals(inputs.steel_actuals, settings)
     known = actuals.where(F.col("year") <= last_label)
-    examples = stage(growth_examples(inputs.spread_sheet, known, last_label, settings))
-    model = warehouse.materialize(train(examples), GOLD, "pooled_growth_model", "Coefficients of yearly log growth")
+    examples = stage(growth_examples(inputs.indicator_sheet, known, last_label, settings))
+    fitted = train(examples, settings)
+    model = warehouse.materialize(fitted, GOLD, "pooled_growth_model", "Coefficients of yearly log growth")
 
     reported = actuals.select(*COUNTRY_YEAR, F.col(TONS).alias("actual_tons"))
     predictions = project(examples, model, last_label).join(reported, list(COUNTRY_YEAR), "left")

@@ -5,38 +5,31 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrocast.columns import MODEL_KEY, OTHER_REGION
-from ferrocast.operators.filters import require_values
-from ferrocast.operators.skew import crowded_keys, join_in_parts, lookup, salted_join
-from ferrocast.storage.files import reads_more_than
+from ferrocast.operators.skew import lookup, salted_join
+from ferrocast.storage.scratch import stage
 
-# Spark's default size up to which it broadcasts a join side.
-_BROADCAST_BYTES = 10 * 1024 * 1024
-_MOST_LISTED_VALUES = 1000
-# The most rows of one key that a single task is asked to sort.
-_RANKED_PER_TASK = 1_000_000
 
+def keep_listed(rows: DataFrame, other: DataFrame, column: str, or_else: Column | None = None) -> DataFrame:
+    """A filter for use ahead of a join: keep the rows whose ``column`` occurs in ``other``, or that meet ``or_else``.
 
-def could_match(other: DataFrame, column: str) -> Column:
-    """A filter for use ahead of a join: whether a row's value in one key column occurs in ``other``.
-
-    When ``other`` is too large to broadcast, the join shuffles every row. A column with few values
-    can be sent instead, as a list that reaches the scan. If ``other`` is small or the column has many
-    values, every row passes and the join alone decides.
+    When ``other`` is too large to broadcast, the join shuffles every row. The distinct values of one
+    key column are far fewer, and staging them shows Spark so.
     """
-    if not reads_more_than(other, _BROADCAST_BYTES):
-        return F.lit(True)
-    values = [row[0] for row in require_values(other, [column]).select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
-    return F.col(column).isin(values) if len(values) <= _MOST_LISTED_VALUES else F.lit(True)
+    listed = stage(other.select(column).distinct())
+    if or_else is None:
+        return lookup(rows, listed, [column], "left_semi")
+    marked = lookup(rows, listed.withColumn("_listed", F.lit(True)), [column], "left")
+    return marked.where(F.col("_listed") | or_else).drop("_listed")
 
 
 def join_model_params(values: DataFrame, params: DataFrame) -> DataFrame:
     """Pair indicator values with every parameter row that names their country and indicator."""
     models = params.withColumnRenamed("indicator_used", "indicator")
-    return salted_join(values.where(could_match(models, "indicator")), models, MODEL_KEY)
+    return salted_join(keep_listed(values, models, "indicator"), models, MODEL_KEY)
 
 
 def join_with_default(
@@ -61,42 +54,3 @@ def exclude_keys(df: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]
     """Drop the rows whose key occurs in any of ``others``."""
     taken = reduce(DataFrame.unionByName, (other.select(*keys) for other in others))
     return lookup(df, taken.distinct(), keys, "left_anti")
-
-
-def join_facts(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], fan_out: int = 32) -> DataFrame:
-    """Left-join several tables on one key, giving every combination of their rows.
-
-    The extra column ``first_match`` is true once per base row: on its combination with the
-    smallest row of each other table (ascending by column, nulls last).
-
-    A key with n rows in each of three tables has n**3 combinations, so the output is a danger long
-    before n is. Rows are therefore ranked before they are combined, and the joins are salted.
-    """
-    rows = base.withColumn("first_match", F.lit(True))
-    for other in others:
-        crowded = crowded_keys(other, keys, fan_out)
-        too_long = crowded is not None and not crowded.where(F.col("_parts") * fan_out > _RANKED_PER_TASK).isEmpty()
-        ranked = _with_place(require_values(other, keys), keys, in_heats=too_long)
-        rows = join_in_parts(rows, ranked, keys, "left", crowded).selectExpr(
-            "* EXCEPT (first_match, _place)", "first_match AND coalesce(_place, 1) = 1 AS first_match"
-        )
-    return rows
-
-
-def _with_place(df: DataFrame, keys: Sequence[str], in_heats: bool) -> DataFrame:
-    """Add ``_place``, which is 1 on exactly one row of each key: its smallest.
-
-    ``in_heats`` ranks each input partition's rows by themselves first, and lets only the winners meet.
-    """
-    ascending = [F.asc_nulls_last(name) for name in df.columns if name not in keys]
-    if not in_heats:
-        return df.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(ascending)))
-    lost_heat = F.col("_place") > 1
-    heat = Window.partitionBy(*keys, "_heat").orderBy(ascending)
-    final = Window.partitionBy(*keys, F.when(lost_heat, F.col("_heat"))).orderBy(*ascending, "_heat")
-    return (
-        df.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_place", F.row_number().over(heat))
-        .withColumn("_place", F.when(lost_heat, F.col("_place")).otherwise(F.row_number().over(final)))
-        .drop("_heat")
-    )

@@ -4,76 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrocast.operators.skew import lookup
 from ferrocast.storage.scratch import stage
 
-_BINS = 1024
-
 
 def aggregate_with_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    others: Sequence[Column] = (),
-    values_per_task: int = 200_000,
+    df: DataFrame, keys: Sequence[str], value: str, name: str, others: Sequence[Column] = (), accuracy: int = 10_000
 ) -> DataFrame:
-    """Group by ``keys`` and return the ``others`` aggregates and the exact median of ``value``.
+    """Group by ``keys`` and return the ``others`` aggregates and the exact median of ``value``, in two passes.
 
     ``value`` is a column of finite doubles. Spark's own median gathers every distinct value of a
-    group in one task. For a group above ``values_per_task`` rows, histograms therefore first narrow
-    down a range that holds the middle, and values outside it are moved to its ends. That leaves
-    the median where it was and only a bounded number of distinct values.
+    group in one task. A quantile sketch, whose ranks are off by one part in ``accuracy`` at most,
+    therefore first brackets the middle of each group that is larger than that. Values outside the
+    bracket are moved to its ends, which leaves the median where it was and few distinct values.
     """
-    rows = stage(df)
-    ranges = _middle_ranges(rows.select(*keys, value).dropna(subset=value), keys, value, values_per_task)
-    if ranges is not None:
-        rows = lookup(rows, ranges, keys, "left", nulls_match=True)
-        middle = F.when(F.col(value).isNotNull(), F.least(F.greatest(value, "_low"), "_high"))
-    else:
-        middle = F.col(value)
-    return rows.groupBy(*keys).agg(*others, F.median(middle).alias(name))
-
-
-def _middle_ranges(rows: DataFrame, keys: Sequence[str], value: str, limit: int) -> DataFrame | None:
-    """Per oversized group, a range around the median with at most ``limit`` values inside."""
-    ranges = (
-        rows.groupBy(*keys)
-        .agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.count("*").alias("_inside"))
-        .where(F.col("_inside") > limit)
-    )
-    if ranges.isEmpty():
-        return None
-    too_wide = (F.col("_inside") > limit) & (F.col("_low") < F.col("_high"))
-    ranges = stage(ranges)
-    while not ranges.where(too_wide).isEmpty():
-        narrowed = _narrow(rows, ranges.where(too_wide), keys, value)
-        ranges = stage(ranges.where(~too_wide).unionByName(narrowed))
-    return ranges
-
-
-def _narrow(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Shrink each range to the one or two histogram bins that hold the group's middle values."""
-    x, low, high = F.col(value), F.col("_low"), F.col("_high")
-    bin_number = (
-        F.when(x < low, -1).when(x > high, _BINS + 1).otherwise(F.floor((x - low) / (high - low) * _BINS))
-    )
-    group = Window.partitionBy(*keys)
-    bins = (
-        lookup(rows, ranges, keys, nulls_match=True)
-        .groupBy(*keys, bin_number.alias("_bin"))
-        .agg(F.min(x).alias("_low"), F.max(x).alias("_high"), F.count("*").alias("_rows"))
-        .withColumn("_through", F.sum("_rows").over(group.orderBy("_bin")))
-        .withColumn("_all", F.sum("_rows").over(group))
-    )
-    middle = bins.where("2 * _through >= _all AND 2 * (_through - _rows) <= _all")
-    # Where the middle falls between two bins, its two values are their facing ends.
-    settled = F.count("*") == 2
-    return middle.groupBy(*keys).agg(
-        F.when(settled, F.min(high)).otherwise(F.min(low)).alias("_low"),
-        F.when(settled, F.max(low)).otherwise(F.max(high)).alias("_high"),
-        F.when(settled, 0).otherwise(F.sum("_rows")).alias("_inside"),
-    )
+    margin = min(3 / accuracy, 0.5)
+    ends = F.when(F.count(value) > accuracy, F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy))
+    brackets = stage(df.groupBy(*keys).agg(ends.alias("_ends")).where(F.isnotnull("_ends")))
+    bracketed = F.when(F.isnotnull(value), F.least(F.greatest(value, F.col("_ends")[0]), F.col("_ends")[1]))
+    rows = lookup(df, brackets, keys, "left", nulls_match=True)
+    return rows.groupBy(*keys).agg(*others, F.median(bracketed).alias(name))

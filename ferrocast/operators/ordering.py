@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,19 +70,25 @@ def with_adjacent(
     )
 
 
-def with_band(df: DataFrame, order: Sequence[str], bands: int, slices: int | None = None) -> DataFrame:
-    """Add ``band``, from 0: the whole table cut into equal bands, the earlier ones one row larger.
-
-    It is ``ntile`` without a single-partition window; only one count per slice is collected.
-    """
+def _numbered(df: DataFrame, order: Sequence[str], slices: int | None) -> tuple[DataFrame, int]:
+    """The rows with their ``position`` from 0, and how many they are. Only one count per slice is collected."""
     sliced = _in_slices(df, order, slices)
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = [0]
-    for number in range(max(sizes, default=0) + 1):
-        starts.append(starts[-1] + sizes.get(number, 0))
-    size, larger_bands = divmod(starts[-1], bands)
-    band_ends = [band * size + min(band, larger_bands) for band in range(1, bands + 1)]
+    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    within_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order)) - 1
+    position = F.lit(starts)[F.col("_slice")].cast("long") + within_slice
+    return sliced.withColumn("position", position).drop("_slice"), starts[-1]
+
 
-    rank = F.lit(starts)[F.col("_slice")] + F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    band = F.size(F.filter(F.lit(band_ends), lambda end: end < F.col("_rank")))
-    return sliced.withColumn("_rank", rank).withColumn("band", band).drop("_slice", "_rank")
+def with_position(df: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Add ``position``, from 0: ``row_number`` over the whole table without a single-partition window."""
+    return _numbered(df, order, slices)[0]
+
+
+def with_band(df: DataFrame, order: Sequence[str], bands: int, slices: int | None = None) -> DataFrame:
+    """Add ``band``, from 0: the whole table cut into equal bands, the earlier ones one row larger, as by ``ntile``."""
+    numbered, rows = _numbered(df, order, slices)
+    size, larger_bands = divmod(rows, bands)
+    band_ends = [band * size + min(band, larger_bands) for band in range(1, bands + 1)]
+    band = F.size(F.filter(F.lit(band_ends), lambda end: end <= F.col("position")))
+    return numbered.withColumn("band", band).drop("position")

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrocast.operators.filters import require_values
+from ferrocast.storage.scratch import stage
 
-# The list of salted keys is broadcast, so its length is fixed. Keys beyond it join unsalted.
-_MOST_SALTED_KEYS = 10_000
 # More parts than a cluster has tasks gain nothing, so the parts of a larger key grow instead.
 _MOST_PARTS = 100_000
 
@@ -41,40 +40,35 @@ def salted_join(
     the right side's keys are counted first. One with more than ``fan_out`` rows is cut into parts of
     about that size, and its left rows visit every part. Every matching pair still comes out once.
     """
-    return join_in_parts(left, right, keys, how, crowded_keys(right, keys, fan_out))
-
-
-def join_in_parts(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, crowded: DataFrame | None
-) -> DataFrame:
-    """The salted join, for a caller that has the right side's ``crowded_keys`` already."""
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
-    keys = list(keys)
-    if crowded is None:
-        return left.join(right, keys, how)
-
+    crowded = crowded_keys(right, keys, fan_out)
     parts = F.coalesce("_parts", F.lit(1))
-    # The salt depends on a row's content and input partition but not on its position, so a task
-    # that is run again sends every row where it went before.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *right.columns), parts)
-    divided = right.join(crowded, keys, "left").select(*right.columns, salt.alias("_part"), F.lit(True).alias("_met"))
-    visiting = left.join(crowded, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # Dealing rows out in turn also separates equal ones. They are sorted first, so that a task that
+    # is run again deals as it did before.
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    divided = (
+        lookup(right, crowded, keys, "left")
+        .sortWithinPartitions(*keys, *right.columns)
+        .select(*right.columns, F.pmod(turn, parts).alias("_part"), F.lit(True).alias("_met"))
+    )
+    visiting = lookup(left, crowded, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     # A broadcast join would leave all of a key's parts in the task that reads its left rows.
     joined = visiting.join(divided.hint("merge"), [*keys, "_part"], how)
     # A crowded key has matches by definition, even where one of its parts came out empty.
     return joined.where("_met OR _parts IS NULL").drop("_parts", "_part", "_met")
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], fan_out: int) -> DataFrame | None:
-    """The keys with more than ``fan_out`` rows and their number of ``_parts``, or None if there are none.
+def parts_for(rows: Column, fan_out: int) -> Column:
+    """Into how many parts of about ``fan_out`` so many rows are cut."""
+    return F.least(F.greatest(F.ceil(rows / fan_out), F.lit(1)), F.lit(_MOST_PARTS))
+
 
-    The list is collected once, so both sides of a join are sure to see the same one.
+def crowded_keys(rows: DataFrame, keys: Sequence[str], fan_out: int) -> DataFrame:
+    """All keys with more than ``fan_out`` rows, and their number of ``_parts``.
+
+    They are staged, so both sides of a join see the same ones, and Spark knows whether they are few
+    enough to broadcast.
     """
-    counted = (
-        require_values(rows, keys)
-        .groupBy(*keys)
-        .agg(F.least(F.ceil(F.count("*") / fan_out), F.lit(_MOST_PARTS)).alias("_parts"))
-    )
-    worst = counted.where("_parts > 1").orderBy(F.desc("_parts")).limit(_MOST_SALTED_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(worst)) if worst.num_rows else None
+    counted = require_values(rows, keys).groupBy(*keys).agg(parts_for(F.count("*"), fan_out).alias("_parts"))
+    return stage(counted.where("_parts > 1"))

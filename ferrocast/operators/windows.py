@@ -13,20 +13,30 @@ from pyspark.sql import functions as F
 from ferrocast.functions.arithmetic import amount, over_positive
 
 
-def _previous(value: str, by: Sequence[str], order: Sequence[str]) -> Column:
+def previous_value(value: str, by: Sequence[str], order: Sequence[str]) -> Column:
+    """The value of the group's previous row."""
     return F.lag(value).over(Window.partitionBy(*by).orderBy(*map(F.asc_nulls_last, order)))
 
 
+def change_since(value: str, previous: Column) -> Column:
+    """The value minus the previous one; null if that is too large."""
+    return amount(F.col(value) - previous)
+
+
+def growth_since(value: str, previous: Column) -> Column:
+    """That change as a fraction of the previous value; null unless that value is positive."""
+    return over_positive(change_since(value, previous), previous)
+
+
 def period_change(
     df: DataFrame, value: str, by: Sequence[str], order: Sequence[str], name: str = "change"
 ) -> DataFrame:
-    """Add the value minus the previous row's; null on a group's first row."""
-    return df.withColumn(name, amount(F.col(value) - _previous(value, by, order)))
+    """Add the change since the previous row; null on a group's first row."""
+    return df.withColumn(name, change_since(value, previous_value(value, by, order)))
 
 
 def period_growth(
     df: DataFrame, value: str, by: Sequence[str], order: Sequence[str], name: str = "growth"
 ) -> DataFrame:
-    """Add that change as a fraction of the previous value; null unless that value is positive."""
-    previous = _previous(value, by, order)
-    return df.withColumn(name, over_positive(amount(F.col(value) - previous), previous))
+    """Add the growth since the previous row; null on a group's first row."""
+    return df.withColumn(name, growth_since(value, previous_value(value, by, order)))

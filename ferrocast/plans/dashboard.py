@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrocast.columns import AMOUNT, BOF, COUNTRY_YEAR, DEMANDS, EAF, FRACTION, TONS
+from ferrocast.columns import AMOUNT, BOF, COUNTRY_YEAR, DEMANDS, EAF, FRACTION, OTHER_REGION, TONS
+from ferrocast.operators.combinations import join_facts
 from ferrocast.operators.filters import require_values
-from ferrocast.operators.joins import attach_region, join_facts
-from ferrocast.operators.windows import period_change, period_growth
+from ferrocast.operators.windows import change_since, growth_since, previous_value
 from ferrocast.plans.gold import stated_tonnages
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.schemas import Schema
@@ -36,18 +36,30 @@ def global_steel_dashboard(
 
     Change and growth compare a row with the one before it in its country, ordered by year and then
     by the measures. All combinations of one forecast row share its tonnage, so only the first of
-    them can differ from its predecessor. The window therefore runs over the forecast before the
-    join. Repeats can make a country's combinations numerous, but n forecast rows of one year give
-    at least n squared combinations, so the window's groups stay tiny next to the result.
+    them can differ from its predecessor. That predecessor is the next smaller forecast of the same
+    country-year, or else the largest of the country's previous year, so no country is sorted whole.
     """
-    rows = attach_region(require_values(stated_tonnages(forecast, settings), ["country"]), regions)
-    rows = period_change(rows, TONS, ["country"], ["year", TONS], CHANGE)
-    rows = period_growth(rows, TONS, ["country"], ["year", TONS], GROWTH)
+    rows = require_values(stated_tonnages(forecast, settings), ["country"])
+    within_year = rows.withColumn("smaller_tons", previous_value(TONS, COUNTRY_YEAR, [TONS]))
     measures = [split.select(*COUNTRY_YEAR, BOF, EAF, "eaf_ratio"), demand.select(*COUNTRY_YEAR, *DEMANDS)]
-    first = F.col("first_match")
+    previous = F.when(F.col("first_match"), F.coalesce("smaller_tons", "earlier_tons")).otherwise(F.col(TONS))
     return (
-        join_facts(rows.withColumnRenamed("method", "forecast_method"), measures, COUNTRY_YEAR)
-        .withColumn(CHANGE, F.when(first, F.col(CHANGE)).otherwise(0))
-        .withColumn(GROWTH, F.when(first, F.col(GROWTH)).when(F.col(TONS) > 0, 0.0))
+        join_facts(within_year, measures, COUNTRY_YEAR, unique=[_country_context(rows, regions, settings)])
+        .withColumns({CHANGE: change_since(TONS, previous), GROWTH: growth_since(TONS, previous)})
+        .withColumnRenamed("method", "forecast_method")
         .select(*DASHBOARD)
     )
+
+
+def _country_context(forecast: DataFrame, regions: DataFrame, settings: Settings) -> DataFrame:
+    """Each country-year's ``region`` and ``earlier_tons``, the largest tonnage of its previous forecast year."""
+    largest = (f"struct({year} AS year, max(if(year = {year}, {TONS}, NULL)) AS tons)" for year in settings.years)
+    return (
+        forecast.groupBy("country")
+        .agg(F.expr(f"filter(array({', '.join(largest)}), entry -> entry.tons IS NOT NULL) AS years"))
+        # Both sides have one row per country, so the plain key is safe and reuses the aggregate's shuffle.
+        .join(regions, "country", "left")
+        .fillna({"region": OTHER_REGION})
+        .selectExpr("*", "posexplode(years.year) AS (position, year)")
+        .selectExpr(*COUNTRY_YEAR, "region", "get(years, position - 1).tons AS earlier_tons")
+    )

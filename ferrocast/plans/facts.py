@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from ferrocast.columns import COUNTRY_YEAR, DEMANDS, FALLBACK, FRACTION, MODEL_KEY, MODELED, OVERRIDE, TONS
 from ferrocast.functions.arithmetic import or_zero, total
 from ferrocast.operators.filters import require_values
-from ferrocast.operators.joins import attach_region, could_match
+from ferrocast.operators.joins import attach_region, keep_listed
 from ferrocast.operators.measures import apply_intensities, score_linear_model, split_by_share
-from ferrocast.operators.skew import crowded_keys, lookup
+from ferrocast.operators.reshape import year_column
+from ferrocast.operators.skew import lookup
 from ferrocast.operators.unions import union_all
 from ferrocast.plans import gold, silver
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs
+from ferrocast.sources.schemas import SERIES_LABELS
+from ferrocast.storage.scratch import stage
 
-# Up to this many parameter rows per country and indicator, scoring every pair is the cheapest way.
-_FEW_MODELS = 32
 # A little below the largest tonnage that fits, leaving room for the error of a check in doubles.
 _SAFE_TONS = 0.99e12
 
@@ -43,12 +44,16 @@ def modeled_extremes(
     Series meet their models while they are wide, so only those that have a model are parsed.
     ``by`` names further columns of the sheet that keep its rows apart.
     """
+    used = keep_listed(sheet, gold.model_keys(gold.usable_models(params)), "indicator")
+    return score_extremes(used, params, settings, by)
+
+
+def score_extremes(
+    sheet: DataFrame, params: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The same for a sheet from which the unused indicators are already gone."""
     models = gold.usable_models(params).withColumnRenamed("indicator_used", "indicator")
-    series = silver.country_series(sheet.where(could_match(models, "indicator")))
-    if crowded_keys(gold.model_keys(params), MODEL_KEY, _FEW_MODELS) is None:
-        paired = silver.yearly_values(lookup(series, models, MODEL_KEY), settings)
-    else:
-        paired = lookup(_outermost_values(series, models, settings, by), models, MODEL_KEY)
+    paired = lookup(_outermost_values(silver.country_series(sheet), models, settings, by), models, MODEL_KEY)
     return require_values(score_linear_model(paired), [TONS])
 
 
@@ -124,16 +129,31 @@ def facts_from(candidates: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return require_values(decide(candidates, settings), [TONS])
 
 
+def staged_forecast_series(
+    inputs: Inputs, params: DataFrame, settings: Settings = DEFAULTS, labels: Sequence[str] = ()
+) -> DataFrame:
+    """The few sheet rows that models and shares need, found in one scan.
+
+    Only the horizon's cells, the location, the indicator and the given ``labels`` are read; other labels are null.
+    """
+    read = ["location", "indicator", *labels, *map(year_column, settings.years)]
+    staged = stage(gold.forecast_series(inputs.indicator_sheet.select(read), params, settings))
+    return staged.withColumns({name: F.lit(None).cast("string") for name in SERIES_LABELS if name not in read})
+
+
 def current_candidates(inputs: Inputs, settings: Settings = DEFAULTS, shares: bool = True) -> DataFrame:
     """The candidates of the stored forecast, else of the imports. Without ``shares`` those are not read."""
     if inputs.stored:
         overrides, modeled, fallback, ratios = inputs.stored
+        return gather_candidates(overrides, modeled, fallback, ratios if shares else None, settings)
+    params = silver.clean_model_params(inputs.model_sheet, settings)
+    if shares:
+        sheet = staged_forecast_series(inputs, params, settings)
+        modeled, ratios = score_extremes(sheet, params, settings), silver.clean_eaf_ratios(sheet, settings)
     else:
-        params = silver.clean_model_params(inputs.model_sheet, settings)
-        overrides, fallback = inputs.analyst_overrides, gold.forecast_fallback(params, settings)
-        modeled = modeled_extremes(inputs.indicator_sheet, params, settings)
-        ratios = silver.clean_eaf_ratios(inputs.positional_sheet, settings) if shares else None
-    return gather_candidates(overrides, modeled, fallback, ratios if shares else None, settings)
+        modeled, ratios = modeled_extremes(inputs.indicator_sheet, params, settings), None
+    fallback = gold.forecast_fallback(params, settings)
+    return gather_candidates(inputs.analyst_overrides, modeled, fallback, ratios, settings)
 
 
 def current_facts(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -147,7 +167,7 @@ def regional_facts(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def current_tonnages(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Only the tonnage and method of the current facts, which takes one pass over the sheet less."""
+    """Only the tonnage and method of the current facts, for which no share is read."""
     facts = facts_from(current_candidates(inputs, settings, shares=False), settings)
     return facts.select(*COUNTRY_YEAR, TONS, "forecast_method")
 

@@ -30,7 +30,7 @@ from ferrocast.columns import (
 from ferrocast.functions.arithmetic import amount
 from ferrocast.functions.labels import label_stem, mentions
 from ferrocast.operators.filters import keep_any_positive, require_values, restrict_horizon, select_route
-from ferrocast.operators.joins import could_match, join_model_params, join_with_default, keep_keys
+from ferrocast.operators.joins import join_model_params, join_with_default, keep_keys, keep_listed
 from ferrocast.operators.measures import (
     apply_intensities,
     constant_forecast,
@@ -67,14 +67,14 @@ def driving_series(sheet: DataFrame, params: DataFrame) -> DataFrame:
     parsing all the others.
     """
     keys = model_keys(params)
-    return keep_keys(_with_country(sheet.where(could_match(keys, "indicator"))), keys, MODEL_KEY).drop("country")
+    return keep_keys(_with_country(keep_listed(sheet, keys, "indicator")), keys, MODEL_KEY).drop("country")
 
 
 def forecast_series(sheet: DataFrame, params: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw sheet rows that can affect a forecast: modeled series and electric-arc shares."""
     keys = model_keys(usable_models(params))
     is_share = mentions(F.col("indicator"), settings.eaf_keywords)
-    rows = _with_country(sheet.where(could_match(keys, "indicator") | is_share))
+    rows = _with_country(keep_listed(sheet, keys, "indicator", or_else=is_share))
     return (
         lookup(rows, keys.distinct().withColumn("modeled", F.lit(True)), MODEL_KEY, "left")
         .where(F.col("modeled") | is_share)

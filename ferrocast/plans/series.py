@@ -65,13 +65,13 @@ def series_years(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def yearly_log_growth(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """A row per series and ``year`` with its ``growth`` in that year, as a logarithm.
 
-    Growth across a gap is spread evenly over its years. A step that more than doubles or halves the
-    series is taken for a typing error and left out, as is one to or from a value that is not positive.
+    Growth across a gap is spread evenly over its years. A step by more than the settings' ``typo_factor``
+    is taken for a typing error and left out, as is one to or from a value that is not positive.
     """
     return (
         series_years(series, settings)
         .withColumn("factor", over_positive("value", "value_before"))
-        .where("factor BETWEEN 0.5 AND 2")
+        .where(F.col("factor").between(1 / settings.typo_factor, settings.typo_factor))
         .withColumn("growth", F.log("factor") / (F.col("year") - F.col("year_before")))
         .withColumn("year", F.explode(F.sequence(F.col("year_before") + 1, "year")))
     )

@@ -1,6 +1,6 @@
 """Cleaning the two imported sheets.
 
-Columns that a caller adds to the indicator sheet, such as a release id or a file name, are carried
+Columns that a caller adds to either sheet, such as a release id or a file name, are carried
 through to the cleaned rows.
 """
 
@@ -22,7 +22,7 @@ from ferrocast.operators.filters import drop_pattern_rows, drop_sentinel_rows, r
 from ferrocast.operators.measures import route_by_correlation
 from ferrocast.operators.reshape import label_columns, unpivot_years
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.schemas import INDICATOR_SHEET
+from ferrocast.sources.schemas import INDICATOR_SHEET, MODEL_SHEET
 
 # Locations that mark a sheet's totals, check rows, section titles and rulers instead of a country.
 WORLD_TOTAL = "Total - World"
@@ -87,9 +87,10 @@ def parse_params(rows: DataFrame, strict: bool) -> DataFrame:
 
 def clean_model_params(model_sheet: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each country's regression parameters as numbers, and the route that its correlation earns."""
+    carried = [name for name in model_sheet.columns if name not in MODEL_SHEET]
     params = parse_params(named_rows(model_sheet), settings.strict_params)
     params = params.withColumnsRenamed({**PARAM_CELLS, "swip": "swip_flag"})
-    return route_by_correlation(params, settings.correlation_threshold).select(*PARAM_COLUMNS)
+    return route_by_correlation(params, settings.correlation_threshold).select(*carried, *PARAM_COLUMNS)
 
 
 def unreadable_params(model_sheet: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from ferrocast.operators.unions import union_all
 from ferrocast.plans import silver
 from ferrocast.plans.facts import current_candidates, current_tonnages
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs, Source
+from ferrocast.sources.inputs import Inputs, Source, accepts_stored
 from ferrocast.storage.scratch import stage
 
 
@@ -39,7 +39,7 @@ def unmatched_country_labels(spark: SparkSession, data: Source, settings: Settin
     """
     inputs = Inputs.of(spark, data)
     tables = {
-        "clean_indicators": silver.clean_indicators(inputs.spread_sheet, settings),
+        "clean_indicators": silver.clean_indicators(inputs.indicator_sheet, settings),
         "clean_model_params": silver.clean_model_params(inputs.model_sheet, settings),
         "clean_eaf_ratios": silver.clean_eaf_ratios(inputs.indicator_sheet, settings),
         "analyst_overrides": require_values(inputs.analyst_overrides, ["country"]),
@@ -58,6 +58,7 @@ def unmatched_country_labels(spark: SparkSession, data: Source, settings: Settin
     )
 
 
+@accepts_stored
 def double_counted_forecasts(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Find forecasts under a misspelled name whose real country has its own forecast for that year.
 
@@ -73,6 +74,7 @@ def double_counted_forecasts(spark: SparkSession, data: Source, settings: Settin
     return lookup(misspelled, intended, COUNTRY_YEAR)
 
 
+@accepts_stored
 def model_route_diagnosis(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell why each country of the parameter sheet has or lacks a modeled forecast.
 

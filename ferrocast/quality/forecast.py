@@ -19,7 +19,7 @@ from ferrocast.operators.unions import union_all
 from ferrocast.plans import gold, silver
 from ferrocast.plans.facts import current_tonnages
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs, Source
+from ferrocast.sources.inputs import Inputs, Source, accepts_stored
 
 
 def _row_checks(rows: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
@@ -57,7 +57,7 @@ def check_expectations(build: Build) -> DataFrame:
 def build_expectations(
     spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Test the tables in ``output`` against what the forecast promises, building any that are missing."""
+    """Test the tables in ``output`` against what the forecast promises, first building missing or stale ones."""
     build = Build.at(spark, data, output, settings)
     build.ensure(TABLES.keys() - {"clean_indicators", "forecast_fallback", "raw_material_demand"})
     return check_expectations(build)
@@ -101,6 +101,7 @@ def duplicate_country_years(spark: SparkSession, data: Source, settings: Setting
     )
 
 
+@accepts_stored
 def forecast_coverage_gaps(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List each country's stretches of years without a forecast: 'leading', 'inner', 'trailing' or 'all'."""
     inputs = Inputs.of(spark, data)
@@ -121,6 +122,7 @@ def forecast_coverage_gaps(spark: SparkSession, data: Source, settings: Settings
     )
 
 
+@accepts_stored
 def forecast_review_sample(
     spark: SparkSession, data: Source, settings: Settings = DEFAULTS, size: int = 50, seed: int = 0
 ) -> DataFrame:

@@ -48,7 +48,7 @@ def approx_indicator_quantiles(spark: SparkSession, data: Source, settings: Sett
     millionths = F.transform(
         horizon_cells(settings), lambda cell: (parse_noisy_number(cell) * _MILLIONTHS).cast("bigint")
     )
-    rows = country_series(Inputs.of(spark, data).spread_sheet).select("indicator", millionths.alias("v"))
+    rows = country_series(Inputs.of(spark, data).indicator_sheet).select("indicator", millionths.alias("v"))
     yearly = [
         f"struct({year} AS year, count(v[{i}]) AS cells, min(v[{i}]) AS low, max(v[{i}]) AS high,"
         f" kll_sketch_agg_bigint(v[{i}], {_KLL_SIZE}) AS sketch)"
@@ -74,7 +74,7 @@ def approx_source_coverage(spark: SparkSession, data: Source, settings: Settings
     """Estimate how many countries and series each source covers, per year and (year null) overall."""
     # A hash skips nulls, so the flag keeps a missing indicator apart from a missing sector.
     series = F.xxhash64(*SERIES_KEY, F.col("indicator").isNull())
-    rows = country_series(Inputs.of(spark, data).spread_sheet).select(
+    rows = country_series(Inputs.of(spark, data).indicator_sheet).select(
         "source",
         F.xxhash64("country").alias("country"),
         series.alias("series"),

@@ -49,7 +49,7 @@ def cell_error_profile(spark: SparkSession, data: Source, settings: Settings = D
     """Count the usable, empty, error-token and otherwise unreadable cells of each source and year."""
     cell = F.col("cell")
     return (
-        _read_cells(Inputs.of(spark, data).spread_sheet, settings)
+        _read_cells(Inputs.of(spark, data).indicator_sheet, settings)
         .groupBy("source", "year")
         .agg(
             F.count("*").alias("cells"),
@@ -70,7 +70,7 @@ def frequent_bad_cells(
     texts collapse before the shuffle, so the counts are exact at the cost of an estimate.
     """
     counts = (
-        _read_cells(Inputs.of(spark, data).spread_sheet, settings)
+        _read_cells(Inputs.of(spark, data).indicator_sheet, settings)
         .where("cell IS NOT NULL AND NOT has_value")
         .groupBy(F.col("cell").alias("cell_text"))
         .agg(F.count("*").alias("approx_count"))
@@ -145,7 +145,7 @@ def indicator_spikes(
     larger, smaller = F.greatest(*neighbours), F.least(*neighbours)
     direction = F.when(value > larger * factor, "up").when(value * factor < smaller, "down")
     return (
-        series_years(indicator_series(Inputs.of(spark, data).spread_sheet, settings), settings)
+        series_years(indicator_series(Inputs.of(spark, data).indicator_sheet, settings), settings)
         .where("year_before = year - 1 AND year_after = year + 1 AND value_before > 0 AND value_after > 0")
         .select(*SERIES_KEY, "year", "value", *neighbours, direction.alias("direction"))
         .where("direction IS NOT NULL")

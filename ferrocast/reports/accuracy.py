@@ -15,7 +15,7 @@ from ferrocast.plans import series
 from ferrocast.plans.changes import EDITS
 from ferrocast.plans.facts import current_candidates, current_tonnages
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs, Source
+from ferrocast.sources.inputs import Inputs, Source, accepts_stored
 
 
 def latest_actuals(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,6 +28,7 @@ def _positive_actuals(inputs: Inputs, settings: Settings) -> DataFrame:
     return actuals.select(*COUNTRY_YEAR, F.col(TONS).alias("actual")).where("actual > 0")
 
 
+@accepts_stored
 def forecast_accuracy(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Score overrides, models and placeholders against reported output, by region and year.
 
@@ -50,6 +51,7 @@ def forecast_accuracy(spark: SparkSession, data: Source, settings: Settings = DE
     return aggregate_with_median(errors, group, "relative_error", "median_error", scores)
 
 
+@accepts_stored
 def analyst_track_record(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure whether each analyst's overrides land closer to reported output than the computed forecast.
 

@@ -10,7 +10,7 @@ from ferrocast.functions.arithmetic import over_positive
 from ferrocast.plans.facts import current_tonnages
 from ferrocast.plans.silver import clean_model_params
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs, Source
+from ferrocast.sources.inputs import Inputs, Source, accepts_stored
 
 
 def _stated_rates(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -23,6 +23,7 @@ def _real_forecasts(inputs: Inputs, settings: Settings) -> DataFrame:
     return current_tonnages(inputs, settings).where(F.col("forecast_method") != FALLBACK)
 
 
+@accepts_stored
 def extend_forecast_by_cagr(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Extend forecasts that end early to the end of the horizon at the country's stated growth rate."""
     inputs = Inputs.of(spark, data)
@@ -40,6 +41,7 @@ def extend_forecast_by_cagr(spark: SparkSession, data: Source, settings: Setting
     )
 
 
+@accepts_stored
 def forecast_cagr_check(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Set the growth that each forecast implies from the base year on beside the stated rate."""
     inputs = Inputs.of(spark, data)

@@ -15,11 +15,12 @@ from ferrocast.operators.skew import lookup
 from ferrocast.plans import gold, silver
 from ferrocast.plans.facts import current_candidates, current_facts, facts_from, plausible_ratio
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs, Source
+from ferrocast.sources.inputs import Inputs, Source, accepts_stored
 
 _HALF = Decimal("0.5")
 
 
+@accepts_stored
 def demand_change_drivers(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each yearly change in material demand into a steel-volume part and a furnace-mix part.
 
@@ -75,6 +76,7 @@ def eaf_transition(spark: SparkSession, data: Source, settings: Settings = DEFAU
     return mapped.select("country", "region", "first_year", "last_year", "first_ratio", "last_ratio", "majority_year")
 
 
+@accepts_stored
 def split_with_carried_ratio(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Split output by the last known electric-arc share, so a missing cell does not mean all basic-oxygen.
 

@@ -12,6 +12,7 @@ from ferrocast.operators.median import aggregate_with_median
 from ferrocast.plans.series import indicator_series, series_years
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source
+from ferrocast.storage.scratch import stage
 
 
 def yearly_growth(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -26,7 +27,7 @@ def yearly_growth(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def indicator_growth(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the change and growth of every series from one stated year to the next, even across gaps."""
-    growth = yearly_growth(indicator_series(Inputs.of(spark, data).spread_sheet, settings), settings)
+    growth = yearly_growth(indicator_series(Inputs.of(spark, data).indicator_sheet, settings), settings)
     return growth.select(*SERIES_KEY, "year", "value", "previous_year", "value_change", "growth_rate")
 
 
@@ -34,9 +35,10 @@ def sector_growth_rollup(spark: SparkSession, data: Source, settings: Settings =
     """Summarise one-year growth by region, indicator and NACE division, with its exact median."""
     inputs = Inputs.of(spark, data)
     group = ["region", "indicator", "nace_division", "year"]
-    series = attach_region(indicator_series(inputs.spread_sheet, settings), inputs.country_regions)
+    series = attach_region(indicator_series(inputs.indicator_sheet, settings), inputs.country_regions)
+    wide = stage(series.withColumn("nace_division", F.floor("nace_code").cast("bigint")).drop("country", "sector"))
     growth = (
-        yearly_growth(series.withColumn("nace_division", F.floor("nace_code").cast("bigint")), settings)
+        yearly_growth(wide, settings)
         .where("previous_year = year - 1 AND value_before > 0")
         .select(*group, "growth_rate")
     )
@@ -49,7 +51,7 @@ def fill_indicator_gaps(spark: SparkSession, data: Source, settings: Settings =
     year, start, end = F.col("filled_year"), F.col("year"), F.col("year_after")
     on_the_line = (F.col("value") * (end - year) + F.col("value_after") * (year - start)) / (end - start)
     return (
-        series_years(indicator_series(Inputs.of(spark, data).spread_sheet, settings), settings)
+        series_years(indicator_series(Inputs.of(spark, data).indicator_sheet, settings), settings)
         .withColumn("filled_year", F.explode(F.sequence(start, F.coalesce(end - 1, start))))
         .select(
             *SERIES_KEY,

@@ -14,12 +14,13 @@ from ferrocast.operators.skew import lookup
 from ferrocast.plans.facts import current_facts, regional_facts
 from ferrocast.plans.series import by_year
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs, Source
+from ferrocast.sources.inputs import Inputs, Source, accepts_stored
 
 RANKED_MEASURES = {"crude_steel": TONS, **MATERIALS}
 SHEET_MEASURES = {"crude_steel": TONS, "bof": BOF, "eaf": EAF, **MATERIALS}
 
 
+@accepts_stored
 def country_year_facts(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the dashboard's measures at exactly one row per country-year, so they can be added up.
 
@@ -30,6 +31,7 @@ def country_year_facts(spark: SparkSession, data: Source, settings: Settings = D
     )
 
 
+@accepts_stored
 def top_markets(spark: SparkSession, data: Source, settings: Settings = DEFAULTS, places: int = 20) -> DataFrame:
     """Rank each year's largest steel producers and raw-material buyers, with their share of the world."""
     inputs = Inputs.of(spark, data)
@@ -54,6 +56,7 @@ def top_markets(spark: SparkSession, data: Source, settings: Settings = DEFAULTS
     )
 
 
+@accepts_stored
 def forecast_wide_sheet(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Lay the forecast out like the analysts' sheets: a row per country and measure, a column per year."""
     inputs = Inputs.of(spark, data)

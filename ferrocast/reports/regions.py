@@ -9,11 +9,12 @@ from ferrocast.columns import BOF, DEMANDS, EAF, TONS
 from ferrocast.functions.arithmetic import over_positive, total
 from ferrocast.plans.facts import regional_facts
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs, Source
+from ferrocast.sources.inputs import Inputs, Source, accepts_stored
 
 _TONNAGES = (TONS, BOF, EAF, *DEMANDS)
 
 
+@accepts_stored
 def regional_rollup(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Total production and material demand per region and for the world, with shares and growth."""
     totals = [total(name).alias(name) for name in _TONNAGES]
@@ -41,6 +42,7 @@ def regional_rollup(spark: SparkSession, data: Source, settings: Settings = DEFA
     )
 
 
+@accepts_stored
 def forecast_method_mix(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how much of each region's forecast rests on overrides, models or placeholders.
 

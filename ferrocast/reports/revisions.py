@@ -15,7 +15,7 @@ from ferrocast.operators.joins import attach_region
 from ferrocast.operators.ordering import with_adjacent
 from ferrocast.plans import gold, silver
 from ferrocast.plans.changes import EDITS, RELEASES
-from ferrocast.plans.facts import demand_totals, facts_from, gather_candidates, modeled_extremes
+from ferrocast.plans.facts import demand_totals, facts_from, gather_candidates, score_extremes
 from ferrocast.plans.series import horizon_values
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source
@@ -39,7 +39,7 @@ def snapshot_facts(inputs: Inputs, known_from: Column, count: int, settings: Set
     sheet = stage(RELEASES.timeline(imported, releases, known_from, count))
     inputs_over_time = (
         EDITS.timeline(inputs.analyst_overrides, inputs.override_edits, known_from, count),
-        modeled_extremes(sheet, params, settings, by=["since", "until"]),
+        score_extremes(sheet, params, settings, by=["since", "until"]),
         gold.forecast_fallback(params, settings).withColumns({"since": F.lit(0), "until": F.lit(count)}),
         silver.clean_eaf_ratios(sheet, settings),
     )

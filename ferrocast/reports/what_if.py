@@ -31,11 +31,12 @@ from ferrocast.operators.unions import union_all
 from ferrocast.plans import gold, silver
 from ferrocast.plans.facts import current_candidates, decide, modeled_extremes, regional_facts
 from ferrocast.settings import DEFAULTS, Settings
-from ferrocast.sources.inputs import Inputs, Source
+from ferrocast.sources.inputs import Inputs, Source, accepts_stored
 
 THRESHOLDS = tuple(Decimal(percent) / 100 for percent in range(50, 100, 5))
 
 
+@accepts_stored
 def override_impact(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how far each override moves output and material demand from the computed forecast."""
     overridden = require_values(current_candidates(Inputs.of(spark, data), settings), [OVERRIDE])
@@ -54,6 +55,7 @@ def override_impact(spark: SparkSession, data: Source, settings: Settings = DEFA
     ).withColumn("relative_effect", over_positive("tons_effect", "computed_tons"))
 
 
+@accepts_stored
 def scenario_demand(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute regional output and material demand under each set of planning assumptions.
 

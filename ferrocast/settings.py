@@ -33,6 +33,9 @@ class Settings:
         eaf_keywords: an indicator that contains one of these is an electric-arc-furnace share.
         iron_ore_factor, coking_coal_factor: tonnes per tonne of basic-oxygen steel.
         scrap_factor: tonnes per tonne of electric-arc steel.
+        typo_factor: growth models ignore a step of an indicator by more than this factor, up or down.
+        outage_growth: they also ignore years whose log growth of output is further than this from zero,
+            as outages and restarts that no indicator foretells.
     """
 
     first_year: int = 2003
@@ -47,11 +50,15 @@ class Settings:
     iron_ore_factor: Decimal = Decimal("1.6")
     coking_coal_factor: Decimal = Decimal("0.8")
     scrap_factor: Decimal = Decimal("1.1")
+    typo_factor: float = 2.0
+    outage_growth: float = 0.3
 
     def __post_init__(self) -> None:
         # A float factor would silently turn exact tonnages into doubles.
         for name in _DECIMAL_FIELDS:
             object.__setattr__(self, name, Decimal(str(getattr(self, name))))
+        for name in ("typo_factor", "outage_growth"):
+            object.__setattr__(self, name, float(getattr(self, name)))
         if isinstance(self.eaf_keywords, str) or not self.eaf_keywords:
             raise ValueError("eaf_keywords must be a list of at least one keyword")
         object.__setattr__(self, "eaf_keywords", tuple(self.eaf_keywords))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable
 from functools import cached_property
-from itertools import islice
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferrocast.columns import TONS
 from ferrocast.operators.filters import require_values
@@ -19,11 +19,21 @@ from ferrocast.sources.regions import region_dimension
 from ferrocast.sources.schemas import Schema
 from ferrocast.storage.files import SharedPath
 
-# The formats that an input may have, with their reader options.
-FILE_FORMATS = {"parquet": {}, "orc": {}, "csv": {"header": True, "escape": '"'}}
+# Every file's header is checked, quoted cells may hold line breaks, and a malformed record fails the job.
+# By default Spark reads "" as null too; naming a marker that is never written prevents it.
+STRICT_CSV = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "columnPruning": False,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "nullValue": "\0null\0",
+}
 
-# Below this many bytes per core, a file's row groups are too few to give every core one.
-_BYTES_PER_CORE = 64 * 1024 * 1024
+# The formats that an input may have, with their reader options.
+FILE_FORMATS = {"parquet": {"mergeSchema": True}, "orc": {"mergeSchema": True}, "csv": STRICT_CSV}
 
 
 def _column_name(header: str) -> str:
@@ -33,23 +43,44 @@ def _column_name(header: str) -> str:
     return year_column(year) if year else header.lower().replace(" ", "_")
 
 
+def spellings(name: str) -> set[str]:
+    """The lower-case headers that stand for a declared column."""
+    return {name, name.replace("_", " "), str(header_year(name) or name)}
+
+
+def _with_plain_names(df: DataFrame) -> DataFrame:
+    """Name the columns plainly. Where files spell one header differently, their columns become one."""
+    positions = defaultdict(list)
+    for position, header in enumerate(df.columns):
+        positions[_column_name(header)].append(f"_{position}")
+    numbered = df.toDF(*(f"_{position}" for position in range(len(df.columns))))
+    return numbered.selectExpr(*(f"coalesce({', '.join(same)})" for same in positions.values())).toDF(*positions)
+
+
+def _by_position(df: DataFrame, schema: Schema) -> DataFrame:
+    bound = project_positional(df, dict(enumerate(schema, start=1)))
+    if set(schema) <= set(df.columns) and df.columns[: len(schema)] != list(schema):
+        raise SchemaError(f"its columns are taken by position, so they must be in the order {', '.join(schema)}")
+    return bound
+
+
 def conform(df: DataFrame, schema: Schema, origin: str, by_position: bool = False) -> DataFrame:
     """Give a table exactly the declared columns and types, or raise a ``SchemaError`` naming its origin."""
     if df.dtypes == list(schema.items()):
         return df
     try:
-        if by_position:
-            df = project_positional(df, dict(enumerate(schema, start=1)))
-        else:
-            headers = {_column_name(header): header for header in df.columns}
-            df = project_named(df, {headers.get(name, name): name for name in schema})
+        df = _with_plain_names(df)
+        df = _by_position(df, schema) if by_position else project_named(df, {name: name for name in schema})
     except SchemaError as error:
         raise SchemaError(f"{origin}: {error}") from None
-    return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
+    parsed = {name for name, kind in df.dtypes if kind == "string" != schema[name]}
+    values = {name: f"nullif({name}, '')" if name in parsed else name for name in schema}
+    return df.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in schema.items()))
 
 
 def _as_stored(spark: SparkSession, location: str, fmt: str) -> DataFrame:
     if fmt == "table":
+        spark.catalog.refreshTable(location)
         return spark.table(location)
     return spark.read.load(location, fmt, **FILE_FORMATS.get(fmt, {}))
 
@@ -61,9 +92,23 @@ def scan_source(
     return conform(_as_stored(spark, location, fmt), schema, location, by_position)
 
 
-def scan_overrides(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+def scan_overrides(inputs: Inputs) -> DataFrame:
     """Read the overrides that give a tonnage. Zero is one; a null tonnage overrides nothing."""
-    return require_values(scan_source(spark, location, schemas.ANALYST_OVERRIDES, fmt), [TONS])
+    return require_values(inputs.analyst_overrides, [TONS])
+
+
+def _plain_folder(spark: SparkSession, table: str) -> str | None:
+    """The one folder whose files are a catalog table's rows, if it is such a table."""
+    if spark.catalog.getTable(table).tableType not in ("MANAGED", "EXTERNAL"):
+        return None
+    described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    is_plain = described.get("Provider", "").lower() in FILE_FORMATS and "# Partition Information" not in described
+    return described.get("Location") if is_plain else None
+
+
+def _digest(rows: DataFrame) -> str:
+    """A text that depends on all the rows, but not on their order."""
+    return str(rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()[:])
 
 
 class StoredForecast(NamedTuple):
@@ -79,52 +124,64 @@ class Inputs:
     """The input tables in one folder, each a file or folder named ``<table>.<format>``.
 
     A table is opened and checked when it is first used, so a job needs only those it reads.
-    Passing a DataFrame by table name, such as a catalog table, takes the place of that file. With a
-    ``stored`` forecast, reports describe that one instead of computing their own.
+    A DataFrame or the name of a catalog table, passed under the table's name, takes the place of its
+    file; if all are given, no folder is needed. With a ``stored`` forecast, the jobs marked
+    ``accepts_stored`` describe that one instead of computing their own.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, stored: StoredForecast | None = None, **given: DataFrame
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        stored: StoredForecast | None = None,
+        **given: DataFrame | str,
     ) -> None:
+        if unknown := given.keys() - set(schemas.INPUT_TABLES):
+            raise ValueError(f"No such input: {', '.join(sorted(unknown))}")
         self.spark = spark
-        self.folder = SharedPath(spark, folder)
+        self.folder = SharedPath(spark, folder) if folder else None
         self.stored = stored
         self.given = given
-        self._opened = {name: (rows, name) for name, rows in given.items()}
+        self._opened = {name: (rows, name) for name, rows in given.items() if isinstance(rows, DataFrame)}
 
     @classmethod
     def of(cls, spark: SparkSession, data: Source) -> Inputs:
         """The inputs that a job's ``data`` argument stands for."""
         return data if isinstance(data, Inputs) else cls(spark, data)
 
-    def replacing(self, stored: StoredForecast | None = None, **given: DataFrame) -> Inputs:
+    def replacing(self, stored: StoredForecast | None = None, **given: DataFrame | str) -> Inputs:
         """These inputs with some tables, or the stored forecast, given differently."""
-        return Inputs(self.spark, str(self.folder), stored or self.stored, **{**self.given, **given})
+        return Inputs(self.spark, self.folder and str(self.folder), stored or self.stored, **{**self.given, **given})
 
-    def locate(self, name: str) -> tuple[SharedPath, str]:
-        """Where a table lies, and in which format."""
+    def locate(self, name: str) -> tuple[str, str]:
+        """Where a table lies, and in which format; that of a catalog table is 'table'."""
+        if isinstance(self.given.get(name), str):
+            return self.given[name], "table"
         for fmt in FILE_FORMATS:
-            path = self.folder / f"{name}.{fmt}"
-            if path.exists():
-                return path, fmt
+            if self.folder and (self.folder / f"{name}.{fmt}").exists():
+                return str(self.folder / f"{name}.{fmt}"), fmt
         raise FileNotFoundError(f"No {name}.{{{','.join(FILE_FORMATS)}}} in {self.folder}")
 
-    def fingerprint(self, names: Sequence[str]) -> str:
-        """A text that changes whenever a file of these tables is added, removed or rewritten.
+    def fingerprint(self, name: str) -> str:
+        """A text that changes whenever a table does.
 
-        A given DataFrame has no such state, so it never counts as unchanged.
+        Files are only listed. A view, a partitioned table or a given DataFrame has to be read through.
         """
-        if self.given.keys() & set(names):
-            return uuid4().hex
-        candidates = (self.folder / f"{name}.{fmt}" for name in names for fmt in FILE_FORMATS)
-        present = [str(path) for path in candidates if path.exists()]
-        files = self.spark.read.load(present, "binaryFile", recursiveFileLookup=True)
-        return str(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+        if isinstance(self.given.get(name), DataFrame):
+            return _digest(self.given[name])
+        try:
+            location, fmt = self.locate(name)
+        except FileNotFoundError:
+            return "absent"
+        folder = _plain_folder(self.spark, location) if fmt == "table" else location
+        if folder is None:
+            return _digest(_as_stored(self.spark, location, fmt))
+        return _digest(self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True).drop("content"))
 
     def _read(self, name: str, schema: Schema, by_position: bool = False) -> DataFrame:
         if name not in self._opened:
-            path, fmt = self.locate(name)
-            self._opened[name] = _as_stored(self.spark, str(path), fmt), str(path)
+            location, fmt = self.locate(name)
+            self._opened[name] = _as_stored(self.spark, location, fmt), location
         stored, origin = self._opened[name]
         return conform(stored, schema, origin, by_position)
 
@@ -138,20 +195,6 @@ class Inputs:
         """The indicator sheet with its columns taken by position, whatever their headers."""
         return self._read("indicator_sheet", schemas.INDICATOR_SHEET, by_position=True)
 
-    @cached_property
-    def spread_sheet(self) -> DataFrame:
-        """The indicator sheet for jobs that parse every cell.
-
-        A sheet in so few and small files that its scan cannot occupy the cluster is dealt out to
-        all cores first. Any other is left as it is.
-        """
-        if "indicator_sheet" in self.given:
-            return self.indicator_sheet
-        cores = self.spark.sparkContext.defaultParallelism
-        sizes = list(islice(self.locate("indicator_sheet")[0].file_sizes(), cores))
-        few_and_small = len(sizes) < cores and sum(sizes) < cores * _BYTES_PER_CORE
-        return self.indicator_sheet.repartition(cores) if few_and_small else self.indicator_sheet
-
     @cached_property
     def model_sheet(self) -> DataFrame:
         """Regression parameters as typed, about a row per country; columns are taken by position."""
@@ -190,6 +233,14 @@ class Inputs:
         """Reported steel output, including later restatements."""
         return self._read("steel_actuals", schemas.STEEL_ACTUALS)
 
+    @cached_property
+    def steel_use(self) -> DataFrame:
+        """The steel that each industry of a country uses in a typical year; no rows if the folder has none."""
+        try:
+            return self._read("steel_use", schemas.STEEL_USE)
+        except FileNotFoundError:
+            return self.spark.createDataFrame([], schemas.ddl(schemas.STEEL_USE)).limit(0)
+
     @cached_property
     def demand_scenarios(self) -> DataFrame:
         """Named sets of planning assumptions."""
@@ -198,3 +249,9 @@ class Inputs:
 
 # What every job takes as ``data``: the input folder, or inputs that the caller has put together.
 Source = str | Inputs
+
+
+def accepts_stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job that describes the inputs' stored forecast if they have one."""
+    job.accepts_stored = True
+    return job

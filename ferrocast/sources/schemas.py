@@ -6,6 +6,19 @@ from ferrocast.settings import SHEET_YEARS
 
 Schema = dict[str, str]
 
+INPUT_TABLES = (
+    "indicator_sheet",
+    "model_sheet",
+    "analyst_overrides",
+    "country_regions",
+    "sheet_export_lines",
+    "indicator_releases",
+    "override_edits",
+    "steel_actuals",
+    "steel_use",
+    "demand_scenarios",
+)
+
 SERIES_LABELS = ("location", "indicator", "sector", "nace_code", "source", "contact_email")
 
 INDICATOR_SHEET: Schema = dict.fromkeys((*SERIES_LABELS, *map(year_column, SHEET_YEARS)), "string")
@@ -45,6 +58,8 @@ STEEL_ACTUALS: Schema = {
     "reported_at": "timestamp",
 }
 
+STEEL_USE: Schema = {"country": "string", "nace_division": "bigint", "steel_use_tons_thousands": AMOUNT}
+
 DEMAND_SCENARIOS: Schema = {
     "scenario": "string",
     "start_year": "int",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ferrocast.columns import BOF, COUNTRY_YEAR, DEMANDS, EAF, FALLBACK, MODELED, OVERRIDE, TONS
 from ferrocast.jobs.build import Build
 from ferrocast.operators import filters, joins, measures, unions, windows
+from ferrocast.operators.combinations import join_facts
 from ferrocast.operators.ordering import order_output
 from ferrocast.plans import gold, silver
 from ferrocast.plans.facts import current_tonnages
@@ -21,8 +22,7 @@ from ferrocast.storage.tables import Warehouse
 
 def stated_overrides(spark: SparkSession, data: Source) -> DataFrame:
     """The overrides that give a tonnage; zero is one."""
-    location, fmt = Inputs.of(spark, data).locate("analyst_overrides")
-    return scan_overrides(spark, str(location), fmt)
+    return scan_overrides(Inputs.of(spark, data))
 
 
 def overrides_in_horizon(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +55,7 @@ def archived_model_sheet(spark: SparkSession, data: Source, output: str | None =
 def stored_model_params(
     spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The cleaned parameters as ``output`` holds them; they are built only if it has none."""
+    """The cleaned parameters as ``output`` holds them; they are built only if they are missing or stale."""
     build = Build.at(spark, data, output, settings)
     build.ensure(["clean_model_params"])
     return build.warehouse.scan_model(SILVER, "clean_model_params")
@@ -147,7 +147,7 @@ def combined_measures(spark: SparkSession, data: Source, settings: Settings = DE
         build.read("bof_eaf_forecast").select(*COUNTRY_YEAR, BOF, EAF),
         build.plan("raw_material_demand", stored).select(*COUNTRY_YEAR, *DEMANDS),
     ]
-    return joins.join_facts(build.read("crude_steel_forecast"), others, COUNTRY_YEAR)
+    return join_facts(build.read("crude_steel_forecast"), others, COUNTRY_YEAR)
 
 
 def yearly_tonnage_change(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -82,7 +82,7 @@ def industry_codes(spark: SparkSession, data: Source) -> DataFrame:
 
 def parsed_indicator_cells(spark: SparkSession, data: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each indicator cell of the horizon beside the value it is read as, null if it is unusable."""
-    cells = reshape.unpivot_years(Inputs.of(spark, data).spread_sheet, _SERIES, settings.years)
+    cells = reshape.unpivot_years(Inputs.of(spark, data).indicator_sheet, _SERIES, settings.years)
     return cleaning.clean_noisy_numbers(cells.selectExpr("*", "cell AS value"), ["value"])
 
 

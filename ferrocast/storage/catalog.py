@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from ferrocast.storage.tables import Table
+from ferrocast.storage.tables import History, Table, Version, Warehouse
 
 
 def with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
@@ -30,3 +30,25 @@ def register(table: Table, database: str, name: str) -> None:
     else:
         schema = StructType.fromJson(version.schema)
         spark.catalog.createTable(qualified, location, "parquet", schema, version.description)
+
+
+class CatalogNames:
+    """The catalog schema of each layer of a warehouse.
+
+    They are recorded in the warehouse itself, so every job that writes a table there also moves its name.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._history = History(warehouse.root / "_catalog")
+
+    def schemas(self) -> dict[str, str]:
+        """The schemas by layer; none until some are assigned."""
+        return self._history.get().tags if self._history.count() else {}
+
+    def assign(self, schemas: Mapping[str, str]) -> None:
+        if self.schemas() != schemas:
+            self._history.commit(Version(self._history.count() + 1, {}, [], tags=dict(schemas)))
+
+    def publish(self, table: Table, layer: str, name: str) -> None:
+        if schema := self.schemas().get(layer):
+            register(table, schema, name)

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate
-from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class SharedPath:
@@ -37,18 +34,17 @@ class SharedPath:
         system, path = self.resolve()
         return system.getFileStatus(path).isDirectory()
 
-    def file_sizes(self) -> Iterator[int]:
-        """The sizes of the files that Spark would read here, listed only as far as they are consumed."""
+    def has_data(self) -> bool:
+        """Whether there is any file here that Spark would read. Listing stops at the first."""
         system, path = self.resolve()
         listing = system.listStatusIterator(path)
         while listing.hasNext():
             entry = listing.next()
             if entry.getPath().getName().startswith(("_", ".")):
                 continue
-            if entry.isDirectory():
-                yield from SharedPath(self.spark, entry.getPath().toString()).file_sizes()
-            else:
-                yield entry.getLen()
+            if SharedPath(self.spark, entry.getPath().toString()).has_data() if entry.isDirectory() else entry.getLen():
+                return True
+        return False
 
     def read_text(self) -> str:
         system, path = self.resolve()
@@ -70,8 +66,8 @@ class SharedPath:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.location)
 
-
-def reads_more_than(df: DataFrame, size: int) -> bool:
-    """Whether the files behind a DataFrame hold more than ``size`` bytes."""
-    files = (SharedPath(df.sparkSession, unquote(url)) for url in df.inputFiles())
-    return any(total > size for total in accumulate(sum(file.file_sizes()) for file in files))
+    def move_to(self, target: SharedPath) -> None:
+        """Give the file or folder a new name that is not taken yet."""
+        system, path = self.resolve()
+        if target.exists() or not system.rename(path, target.resolve()[1]):
+            raise OSError(f"Cannot move {self} to {target}")

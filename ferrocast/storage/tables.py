@@ -25,6 +25,9 @@ from ferrocast.storage.scratch import scratch_path
 
 # Every patch makes reading a little slower, so the table is rewritten once it has this many.
 _MOST_PATCHES = 16
+# So many appended folders are merged into one, and so many of those again, so a table's list of
+# folders grows only with the logarithm of its appends.
+_MERGED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,7 @@ class Version:
     partition_by: list[str] = field(default_factory=list)
     description: str = ""
     tags: dict = field(default_factory=dict)
+    appends: int = 0
 
     def followed_by(self, **changes: object) -> Version:
         """The next version, which is like this one but for the ``changes``."""
@@ -85,22 +89,31 @@ class History:
 
 
 class Table:
-    """A stored table. With a ``key`` it takes upserts, and without one appends."""
+    """A stored table. With a ``key`` it takes upserts, and without one appends.
+
+    Every file that it writes ascends by those of the columns ``sort_by`` that it has, nulls last.
+    """
 
     def __init__(
-        self, path: SharedPath, key: Sequence[str] = (), description: str = "", partition_by: Sequence[str] = ()
+        self,
+        path: SharedPath,
+        key: Sequence[str] = (),
+        description: str = "",
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.path = path
         self.key = list(key)
         self.description = description
         self.partition_by = list(partition_by)
+        self.sort_by = sort_by
         self.history = History(path)
 
     def exists(self) -> bool:
         return self.history.count() > 0
 
     def tag(self, name: str, default: object = None) -> object:
-        """What the newest write recorded under ``name``."""
+        """What was last recorded under ``name`` since the table was replaced."""
         return self.history.get().tags.get(name, default) if self.exists() else default
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -137,8 +150,13 @@ class Table:
         base = self.history.get()
         if base.key:
             raise ValueError(f"{self.path} has a key; use upsert")
-        folder = self._write(self._conformed(rows, base), base.partition_by)
-        self.history.commit(base.followed_by(folders=[*base.folders, folder], tags=tags))
+        folders = [*base.folders, self._write(self._conformed(rows, base), base.partition_by)]
+        unmerged = base.appends + 1
+        while unmerged % _MERGED_AT_ONCE == 0:
+            newest = self._scan_base(replace(base, folders=folders[-_MERGED_AT_ONCE:]))
+            folders[-_MERGED_AT_ONCE:] = [self._write(newest, base.partition_by)]
+            unmerged //= _MERGED_AT_ONCE
+        self.history.commit(base.followed_by(folders=folders, tags=base.tags | tags, appends=base.appends + 1))
 
     def upsert(self, rows: DataFrame, clearing: DataFrame | None = None, **tags: object) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys, and empty the keys in ``clearing``.
@@ -159,14 +177,15 @@ class Table:
             cleared = clearing.select(self.key).distinct().withColumn("_cleared", F.lit(True))
             patch = patch.unionByName(cleared, allowMissingColumns=True)
         folder = self._write(patch)
-        self.history.commit(base.followed_by(patches=[*base.patches, folder], tags=tags))
+        self.history.commit(base.followed_by(patches=[*base.patches, folder], tags=base.tags | tags))
         return self._scan_patch(folder, base).where("_cleared IS NULL").drop("_cleared")
 
     def compact(self) -> str:
         """Bring the table into one plain Parquet folder, unless it is one, and return its location."""
         base = self.history.get()
         if len(base.folders) != 1 or base.patches:
-            base = base.followed_by(folders=[self._write(self.read(base.number), base.partition_by)], patches=[])
+            folder = self._write(self.read(base.number), base.partition_by)
+            base = base.followed_by(folders=[folder], patches=[], appends=0)
             self.history.commit(base)
         return str(self.path / base.folders[0])
 
@@ -191,6 +210,8 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = self.history.new_folder()
+        if order := [F.asc_nulls_last(name) for name in self.sort_by if name in rows.columns]:
+            rows = rows.sortWithinPartitions(*partition_by, *order)
         rows.write.parquet(str(self.path / folder), partitionBy=list(partition_by) or None)
         return folder
 

@@ -7,12 +7,14 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ferrocast.columns import COUNTRY_YEAR, MODEL_KEY, TONS
 from ferrocast.functions.arithmetic import over_positive
 from ferrocast.functions.times import elapsed_microseconds, microseconds, period_number
-from ferrocast.operators.joins import keep_keys
-from ferrocast.operators.skew import lookup
+from ferrocast.operators.joins import keep_listed
+from ferrocast.operators.skew import lookup, salted_join
+from ferrocast.operators.unions import union_all
 from ferrocast.plans import gold, silver
 from ferrocast.plans.changes import EDITS, RELEASES
 from ferrocast.plans.facts import modeled_extremes
@@ -20,19 +22,20 @@ from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.layers import MARTS
 from ferrocast.storage.scratch import stage
-from ferrocast.storage.tables import Warehouse
-from ferrocast.streaming.runner import CATCH_UP, Pace, append_into, read_feed, run_into
+from ferrocast.storage.tables import Table, Warehouse
+from ferrocast.streaming.runner import CATCH_UP, Pace, read_feed, run_into
 
 TOLERATED_DEVIATION = Decimal("0.25")
 STALE_WITHIN = timedelta(days=30)
 
 _EDIT_COLUMNS = ("country", "year", "analyst_id", "edited_at")
+_STALE_OVERRIDES = (EDITS.id, RELEASES.id, *_EDIT_COLUMNS, "published_at")
 
 
-def _new_overrides(inputs: Inputs, settings: Settings, pace: Pace) -> DataFrame:
-    """The stream of edits that set a tonnage within the horizon, each once."""
+def _stated_edits(inputs: Inputs, settings: Settings, pace: Pace) -> DataFrame:
+    """The stream of edits that set a tonnage within the horizon."""
     edits = gold.stated_tonnages(EDITS.usable(read_feed(inputs, EDITS.name, EDITS.schema, pace)), settings)
-    return edits.select(EDITS.id, *_EDIT_COLUMNS, F.col(TONS).alias("override_tons")).dropDuplicates([EDITS.id])
+    return edits.select(EDITS.id, *_EDIT_COLUMNS, F.col(TONS).alias("override_tons"))
 
 
 def stream_override_alerts(
@@ -61,43 +64,55 @@ def stream_override_alerts(
         # Joined as a batch: inside the stream, Spark could not split a busy country-year over tasks.
         table.append(alerts(stage(batch, spark)), batch_id=batch_id)
 
-    overrides = _new_overrides(inputs, settings, pace)
+    overrides = _stated_edits(inputs, settings, pace).dropDuplicates([EDITS.id])
     table.create(alerts(overrides).schema)
     return run_into(table, overrides, apply, pace)
 
 
+def _overtaken(edits: DataFrame, releases: DataFrame) -> DataFrame:
+    """Pair edits with their country's releases of the next thirty days.
+
+    An edit meets only the releases of its own and the next period, and a busy period is salted.
+    """
+    published_in = period_number("published_at", STALE_WITHIN)
+    edits = edits.where(F.isnotnull(EDITS.id)).select(EDITS.id, *_EDIT_COLUMNS)
+    releases = releases.where(F.isnotnull(RELEASES.id)).select("country", *RELEASES.order)
+    pairs = salted_join(
+        releases.withColumn("period", F.explode(F.array(published_in - 1, published_in))),
+        edits.withColumn("period", period_number("edited_at", STALE_WITHIN)),
+        ["country", "period"],
+    )
+    in_time = elapsed_microseconds("edited_at", "published_at").between(1, microseconds(STALE_WITHIN))
+    return pairs.where(in_time).select(*_STALE_OVERRIDES)
+
+
 def stream_stale_overrides(
-    spark: SparkSession,
-    data: Source,
-    output: str | None = None,
-    settings: Settings = DEFAULTS,
-    pace: Pace = CATCH_UP,
-    salts: int = 16,
+    spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Warn when a country's driving indicator is republished within thirty days after an override was set.
 
-    Either side may arrive late, so this stream-stream join has no watermark. It matches on country,
-    thirty-day period and a salt: an edit meets only the releases of its own and the next period, and
-    a busy country's edits spread over ``salts`` partitions per period. ``salts`` is part of the stored
-    state and cannot change between runs.
+    Either side may arrive late, so every edit and driving release is kept, once, in a table beneath the
+    warnings. A batch pairs its new edits with all releases, and its new releases with the earlier edits.
     """
     inputs = Inputs.of(spark, data)
-    edits = _new_overrides(inputs, settings, pace).withColumns(
-        {"period": period_number("edited_at", STALE_WITHIN), "salt": F.pmod(F.hash(EDITS.id), F.lit(salts))}
-    )
-    series = silver.country_series(read_feed(inputs, RELEASES.name, RELEASES.schema, pace))
-    published_in = period_number("published_at", STALE_WITHIN)
-    releases = (
-        keep_keys(series, gold.model_keys(silver.named_rows(inputs.model_sheet)), MODEL_KEY)
-        .select("country", *RELEASES.order)
-        .dropDuplicates([RELEASES.id])
-        .withColumn("period", F.explode(F.array(published_in - 1, published_in)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    warnings = (
-        edits.join(releases, ["country", "period", "salt"])
-        .where(elapsed_microseconds("edited_at", "published_at").between(1, microseconds(STALE_WITHIN)))
-        .select(EDITS.id, RELEASES.id, *_EDIT_COLUMNS, "published_at")
-    )
-    table = Warehouse(spark, output).table(MARTS, "stale_overrides", description="Overrides overtaken by a release")
-    return append_into(table, warnings, pace)
+    driving = stage(gold.model_keys(silver.named_rows(inputs.model_sheet)).distinct())
+    edits = _stated_edits(inputs, settings, pace).select(EDITS.id, *_EDIT_COLUMNS)
+    releases = silver.country_series(read_feed(inputs, RELEASES.name, RELEASES.schema, pace))
+    changes = union_all([edits, releases.select(*MODEL_KEY, *RELEASES.order)], fill_missing=True)
+    warnings = Warehouse(spark, output).table(MARTS, "stale_overrides", description="Overrides overtaken by a release")
+    seen = Table(warnings.path / "seen", description="Each edit and driving release, with the batch that brought it")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if seen.tag("batch_id", -1) < batch_id:
+            arrived = stage(batch.distinct(), spark)
+            wanted = arrived.where(F.isnotnull(EDITS.id)).union(lookup(arrived, driving, MODEL_KEY, "left_semi"))
+            unseen = lookup(wanted, seen.read(), [EDITS.id, RELEASES.id], "left_anti", nulls_match=True)
+            seen.append(unseen.withColumn("batch", F.lit(batch_id).cast("long")), batch_id=batch_id)
+        is_new = F.col("batch") == batch_id
+        new = seen.read().where(is_new)
+        related = stage(keep_listed(seen.read(), new, "country"))
+        warnings.append(_overtaken(new, related).union(_overtaken(related.where(~is_new), new)), batch_id=batch_id)
+
+    seen.create(changes.withColumn("batch", F.lit(0).cast("long")).schema)
+    warnings.create(StructType([changes.schema[name] for name in _STALE_OVERRIDES]))
+    return run_into(warnings, changes, apply, pace)

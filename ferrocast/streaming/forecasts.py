@@ -13,11 +13,11 @@ from ferrocast.columns import COUNTRY_YEAR, DEMANDS, TONS
 from ferrocast.jobs.build import Build
 from ferrocast.jobs.merges import MergedTable
 from ferrocast.jobs.threads import side_by_side
-from ferrocast.operators.joins import attach_region, could_match, keep_keys
+from ferrocast.operators.joins import attach_region, keep_keys, keep_listed
 from ferrocast.operators.unions import latest_per_key, union_all
 from ferrocast.plans import gold, silver
 from ferrocast.plans.changes import EDITS, RELEASES, countries_named, series_of
-from ferrocast.plans.facts import demand_totals, facts_from, gather_candidates, modeled_extremes
+from ferrocast.plans.facts import demand_totals, facts_from, gather_candidates, score_extremes
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.layers import GOLD, MARTS, QUARANTINE
@@ -50,7 +50,7 @@ def stream_modeled_forecast(
     if not table.exists():
         table.replace(scored(inputs.indicator_sheet.withColumns(origin)))
     releases = read_feed(inputs, RELEASES.name, RELEASES.schema, pace)
-    latest = RELEASES.winners(releases.where(could_match(gold.model_keys(models), "indicator")))
+    latest = RELEASES.winners(keep_listed(releases, gold.model_keys(models), "indicator"))
     return run_into(table, latest, apply, pace, mode="update").drop(*origin)
 
 
@@ -63,9 +63,10 @@ def stream_live_forecast(
     rows beneath it, and edits without a country or year are quarantined.
     """
     build = Build.at(spark, data, output, settings)
-    build.ensure(["forecast_modeled"])
-    computed = [build.read("forecast_modeled"), build.plan("forecast_fallback")]
     table = build.warehouse.table(GOLD, "live_crude_steel_forecast", COUNTRY_YEAR, "The forecast with the latest edits")
+    if not table.exists():
+        build.ensure(["forecast_modeled"])
+    computed = [build.read("forecast_modeled"), build.plan("forecast_fallback")]
     quarantine = build.warehouse.table(QUARANTINE, "live_crude_steel_forecast", [EDITS.id])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -143,7 +144,7 @@ class RegionalTotals:
     def _facts_of(self, params: DataFrame, overrides: DataFrame, sheet: DataFrame, shares: DataFrame) -> DataFrame:
         candidates = gather_candidates(
             overrides,
-            modeled_extremes(sheet, params, self.settings),
+            score_extremes(sheet, params, self.settings),
             gold.forecast_fallback(params, self.settings),
             silver.clean_eaf_ratios(shares, self.settings),
             self.settings,

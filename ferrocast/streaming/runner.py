@@ -6,16 +6,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from ferrocast.session import is_local
-from ferrocast.sources.inputs import FILE_FORMATS, Inputs, scan_source
+from ferrocast.sources.inputs import FILE_FORMATS, Inputs, conform, spellings
 from ferrocast.sources.schemas import Schema, ddl
+from ferrocast.storage.files import SharedPath
 from ferrocast.storage.scratch import scratch_scope
 from ferrocast.storage.tables import Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,28 +41,40 @@ CATCH_UP = Pace()
 
 
 def read_feed(inputs: Inputs, name: str, schema: Schema, pace: Pace = CATCH_UP) -> DataFrame:
-    """An input table as a stream with its declared schema. New files in its folder are new rows."""
-    path, fmt = inputs.locate(name)
-    if any(path.file_sizes()):
-        # A stream would read a missing column as nulls, so what has arrived is checked first.
-        scan_source(inputs.spark, str(path), schema, fmt)
-    # Spark's file stream takes a folder or a pattern, but not the plain path of one file.
-    watched = path if path.is_folder() else inputs.folder / f"{{{name}}}.{fmt}"
-    return pace.reader(inputs.spark).load(str(watched), fmt, ddl(schema), **FILE_FORMATS[fmt])
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream. On a single machine with no partition count chosen, it gets one per core.
+    """An input table as a stream with its declared schema. New files in its folder are new rows.
 
-    Stream state is never coalesced, so Spark's default would mean 200 stores and files per batch.
+    Files are read and checked as in a batch job. A CSV file whose header differs from the one that
+    the stream was opened with stops the stream.
     """
-    if spark.conf.get(_PARTITIONS, None) or not is_local(spark):
-        return writer.start()
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_PARTITIONS)
+    given = inputs.given.get(name)
+    if isinstance(given, DataFrame):
+        if not given.isStreaming:
+            raise ValueError(f"{name} is read as a stream, so a batch DataFrame cannot stand in for it")
+        return conform(given, schema, name)
+    location, fmt = inputs.locate(name)
+    if fmt == "table":
+        return conform(pace.reader(inputs.spark).table(location), schema, location)
+    path = SharedPath(inputs.spark, location)
+    # Spark's file stream takes a folder or a pattern, but not the plain path of one file.
+    watched = path if path.is_folder() else inputs.folder / f"{{{name}}}.{fmt}"
+    stream = pace.reader(inputs.spark).load(str(watched), fmt, _file_layout(path, fmt, schema), **FILE_FORMATS[fmt])
+    return conform(stream, schema, location)
+
+
+def _file_layout(path: SharedPath, fmt: str, schema: Schema) -> StructType:
+    """The columns of the files that have arrived and, where columns go by name, their other spellings."""
+    declared = StructType.fromDDL(ddl(schema))
+    layout = StructType(list(declared))
+    if path.has_data():
+        arrived = path.spark.read.load(str(path), fmt, **FILE_FORMATS[fmt])
+        conform(arrived, schema, str(path))
+        layout = StructType(list(arrived.schema))
+    if fmt != "csv":
+        present = {header.lower() for header in layout.names}
+        for column in declared:
+            for header in sorted(spellings(column.name) - present):
+                layout.add(header, column.dataType)
+    return layout
 
 
 def run_into(
@@ -84,13 +95,13 @@ def run_into(
         with scratch_scope(stream.sparkSession):
             apply(batch, batch_id=batch_id)
 
-    writer = (
+    query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", str(table.path / "_checkpoint"))
         .trigger(**pace.trigger())
         .foreachBatch(apply_once)
+        .start()
     )
-    query = _start(stream.sparkSession, writer)
     try:
         query.awaitTermination()
     finally:

@@ -4,6 +4,7 @@ import io
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def executed_plan(df: DataFrame) -> str:
@@ -16,3 +17,9 @@ def scan_details(df: DataFrame, detail: str) -> list[str]:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return [line for line in printed.getvalue().splitlines() if line.startswith(detail)]
+
+
+def largest_share(df: DataFrame) -> float:
+    """The part of all rows that the busiest task produces."""
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

@@ -18,6 +18,7 @@ SCHEMAS = {
     "indicator_releases": schemas.INDICATOR_RELEASES,
     "override_edits": schemas.OVERRIDE_EDITS,
     "steel_actuals": schemas.STEEL_ACTUALS,
+    "steel_use": schemas.STEEL_USE,
     "demand_scenarios": schemas.DEMAND_SCENARIOS,
 }
 

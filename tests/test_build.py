@@ -1,20 +1,30 @@
 """What a build does when things go wrong, when it runs again and when its inputs change."""
 
 from dataclasses import replace
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ferrocast.jobs.build import TABLES, Build, full_build, resume_build
-from ferrocast.jobs.refresh import apply_edits, apply_releases, with_stored_forecast
+from ferrocast.jobs.extracts import publish_dashboard_extracts
+from ferrocast.jobs.refresh import (
+    apply_edits,
+    apply_releases,
+    rebuild_after_overrides,
+    rebuild_after_releases,
+    with_stored_forecast,
+)
+from ferrocast.jobs.threads import side_by_side
 from ferrocast.operators.projections import SchemaError
 from ferrocast.quality.countries import invalid_model_params, model_route_diagnosis
+from ferrocast.quality.forecast import build_expectations
 from ferrocast.reports.compound_growth import forecast_cagr_check
 from ferrocast.reports.markets import country_year_facts
 from ferrocast.settings import Settings
 from tests.compare import assert_same_rows, defined
-from tests.tables import arrow_table, write_tables
+from tests.tables import arrow_table, day, series, write_tables
 
 
 class FailsInSplit(Build):
@@ -49,19 +59,55 @@ def test_a_failed_build_is_resumed_and_a_later_failure_keeps_its_tables(spark, s
     assert_same_rows(failing.summary(), uninterrupted)
 
 
-def test_nothing_is_reused_once_an_input_has_changed_and_the_catalog_follows(spark, tmp_path):
+def test_only_tables_that_a_changed_input_reaches_are_rebuilt_and_the_catalog_follows(spark, tmp_path):
     data_dir = write_tables(tmp_path, indicator_sheet=[], model_sheet=[], analyst_overrides=[("Aland", 2024, 1)])
-    for tons in (1, 2):
-        write_tables(tmp_path, analyst_overrides=[("Aland", 2024, tons)])
+    Build.at(spark, data_dir, str(tmp_path / "out")).register("steel_")
+    for tons, reused in ((1, []), (2, list(TABLES)[:5])):
+        write_tables(tmp_path, analyst_overrides=[("Aland", 2030, tons)])
         build = Build.at(spark, data_dir, str(tmp_path / "out"))
-        assert build.resume() == []
-        build.register("steel_")
+        assert build.ensure() == reused
         assert spark.table("steel_marts.global_steel_dashboard").first().crude_steel_tons_thousands == tons
 
+    write_tables(tmp_path, override_edits=[(1, "Aland", 2030, 3, 1, day(0), day(0))])
+    apply_edits(Build.at(spark, data_dir, str(tmp_path / "out")))
+    assert spark.table("steel_marts.global_steel_dashboard").first().crude_steel_tons_thousands == 3
+    with pytest.raises(Exception, match="disk full"):
+        FailsInSplit.at(spark, data_dir, str(tmp_path / "out")).run(["bof_eaf_forecast"])
+    assert spark.table("steel_gld.bof_eaf_forecast").first().bof_production == 3
+
     assert "region and growth" in spark.catalog.getTable("steel_marts.global_steel_dashboard").description
     assert all(column.description for column in spark.catalog.listColumns("steel_slv.clean_indicators"))
 
 
+def test_jobs_equal_a_fresh_build_after_the_import_changes(spark, tmp_path):
+    def imported(folder, value):
+        return write_tables(
+            folder,
+            indicator_sheet=[series(name, "Output", {2025: value}) for name in ("Aland", "Bland")],
+            analyst_overrides=[("Aland", 2024, 1), ("Bland", 2024, value)],
+        )
+
+    def rerun(job):
+        folder, output = tmp_path / job.__name__, str(tmp_path / job.__name__ / "out")
+        release = series("Aland", "Output", {2025: 40}, release_id=1, published_at=day(0), received_at=day(0))
+        write_tables(
+            folder,
+            model_sheet=[(name, "Output", "90%", "2", "1") for name in ("Aland", "Bland")],
+            country_regions=[("Bland", "Europe")],
+            override_edits=[(1, "Aland", 2024, 5, 1, day(0), day(0))],
+            indicator_releases=[release],
+        )
+        job(spark, imported(folder, 2), output)
+        assert_same_rows(job(spark, imported(folder, -6), output), defined(str(folder), job.__name__))
+        return Build.at(spark, str(folder), output)
+
+    jobs = (rebuild_after_overrides, rebuild_after_releases, publish_dashboard_extracts, build_expectations)
+    build = side_by_side(spark, *(partial(rerun, job) for job in jobs))[0]
+    before = versions(build)
+    rebuild_after_overrides(spark, str(build.inputs.folder), str(build.warehouse.root))
+    assert versions(build)[:5] == before[:5]
+
+
 def test_bad_inputs_stop_the_build_before_any_write(spark, awkward_rows, tmp_path):
     data_dir, output = write_tables(tmp_path, **awkward_rows), tmp_path / "out"
     with pytest.raises(ValueError, match="Unreadable (best_correlation|slope|intercept|cagr) for "):

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 
 from ferrocast.cli import all_jobs, main
+from ferrocast.sources.inputs import Inputs
 from ferrocast.storage.layers import GOLD, MARTS
 from ferrocast.storage.tables import Warehouse
 from tests.compare import assert_same_rows, defined
-from tests.tables import write_tables
+from tests.tables import arrow_table, write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -30,6 +31,33 @@ def test_options_that_need_a_warehouse_are_refused_without_one(command, capsys):
     assert "need --output" in capsys.readouterr().err
 
 
+def test_stored_is_refused_by_jobs_that_would_ignore_it(capsys):
+    with pytest.raises(SystemExit):
+        main(["threshold_sensitivity", "--stored", "--data", "inputs", "--output", "warehouse"])
+    assert "unrecognized arguments: --stored" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if getattr(job, "accepts_stored", False)])
+def test_every_job_that_offers_stored_reads_the_stored_forecast(spark, empty_dir, job):
+    class Watched:
+        def __iter__(self):
+            raise LookupError("the stored forecast was read")
+
+    with pytest.raises(LookupError, match="the stored forecast was read"):
+        job(spark, Inputs(spark, empty_dir, stored=Watched()))
+
+
+def test_a_build_goes_from_catalog_tables_to_sorted_catalog_tables(spark, empty_dir, tmp_path, capsys):
+    overrides = [("Bland", 2025, 1), (None, 2024, 2), ("Bland", 2024, 3), ("Aland", 2030, 4)]
+    spark.createDataFrame(arrow_table("analyst_overrides", overrides)).coalesce(1).write.saveAsTable("typed_in")
+    options = ["--data", empty_dir, "--table", "analyst_overrides=typed_in", "--output", str(tmp_path)]
+    main(["full_build", *options, "--catalog", "cli_", "--show", "0"])
+    assert [row[2] for row in spark.table("cli_gld.crude_steel_forecast").collect()] == [4, 3, 1, 2]
+    main(["build_in_catalog", *options])
+    printed = capsys.readouterr().out
+    assert printed.count("reused") == printed.count("true") == 9
+
+
 def test_a_job_runs_with_the_settings_of_a_file(spark, small_dir, tmp_path, capsys):
     settings = tmp_path / "settings.json"
     settings.write_text('{"fallback_tons": 12.5}')

@@ -1,7 +1,9 @@
 """Loading exported text files, and exporting the dashboard as text files."""
 
 import csv
-from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from ferrocast.jobs.extracts import DashboardExtracts
 from ferrocast.jobs.loads import load_indicator_exports, load_model_exports
@@ -51,9 +53,9 @@ def test_a_rerun_loads_only_new_and_corrected_files(spark, tmp_path):
 
 def test_extracts_are_sorted_per_region_and_leave_no_stale_region(spark, awkward_dir, tmp_path):
     dashboard = spark.createDataFrame(defined(awkward_dir, "global_steel_dashboard")).select(*DASHBOARD).repartition(3)
-    extracts = DashboardExtracts(SharedPath(spark, str(tmp_path)))
+    extracts = DashboardExtracts(SharedPath(spark, str(tmp_path / "extracts")))
     extracts.publish(dashboard)
-    folders = [path for path in Path(extracts.current_folder()).iterdir() if path.is_dir()]
+    folders = [path for path in (tmp_path / "extracts").iterdir() if path.is_dir()]
     assert len(folders) == dashboard.select("region").distinct().count()
     for folder in folders:
         regions = set()
@@ -66,4 +68,7 @@ def test_extracts_are_sorted_per_region_and_leave_no_stale_region(spark, awkward
 
     only_asia = dashboard.where("region = 'Asia'")
     extracts.publish(only_asia)
+    with pytest.raises(Exception, match="disk full"):
+        extracts.publish(dashboard.withColumn("year", F.expr("if(year < 2030, year, raise_error('disk full'))")))
+    assert [path.name for path in (tmp_path / "extracts").rglob("*") if path.is_dir()] == ["extract=Asia"]
     assert_same_rows(extracts.read(), only_asia)

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +11,8 @@ from ferrocast.operators.projections import SchemaError
 from ferrocast.settings import Settings
 from ferrocast.sources.inputs import Inputs, scan_overrides
 from ferrocast.sources.regions import region_dimension
-from tests.tables import INDICATOR_HEADER, arrow_table, series
+from tests.compare import assert_same_rows
+from tests.tables import INDICATOR_HEADER, arrow_table, land, series
 
 SHEET = arrow_table("indicator_sheet", [series("Aland", "EAF share", {2003: 25})])
 MODELS = arrow_table("model_sheet", [("Aland", "Output", "80%", "2", "1", "1%", None)])
@@ -40,10 +42,52 @@ def test_a_csv_sheet_with_the_spreadsheets_own_headers(spark, tmp_path, header):
     assert (row.location, row.sector, row.nace_code, row.y2033) == ("Aland", 'Metals, "hot"', "C24", "1,000")
 
 
+def test_csv_records_keep_line_breaks_and_empty_texts_in_any_column_order(spark, awkward_rows, tmp_path):
+    edits = arrow_table("override_edits", awkward_rows["override_edits"])
+    assert {"", "Two\nlines"} <= set(edits["country"].to_pylist())
+    pyarrow.csv.write_csv(edits.select(edits.column_names[::-1]), tmp_path / "override_edits.csv")
+    assert_same_rows(Inputs(spark, str(tmp_path)).override_edits, edits)
+
+
+# The broken files are made up for the test.
+@pytest.mark.parametrize("text", ["country,region\nB\n", "country,region\nB,Asia,\n", "region,country\nAsia,B\n"])
+def test_a_malformed_record_or_a_differing_header_fails(spark, tmp_path, text):
+    folder = tmp_path / "country_regions.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("country,region\n" + "Aland,Asia\n" * 3)
+    (folder / "b.csv").write_text(text)
+    with pytest.raises(Exception, match="Malformed|header does not conform"):
+        Inputs(spark, str(tmp_path)).country_regions.select("country").collect()
+
+
+def test_files_of_one_sheet_may_spell_their_years_differently(spark, tmp_path):
+    land(tmp_path, "indicator_sheet", SHEET.to_pylist())
+    bare = SHEET.rename_columns([name.removeprefix("y") for name in SHEET.column_names])
+    pq.write_table(bare, tmp_path / "indicator_sheet.parquet" / "bare.parquet")
+    assert [row.y2003 for row in Inputs(spark, str(tmp_path)).positional_sheet.collect()] == ["25", "25"]
+
+
+def test_reordered_columns_are_read_by_name_but_refused_where_position_counts(spark, tmp_path):
+    pq.write_table(SHEET.select(SHEET.column_names[::-1]), tmp_path / "indicator_sheet.parquet")
+    assert_same_rows(Inputs(spark, str(tmp_path)).indicator_sheet, SHEET)
+    with pytest.raises(SchemaError, match="must be in the order"):
+        clean_eaf_ratios(spark, str(tmp_path))
+
+
+def test_a_view_or_dataframe_is_fingerprinted_by_its_rows(spark):
+    def fingerprints(values):
+        rows = spark.sql(f"VALUES {values} AS t(country, region)")
+        rows.createOrReplaceTempView("regions")
+        return {Inputs(spark, country_regions=given).fingerprint("country_regions") for given in (rows, "regions")}
+
+    assert fingerprints("('A', NULL), ('B', 'C')") == fingerprints("('B', 'C'), ('A', NULL)")
+    assert not fingerprints("('A', NULL), ('B', 'C')") & fingerprints("(NULL, 'A'), ('B', 'C')")
+
+
 def test_overrides_from_the_catalog(spark):
     rows = "VALUES ('Aland', 2024L, 0), ('Bland', 2024L, NULL) AS t(COUNTRY, YEAR, CRUDE_STEEL_TONS_THOUSANDS)"
     spark.sql(rows).createOrReplaceTempView("typed_overrides")
-    assert scan_overrides(spark, "typed_overrides", "table").collect() == [("Aland", 2024, 0)]
+    assert scan_overrides(Inputs(spark, analyst_overrides="typed_overrides")).collect() == [("Aland", 2024, 0)]
 
 
 def test_a_dataframe_can_stand_in_for_a_file(spark, tmp_path):

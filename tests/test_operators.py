@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ferrocast.operators.joins import join_facts
+from ferrocast.functions.arithmetic import repeatable_sum
+from ferrocast.operators.combinations import join_facts
 from ferrocast.operators.median import aggregate_with_median
 from ferrocast.operators.ordering import order_output, with_adjacent, with_band
 from ferrocast.operators.reshape import unpivot_positions, unpivot_years
-from ferrocast.operators.skew import lookup, salted_join
+from ferrocast.operators.skew import crowded_keys, lookup, salted_join
 from tests.compare import assert_same_rows
+from tests.plans import largest_share
 
 
 def skewed(spark, rows, name, seed=0):
@@ -22,11 +24,6 @@ def skewed(spark, rows, name, seed=0):
     return spark.createDataFrame(pa.table({"key": keys, name: rng.sample(range(rows), rows)}))
 
 
-def largest_share(df):
-    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_is_a_join(spark, how):
     left, right = skewed(spark, 90, "a"), skewed(spark, 40, "b", seed=3).union(spark.sql("SELECT NULL, 0L"))
@@ -48,14 +45,31 @@ def test_salted_join_spreads_the_pairs_of_a_hot_key(spark, configure):
     assert largest_share(salted_join(left, right, ["key"], fan_out=4)) < 0.3
 
 
-@pytest.mark.parametrize("ranked_per_task", [1_000_000, 1])
-def test_join_facts_marks_the_smallest_combination_of_each_base_row(spark, monkeypatch, ranked_per_task):
-    monkeypatch.setattr("ferrocast.operators.joins._RANKED_PER_TASK", ranked_per_task)
+def test_salted_join_also_spreads_equal_rows(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    equal = spark.range(400, numPartitions=1).selectExpr("'hot' AS key", "0 AS b")
+    assert largest_share(salted_join(skewed(spark, 90, "a"), equal, ["key"], fan_out=4)) < 0.3
+
+
+def test_every_crowded_key_is_salted_however_many_there_are(spark):
+    rows = spark.range(3 * 10_001).selectExpr("id div 3 AS key")
+    assert crowded_keys(rows, ["key"], fan_out=2).where("_parts = 2").count() == 10_001
+
+
+def test_repeatable_sums_have_no_ceiling(spark):
+    for values in ([1e17, 0.25, -1e17, 0.5], [1e17, -1e17, 0.25, 0.5]):
+        rows = spark.createDataFrame(pa.table({"value": values})).coalesce(1)
+        assert rows.agg(repeatable_sum(F.col("value"))).first()[0] == 0.75
+
+
+@pytest.mark.parametrize("fan_out", [2, 100])
+def test_join_facts_marks_the_smallest_combination_of_each_base_row(spark, fan_out):
     base, first = skewed(spark, 30, "a"), skewed(spark, 30, "b", seed=1).withColumn("b", F.expr("nullif(b % 3, 0)"))
     second = skewed(spark, 30, "c", seed=2)
     smallest = F.row_number().over(Window.partitionBy("a").orderBy(F.asc_nulls_last("b"), "c")) == 1
     expected = base.join(first, "key", "left").join(second, "key", "left").withColumn("first_match", smallest)
-    assert_same_rows(join_facts(base, [first.repartition(3), second.repartition(2)], ["key"], fan_out=2), expected)
+    others = [first.repartition(3), second.repartition(2)]
+    assert_same_rows(join_facts(base, others, ["key"], fan_out=fan_out), expected)
 
 
 @pytest.mark.parametrize(("following", "plain"), [(False, F.lag), (True, F.lead)])
@@ -73,7 +87,7 @@ def test_bands_are_ntiles(spark, rows):
     assert_same_rows(with_band(df, ["key", "size"], 5, slices=7), expected)
 
 
-def test_narrowed_medians_are_exact(spark):
+def test_bracketed_medians_are_exact(spark):
     rng = random.Random(0)
     groups = {
         "odd": [rng.gauss(0, 1) for _ in range(2001)],
@@ -88,7 +102,7 @@ def test_narrowed_medians_are_exact(spark):
     rows = [(key, value) for key, values in groups.items() for value in values]
     df = spark.createDataFrame(rows, "key string, value double")
     others = [F.count("*").alias("rows"), F.max("value").alias("highest")]
-    actual = aggregate_with_median(df, ["key"], "value", "median", others, values_per_task=5)
+    actual = aggregate_with_median(df, ["key"], "value", "median", others, accuracy=20)
     assert set(actual.collect()) == set(df.groupBy("key").agg(*others, F.median("value")).collect())
 
 

@@ -1,17 +1,19 @@
 """Properties of the plans that decide whether the jobs hold up on a large, lopsided sheet."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
-from ferrocast.jobs.single_tables import forecast_modeled
+from ferrocast.jobs.single_tables import global_steel_dashboard
 from ferrocast.modelling.country_models import model_years
-from ferrocast.operators import joins
+from ferrocast.plans.gold import driving_series
+from ferrocast.plans.silver import named_rows
 from ferrocast.reports.compound_growth import forecast_cagr_check
 from ferrocast.reports.indicators import indicator_growth
 from ferrocast.reports.markets import country_year_facts, top_markets
-from ferrocast.reports.revisions import forecast_diff, forecast_vintages
-from ferrocast.reports.what_if import threshold_sensitivity
 from ferrocast.sources.inputs import Inputs
-from ferrocast.streaming.forecasts import stream_modeled_forecast
+from ferrocast.storage.scratch import stage
 from tests.compare import assert_same_rows, defined
 from tests.plans import executed_plan, scan_details
 from tests.tables import day, land, series, write_tables
@@ -50,21 +52,37 @@ def test_a_dominant_series_key_is_split_when_nothing_can_be_broadcast(spark, lop
     assert "BroadcastExchange" not in executed_plan(facts)
 
 
-@pytest.mark.parametrize(("most_values", "pushed"), [(1000, True), (1, False)])
-def test_unused_indicators_are_dropped_at_the_scan_if_models_are_many(
-    spark, awkward_dir, monkeypatch, most_values, pushed
-):
-    monkeypatch.setattr(joins, "_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "_MOST_LISTED_VALUES", most_values)
-    facts = country_year_facts(spark, awkward_dir)
-    assert any("In(indicator" in filters for filters in scan_details(facts, "PushedFilters")) == pushed
-    assert_same_rows(facts, defined(awkward_dir, "country_year_facts"))
+def test_unused_indicators_are_dropped_before_the_shuffle_however_many_are_used(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "30k"})
+    data_dir = write_tables(
+        tmp_path,
+        indicator_sheet=[series("Land 7", name) for name in ("Index 7", "Index 8", "Unused")],
+        model_sheet=[(f"Land {number}", f"Index {number % 1001}") for number in range(60_000)],
+    )
+    inputs = Inputs(spark, data_dir)
+    driving = driving_series(inputs.indicator_sheet, named_rows(inputs.model_sheet))
+    assert [row.indicator for row in driving.collect()] == ["Index 7"]
+    above_sheet = re.findall("Exchange hashpartitioning|BroadcastHashJoin|FileScan", executed_plan(driving))[:3]
+    assert above_sheet == ["Exchange hashpartitioning", "BroadcastHashJoin", "FileScan"]
 
 
-@pytest.mark.parametrize("job", [forecast_modeled, forecast_diff, stream_modeled_forecast])
-def test_dropping_unused_indicators_changes_no_result(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(joins, "_BROADCAST_BYTES", 0)
-    assert_same_rows(job(spark, awkward_dir), defined(awkward_dir, job.__name__))
+@pytest.mark.parametrize("tonnages", [range(0, -1500, -1), [0] * 1500], ids=["different", "equal"])
+def test_a_country_year_of_many_overrides_without_demand_is_spread_over_tasks(spark, tmp_path, configure, tonnages):
+    configure(AS_IF_LARGE)
+    overrides = [("Bigland", 2024, tons) for tons in tonnages]
+    data_dir = write_tables(tmp_path, indicator_sheet=[], model_sheet=[], analyst_overrides=overrides)
+    files = global_steel_dashboard(spark, data_dir, str(tmp_path / "out")).inputFiles()
+    written = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in files]
+    assert sum(written) == 1500**2
+    assert max(written) < 0.25 * sum(written)
+
+
+def test_facts_scan_the_sheet_once(spark, small_dir, monkeypatch):
+    staged = []
+    monkeypatch.setattr("ferrocast.plans.facts.stage", lambda rows: staged.append(rows) or stage(rows))
+    facts = country_year_facts(spark, small_dir)
+    scans = [scan for rows in (facts, *staged) for scan in scan_details(rows, "Location")]
+    assert sum("indicator_sheet" in scan for scan in scans) == 1
 
 
 def test_many_series_and_many_models_of_one_country_are_not_paired(spark, tmp_path):
@@ -79,14 +97,6 @@ def test_many_series_and_many_models_of_one_country_are_not_paired(spark, tmp_pa
     assert (fact.crude_steel_tons_thousands, fact.disputed) == (-size, True)
 
 
-@pytest.mark.parametrize("job", [country_year_facts, threshold_sensitivity, forecast_vintages])
-def test_scoring_only_the_outermost_values_changes_no_result(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr("ferrocast.plans.facts._FEW_MODELS", 1)
-    rows = job(spark, awkward_dir)
-    assert "steepest" in executed_plan(rows)
-    assert_same_rows(rows, defined(awkward_dir, job.__name__))
-
-
 def test_only_the_needed_columns_and_years_are_read(spark, small_dir):
     scans = scan_details(forecast_cagr_check(spark, small_dir), "ReadSchema")
     (sheet,) = [columns for columns in scans if "y2033" in columns]

@@ -43,6 +43,17 @@ def test_readers_keep_their_version_and_old_versions_stay_readable(spark, wareho
     assert len(table.history.needed_folders(versions=9)) == 3
 
 
+def test_appended_folders_are_merged_so_that_their_list_stays_short(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGED_AT_ONCE", 3)
+    table, lengths = warehouse.table("layer", "numbers"), []
+    table.create(spark.range(0).schema)
+    for number in range(10):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        lengths.append(len(table.history.get().folders))
+    assert lengths == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert ids(table.read()) == list(range(10))
+
+
 def test_a_partitioned_table_keeps_its_column_order_and_takes_appends(spark, warehouse):
     rows = spark.range(6).selectExpr("int(2020 + id % 2) AS year", "id")
     stored = warehouse.materialize(rows, "layer", "yearly", partition_by=["year"])

@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ferrocast.operators.projections import SchemaError
-from ferrocast.storage.layers import QUARANTINE, SILVER
+from ferrocast.plans.changes import EDITS, RELEASES
+from ferrocast.sources.inputs import Inputs
+from ferrocast.storage.layers import MARTS, QUARANTINE, SILVER
 from ferrocast.storage.tables import History, Warehouse
 from ferrocast.streaming import alerts, forecasts, ingest
-from ferrocast.streaming.runner import Pace
+from ferrocast.streaming.runner import Pace, append_into, read_feed
 from tests.compare import assert_same_rows, defined, run_sql
 from tests.tables import arrow_table, day, land, series, write_export_files, write_tables
 
@@ -101,6 +103,22 @@ def test_edits_without_a_key_are_quarantined_once_each(spark, awkward_dir, tmp_p
     assert_same_rows(quarantined.drop("reason"), run_sql(awkward_dir, keyless))
 
 
+def test_stale_overrides_keep_each_release_once_and_split_a_busy_country(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    releases = [series("Bigland", "Output", release_id=n, published_at=day(2), received_at=day(2)) for n in range(20)]
+    data_dir = write_tables(
+        tmp_path,
+        model_sheet=[("Bigland", "Output")] * 2,
+        indicator_releases=releases * 2,
+        override_edits=[(number, "Bigland", 2024, 1, 1, day(1), day(1)) for number in range(4000)],
+    )
+    files = alerts.stream_stale_overrides(spark, data_dir, str(tmp_path / "out")).inputFiles()
+    written = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in files]
+    assert sum(written) == 80_000 and max(written) < 0.3 * sum(written)
+    seen = Warehouse(spark, str(tmp_path / "out" / MARTS)).scan_model("stale_overrides", "seen")
+    assert seen.where("release_id IS NOT NULL").count() == 20
+
+
 def test_a_feed_may_start_empty_but_not_lack_a_column(spark, tmp_path):
     feed = tmp_path / "indicator_releases.parquet"
     feed.mkdir()
@@ -110,12 +128,31 @@ def test_a_feed_may_start_empty_but_not_lack_a_column(spark, tmp_path):
         ingest.stream_clean_releases(spark, str(tmp_path))
 
 
-def test_a_local_stream_gets_a_partition_per_core_and_leaves_the_session_as_it_was(spark, awkward_dir):
-    session = spark.newSession()
-    session.conf.unset("spark.sql.shuffle.partitions")
-    values = ingest.stream_clean_releases(session, awkward_dir)
-    assert len(values.inputFiles()) <= spark.sparkContext.defaultParallelism
-    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+def test_releases_may_have_bare_year_headers_from_the_start_or_later(spark, tmp_path):
+    feed = tmp_path / "indicator_releases.parquet"
+    feed.mkdir()
+    for number, bare in ((1, False), (2, True)):
+        row = series("Aland", "Output", {2024: number}, release_id=number, published_at=day(0), received_at=day(0))
+        release = arrow_table("indicator_releases", [row])
+        headers = [name.removeprefix("y") if bare else name for name in release.column_names]
+        pq.write_table(release.rename_columns(headers).select(headers[::-1]), feed / f"{number}.parquet")
+        if not bare:
+            opened_before = read_feed(Inputs(spark, str(tmp_path)), RELEASES.name, RELEASES.schema)
+    stored = append_into(Warehouse(spark).table(SILVER, "releases"), opened_before, Pace())
+    assert sorted(row.y2024 for row in stored.collect()) == ["1", "2"]
+    assert sorted(row.value for row in ingest.stream_clean_releases(spark, str(tmp_path)).collect()) == [1, 2]
+
+
+def test_a_csv_feed_is_read_by_its_header_and_a_later_change_of_header_stops_it(spark, tmp_path):
+    feed, table = tmp_path / "override_edits.csv", Warehouse(spark).table(SILVER, "edits")
+    feed.mkdir()
+    (feed / "1.csv").write_text(",".join(reversed(EDITS.schema)) + '\n"two\nlines",,,7,1.5,2024,Aland,1\n')
+    stream = read_feed(Inputs(spark, str(tmp_path)), EDITS.name, EDITS.schema)
+    assert append_into(table, stream, Pace()).collect() == [(1, "Aland", 2024, 1.5, 7, None, None, "two\nlines")]
+    (feed / "2.csv").write_text(",".join(EDITS.schema) + "\n2,Bland,2024,1,7,,,\n")
+    with pytest.raises(StreamingQueryException, match="2.csv"):
+        append_into(table, stream, Pace())
+    assert table.read().count() == 1
 
 
 def test_a_running_stream_takes_in_files_that_land_later(spark, tmp_path):
