@@ -36,7 +36,8 @@ def fit_huber_lines(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
 
     ``delta`` is twice the median absolute residual of the ordinary line. After a weighted step, the
     weighted residuals scaled to within ``delta`` are feasible for the dual problem and so bound the
-    least possible loss from below. A series is done when its loss is that close to the bound.
+    least possible loss from below. A series is done when its loss is that close to the bound, and one
+    that never gets there raises an ``ArithmeticError``.
     """
     lengths = xs.map(len).to_numpy()
     present = np.arange(lengths.max()) < lengths[:, None]
@@ -59,5 +60,5 @@ def fit_huber_lines(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
         unfinished = loss[active] - bound > _RELATIVE_GAP * bound + _ABSOLUTE_GAP
         active, residual = active[unfinished], residual[unfinished]
         if not active.size:
-            break
-    return pd.DataFrame({"delta": delta, "slope": slope, "intercept": intercept, "loss": loss})
+            return pd.DataFrame({"delta": delta, "slope": slope, "intercept": intercept, "loss": loss})
+    raise ArithmeticError(f"{active.size} robust lines have not converged after {_MOST_STEPS} steps")

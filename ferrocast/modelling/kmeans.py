@@ -40,7 +40,8 @@ def refine_clusters(
     """Improve the ``cluster`` (from 0) of each ``vector`` until few points would rather be elsewhere.
 
     Returns the points with their ``cluster`` and ``distance`` to its mean, and the means. There are
-    ``count`` clusters unless there are fewer distinct vectors.
+    ``count`` clusters unless there are fewer distinct vectors. Clusters that are still moving after
+    ``most_steps`` raise an ``ArithmeticError``.
     """
     axes = [F.col("vector")[i] for i in range(width)]
     summary = (
@@ -74,5 +75,7 @@ def refine_clusters(
         clusters = proposed
         if len(clusters) < count:
             break
+    else:
+        raise ArithmeticError(f"The clusters have not converged after {most_steps} steps")
     means = [cluster.mean for cluster in clusters]
     return _with_gaps(current, means).selectExpr("* EXCEPT (gaps, nearest)", "sqrt(gaps[cluster]) AS distance"), means

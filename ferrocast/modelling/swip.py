@@ -1,7 +1,8 @@
 """A real fallback forecast from a steel-weighted industrial production (SWIP) index.
 
 Where no single indicator follows a country's steel output, the activity of all its steel-using
-industries together still says which way it goes.
+industries together still says which way it goes. Industries count by the steel that they use, and how
+much of the index's growth reaches steel output is fitted to what was reported.
 """
 
 from __future__ import annotations
@@ -10,52 +11,64 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferrocast.columns import COUNTRY_YEAR, FALLBACK_ROUTE, MODEL_ROUTE, TONS
-from ferrocast.functions.arithmetic import amount, or_zero, repeatable_mean
+from ferrocast.functions.arithmetic import amount, or_zero, repeatable_mean, repeatable_sum
 from ferrocast.operators.filters import select_series
+from ferrocast.operators.joins import keep_keys
 from ferrocast.operators.measures import constant_forecast
+from ferrocast.operators.skew import lookup
 from ferrocast.operators.unions import union_all
 from ferrocast.plans.facts import modeled_extremes
-from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, yearly_log_growth
+from ferrocast.plans.series import economic_series, indicator_series, latest_actuals, output_by_year, yearly_log_growth
 from ferrocast.plans.silver import clean_model_params
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.scratch import stage
 
-# The steel-using industries: their NACE divisions and their rough shares of steel consumption.
-STEEL_USERS = {
-    "construction": ((41, 42, 43), 0.36),
-    "automotive": ((29,), 0.18),
-    "machinery": ((28,), 0.14),
-    "metal products": ((25,), 0.14),
-    "basic metals and tubes": ((24,), 0.13),
-    "electrical equipment": ((27,), 0.03),
-    "other transport": ((30,), 0.02),
-}
 # Words that mark an indicator as a measure of activity, unlike employment or trade.
 ACTIVITY_KEYWORDS = ("production", "output", "orders", "assembly", "value added")
 
-# The level comes from the middle one of this many latest years, so that one outage does not set it.
+# The latest year sets the level, unless it is an outage next to the middle one of this many.
 _ANCHOR_YEARS = 3
+# Without reported output, all growth passes through. That belief weighs as much as one year of 10% growth.
+_PRIOR_WEIGHT = 0.1**2
 
 
-def index_growth(sheet: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each country-year's ``growth`` of the index, as a logarithm, over the industries that have data."""
+def index_growth(sheet: DataFrame, steel_use: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each country-year's ``growth`` of the index, as a logarithm, over the NACE divisions that have data.
+
+    Divisions count by the country's own steel use, else by the world's, else equally. Where a use is
+    stated several times, the smallest positive one counts.
+    """
+    division = ["country", "nace_division"]
+    stated = steel_use.dropna().where("steel_use_tons_thousands > 0")
+    own_use = stated.groupBy(division).agg(F.min("steel_use_tons_thousands").alias("own_use"))
+    world_use = own_use.groupBy("nace_division").agg(F.sum("own_use").alias("world_use"))
+
     activity = select_series(economic_series(sheet, settings), "indicator", ACTIVITY_KEYWORDS)
-    series = indicator_series(activity, settings).withColumn("division", F.floor("nace_code").cast("bigint"))
-    covered = F.col("division").isin([division for divisions, _ in STEEL_USERS.values() for division in divisions])
-
-    weighted_growth, weight = F.lit(0.0), F.lit(0.0)
-    for divisions, share in STEEL_USERS.values():
-        industry_growth = repeatable_mean(F.when(F.col("division").isin(*divisions), F.col("growth")))
-        weighted_growth += share * or_zero(industry_growth)
-        weight += F.when(industry_growth.isNotNull(), share).otherwise(0.0)
+    series = indicator_series(activity, settings).withColumn("nace_division", F.floor("nace_code").cast("bigint"))
+    weighted = lookup(lookup(series, own_use, division, "left"), stage(world_use), ["nace_division"], "left")
+
+    def mean_by(weight: str) -> Column:
+        return F.try_divide(repeatable_sum(F.col("growth") * F.col(weight)), F.sum(weight))
+
     return (
-        yearly_log_growth(series.where(covered), settings)
+        yearly_log_growth(weighted, settings)
+        .groupBy(*division, "year", "own_use", "world_use")
+        .agg(repeatable_mean(F.col("growth")).alias("growth"))
         .groupBy(*COUNTRY_YEAR)
-        .agg((weighted_growth / weight).alias("growth"))
+        .agg(F.coalesce(mean_by("own_use"), mean_by("world_use"), repeatable_mean(F.col("growth"))).alias("growth"))
     )
 
 
+def fit_pass_through(index: DataFrame, actuals: DataFrame, settings: Settings = DEFAULTS) -> float:
+    """The least-squares share of the index's growth that shows in reported output, outages aside."""
+    growth = F.col("growth")
+    reported = F.expr("ln(try_divide(double(output[year]), double(output[year - 1])))")
+    pairs = index.join(output_by_year(actuals), "country").where(F.abs(reported) <= settings.outage_growth)
+    joint, own = (or_zero(repeatable_sum(growth * other)) + _PRIOR_WEIGHT for other in (reported, growth))
+    return pairs.agg(joint / own).first()[0]
+
+
 def _anchors(inputs: Inputs, params: DataFrame, settings: Settings) -> DataFrame:
     """Per country, the year and tonnage that tie the index to a level, from the best source there is."""
     as_if_trusted = params.withColumn("primary_indicator", F.lit(MODEL_ROUTE))
@@ -71,14 +84,16 @@ def _anchors(inputs: Inputs, params: DataFrame, settings: Settings) -> DataFrame
         for rank, (name, rows) in enumerate(sources.items())
     )
     latest = f"slice(sort_array(collect_list(struct(year, tons)), false), 1, {_ANCHOR_YEARS})"
+    middle = "sort_array(transform(latest, p -> p.tons))[size(latest) div 2]"
+    level = f"filter(latest, p -> abs(ln(double(p.tons) / {middle})) <= {settings.outage_growth})[0]"
     return (
         levels.where(F.col(TONS) > 0)
         .groupBy("country", "rank", "anchor", "year")
         .agg(F.min(TONS).alias("tons"))
         .groupBy("country", "rank", "anchor")
-        .agg(F.expr(f"sort_array(transform({latest}, p -> struct(p.tons AS tons, p.year AS year)))").alias("by_size"))
+        .agg(F.expr(latest).alias("latest"))
         .groupBy("country")
-        .agg(F.expr("min_by(struct(anchor, by_size[size(by_size) div 2] AS level), rank)").alias("best"))
+        .agg(F.expr(f"min_by(struct(anchor, {level} AS level), rank)").alias("best"))
         .select("country", "best.*")
     )
 
@@ -88,13 +103,16 @@ def swip_index_forecast(spark: SparkSession, data: Source, settings: Settings =
 
     ``swip_index`` is 100 in the base year. In a year without data of its own a country follows the
     average country (``index_source`` 'world'). ``anchor`` tells what sets the level: reported
-    'actuals', else the country's 'weak_model', else the 'placeholder' tonnage.
+    'actuals', else the country's 'weak_model', else the 'placeholder' tonnage. Tonnage moves with the
+    index to the power ``pass_through``, which is fitted over all these countries.
     """
     inputs = Inputs.of(spark, data)
     params = clean_model_params(inputs.model_sheet, settings).where(
         (F.col("primary_indicator") == FALLBACK_ROUTE) | (F.col("swip_flag") == FALLBACK_ROUTE)
     )
-    own = stage(index_growth(inputs.spread_sheet, settings))
+    own = stage(index_growth(inputs.indicator_sheet, inputs.steel_use, settings))
+    reported = keep_keys(latest_actuals(inputs.steel_actuals, settings), params, ["country"])
+    pass_through = fit_pass_through(own, reported, settings)
     world = own.groupBy("year").agg(repeatable_mean(F.col("growth")).alias("world_growth"))
     country = Window.partitionBy("country")
 
@@ -112,10 +130,11 @@ def swip_index_forecast(spark: SparkSession, data: Source, settings: Settings =
         .withColumn("log_index", F.sum(F.coalesce("growth", "world_growth", F.lit(0.0))).over(country.orderBy("year")))
         .select(
             *COUNTRY_YEAR,
-            amount(F.col("level.tons") * relative_to(F.col("level.year"))).alias(TONS),
+            amount(F.col("level.tons") * relative_to(F.col("level.year")) ** pass_through).alias(TONS),
             F.lit(FALLBACK_ROUTE).alias("method"),
             (100 * relative_to(settings.base_year)).alias("swip_index"),
             F.when(F.col("growth").isNotNull(), "own").otherwise("world").alias("index_source"),
             "anchor",
+            F.lit(pass_through).alias("pass_through"),
         )
     )

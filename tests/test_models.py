@@ -58,6 +58,13 @@ def test_huber_lines_reach_the_least_loss_despite_outliers():
         assert_is_huber_line(fit, x, y)
 
 
+def test_a_robust_line_that_has_not_converged_is_refused(monkeypatch):
+    monkeypatch.setattr("ferrocast.modelling.huber._MOST_STEPS", 1)
+    x = np.arange(10.0)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_huber_lines(pd.Series([x]), pd.Series([np.where(x == 9, 900, x)]))
+
+
 def test_robust_models_cover_the_ordinary_ones(spark, awkward_dir):
     points = defaultdict(list)
     for row in defined(awkward_dir, "model_points").drop_null().to_pylist():
@@ -69,20 +76,24 @@ def test_robust_models_cover_the_ordinary_ones(spark, awkward_dir):
         assert_is_huber_line(model, *np.array(points[model.country, model.indicator_used]).T)
 
 
-@pytest.fixture(scope="module")
-def until_2019_dir(sample_dir, tmp_path_factory):
-    """The sample data in another row order, without the output reported for 2020 and later."""
-    folder = tmp_path_factory.mktemp("until_2019")
+def until_2019(data_dir, folder):
+    """The data in another row order, without the output reported for 2020 and later."""
     queries = {
         "indicator_sheet": "ORDER BY y2010",
         "model_sheet": "ORDER BY slope",
+        "steel_use": "",
         "steel_actuals": "WHERE year <= 2019 ORDER BY report_id DESC",
     }
     for name, clauses in queries.items():
-        pq.write_table(run_sql(sample_dir, f"SELECT * FROM {name} {clauses}"), folder / f"{name}.parquet")
+        pq.write_table(run_sql(data_dir, f"SELECT * FROM {name} {clauses}"), folder / f"{name}.parquet")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def until_2019_dir(sample_dir, tmp_path_factory):
+    return until_2019(sample_dir, tmp_path_factory.mktemp("until_2019"))
+
+
 def median_error(pairs):
     return np.median([abs(float(predicted) / float(actual) - 1) for predicted, actual in pairs])
 
@@ -132,6 +143,7 @@ def test_the_swip_index_weighs_industries_and_takes_the_best_anchor(spark, tmp_p
             ("Cland", None, "90%", None, None, None, "SWIP"),
             ("Strongland", "Real GDP", "90%"),
         ],
+        steel_use=[("Aland", 41, 20), ("Aland", 41, 90), ("Aland", 29, 10), ("Aland", 29, -5), ("Bland", 29, 900)],
         steel_actuals=[
             (number, "Aland", year, tons, None, day(0))
             for number, (year, tons) in enumerate({2020: 480, 2021: 500, 2022: 520, 2023: 90}.items())
@@ -141,25 +153,31 @@ def test_the_swip_index_weighs_industries_and_takes_the_best_anchor(spark, tmp_p
     rows = {(row.country, row.year): row for row in result}
     assert len(result) == len(rows) == 3 * 31
     yearly = 1.06 ** (2 / 3)
-    base_levels = {"Aland": 500 * yearly**2, "Bland": 230 * yearly, "Cland": 1000}
+    passed = (np.log(yearly) * np.log(520 / 480) + 0.01) / (2 * np.log(yearly) ** 2 + 0.01)
+    base_levels = {"Aland": 520 * yearly**passed, "Bland": 230, "Cland": 1000}
     for (country, year), row in rows.items():
         index = yearly ** (year - 2023)
         assert row.swip_index == pytest.approx(100 * index, rel=1e-5)
-        assert float(row.crude_steel_tons_thousands) == pytest.approx(base_levels[country] * index, rel=1e-5)
+        assert float(row.crude_steel_tons_thousands) == pytest.approx(base_levels[country] * index**passed, rel=1e-5)
     origins = [(rows[country, 2030].index_source, rows[country, 2030].anchor) for country in base_levels]
     assert origins == [("own", "actuals"), ("world", "weak_model"), ("world", "placeholder")]
 
 
-def test_the_swip_forecast_beats_the_placeholder_on_held_out_years(spark, sample_dir, until_2019_dir):
-    forecast = {row[:2]: row.crude_steel_tons_thousands for row in swip_index_forecast(spark, until_2019_dir).collect()}
-    held_out = {
+# The smaller sample has about forty such countries, too few to show more than which of the two is ahead.
+@pytest.mark.parametrize(("scale", "ratio"), [("sf0.01", 1.0), ("sf0.1", 0.9)])
+def test_the_swip_forecast_beats_no_change_on_held_out_years(spark, data_root, tmp_path, scale, ratio):
+    data_dir = str(data_root / scale)
+    rows = swip_index_forecast(spark, until_2019(data_dir, tmp_path)).collect()
+    forecast = {row[:2]: row.crude_steel_tons_thousands for row in rows}
+    actuals = {
         (row["country"], row["year"]): row["crude_steel_tons_thousands"]
-        for row in defined(sample_dir, "latest_actuals").to_pylist()
-        if row["year"] > 2019 and row["crude_steel_tons_thousands"] > 0 and (row["country"], row["year"]) in forecast
+        for row in defined(data_dir, "latest_actuals").to_pylist()
+        if row["crude_steel_tons_thousands"] > 0
     }
+    held_out = [key for key in actuals.keys() & forecast.keys() if key[1] > 2019 and (key[0], 2019) in actuals]
     assert len(held_out) > 100
-    error = median_error((forecast[key], actual) for key, actual in held_out.items())
-    assert error < 0.25 * median_error((1000, actual) for actual in held_out.values())
+    error = median_error((forecast[key], actuals[key]) for key in held_out)
+    assert error < ratio * median_error((actuals[key[0], 2019], actuals[key]) for key in held_out)
 
 
 @pytest.mark.parametrize("job", [robust_country_models, pooled_growth_model, swip_index_forecast])
