@@ -12,67 +12,31 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Distances are computed for this many rows at a time, which keeps a task's memory small.
-_BLOCK_ROWS = 128
+_ROWS_AT_ONCE = 128
 
 
-class SpaceSplit:
-    """Space halved ``depth`` times at a sample's medians, along the sample's principal axes.
+def curve_keys(vectors: np.ndarray, reach: float, curve: int) -> list[bytes]:
+    """Each vector's place on a Z-order curve through the ball of radius ``reach``.
 
-    Nodes are numbered like a heap from 1, so the cells are the numbers from ``2**depth`` up.
+    Every ``curve`` is turned and shifted in its own way, so neighbours that one separates meet on another.
     """
-
-    def __init__(self, sample: np.ndarray, depth: int) -> None:
-        self.depth = depth
-        centred = sample - sample.mean(axis=0)
-        self.rotation = np.linalg.eigh(centred.T @ centred)[1]
-        self.axis = np.zeros(2**depth, dtype=int)
-        self.cut = np.zeros(2**depth)
-        members = {1: sample @ self.rotation}
-        for node in range(1, 2**depth):
-            points = members.pop(node)
-            if len(points):
-                self.axis[node] = points.var(axis=0).argmax()
-                self.cut[node] = np.median(points[:, self.axis[node]])
-            above = points[:, self.axis[node]] > self.cut[node]
-            members[2 * node], members[2 * node + 1] = points[~above], points[above]
-
-    def home_cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell that each vector lies in."""
-        points, node = vectors @ self.rotation, np.ones(len(vectors), dtype=int)
-        for _ in range(self.depth):
-            node = 2 * node + (points[np.arange(len(points)), self.axis[node]] > self.cut[node])
-        return node
-
-    def cells_within(self, vectors: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
-        """For each vector, every cell that comes within its radius."""
-        points = vectors @ self.rotation
-        owner, node, gaps = np.arange(len(points)), np.ones(len(points), dtype=int), np.zeros(points.shape)
-        for _ in range(self.depth):
-            offset = points[owner, self.axis[node]] - self.cut[node]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(node)), self.axis[node]] = offset
-            crosses = np.linalg.norm(far_gaps, axis=1) <= radii[owner]
-            near = 2 * node + (offset > 0)
-            owner = np.concatenate([owner, owner[crosses]])
-            node = np.concatenate([near, near[crosses] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return np.split(node[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner))[:-1])
-
-
-def closest_in_tile(tile: pd.DataFrame, count: int) -> pd.DataFrame:
-    """For each row with a ``radius``, the ``count`` nearest rows without one that lie within it."""
-    asks = tile["radius"].notna().to_numpy()
-    if asks.all() or not asks.any():
-        return pd.DataFrame(columns=["id", "peer", "distance"])
-    ids, vectors = tile["id"].to_numpy(), np.stack(tile["vector"])
-    vectors = vectors - vectors[~asks].mean(axis=0)
-    askers, others = vectors[asks], vectors[~asks]
-    count, norms = min(count, len(others)), (others * others).sum(axis=1)
-    blocks = np.split(askers, range(_BLOCK_ROWS, len(askers), _BLOCK_ROWS))
-    rankings = (np.argpartition(norms - 2 * block @ others.T, count - 1) for block in blocks)
-    nearest = np.vstack([ranking[:, :count].copy() for ranking in rankings])
-    distances = np.linalg.norm(askers[:, None] - others[nearest], axis=2)
-    asker, slot = np.nonzero(distances <= tile["radius"].to_numpy()[asks, None])
-    return pd.DataFrame(
-        {"id": ids[asks][asker], "peer": ids[~asks][nearest[asker, slot]], "distance": distances[asker, slot]}
-    )
+    random, width = np.random.default_rng(curve), vectors.shape[1]
+    rotation = np.linalg.qr(random.standard_normal((width, width)))[0]
+    unit = (vectors @ rotation / reach + 1) / 4 + random.uniform(0, 0.5, width)
+    bits = np.unpackbits((unit * 2**32).astype(">u4").view(np.uint8)).reshape(len(vectors), width, 32)
+    return [key.tobytes() for key in np.packbits(bits.transpose(0, 2, 1).reshape(len(vectors), -1), axis=1)]
+
+
+def closest_in_block(block: pd.DataFrame, count: int) -> pd.DataFrame:
+    """For each row, the ``count`` nearest other rows of the block."""
+    block = block.sort_values("id")
+    ids, vectors = block["id"].to_numpy(), np.stack(block["vector"])
+    centred, count = vectors - vectors.mean(axis=0), min(count, len(ids) - 1)
+    norms, nearest = (centred * centred).sum(axis=1), []
+    for rows in np.array_split(np.arange(len(ids)), 1 + len(ids) // _ROWS_AT_ONCE):
+        gaps = norms - 2 * centred[rows] @ centred.T
+        gaps[np.arange(len(rows)), rows] = np.inf
+        nearest.append(np.argpartition(gaps, count)[:, :count].copy())
+    nearest = np.vstack(nearest)
+    distances = np.linalg.norm(vectors[:, None] - vectors[nearest], axis=2)
+    return pd.DataFrame({"id": ids.repeat(count), "peer": ids[nearest].ravel(), "distance": distances.ravel()})

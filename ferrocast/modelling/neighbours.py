@@ -1,7 +1,8 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Approximate nearest neighbours at a fixed cost per point.
 
-Space is cut into cells of similar population. A point first searches its own cell, which bounds how
-far its neighbours can be, and then only the cells that reach within that bound.
+The points are sorted along several space-filling curves, and each order is cut into blocks of equal
+length. A point is compared only with its block on every curve, however many points there are and
+however they crowd. Nothing is fitted, so no point is collected.
 """
 
 from __future__ import annotations
@@ -10,102 +11,45 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrocast.modelling.geometry import SpaceSplit, closest_in_tile
-from ferrocast.operators.ordering import top_rows
-from ferrocast.operators.skew import lookup
+from ferrocast.modelling.geometry import closest_in_block, curve_keys
+from ferrocast.operators.ordering import with_position
 from ferrocast.storage.scratch import stage
 
-# The cuts are learnt from a sample and sent to every executor, so both have a fixed largest size:
-# about two million vectors and 4 MB. Beyond that cells grow, and are searched in several tiles.
-_MOST_HALVINGS = 18
-_SAMPLE_PER_CELL = 8
-# Large cells mean fewer cells to visit; smaller ones are used only to give every core some.
-_LARGEST_CELL = 2048
-_SMALLEST_CELL = 256
 
-
-def nearest_neighbours(points: DataFrame, count: int, cell_size: int | None = None) -> DataFrame:
-    """For each ``id`` with a ``vector``, its ``count`` nearest others: ``peer``, ``place``, ``distance``.
-
-    Equal vectors search once between them. At most ``count + 1`` of them can be among anyone's
-    nearest, so only that many are searched; a large group of copies costs no more than a small one.
-    """
+def in_blocks(points: DataFrame, curves: int, block_size: int) -> DataFrame:
+    """Each point once per curve, with the ``block`` of at most ``block_size`` points that it lies in there."""
     points = stage(points)
-    wanted = count + 1
-    size, width = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    per_core = size // points.sparkSession.sparkContext.defaultParallelism
-    cell_size = cell_size or min(max(per_core, _SMALLEST_CELL), _LARGEST_CELL)
-    split = _split_space(points, size, width, cell_size)
+    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
+    size, reach = points.selectExpr("greatest(count(*), 1)", f"max({length})").first()
 
-    @F.pandas_udf("long")
-    def home_cell(vectors: pd.Series) -> pd.Series:
-        return pd.Series(split.home_cells(np.stack(vectors)))
+    @F.pandas_udf("array<binary>")
+    def keys(vectors: pd.Series) -> pd.Series:
+        matrix = np.stack(vectors)
+        return pd.Series(map(list, zip(*(curve_keys(matrix, reach or 1.0, curve) for curve in range(curves)))))
 
-    @F.pandas_udf("array<long>")
-    def cells_within(vectors: pd.Series, radii: pd.Series) -> pd.Series:
-        return pd.Series(split.cells_within(np.stack(vectors), radii.to_numpy()))
+    keyed = stage(points.withColumn("keys", keys("vector")))
+    on_curves = keyed.selectExpr("id", "vector", "posexplode(keys) AS (curve, key)")
+    blocks_per_curve = math.ceil(size / block_size)
+    ordered = with_position(on_curves, ["curve", "key", "id"])
+    return ordered.selectExpr("id", "vector", f"position * {blocks_per_curve}BD div {size} AS block")
 
-    searched = stage(top_rows(points, ["vector"], ["id"], wanted).withColumn("cell", home_cell("vector")))
-    askers = searched.where("place = 1")
-    at_home = _search(askers.withColumn("radius", F.lit(math.inf)), searched, wanted, 2 * cell_size)
-    at_home = stage(top_rows(at_home, ["id"], ["distance", "peer"], wanted))
 
-    bounds = at_home.where(F.col("place") == wanted).selectExpr("id", "distance AS radius")
-    travellers = (
-        askers.join(bounds, "id", "left")
-        .fillna({"radius": math.inf})
-        .withColumnRenamed("cell", "home")
-        .withColumn("cell", F.explode(cells_within("vector", "radius")))
-        .where("cell != home")
-    )
-    found = at_home.drop("place").unionByName(_search(travellers, searched, wanted, 2 * cell_size))
-    nearest = (
-        top_rows(found, ["id"], ["distance", "peer"], wanted)
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "peer"))).alias("nearest"))
-    )
-    return (
-        lookup(points, askers.join(nearest, "id").select("vector", "nearest"), ["vector"])
-        .selectExpr("id", f"posexplode(slice(filter(nearest, n -> n.peer != id), 1, {count})) AS (position, n)")
-        .selectExpr("id", "n.peer", "position + 1 AS place", "n.distance")
-    )
+def nearest_neighbours(points: DataFrame, count: int, curves: int = 8, block_size: int = 2048) -> DataFrame:
+    """For each ``id`` with a ``vector``, ``count`` near others: ``peer``, ``place`` and the true ``distance``.
 
-
-def _split_space(points: DataFrame, size: int, width: int, cell_size: int) -> SpaceSplit:
-    """Cuts that leave about ``cell_size`` different vectors in a cell."""
-    fraction = min(1.0, _SAMPLE_PER_CELL / max(cell_size, size / 2**_MOST_HALVINGS))
-    drawn = points.select("vector").sample(fraction, seed=0).toArrow()["vector"]
-    sample = np.unique(drawn.combine_chunks().flatten().to_numpy().reshape(-1, width), axis=0)
-    if len(sample) <= _SAMPLE_PER_CELL:
-        return SpaceSplit(np.zeros((1, width)), depth=0)
-    return SpaceSplit(sample, min(math.ceil(math.log2(len(sample) / fraction / cell_size)), _MOST_HALVINGS))
-
-
-def _search(askers: DataFrame, searched: DataFrame, count: int, tile_size: int) -> DataFrame:
-    """Each asker's nearest peers within its ``radius``, from every tile of its ``cell``.
-
-    A crowded cell is cut into a grid of tiles with about ``tile_size`` rows of each kind at most, so
-    a task's work is bounded however the points are distributed.
+    A point has at most ``curves * block_size`` candidates. The result is exact if all fit in one block.
     """
-    asks, located = F.col("radius").isNotNull(), ("cell", "id", "vector")
-    rows = askers.select(*located, "radius").unionByName(searched.select(*located), allowMissingColumns=True)
-    grids = (
-        rows.groupBy("cell")
-        .agg(F.ceil(F.count_if(asks) / tile_size).alias("high"), F.ceil(F.count_if(~asks) / tile_size).alias("wide"))
-        .where("high > 0 AND wide > 0")
+    found = (
+        in_blocks(points, curves, max(block_size, 2 * count + 2))
+        .groupBy("block")
+        .applyInPandas(lambda block: closest_in_block(block, count), "id string, peer string, distance double")
     )
-
-    def positions(own_axis: Column, length: str) -> Column:
-        everywhere = F.sequence(F.lit(0), F.col(length) - 1)
-        return F.explode(F.when(own_axis, F.array(F.pmod(F.xxhash64("id"), length))).otherwise(everywhere))
-
     return (
-        lookup(rows, grids, ["cell"])
-        .withColumn("tile_row", positions(asks, "high"))
-        .withColumn("tile_column", positions(~asks, "wide"))
-        .groupBy("cell", "tile_row", "tile_column")
-        .applyInPandas(lambda tile: closest_in_tile(tile, count), "id string, peer string, distance double")
+        found.groupBy("id")
+        .agg(F.sort_array(F.collect_set(F.struct("distance", "peer"))).alias("nearest"))
+        .selectExpr("id", f"posexplode(slice(nearest, 1, {count})) AS (position, n)")
+        .selectExpr("id", "n.peer", "position + 1 AS place", "n.distance")
     )

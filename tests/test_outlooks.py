@@ -26,35 +26,43 @@ def exact_outlooks(data_dir):
     }
 
 
-def assert_are_nearest(rows, vectors, count):
-    found = defaultdict(list)
-    for name, peer, place, distance in sorted(rows, key=lambda row: row.place):
-        assert peer != name and place == len(found[name]) + 1
-        assert distance == pytest.approx(np.linalg.norm(vectors[name] - vectors[peer]), abs=1e-12)
-        found[name].append((peer, distance))
-    matrix = np.array(list(vectors.values()))
-    for name, vector in vectors.items():
-        nearest = np.sort(np.linalg.norm(matrix - vector, axis=1))[1 : count + 1]
-        assert list(dict(found[name]).values()) == pytest.approx(nearest, abs=1e-9)
+def recall(rows, vectors, count, every=1):
+    """The share of rows that lie within the true ``count`` nearest, after checking their places and distances."""
+    found, matrix = defaultdict(list), np.array(list(vectors.values()))
+    for row in sorted(rows, key=lambda row: row.place):
+        found[row[0]].append(row)
+    hits = []
+    for name in list(vectors)[::every]:
+        nearest = np.sort(np.linalg.norm(matrix - vectors[name], axis=1))[1 : count + 1]
+        distances = [np.linalg.norm(vectors[name] - vectors[row.peer]) for row in found[name]]
+        assert [row.place for row in found[name]] == list(range(1, len(nearest) + 1))
+        assert len({row.peer for row in found[name]} - {name}) == len(nearest)
+        assert [row.distance for row in found[name]] == pytest.approx(sorted(distances), abs=1e-12)
+        hits += [distance <= nearest[-1] + 1e-9 for distance in distances]
+    return np.mean(hits)
 
 
 def test_similar_countries_are_the_true_nearest(spark, sample_dir):
-    assert_are_nearest(similar_countries(spark, sample_dir).collect(), exact_outlooks(sample_dir), 5)
+    assert recall(similar_countries(spark, sample_dir).collect(), exact_outlooks(sample_dir), 5) == 1
 
 
-@pytest.mark.parametrize(
-    ("size", "cell_size", "halvings"),
-    [(150, 4, 18), (900, 30, 2), (4, 512, 18)],
-    ids=["tiny cells", "crowded cells", "fewer points than peers"],
-)
-def test_the_search_is_exact_when_a_third_of_the_points_are_copies(spark, monkeypatch, size, cell_size, halvings):
-    monkeypatch.setattr(neighbours, "_MOST_HALVINGS", halvings)
-    matrix = np.random.default_rng(0).normal(0, 0.1, (size, 6)).cumsum(axis=1).round(2)
+@pytest.mark.parametrize("size", [4, 3000, 30_000])
+def test_candidates_stay_flat_and_recall_high_when_a_third_of_the_points_are_copies(spark, size):
+    matrix = np.random.default_rng(0).normal(0, 0.1, (size, 10)).cumsum(axis=1).round(2)
     matrix[::3] = matrix[0]
     matrix[1] = 50
     vectors = {f"point {number}": vector for number, vector in enumerate(matrix)}
     points = spark.createDataFrame(pa.table({"id": list(vectors), "vector": matrix.tolist()}))
-    assert_are_nearest(neighbours.nearest_neighbours(points, 5, cell_size).collect(), vectors, 5)
+    blocks = dict(neighbours.in_blocks(points, curves=8, block_size=1000).groupBy("block").count().collect())
+    assert sum(rows**2 for rows in blocks.values()) / size == 8 * min(size, 1000)
+    found = neighbours.nearest_neighbours(points, 5, block_size=1000).collect()
+    assert recall(found, vectors, 5, every=1 + size // 500) >= 0.9
+
+
+def test_clusters_that_have_not_converged_are_refused(spark):
+    rows = pa.table({"vector": [[float(number)] for number in range(20)], "cluster": [0] + [1] * 19})
+    with pytest.raises(ArithmeticError, match="not converged"):
+        refine_clusters(spark.createDataFrame(rows), 2, width=1, most_steps=1)
 
 
 def test_clusters_are_stable_tighter_than_bands_and_repeatable(spark, sample_dir, tmp_path, configure):
