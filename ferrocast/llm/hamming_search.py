@@ -11,9 +11,10 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferrocast.llm.rankings import best_per_query
 from ferrocast.operators.ordering import top_rows
 from ferrocast.storage.scratch import stage
 
@@ -71,8 +72,11 @@ def nearest_codes(
     result are indexed.
 
     Codes are binary values of any length; shorter ones are read as padded with zeros. Rows with a null id
-    or code take no part. Rows that share an id count once, by their smallest code. Other columns are ignored.
+    or code take no part. Rows that share an id count once, by their smallest code. Other columns are ignored,
+    and an empty side gives no rows.
     """
+    if k < 1:
+        raise ValueError("k must be positive")
     queries = stage(_one_code_per_id(queries, "query_id"))
     items = stage(top_rows(_one_code_per_id(items, "vec_id"), ["code"], ["vec_id"], k + 1).drop("place"))
     bits = 8 * (items.union(queries).agg(F.max(F.length("code"))).first()[0] or 1)
@@ -83,7 +87,6 @@ def nearest_codes(
 
     distance = F.expr(" + ".join(f"bit_count(query_{n} ^ item_{n})" for n in range(math.ceil(bits / _WORD_BITS))))
     eligible = F.col("vec_id") != F.col("query_id") if skip_own_id else F.lit(True)
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     best, unfinished = None, wanted.withColumn("bound", F.lit(bits))
     for radius in count():
         found = (
@@ -93,10 +96,10 @@ def nearest_codes(
             .select("query_id", "vec_id", distance.alias("distance"))
         )
         known = found if best is None else found.unionByName(best.drop("rank"))
-        best = stage(known.withColumn("rank", rank).where(F.col("rank") <= k).distinct())
+        best = stage(best_per_query(known, F.asc("distance"), k))
 
         bounds = best.where(F.col("rank") == k).select("query_id", F.col("distance").alias("bound"))
         next_step = segments * (radius + 1) + F.col("segment")
         unfinished = wanted.join(bounds, "query_id", "left").fillna({"bound": bits}).where(next_step <= F.col("bound"))
         if unfinished.isEmpty():
-            return best.select("query_id", "rank", "vec_id", "distance")
+            return best

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-_VECTORS_AT_ONCE = 256
 # Bucket widths are searched between these, for vectors on the unit sphere.
 _NARROWEST, _WIDEST = 1e-3, 1e3
 
@@ -34,10 +33,6 @@ def _perturbation_sets(hashes: int, count: int) -> np.ndarray:
     return np.array([np.isin(np.arange(2 * hashes), walls) for walls in sets], np.int64)
 
 
-def _in_runs(vectors: np.ndarray) -> Iterator[np.ndarray]:
-    return (vectors[start : start + _VECTORS_AT_ONCE] for start in range(0, len(vectors), _VECTORS_AT_ONCE))
-
-
 @dataclass(frozen=True)
 class StableHashes:
     """The hash functions floor((a . x) / width + b) of all tables, and how a query probes them.
@@ -77,45 +72,50 @@ class StableHashes:
         """The bucket of each item in each table."""
         scaled = items / self.longest
         lifted = np.c_[scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))]
-        return np.concatenate([self._keys(self._positions(run)) for run in _in_runs(lifted)])
+        return self._keys(self._positions(lifted))
 
-    def probe_keys(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+    def probe_keys(self, queries: np.ndarray) -> np.ndarray:
         """For each query, the buckets to visit over all tables, likeliest first.
 
         A bucket is the likelier to hold a neighbour, the smaller the squared distances to the walls
         between it and the query.
         """
+        unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        positions = self._positions(np.c_[unit, np.zeros(len(queries))])
+        to_walls = np.concatenate([positions % 1, 1 - positions % 1], axis=2)
         steps = np.concatenate([-self.multipliers, self.multipliers], axis=1)[None]
-        for run in _in_runs(queries):
-            positions = self._positions(np.c_[run / np.linalg.norm(run, axis=1, keepdims=True), np.zeros(len(run))])
-            to_walls = np.concatenate([positions % 1, 1 - positions % 1], axis=2)
-            nearest_first = to_walls.argsort(axis=2)
-            scores = np.take_along_axis(to_walls, nearest_first, 2) ** 2 @ self.perturbations.T.astype(float)
-            keys = self._keys(positions)[..., None] + np.take_along_axis(steps, nearest_first, 2) @ self.perturbations.T
-            likeliest = scores.reshape(len(run), -1).argsort(axis=1)[:, : self.probes]
-            yield from np.take_along_axis(keys.reshape(len(run), -1), likeliest, 1)
-
-    def candidates(self, queries: np.ndarray, items: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query, the ascending positions of the items in any bucket that it visits."""
-        keys = self.item_keys(items)
-        members = keys.argsort(axis=None) // keys.shape[1]
-        buckets, sizes = np.unique(keys, return_counts=True)
-        ends = np.cumsum(sizes)
-        for probes in self.probe_keys(queries):
-            visited = np.searchsorted(buckets, probes) % len(buckets)
-            visited = visited[buckets[visited] == probes]
-            size = sizes[visited]
-            entries = np.arange(size.sum()) + np.repeat(ends[visited] - np.cumsum(size), size)
-            merged = np.zeros(len(items), bool)
-            merged[members[entries]] = True
-            yield np.flatnonzero(merged)
-
-    def tuned(self, queries: np.ndarray, neighbours: np.ndarray, recall: float) -> StableHashes:
-        """The narrowest buckets with which that share of the queries reaches the neighbour paired with it."""
+        nearest_first = to_walls.argsort(axis=2)
+        scores = np.take_along_axis(to_walls, nearest_first, 2) ** 2 @ self.perturbations.T.astype(float)
+        keys = self._keys(positions)[..., None] + np.take_along_axis(steps, nearest_first, 2) @ self.perturbations.T
+        likeliest = scores.reshape(len(queries), -1).argsort(axis=1)[:, : self.probes]
+        return np.take_along_axis(keys.reshape(len(queries), -1), likeliest, 1)
+
+    def tuned(self, queries: np.ndarray, neighbours: Sequence[np.ndarray], recall: float) -> StableHashes:
+        """The narrowest buckets with which the queries reach that share of their true ``neighbours``."""
         low, high = _NARROWEST, _WIDEST
         while len(queries) and high > 1.02 * low:
             trial = replace(self, width=(low * high) ** 0.5)
-            pairs = zip(trial.probe_keys(queries), trial.item_keys(neighbours))
-            reached = np.mean([(probes[:, None] == keys).any() for probes, keys in pairs])
-            low, high = (low, trial.width) if reached >= recall else (trial.width, high)
+            pairs = zip(trial.probe_keys(queries), map(trial.item_keys, neighbours))
+            reached = np.concatenate([np.isin(keys, probes).any(axis=1) for probes, keys in pairs])
+            low, high = (low, trial.width) if reached.mean() >= recall else (trial.width, high)
         return replace(self, width=high)
+
+
+class BucketTable:
+    """Which items, numbered from 0, lie in which buckets."""
+
+    def __init__(self, buckets: np.ndarray, items: np.ndarray) -> None:
+        self._members = items[buckets.argsort()]
+        self._item_count = items.max() + 1
+        self._buckets, self._sizes = np.unique(buckets, return_counts=True)
+        self._ends = np.cumsum(self._sizes)
+
+    def members(self, probes: np.ndarray) -> np.ndarray:
+        """The items of any of these buckets, each once and in ascending order."""
+        visited = np.searchsorted(self._buckets, probes) % len(self._buckets)
+        visited = visited[self._buckets[visited] == probes]
+        sizes = self._sizes[visited]
+        entries = np.arange(sizes.sum()) + np.repeat(self._ends[visited] - np.cumsum(sizes), sizes)
+        merged = np.zeros(self._item_count, bool)
+        merged[self._members[entries]] = True
+        return np.flatnonzero(merged)

@@ -1,80 +1,103 @@
 """Approximate largest-inner-product search by multiprobe p-stable hashing, with exact reranking.
 
-Items are dealt into shards and queries into blocks, both by id, so a cluster of equal vectors is no
-hot key. A task indexes one shard and probes it with one block; only each query's best k leave it.
+The buckets of all tables are dealt into cells. An item goes to the cells of its own buckets and a query
+to those of its probes, so each is shuffled a bounded number of times however large the tables grow. A
+task merges the candidates that a query meets in its cell, scores them exactly and passes on the best k.
+A crowded cell, such as that of a large cluster, is cut into a grid of tiles.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrocast.llm.stable_hashing import StableHashes
-from ferrocast.operators.ordering import top_rows
+from ferrocast.llm.rankings import best_per_query
+from ferrocast.llm.stable_hashing import BucketTable, StableHashes
+from ferrocast.operators.skew import lookup
 from ferrocast.storage.scratch import stage
 
-# From the matrices of queries and items, the positions of the items worth scoring for each query.
-Candidates = Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
+_ROUTES = "array<struct<cell:long,buckets:array<long>>>"
+_VECTORS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The shape of the index, and the work of one task: about ``shard_rows`` items by ``block_rows`` queries.
+    """The shape of the index. No task takes much more than ``tile_rows`` items and as many queries.
 
-    The bucket width is fitted to reach ``recall`` on at most ``sample_queries`` and ``sample_items``.
+    The bucket width is fitted so that at most ``sample_queries`` queries reach ``recall``, measured
+    against their true neighbours among all items.
     """
 
-    tables: int = 32
-    hashes: int = 12
+    tables: int = 6
+    hashes: int = 10
     probes: int = 512
-    recall: float = 0.97
-    sample_queries: int = 512
-    sample_items: int = 4096
-    shard_rows: int = 8192
-    block_rows: int = 4096
+    recall: float = 0.96
+    sample_queries: int = 128
+    tile_rows: int = 65_536
     seed: int = 0
 
 
 def _usable(rows: DataFrame, name: str) -> DataFrame:
-    """Stage (id, vector, length) of the rows that take part."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    vectors = rows.selectExpr(f"CAST({name} AS long) AS id", "CAST(embedding AS array<double>) AS vector")
+    """Stage (id, vector, length) of the rows that take part. Single precision stays so until it is scored."""
+    kind = "array<float>" if dict(rows.dtypes)["embedding"] == "array<float>" else "array<double>"
+    vectors = rows.selectExpr(f"CAST({name} AS long) AS id", f"CAST(embedding AS {kind}) AS vector")
+    length = F.expr("sqrt(aggregate(vector, 0D, (total, value) -> total + double(value) * value))")
     measured = vectors.withColumn("length", length).where("id IS NOT NULL AND length > 0 AND length < double('inf')")
     return stage(measured.groupBy("id").agg(F.min(F.struct("vector", "length")).alias("one")).select("id", "one.*"))
 
 
-def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks()
-    matrix = np.zeros((len(rows), dimensions))
+def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), dimensions))
     matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
-def _every_item(queries: np.ndarray, items: np.ndarray) -> Iterable[np.ndarray]:
-    return repeat(np.arange(len(items)), len(queries))
+def _by_cell(keys: np.ndarray, cells: int) -> pa.ListArray:
+    """Each row's bucket keys, grouped by the cell that holds them."""
+    cell = (keys >> 16) % cells
+    order = cell.argsort(axis=1, kind="stable")
+    cell, keys = np.take_along_axis(cell, order, 1), np.take_along_axis(keys, order, 1)
+    opens = np.diff(cell, prepend=-1) != 0
+    buckets = pa.ListArray.from_arrays(np.r_[np.flatnonzero(opens), keys.size], keys.ravel())
+    visits = pa.StructArray.from_arrays([pa.array(cell[opens]), buckets], ["cell", "buckets"])
+    return pa.ListArray.from_arrays(np.r_[0, opens.sum(axis=1).cumsum()], visits)
 
 
-def _rerank(queries: pa.Table, items: pa.Table, dimensions: int, k: int, candidates: Candidates) -> pa.Table:
-    """Score each query's candidates exactly and keep the best k."""
-    items = items.sort_by("id")
-    item_ids = items["id"].to_numpy()
-    item_vectors, query_vectors = _matrix(items, dimensions), _matrix(queries, dimensions)
+def _hashed(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], dimensions: int, cells: int) -> DataFrame:
+    @F.arrow_udf(_ROUTES)
+    def routes(vectors: pa.Array) -> pa.Array:
+        runs = (vectors[start : start + _VECTORS_AT_ONCE] for start in range(0, len(vectors), _VECTORS_AT_ONCE))
+        return pa.concat_arrays([_by_cell(keys_of(_matrix(run, dimensions)), cells) for run in runs])
+
+    return stage(rows.select("id", "vector", routes("vector").alias("routes")))
+
+
+def _in_one_bucket(rows: DataFrame) -> DataFrame:
+    """Routes under which every query meets every item."""
+    return rows.withColumn("routes", F.expr("array(struct(0, array(0)))").cast(_ROUTES))
+
+
+def _search_tile(queries: pa.Table, items: pa.Table, dimensions: int, k: int) -> pa.Table:
     best = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    found = candidates(query_vectors, item_vectors) if len(items) else ()
-    for query_id, vector, positions in zip(queries["id"].to_numpy(), query_vectors, found):
-        positions = positions[item_ids[positions] != query_id]
-        # Unlike a matrix product, this rounds equal vectors alike wherever they lie, so they tie.
-        scores = np.einsum("ij,j->i", item_vectors.take(positions, axis=0), vector)
-        leading = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
-        leading = leading[np.argsort(-scores[leading], kind="stable")[:k]]
-        best.append((np.full(len(leading), query_id), item_ids[positions[leading]], scores[leading]))
+    if len(queries) and len(items):
+        items = items.sort_by("id")
+        item_ids, item_buckets = items["id"].to_numpy(), items["buckets"].combine_chunks()
+        table = BucketTable(item_buckets.flatten().to_numpy(), item_buckets.value_parent_indices().to_numpy())
+        query_vectors, vectors = (_matrix(rows["vector"].combine_chunks(), dimensions) for rows in (queries, items))
+        for query_id, query, probes in zip(queries["id"].to_numpy(), query_vectors, queries["buckets"]):
+            candidates = table.members(probes.values.to_numpy())
+            candidates = candidates[item_ids[candidates] != query_id]
+            # Unlike a matrix product, this rounds equal vectors alike wherever they lie, so they tie.
+            scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
+            leading = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
+            leading = leading[np.argsort(-scores[leading], kind="stable")[:k]]
+            best.append((np.full(len(leading), query_id), item_ids[candidates[leading]], scores[leading]))
     return pa.table([np.concatenate(column) for column in zip(*best)], ["query_id", "vec_id", "score"])
 
 
@@ -91,38 +114,54 @@ class _Search:
         self.item_count, item_dimensions, self.longest = self.items.agg(*facts).first()
         self.dimensions = max(query_dimensions or 1, item_dimensions or 1)
 
-    def fit(self) -> StableHashes:
-        """Draw the hashes, and tune them on sample pairs that are as far apart as true neighbours, or farther."""
-        settings, dimensions = self.settings, self.dimensions
-        queries = self.queries.orderBy(F.xxhash64("id")).limit(settings.sample_queries).toArrow().sort_by("id")
-        items = self.items.orderBy(F.xxhash64("id")).limit(settings.sample_items).toArrow().sort_by("id")
-        sampled_neighbours = max(round(self.k * len(items) / max(self.item_count, 1)), 1)
-        pairs = _rerank(queries, items, dimensions, sampled_neighbours, _every_item)
-        ends = (
-            _matrix(rows, dimensions)[np.searchsorted(rows["id"].to_numpy(), pairs[name].to_numpy())]
-            for rows, name in ((queries, "query_id"), (items, "vec_id"))
+    def exact(self, queries: DataFrame) -> DataFrame:
+        return self._run(_in_one_bucket(queries), _in_one_bucket(self.items))
+
+    def probed(self) -> DataFrame:
+        hashes = self._fit()
+        cells = math.ceil(max(self.item_count, 1) * self.settings.tables / (self.settings.tile_rows / 2))
+        return self._run(
+            _hashed(self.queries, hashes.probe_keys, self.dimensions, cells),
+            _hashed(self.items, hashes.item_keys, self.dimensions, cells),
         )
+
+    def _fit(self) -> StableHashes:
+        """Tune the hashes. Only the sampled queries and their k nearest items are broadcast and collected."""
+        settings = self.settings
+        sample = stage(self.queries.orderBy(F.xxhash64("id")).limit(settings.sample_queries))
+        nearest = self.items.join(F.broadcast(stage(self.exact(sample))), F.col("id") == F.col("vec_id"))
+        gathered = nearest.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("vector").alias("nearest"))
+        truth = sample.join(gathered, "id").toArrow()
+        queries = _matrix(truth["vector"].combine_chunks(), self.dimensions)
+        neighbours = [_matrix(vectors.values, self.dimensions) for vectors in truth["nearest"]]
         shape = settings.tables, settings.hashes, settings.probes
-        return StableHashes.draw(dimensions, self.longest or 1.0, *shape, settings.seed).tuned(*ends, settings.recall)
+        hashes = StableHashes.draw(self.dimensions, self.longest or 1.0, *shape, settings.seed)
+        return hashes.tuned(queries, neighbours, settings.recall)
 
-    def run(self, queries: DataFrame, query_count: int, candidates: Candidates) -> DataFrame:
+    def _run(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         dimensions, k = self.dimensions, self.k
-        shards = max(math.ceil(self.item_count / self.settings.shard_rows), 1)
-        blocks = max(math.ceil(query_count / self.settings.block_rows), 1)
+        asking, indexed = (rows.select("id", "vector", F.inline("routes")) for rows in (queries, items))
+        visits = asking.selectExpr("cell", "true AS asks").union(indexed.selectExpr("cell", "false"))
+        sides = {"blocks": F.col("asks"), "shards": ~F.col("asks")}
+        parts = ((1 + F.floor(F.count_if(side) / self.settings.tile_rows)).alias(name) for name, side in sides.items())
+        crowded = stage(visits.groupBy("cell").agg(*parts).where("blocks * shards > 1"))
 
-        def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _rerank(block, shard, dimensions, k, candidates)
+        def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+            sized = lookup(rows, crowded, ["cell"], "left").fillna(1, list(sides))
+            dealt = sized.withColumn(own, F.expr(f"pmod(xxhash64(id), {own}s)"))
+            return dealt.withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))")).drop(*sides)
 
-        asking = queries.selectExpr(
-            "id", "vector", f"pmod(xxhash64(id), {blocks}) AS block", f"explode(sequence(0L, {shards - 1})) AS shard"
-        )
-        indexed = self.items.selectExpr(
-            "id", "vector", f"explode(sequence(0L, {blocks - 1})) AS block", f"pmod(xxhash64(id), {shards}) AS shard"
+        def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+            return _search_tile(block, shard, dimensions, k)
+
+        tile = ("cell", "block", "shard")
+        found = (
+            in_tiles(asking, "block", "shard")
+            .groupBy(*tile)
+            .cogroup(in_tiles(indexed, "shard", "block").groupBy(*tile))
+            .applyInArrow(search, "query_id long, vec_id long, score double")
         )
-        cells = asking.groupBy("block", "shard").cogroup(indexed.groupBy("block", "shard"))
-        found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
-        ranked = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+        return best_per_query(found, F.desc("score"), k)
 
 
 def nearest_vectors(
@@ -136,21 +175,20 @@ def nearest_vectors(
 
     Null ids take no part, nor do vectors that are null, zero or hold a null or non-finite component.
     Shorter vectors are read as padded with zeros. Rows that share an id count once, by their smallest
-    vector. Other columns are ignored.
+    vector. Other columns are ignored, and an empty side gives no rows.
     """
     search = _Search(queries, items, k, settings)
-    probed = stage(search.run(search.queries, search.query_count, search.fit().candidates))
+    probed = stage(search.probed())
     satisfied = probed.where(F.col("rank") == k).select("query_id")
-    missing = search.query_count - satisfied.count()
-    if not missing:
+    if satisfied.count() == search.query_count:
         return probed
-    short = search.queries.join(satisfied, F.col("id") == F.col("query_id"), "left_anti")
-    return probed.join(satisfied, "query_id", "left_semi").unionByName(search.run(short, missing, _every_item))
+    short = stage(search.queries.join(satisfied, F.col("id") == F.col("query_id"), "left_anti"))
+    return probed.join(satisfied, "query_id", "left_semi").unionByName(search.exact(short))
 
 
 def measure_recall(found: DataFrame, queries: DataFrame, items: DataFrame, k: int = 20) -> float:
     """The share of these queries' true k nearest items, by brute force, that ``found`` holds; 1 if there are none."""
     search = _Search(queries, items, k, SearchSettings())
-    exact = search.run(search.queries, search.query_count, _every_item).select("query_id", "vec_id")
+    exact = search.exact(search.queries).select("query_id", "vec_id")
     held = exact.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.isnotnull("score").cast("double"))).first()[0]
     return 1.0 if held is None else held

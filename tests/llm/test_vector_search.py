@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ferrocast.llm.queries import inner_product_neighbours, read_table
-from ferrocast.llm.stable_hashing import StableHashes
+from ferrocast.llm.stable_hashing import BucketTable, StableHashes
 from ferrocast.llm.vector_search import SearchSettings, measure_recall, nearest_vectors
 from tests.llm.corpus import table, with_clashes
 
@@ -24,7 +24,7 @@ def test_recall_scores_and_ties_with_uneven_lengths_and_many_copies(spark):
     matrix[::3] = matrix[0]
     items = list(enumerate(matrix.tolist()))
     inputs = tables(spark, items[::20], items)
-    found = nearest_vectors(*inputs, 10, SearchSettings(sample_items=1000, shard_rows=1100, block_rows=80))
+    found = nearest_vectors(*inputs, 10, SearchSettings(sample_queries=60, tile_rows=900))
     rows, hits = sorted(found.collect()), 0
     for query in range(0, 3000, 20):
         own = [row for row in rows if row.query_id == query]
@@ -38,15 +38,24 @@ def test_recall_scores_and_ties_with_uneven_lengths_and_many_copies(spark):
     assert measure_recall(found, *inputs, k=10) == pytest.approx(hits / len(rows))
 
 
+def test_the_size_of_the_tiles_does_not_change_the_result(spark):
+    matrix = np.random.default_rng(0).normal(size=(90, 7))
+    matrix[::3] = matrix[0]
+    inputs = tables(spark, *[list(enumerate(matrix.tolist()))] * 2)
+    whole, tiled = (nearest_vectors(*inputs, 3, SearchSettings(probes=24, tile_rows=rows)) for rows in (10_000, 25))
+    assert sorted(tiled.collect()) == sorted(whole.collect())
+
+
 def test_on_clustered_vectors_few_candidates_suffice_and_more_probes_find_more():
     rng = np.random.default_rng(0)
     matrix = np.repeat(rng.normal(size=(300, 32)), 10, axis=0) + rng.normal(0, 0.3, (3000, 32))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     hashes = StableHashes.draw(32, 1.0, tables=8, hashes=12, probes=128, seed=0)
-    hashes = hashes.tuned(matrix[::10], matrix[1::10], 0.95)
+    hashes = hashes.tuned(matrix[::10], matrix[1::10, None], 0.95)
+    index = BucketTable(hashes.item_keys(matrix).ravel(), np.arange(3000).repeat(8))
 
     def reach(probes):
-        found = list(replace(hashes, probes=probes).candidates(matrix[2::10], matrix))
+        found = list(map(index.members, replace(hashes, probes=probes).probe_keys(matrix[2::10])))
         return np.mean([10 * n + 3 in positions for n, positions in enumerate(found)]), np.mean(list(map(len, found)))
 
     recall, candidates = reach(128)
