@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrocast.llm.texts import unwrapped, wrapped
@@ -165,11 +165,22 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
 def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Gather a table with a row per turn (conv_id, turn, role, text) into (conv_id, part, turns).
 
-    A part covers ``turns_per_part`` turn numbers, so an endless conversation is spread over many rows
-    and tasks. Null turns come last, ties go by role and text, and repeated rows are repeated turns.
-    A null role or text is empty, and rows without an id form one conversation.
+    A part holds at most ``turns_per_part`` turns, so an endless conversation is spread over many rows
+    and tasks; parts sort in the order of their turns. Null turns come last, ties go by role and text,
+    and repeated rows are repeated turns. A null role or text is empty, and rows without an id form
+    one conversation.
     """
     position = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    entry = F.struct(position.alias("position"), _turn(F.col("role"), F.col("text")).alias("turn"))
-    parts = rows.groupBy("conv_id", F.floor(position / turns_per_part).alias("part"))
-    return parts.agg(F.sort_array(F.collect_list(entry))["turn"].alias("turns"))
+    entries = rows.select(
+        "conv_id",
+        F.floor(position / turns_per_part).alias("span"),
+        F.struct(position.alias("position"), _turn(F.col("role"), F.col("text")).alias("turn")).alias("entry"),
+    )
+    # Turn numbers may repeat, so a span of them can overflow into further parts.
+    place = F.row_number().over(Window.partitionBy("conv_id", "span").orderBy("entry")) - 1
+    return (
+        entries.withColumn("overflow", F.floor(place / turns_per_part))
+        .groupBy("conv_id", "span", "overflow")
+        .agg(F.sort_array(F.collect_list("entry"))["turn"].alias("turns"))
+        .select("conv_id", F.struct("span", "overflow").alias("part"), "turns")
+    )

@@ -80,7 +80,7 @@ def test_markers_that_cannot_be_escaped_are_refused(markers):
 
 def test_a_long_conversation_is_split_into_parts_and_digested_in_order(spark):
     long = [(1, turn, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(-3, 50)]
-    odd = [(None, 0, "assistant", "b"), (None, 0, "assistant", "b"), (None, 0, "user", None), (None, None, None, "z")]
+    odd = [*((None, 0, "assistant", text) for text in "abbbcdefg"), (None, 0, "user", None), (None, None, None, "z")]
     rows = table(spark, [*long, *odd][::-1], "conv_id long, turn long, role string, text string")
     parts = gather_turns(with_clashes(rows, "part", "turns"), turns_per_part=4)
     assert parts.agg(F.max(F.size("turns"))).first()[0] == 4
