@@ -115,18 +115,16 @@ def shard_documents(
     """
     if shards < 1:
         raise ValueError("shards must be positive")
-    member = F.struct(F.xxhash64("doc_id").alias("draw"), F.xxhash64(group).alias("group"))
+    member = {"draw": F.xxhash64("doc_id"), "group": F.xxhash64(group)}
     tokens = word_count() if tokens is None else F.coalesce(tokens.cast("long"), F.lit(0))
-    measured = docs.select(
-        member.alias("member"), stored_size().alias("bytes"), tokens.alias("tokens"), F.lit(1).alias("rows")
-    )
-    members = stage(measured.groupBy("member").agg(*_totals()).withColumn("group", F.col("member.group")))
+    measured = wrapped(docs, **member, bytes=stored_size(), tokens=tokens, rows=F.lit(1))
+    members = stage(measured.groupBy(*member).agg(*_totals()))
     placed = _place_groups(stage(members.groupBy("group").agg(*_totals())), shards, importance, lane_groups)
 
-    assigned = lookup(members, placed, ["group"]).select("member", "rows", "shard")
-    numbered = with_total_before(assigned, ["shard"], ["member"], F.col("rows"))
-    repeat = F.row_number().over(Window.partitionBy("member").orderBy("member")) - 1
-    slotted = wrapped(docs, member=member).join(numbered, "member").withColumn("slot", F.col("before") + repeat)
+    assigned = lookup(members, placed, ["group"]).select(*member, "rows", "shard")
+    numbered = with_total_before(assigned, ["shard"], list(member), F.col("rows"))
+    repeat = F.row_number().over(Window.partitionBy(*member).orderBy(*member)) - 1
+    slotted = wrapped(docs, **member).join(numbered, list(member)).withColumn("slot", F.col("before") + repeat)
     return unwrapped(slotted, "shard", "slot")
 
 

@@ -1,6 +1,9 @@
 """Small corpora for the tests. Every language, word and insult here is made up."""
 
+import io
 import random
+import re
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,3 +40,10 @@ def table(spark, rows, schema: str):
 def with_clashes(df, *names: str):
     """Add text columns that are named like an operator's working and result columns."""
     return df.selectExpr("*", *(f"'extra' AS `{name}`" for name in ("row", "a.b", *names)))
+
+
+def shuffles_of_texts(df) -> int:
+    """How many of the plan's exchanges carry whole rows or their texts."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:row|text)#", printed.getvalue()))

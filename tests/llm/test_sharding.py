@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ferrocast.llm.sharding import Load, place_by_dot_product, shard_documents, write_shards
-from tests.llm.corpus import SYLLABLES, prose, table, with_clashes
+from ferrocast.storage.scratch import stage
+from tests.llm.corpus import SYLLABLES, prose, shuffles_of_texts, table, with_clashes
 
 SCHEMA = "doc_id long, text string"
 
@@ -22,7 +23,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def sharded(spark, rows):
-    docs = with_clashes(table(spark, rows, SCHEMA), "shard", "group", "member", "before", "rows")
+    docs = with_clashes(table(spark, rows, SCHEMA), "shard", "group", "draw", "before", "rows")
     return shard_documents(docs, shards=4, lane_groups=1500)
 
 
@@ -35,7 +36,7 @@ def test_a_group_goes_where_its_demand_best_matches_the_free_capacity():
 def test_bytes_tokens_and_rows_are_even_and_groups_stay_whole(sharded, rows):
     result = sharded.collect()
     assert Counter(row[:2] for row in result) == Counter(rows)
-    assert {row.member for row in result} == {"extra"}
+    assert {row.draw for row in result} == {"extra"}
     assert len({(row.text, row.shard) for row in result}) == len({text for _, text in rows})
     loads = np.zeros((4, 3))
     for row in result:
@@ -52,6 +53,11 @@ def test_partitioning_does_not_change_the_result(spark, sharded, rows, configure
     assert Counter(again.select("doc_id", "shard", "slot").collect()) == expected
 
 
+def test_texts_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert shuffles_of_texts(shard_documents(stage(table(spark, [(1, "text")], SCHEMA)))) == 1
+
+
 def test_files_hold_each_shard_in_slot_order(sharded, rows, tmp_path):
     write_shards(sharded, str(tmp_path / "shards"), rows_per_file=500)
     shards = [
