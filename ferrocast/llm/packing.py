@@ -18,7 +18,7 @@ from ferrocast.llm.tokens import TextEncoder
 from ferrocast.storage.files import SharedPath
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
-_CHUNK_BYTES = 8 * 1024 * 1024
+_CHUNK_BYTES = 4 * 1024 * 1024
 _SEQUENCES_PER_STREAM = 2**33
 
 
@@ -91,6 +91,16 @@ def _placed_pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, bins:
     )
 
 
+def _pack_stream(
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, bins: OpenBins, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in chunk_slices(batch["text"], _CHUNK_BYTES):
+            ids, offsets = encoder.encode(batch["text"][rows])
+            sizes = np.diff(offsets).astype(np.int64) + 1
+            yield _placed_pieces(batch["doc_id"][rows], np.insert(ids, offsets[1:], end_id), sizes, bins)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -119,11 +129,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins, TaskContext.get().partitionId() * _SEQUENCES_PER_STREAM)
-        for batch in batches:
-            for rows in chunk_slices(batch["text"], _CHUNK_BYTES):
-                ids, offsets = encoder.value.encode(batch["text"][rows])
-                sizes = np.diff(offsets).astype(np.int64) + 1
-                yield _placed_pieces(batch["doc_id"][rows], np.insert(ids, offsets[1:], end_id), sizes, bins)
+        return _pack_stream(batches, encoder.value, bins, end_id)
 
     return (
         docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))

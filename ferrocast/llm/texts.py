@@ -39,7 +39,10 @@ def chunk_slices(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     """Cut a batch into runs of about ``chunk_bytes``, to bound a task's memory. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        # Workers outlive their tasks, and Arrow would hold on to the most that any of them needed.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

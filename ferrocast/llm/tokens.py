@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from ferrocast.llm.texts import byte_view, from_bytes
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_BYTES = 64 * 1024 * 1024
+_REMEMBERED_BYTES = 32 * 1024 * 1024
 _WORDS_AT_ONCE = 2048
 
 
@@ -54,7 +54,7 @@ class TextEncoder:
         self._definition = definition
         self._by_word = _encodes_words_alone(json.loads(definition))
         self._tokenizer = None
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the offset of each text's ids followed by the end."""
@@ -68,12 +68,10 @@ class TextEncoder:
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            # Frequent words are met early, so the later half is the one to forget.
+            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
         wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         position = np.full(len(words), -1)
         position[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
