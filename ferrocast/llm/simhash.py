@@ -174,8 +174,11 @@ def drop_near_duplicates(docs: DataFrame, max_distance: int = 2, shingle_words:
 
     It is the one with the smallest id (null last), and just one copy if that row is repeated.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
-    prints = stage(docs.select(identity.alias("identity"), simhash(F.col("text"), shingle_words).alias("fingerprint")))
-    kept = with_roots(prints, max_distance).groupBy("root").agg(F.min("identity").alias("identity"))
-    once = top_rows(wrapped(docs, identity=identity), ["identity"], ["identity"], 1)
-    return unwrapped(once.join(kept, "identity", "left_semi"))
+    identity = {"id_key": F.xxhash64("doc_id"), "text_key": F.xxhash64("text")}
+    keyed = wrapped(docs, **identity)
+    fingerprint = simhash(F.col("row.text"), shingle_words).alias("fingerprint")
+    prints = stage(keyed.select("row.doc_id", *identity, fingerprint))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", *identity)).alias("first")
+    kept = with_roots(prints, max_distance).groupBy("root").agg(first).select("first.id_key", "first.text_key")
+    once = top_rows(keyed, list(identity), list(identity), 1)
+    return unwrapped(once.join(kept, list(identity), "left_semi"))

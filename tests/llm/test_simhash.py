@@ -11,7 +11,7 @@ import xxhash
 from ferrocast.llm.components import connected_roots
 from ferrocast.llm.queries import read_table, simhash_groups
 from ferrocast.llm.simhash import drop_near_duplicates, near_duplicate_groups, with_roots
-from tests.llm.corpus import prose, table, with_clashes
+from tests.llm.corpus import prose, shuffles_of_texts, table, with_clashes
 
 SCHEMA = "doc_id long, text string"
 
@@ -48,9 +48,11 @@ def test_odd_texts_are_fingerprinted_and_grouped(spark, odd_rows):
     assert Counter(found) == Counter(expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, odd_rows):
-    docs = with_clashes(table(spark, odd_rows, SCHEMA), "identity", "place")
+def test_exactly_one_row_of_each_group_stays(spark, odd_rows, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = with_clashes(table(spark, odd_rows, SCHEMA), "id_key", "place")
     kept = drop_near_duplicates(docs)
+    assert shuffles_of_texts(kept) == 1
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter(odd_rows[n] for n in (0, 3, 5, 6, 7, 9, 10, 14, 15))
 
