@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -123,15 +123,24 @@ _INPUT_OF = {
 
 
 class Build:
-    """The nine tables in one warehouse, and the inputs and settings they are built from."""
+    """The nine tables in one warehouse, and the inputs and settings they are built from.
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
+    ``states`` gives the fingerprints of inputs whose version the caller knows, which spares reading them for it.
+    """
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        warehouse: Warehouse,
+        settings: Settings = DEFAULTS,
+        states: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = inputs.spark
         self.inputs = inputs
         self.warehouse = warehouse
         self.settings = settings
         self.catalog = CatalogNames(warehouse)
-        self._input_states = {}
+        self._input_states = dict(states or {})
 
     @classmethod
     def at(cls, spark: SparkSession, data: Source, output: str | None, settings: Settings = DEFAULTS) -> Build:

@@ -107,6 +107,8 @@ def build_from_exports(
         lambda: _quarantine_strays(lines, warehouse),
     )
     loaded = {"indicator_sheet": sheet.drop("file_name"), "model_sheet": models.drop("file_name")}
-    build = Build(Inputs.of(spark, data).replacing(**loaded), warehouse, settings)
+    versions = (warehouse.table(RAW, layout.table).history.get() for layout in (INDICATOR_EXPORTS, MODEL_EXPORTS))
+    states = {name: str(version.folders) for name, version in zip(loaded, versions)}
+    build = Build(Inputs.of(spark, data).replacing(**loaded), warehouse, settings, states)
     build.run()
     return build.dashboard()

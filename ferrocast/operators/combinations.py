@@ -35,12 +35,9 @@ def join_facts(
     """
     tables = [base, *(require_values(table, keys) for table in (*others, *unique))]
     sides = {f"_side{number}": table for number, table in enumerate(tables)}
-    packed = [table.select(*keys, _sortable(table, keys).alias(side)) for side, table in sides.items()]
-    counted = list(sides)[: 1 + len(others)]
-    parts = F.array(*(parts_for(F.count(side), fan_out) if side in counted else F.lit(1) for side in sides))
-    sizes = union_all(packed[: len(counted)], fill_missing=True).groupBy(*keys).agg(parts.alias("_parts"))
-    crowded = stage(sizes.where("array_max(_parts) > 1"))
+    crowded = _crowded(tables[: 1 + len(others)], keys, fan_out, unsplit=len(unique))
 
+    packed = (table.select(*keys, _sortable(table, keys).alias(side)) for side, table in sides.items())
     stacked = union_all(packed, fill_missing=True)
     plain = lookup(stacked, crowded, keys, "left_anti", nulls_match=True).groupBy(*keys)
     cells = (
@@ -60,6 +57,14 @@ def join_facts(
     return rows.select(*keys, *columns, F.expr(" AND ".join(["true", *is_first])).alias("first_match"))
 
 
+def _crowded(tables: Sequence[DataFrame], keys: Sequence[str], fan_out: int, unsplit: int) -> DataFrame:
+    """Stage the keys that are crowded in any table, with the ``_parts`` of each table and of ``unsplit`` more."""
+    origins = union_all(table.select(*keys, F.lit(number).alias("_table")) for number, table in enumerate(tables))
+    parts = [parts_for(F.count_if(F.col("_table") == number), fan_out) for number in range(len(tables))]
+    sizes = origins.groupBy(*keys).agg(F.array(*parts, *[F.lit(1)] * unsplit).alias("_parts"))
+    return stage(sizes.where("array_max(_parts) > 1"))
+
+
 def _tasks_for(crowded: DataFrame) -> int:
     """The tasks that the cells need. Adaptive execution would go by their input, which is tiny next to the output."""
     cells = crowded.selectExpr("sum(aggregate(_parts, 1D, (product, parts) -> product * parts))").first()[0] or 1
