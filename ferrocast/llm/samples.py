@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrocast.llm.texts import text_or_empty
-from ferrocast.operators.ordering import top_rows
 from ferrocast.storage.scratch import stage
 
 
@@ -43,8 +43,9 @@ def sample_per_label(docs: DataFrame, marks: DataFrame, per_label: int, most_lab
 
     sizes = F.broadcast(docs.sparkSession.createDataFrame(list(population.items()), sizes.schema))
     draw = uniform(F.col("text_key"))
-    # Thinning first keeps a dominant label from being ranked whole in one task.
-    thinned = marks.join(sizes, "label").where(draw * F.col("count") <= 2 * per_label)
-    chosen = top_rows(thinned, ["label"], [draw], per_label).select("text_key", "label")
+    # Thinning leaves a label little more than its share of keys, however dominant it is.
+    thinned = marks.join(sizes, "label").where(draw * F.col("count") <= per_label + 5 * math.sqrt(per_label))
+    lowest = F.slice(F.sort_array(F.collect_list("text_key")), 1, per_label)
+    chosen = thinned.groupBy("label").agg(lowest.alias("keys")).select(F.explode("keys").alias("text_key"), "label")
     texts = docs.select(text_key(), text_or_empty().alias("text")).join(F.broadcast(chosen), "text_key")
     return TrainingSample(stage(texts.dropDuplicates(["text_key", "label"])), population)
