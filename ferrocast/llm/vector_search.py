@@ -9,7 +9,7 @@ A crowded cell, such as that of a large cluster, is cut into a grid of tiles.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ from ferrocast.storage.scratch import stage
 
 _ROUTES = "array<struct<cell:long,buckets:array<long>>>"
 _VECTORS_AT_ONCE = 256
+_QUERIES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -83,21 +84,38 @@ def _in_one_bucket(rows: DataFrame) -> DataFrame:
     return rows.withColumn("routes", F.expr("array(struct(0, array(0)))").cast(_ROUTES))
 
 
+def _shortlists(queries: np.ndarray, candidates: list[np.ndarray], items: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """Those of each query's candidates that can be among its best k, allowing for rounding.
+
+    Fetching a vector costs far more than multiplying it, so a run of queries shares one matrix product.
+    """
+    fetched = np.zeros(len(items), bool)
+    fetched[np.concatenate(candidates)] = True
+    vectors, column = items[fetched], np.cumsum(fetched) - 1
+    rounding = 4 * items.shape[1] * np.finfo(float).eps * max(vectors.max(initial=0), -vectors.min(initial=0))
+    for query, own, products in zip(queries, candidates, queries @ vectors.T):
+        scores = products[column[own]]
+        kth = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+        yield own[scores >= kth - rounding * np.abs(query).sum()]
+
+
 def _search_tile(queries: pa.Table, items: pa.Table, dimensions: int, k: int) -> pa.Table:
     best = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(items):
         items = items.sort_by("id")
         item_ids, item_buckets = items["id"].to_numpy(), items["buckets"].combine_chunks()
         table = BucketTable(item_buckets.flatten().to_numpy(), item_buckets.value_parent_indices().to_numpy())
-        query_vectors, vectors = (_matrix(rows["vector"].combine_chunks(), dimensions) for rows in (queries, items))
-        for query_id, query, probes in zip(queries["id"].to_numpy(), query_vectors, queries["buckets"]):
-            candidates = table.members(probes.values.to_numpy())
-            candidates = candidates[item_ids[candidates] != query_id]
-            # Unlike a matrix product, this rounds equal vectors alike wherever they lie, so they tie.
-            scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
-            leading = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
-            leading = leading[np.argsort(-scores[leading], kind="stable")[:k]]
-            best.append((np.full(len(leading), query_id), item_ids[candidates[leading]], scores[leading]))
+        vectors = _matrix(items["vector"].combine_chunks(), dimensions)
+        for run in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+            asking = _matrix(run["vector"], dimensions)
+            merged = [table.members(probes.values.to_numpy()) for probes in run["buckets"]]
+            shortlists = _shortlists(asking, merged, vectors, k + 1)
+            for query_id, query, leading in zip(run["id"].to_numpy(), asking, shortlists):
+                leading = leading[item_ids[leading] != query_id]
+                # Unlike a matrix product, this rounds equal vectors alike wherever they lie, so they tie.
+                scores = np.einsum("ij,j->i", vectors[leading], query)
+                order = np.argsort(-scores, kind="stable")[:k]
+                best.append((np.full(len(order), query_id), item_ids[leading[order]], scores[order]))
     return pa.table([np.concatenate(column) for column in zip(*best)], ["query_id", "vec_id", "score"])
 
 
