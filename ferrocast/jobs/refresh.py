@@ -18,7 +18,7 @@ from ferrocast.jobs.merges import MergedTable
 from ferrocast.jobs.threads import side_by_side
 from ferrocast.operators.joins import keep_keys
 from ferrocast.plans import gold, silver
-from ferrocast.plans.changes import EDITS, RELEASES, countries_named, series_of
+from ferrocast.plans.changes import EDITS, RELEASES, ChangeFeed, countries_named, series_of
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source, StoredForecast
 from ferrocast.storage.scratch import stage

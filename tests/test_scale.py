@@ -1,11 +1,13 @@
 """Properties of the plans that decide whether the jobs hold up on a large, lopsided sheet."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from ferrocast.jobs.single_tables import global_steel_dashboard
+from ferrocast.jobs.build import Build
+from ferrocast.jobs.single_tables import clean_indicators, global_steel_dashboard
 from ferrocast.modelling.country_models import model_years
 from ferrocast.plans.gold import driving_series
 from ferrocast.plans.silver import named_rows
@@ -77,6 +79,22 @@ def test_a_country_year_of_many_overrides_without_demand_is_spread_over_tasks(sp
     assert max(written) < 0.25 * sum(written)
 
 
+def test_the_long_table_is_gathered_by_country_and_a_dominant_one_is_split(spark, lopsided_dir, configure):
+    configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": 64})
+    files = clean_indicators(spark, lopsided_dir).inputFiles()
+    countries = [pq.read_table(file.removeprefix("file://"))["country"].to_pylist() for file in files]
+    files_of = Counter(country for names in countries for country in set(names))
+    assert sum(map(len, countries)) == 64 * 51
+    assert max(map(len, countries)) < 0.25 * 64 * 51
+    assert 4 < files_of["Bigland"] < len(files)
+
+
+def test_the_long_table_shuffles_only_wide_rows_of_the_horizon(spark, small_dir):
+    values = Build.at(spark, small_dir, None).plan("clean_indicators")
+    assert re.findall("Generate|Exchange", executed_plan(values)) == ["Generate", "Generate", "Exchange"]
+    assert "y2002" not in scan_details(values, "ReadSchema")[0]
+
+
 def test_facts_scan_the_sheet_once(spark, small_dir, monkeypatch):
     staged = []
     monkeypatch.setattr("ferrocast.plans.facts.stage", lambda rows: staged.append(rows) or stage(rows))
