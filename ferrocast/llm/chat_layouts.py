@@ -62,12 +62,17 @@ class Turn:
 
 @dataclass(frozen=True)
 class TurnList:
-    """A turn per item of the list at ``path``. Roles are translated by ``role_names``, or else kept."""
+    """A turn per item of the list at ``path``. Roles are translated by ``role_names``, or else kept.
+
+    Where only some items hold a list of parts in place of their text, the fingerprint shows just ``text``.
+    ``parts`` is the path to read in those items.
+    """
 
     path: str
     role: str
     text: str
     role_names: Mapping[str, str] = field(default_factory=dict)
+    parts: str | None = None
     optional = ()
 
     @property
@@ -77,7 +82,8 @@ class TurnList:
     def read(self, record: Column) -> Column:
         def as_turn(item: Column) -> Column:
             role = _text_at(item, self.role)
-            return _turn(F.coalesce(_looked_up(self.role_names, role), role), _text_at(item, self.text))
+            text = F.coalesce(*(_text_at(item, path) for path in (self.parts, self.text) if path))
+            return _turn(F.coalesce(_looked_up(self.role_names, role), role), text)
 
         return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), as_turn)
 
@@ -95,7 +101,7 @@ LAYOUTS: Mapping[str, Layout] = {
         Turn("assistant", "answer.text"),
     ),
     "instruction": (_SYSTEM, Turn("user", "instruction", ("input",)), Turn("assistant", "output")),
-    "messages": (_SYSTEM, TurnList("messages", "role", "content")),
+    "messages": (_SYSTEM, TurnList("messages", "role", "content", parts="content[].text")),
     "message_parts": (_SYSTEM, TurnList("messages", "role", "content[].text")),
     "speakers": (_SYSTEM, TurnList("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
 }

@@ -95,3 +95,13 @@ def test_a_long_conversation_is_split_into_parts_and_digested_in_order(spark):
 
 def test_no_records_give_no_digests(spark):
     assert conversation_digests(format_chats(table(spark, [], "conv_id long, part long, record string"))).isEmpty()
+
+
+def test_one_record_may_mix_plain_messages_with_lists_of_parts(spark):
+    # A conversation made up for the test.
+    parts = [{"type": "text", "text": "What is "}, {"type": "image"}, {"type": "text", "text": "this?"}]
+    contents = [("system", "Be brief."), ("user", parts), ("assistant", '[{"text": "a list"}]'), ("user", None)]
+    record = json.dumps({"messages": [{"role": role, "content": content} for role, content in contents]})
+    (row,) = canonical_turns(table(spark, [(record,)], "record string")).collect()
+    assert row.layout == "messages"
+    assert [turn.text for turn in row.turns] == ["Be brief.", "What is this?", '[{"text": "a list"}]', ""]
