@@ -17,6 +17,7 @@ from ferrocast.jobs.threads import side_by_side
 from ferrocast.operators.ordering import order_output
 from ferrocast.operators.unions import union_all
 from ferrocast.plans import dashboard, gold, silver
+from ferrocast.plans.changes import EDITS, RELEASES
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.catalog import CatalogNames, with_comments
@@ -183,11 +184,13 @@ class Build:
     def ensure(self, names: Collection[str] = TABLES) -> list[str]:
         """Build those of the named tables that are missing or stale, and return the others.
 
-        A table is stale if the settings or an input that it depends on have changed since it was built.
+        A table is stale if the settings or an input that it depends on have changed since it was built, or
+        if it includes merged changes that an earlier table has since been rebuilt without.
         """
         self.check_inputs(names)
         involved = set(names).union(*map(_upstream, names)) & set(TABLES)
-        current = {name for name in involved if self.table(name).tag("built_from") == self._fingerprint(name)}
+        tags = {name: self.table(name).tags() for name in involved}
+        current = {name for name in involved if self._is_current(name, tags)}
         outdated = set(names) - current
         keep = [name for name in TABLES if name in current and not _upstream(name) & outdated]
         for name in keep:
@@ -264,6 +267,14 @@ class Build:
     def _unstored_params(self) -> DataFrame:
         return self.plan("clean_model_params")
 
+    def _is_current(self, name: str, tags: Mapping[str, dict]) -> bool:
+        return tags[name].get("built_from") == self._fingerprint(name) and all(
+            feed.name in tags[earlier]
+            for feed in (EDITS, RELEASES)
+            for earlier in _upstream(name)
+            if feed.name in tags[name] and feed.target in map(_INPUT_OF.get, _upstream(earlier))
+        )
+
     def _fingerprint(self, name: str) -> str:
         states = [self._input_states[_INPUT_OF[source]] for source in sorted(_upstream(name) - set(TABLES))]
         return hashlib.sha256(f"{states} {self.settings}".encode()).hexdigest()

@@ -112,9 +112,13 @@ class Table:
     def exists(self) -> bool:
         return self.history.count() > 0
 
+    def tags(self) -> dict:
+        """All that writers have recorded since the table was replaced."""
+        return self.history.get().tags if self.exists() else {}
+
     def tag(self, name: str, default: object = None) -> object:
         """What was last recorded under ``name`` since the table was replaced."""
-        return self.history.get().tags.get(name, default) if self.exists() else default
+        return self.tags().get(name, default)
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows as of now, or of an earlier version. Later writes do not affect the result."""

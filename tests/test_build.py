@@ -79,6 +79,24 @@ def test_only_tables_that_a_changed_input_reaches_are_rebuilt_and_the_catalog_fo
     assert all(column.description for column in spark.catalog.listColumns("steel_slv.clean_indicators"))
 
 
+def test_refreshed_tables_are_not_reused_once_an_earlier_one_has_lost_the_edits(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        indicator_sheet=[],
+        model_sheet=[],
+        analyst_overrides=[("Aland", 2024, 1)],
+        override_edits=[(1, "Aland", 2024, 5, 1, day(0), day(0))],
+    )
+    output = str(tmp_path / "out")
+    assert rebuild_after_overrides(spark, data_dir, output).first().bof_production == 5
+    build = Build.at(spark, data_dir, output)
+    assert build.ensure() == list(TABLES)
+
+    build.run(["crude_steel_forecast"])
+    assert build.ensure() == list(TABLES)[:6]
+    assert build.dashboard().first().bof_production == 1
+
+
 def test_jobs_equal_a_fresh_build_after_the_import_changes(spark, tmp_path):
     def imported(folder, value):
         return write_tables(
