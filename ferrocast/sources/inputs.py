@@ -178,6 +178,10 @@ class Inputs:
             return _digest(_as_stored(self.spark, location, fmt))
         return _digest(self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True).drop("content"))
 
+    def content_digest(self, name: str) -> str:
+        """A text that changes only when a table's rows do. Unlike the fingerprint, it always reads them."""
+        return _digest(getattr(self, name))
+
     def _read(self, name: str, schema: Schema, by_position: bool = False) -> DataFrame:
         if name not in self._opened:
             location, fmt = self.locate(name)

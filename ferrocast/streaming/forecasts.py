@@ -1,11 +1,14 @@
 """Keeping forecasts current while releases and edits arrive.
 
 On its first run each stream stores the forecast of the imported inputs. After that a batch
-recomputes and writes only the keys that it changes.
+recomputes and writes only the keys that it changes. Those would not fit the stored ones if the
+imports or settings had changed meanwhile, so a stream refuses to resume then.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +25,29 @@ from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs, Source
 from ferrocast.storage.layers import GOLD, MARTS, QUARANTINE
 from ferrocast.storage.scratch import stage
-from ferrocast.storage.tables import Warehouse
+from ferrocast.storage.tables import Table, Warehouse
 from ferrocast.streaming.runner import CATCH_UP, Pace, read_feed, run_into
 
+_SHEETS = ("indicator_sheet", "model_sheet")
+
+
+def _pin_imports(table: Table, inputs: Inputs, names: Sequence[str], settings: Settings) -> dict:
+    """The tag ``imports`` for a stream's table. Raises ``ValueError`` if it was started from others.
+
+    An import is read through on the first run, and later only if its files have been written again.
+    """
+    pinned = table.tag("imports")
+    if pinned is None:
+        states = {name: {"files": inputs.fingerprint(name), "rows": inputs.content_digest(name)} for name in names}
+        return {"settings": str(settings), **states}
+    rewritten = (name for name in names if inputs.fingerprint(name) != pinned[name]["files"])
+    changed = [f"{name} rows" for name in rewritten if inputs.content_digest(name) != pinned[name]["rows"]]
+    if str(settings) != pinned["settings"]:
+        changed.append("settings")
+    if changed:
+        raise ValueError(f"{table.path} was started from other {' and '.join(changed)}; give the stream a new output")
+    return pinned
+
 
 def stream_modeled_forecast(
     spark: SparkSession, data: Source, output: str | None = None, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
@@ -38,6 +61,7 @@ def stream_modeled_forecast(
     models = gold.usable_models(silver.clean_model_params(inputs.model_sheet, settings))
     origin = {f"typed_{name}": F.col(name) for name in RELEASES.key}
     table = Warehouse(spark, output).table(GOLD, "live_forecast_modeled", origin, "Modeled forecasts by source series")
+    imports = _pin_imports(table, inputs, _SHEETS, settings)
 
     def scored(series: DataFrame) -> DataFrame:
         values = silver.clean_indicators(gold.driving_series(series, models), settings)
@@ -48,7 +72,7 @@ def stream_modeled_forecast(
         table.upsert(scored(changed), clearing=changed, batch_id=batch_id)
 
     if not table.exists():
-        table.replace(scored(inputs.indicator_sheet.withColumns(origin)))
+        table.replace(scored(inputs.indicator_sheet.withColumns(origin)), imports=imports)
     releases = read_feed(inputs, RELEASES.name, RELEASES.schema, pace)
     latest = RELEASES.winners(keep_listed(releases, gold.model_keys(models), "indicator"))
     return run_into(table, latest, apply, pace, mode="update").drop(*origin)
@@ -64,6 +88,7 @@ def stream_live_forecast(
     """
     build = Build.at(spark, data, output, settings)
     table = build.warehouse.table(GOLD, "live_crude_steel_forecast", COUNTRY_YEAR, "The forecast with the latest edits")
+    imports = _pin_imports(table, build.inputs, (*_SHEETS, EDITS.target), settings)
     if not table.exists():
         build.ensure(["forecast_modeled"])
     computed = [build.read("forecast_modeled"), build.plan("forecast_fallback")]
@@ -78,7 +103,7 @@ def stream_live_forecast(
         table.upsert(gold.crude_steel_forecast(changed, *uncovered, settings), clearing=changed, batch_id=batch_id)
 
     if not table.exists():
-        table.replace(gold.crude_steel_forecast(build.inputs.analyst_overrides, *computed, settings))
+        table.replace(gold.crude_steel_forecast(build.inputs.analyst_overrides, *computed, settings), imports=imports)
     # An edit without a full key forms a group of its own, so that each one reaches the quarantine.
     # The long notes of all other edits stay out of the state.
     stray = F.col("country").isNull() | F.col("year").isNull()
@@ -105,6 +130,7 @@ class RegionalTotals:
         working = Warehouse(self.spark, str(self.table.path / "working"))
         self.sheet, self.overrides = MergedTable(working, RELEASES), MergedTable(working, EDITS)
         self.facts = working.table(GOLD, "facts", ["country"])
+        self.imports = _pin_imports(self.table, inputs, (*_SHEETS, EDITS.target, "country_regions"), settings)
 
     def start(self) -> None:
         """Store the totals of the imported inputs, unless an earlier run has."""
@@ -158,7 +184,8 @@ class RegionalTotals:
 
     def _store_totals(self, parts: list[DataFrame], **tags: object) -> None:
         totals = union_all(parts).groupBy("region", "year").agg(F.sum("countries").alias("countries"), *demand_totals())
-        self.table.replace(totals.where("countries > 0"), facts_version=self.facts.history.count(), **tags)
+        included = {"imports": self.imports, "facts_version": self.facts.history.count()}
+        self.table.replace(totals.where("countries > 0"), **included, **tags)
 
 
 def stream_regional_demand(

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from ferrocast.operators.projections import SchemaError
 from ferrocast.plans.changes import EDITS, RELEASES
+from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.inputs import Inputs
 from ferrocast.storage.layers import MARTS, QUARANTINE, SILVER
 from ferrocast.storage.tables import History, Warehouse
@@ -103,6 +104,23 @@ def test_edits_without_a_key_are_quarantined_once_each(spark, awkward_dir, tmp_p
     assert_same_rows(quarantined.drop("reason"), run_sql(awkward_dir, keyless))
 
 
+@pytest.mark.parametrize("job", [job for job in STREAMS if job.__module__ == forecasts.__name__])
+def test_a_forecast_stream_resumes_only_on_the_rows_and_settings_it_started_from(spark, tmp_path, monkeypatch, job):
+    def run(slope, settings=DEFAULTS):
+        data_dir = write_tables(tmp_path, model_sheet=[("Aland", "Output", "90%", slope, "1")])
+        return job(spark, data_dir, str(tmp_path / "out"), settings).collect()
+
+    monkeypatch.setattr(forecasts, "run_into", lambda table, *_, **__: table.read())
+    sheet = [series("Aland", "Output", {2024: 10})]
+    write_tables(tmp_path, indicator_sheet=sheet, analyst_overrides=[], indicator_releases=[], override_edits=[])
+    (first,) = run("2")
+    with pytest.raises(ValueError, match="other model_sheet"):
+        run("3")
+    with pytest.raises(ValueError, match="other settings"):
+        run("2", Settings(last_year=2030))
+    assert run("2") == [first]
+
+
 def test_stale_overrides_keep_each_release_once_and_split_a_busy_country(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     releases = [series("Bigland", "Output", release_id=n, published_at=day(2), received_at=day(2)) for n in range(20)]
