@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 # A bare reservation of rights. Many licensed files carry one too, so any grant beats it.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -88,21 +89,50 @@ STANDARD_TEXTS = {
 }
 
 
+def _commons_title(combination: str, version: str) -> str:
+    return "-".join(_CONDITIONS[condition] for condition in combination.split("-")) + f" {version}"
+
+
 def _names() -> Iterator[tuple[str, str]]:
     yield from _NAMES.items()
     yield from ((spdx, f"{name}, version {version}") for spdx, name, version in _GNU)
     for combination in _COMBINATIONS:
-        spelled_out = "-".join(_CONDITIONS[condition] for condition in combination.split("-"))
         for version in _COMMONS_VERSIONS:
             yield f"CC-{combination}-{version}", f"CC {combination} {version}"
-            yield f"CC-{combination}-{version}", f"Creative Commons {spelled_out} {version} License"
+            yield f"CC-{combination}-{version}", f"Creative Commons {_commons_title(combination, version)} License"
+
+
+def full_texts() -> dict[str, str]:
+    """The complete licence texts that come with the package."""
+    paths = sorted(Path(__file__).with_name("license_texts").glob("*.txt"))
+    return {path.stem: path.read_text("utf-8") for path in paths}
+
+
+def _retitled_texts(texts: dict[str, str]) -> Iterator[tuple[str, str]]:
+    """Stand-ins for the licences without a text of their own: their close relatives' texts under their own title.
+
+    Relatives differ by a few clauses, so without these a non-commercial licence would pass for a commercial one.
+    """
+    families = [
+        {spdx: name for spdx, name, _ in _GNU if spdx in ("AGPL-3.0", "GPL-3.0")},
+        *(
+            {f"CC-{combination}-{version}": _commons_title(combination, version) for combination in _COMBINATIONS}
+            for version in _COMMONS_VERSIONS
+        ),
+    ]
+    for titles in families:
+        for spdx in sorted(titles.keys() - texts.keys()):
+            for relative in sorted(titles.keys() & texts.keys()):
+                yield spdx, texts[relative].replace(titles[relative], titles[spdx])
 
 
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence and a text that states it; a licence has several."""
-    names = list(_names())
+    names, texts = list(_names()), full_texts()
     identifiers = sorted({*dict(names), *STANDARD_TEXTS})
     return [
+        *texts.items(),
+        *_retitled_texts(texts),
         *STANDARD_TEXTS.items(),
         *((spdx, phrase.format(name)) for spdx, name in names for phrase in _PHRASES),
         *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in identifiers),

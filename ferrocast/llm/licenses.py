@@ -21,6 +21,8 @@ _SENTENCE_OR_LINE_END = r"[\r\n]+|(?<=[.!?]) +(?=\p{Lu})"
 _TERM = r"(?<!\p{L})(?!the\b)\p{L}+|\d+(?:\.\d+)?"
 # Cue sentences this close together belong to one notice.
 _NOTICE_GAP = 6
+# The extent of a match, strongest evidence first.
+_WHOLE_FILE, _PASSAGE = range(2)
 
 
 def _with_passages(files: DataFrame, cues: str) -> DataFrame:
@@ -43,6 +45,7 @@ def _with_passages(files: DataFrame, cues: str) -> DataFrame:
         files.withColumn("units", F.when(F.col("text").rlike(cues), F.split("text", _SENTENCE_OR_LINE_END)))
         .withColumn("cued", F.array_compact(F.transform(units, lambda unit, at: F.when(unit.rlike(cues), at))))
         .withColumn("passages", F.array_distinct(notices))
+        .withColumn("whole_file", F.when(F.col("is_license_file"), F.sha1("text")))
         .drop("text", "units", "cued")
     )
 
@@ -68,16 +71,16 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
 
 def _preference() -> Column:
-    """The order of matches, best first: grants, then by similarity, then by name."""
-    return F.struct(F.col("license") == ALL_RIGHTS_RESERVED, -F.col("similarity"), "license")
+    """The order of matches, best first: grants, then by extent, similarity and name."""
+    return F.struct(F.col("license") == ALL_RIGHTS_RESERVED, "extent", -F.col("similarity"), "license")
 
 
 def _best_match() -> Column:
-    return F.min_by(F.struct("license", "similarity"), _preference()).alias("match")
+    return F.min_by(F.struct("license", "similarity", "extent"), _preference()).alias("match")
 
 
 def _match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
-    """Give (passage, license, similarity) for those of the passages (passage, text) that reach the threshold."""
+    """Give (passage, license, similarity, extent) for the passages (passage, text) that reach the threshold."""
     postings = _template_vectors(passages.sparkSession, templates)
     unseen_idf = 1 + F.log(F.lit(1 + len(templates)))
     vectors = (
@@ -91,7 +94,7 @@ def _match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]], t
         .groupBy("passage", "template", "license")
         .agg(F.round(F.sum(F.col("own") * F.col("weight")), 9).alias("similarity"))
     )
-    close = cosines.where(F.col("similarity") >= threshold)
+    close = cosines.where(F.col("similarity") >= threshold).withColumn("extent", F.lit(_PASSAGE))
     return close.groupBy("passage").agg(_best_match()).select("passage", "match.*")
 
 
@@ -120,9 +123,10 @@ def scan_licenses(
     """Find the licence of each of the ``files`` (doc_id, repo, path, text).
 
     Notices are looked for in the whole text, and each distinct one is scored once against the
-    ``templates`` (license, text), which are broadcast. A file whose best cosine is below ``threshold``
-    inherits from the licence file in its nearest ancestor directory of the same repo. A licence file
-    that matches nothing is 'NOASSERTION', and hides those above it.
+    ``templates`` (license, text), which are broadcast. A licence file that matches as a whole is not
+    judged by its single lines. A file whose best cosine is below ``threshold`` inherits from the licence
+    file in its nearest ancestor directory of the same repo. A licence file that matches nothing is
+    'NOASSERTION', and hides those above it.
 
     Gives doc_id, repo, path, license, origin ('license_file', 'notice' or 'inherited'), similarity and
     license_path; the last four are null where nothing applies. A grant beats a bare reservation of
@@ -140,11 +144,14 @@ def scan_licenses(
         F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
     )
     scanned = stage(_with_passages(described, cues))
-    passages = scanned.select("file", F.explode("passages").alias("text")).withColumn("passage", F.sha1("text"))
+    exploded = scanned.select("file", "whole_file", F.explode("passages").alias("text"))
+    passages = exploded.withColumn("passage", F.sha1("text"))
     distinct = passages.groupBy("passage").agg(F.first("text").alias("text"))
     matches = _match_passages(distinct, templates or standard_templates(), threshold)
-    own = lookup(passages.drop("text"), matches, ["passage"]).groupBy("file").agg(_best_match())
-    stated = stage(lookup(scanned.drop("passages"), own.select("file", "match.*"), ["file"], "left").drop("file"))
+    extent = F.when(F.col("passage") == F.col("whole_file"), _WHOLE_FILE).otherwise(F.col("extent"))
+    matched = lookup(passages.drop("text"), matches, ["passage"]).withColumn("extent", extent)
+    own = matched.groupBy("file").agg(_best_match()).select("file", "match.*")
+    stated = stage(lookup(scanned.drop("passages", "whole_file"), own, ["file"], "left").drop("file"))
 
     resolved = lookup(stated, _nearest_license_files(stated), ["repo", "directory"], "left", nulls_match=True)
     own_terms = F.struct(F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "similarity", "path")

@@ -7,7 +7,13 @@ from itertools import pairwise
 
 import pytest
 
-from ferrocast.llm.license_templates import ALL_RIGHTS_RESERVED, STANDARD_TEXTS, UNRECOGNISED, standard_templates
+from ferrocast.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    STANDARD_TEXTS,
+    UNRECOGNISED,
+    full_texts,
+    standard_templates,
+)
 from ferrocast.llm.licenses import scan_licenses
 from tests.llm.corpus import table, with_clashes
 
@@ -77,5 +83,26 @@ def test_the_similarity_is_the_best_dense_cosine(scanned):
     assert best < 0.99
 
 
+def test_a_full_length_licence_file_is_judged_as_a_whole_and_passed_down(spark):
+    verbatim = full_texts()
+    assert {"GPL-2.0", "LGPL-2.1", "CC0-1.0"} <= verbatim.keys()
+    # These edits of the real texts are made up for the test.
+    edited = [
+        ("GPL-2.0", verbatim["GPL-2.0"].partition("END OF TERMS")[0]),
+        ("LGPL-2.1", verbatim["LGPL-2.1"] + "\nThe icons:\nMIT License\n"),
+        ("CC-BY-NC-4.0", verbatim["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial")),
+        ("AGPL-3.0", verbatim["GPL-3.0"].replace("GNU General", "GNU Affero General")),
+    ]
+    texts = [*verbatim.items(), *edited]
+    rows = [
+        (number, str(number), *file)
+        for number, (_, text) in enumerate(texts)
+        for file in [("COPYING", text), ("src/main.c", "int x;")]
+    ]
+    found = Counter(scan_licenses(table(spark, rows, SCHEMA)).select("doc_id", "license", "origin").collect())
+    origins = ("license_file", "inherited")
+    assert found == Counter((number, spdx, origin) for number, (spdx, _) in enumerate(texts) for origin in origins)
+
+
 def test_no_files_give_no_rows(spark):
     assert scan_licenses(table(spark, [], SCHEMA), [("Own", "Our own licence")]).isEmpty()
