@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ferrocast.llm.broadcasts import broadcast_model
 from ferrocast.llm.license_templates import ALL_RIGHTS_RESERVED, UNRECOGNISED, standard_templates
+from ferrocast.llm.license_windows import TemplateWindows
 from ferrocast.operators.skew import lookup
 from ferrocast.storage.scratch import stage
 
@@ -22,7 +25,7 @@ _TERM = r"(?<!\p{L})(?!the\b)\p{L}+|\d+(?:\.\d+)?"
 # Cue sentences this close together belong to one notice.
 _NOTICE_GAP = 6
 # The extent of a match, strongest evidence first.
-_WHOLE_FILE, _PASSAGE = range(2)
+_WHOLE_FILE, _PASSAGE, _WINDOW = range(3)
 
 
 def _with_passages(files: DataFrame, cues: str) -> DataFrame:
@@ -50,23 +53,28 @@ def _with_passages(files: DataFrame, cues: str) -> DataFrame:
     )
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
+
+
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     """A row per text and ``term``, a word or pair of words, with its damped frequency ``tf``."""
     keys = [name for name in texts.columns if name != "text"]
-    words = texts.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0).alias("words"))
+    words = texts.select(*keys, _words().alias("words"))
     pairs = F.array_compact(F.transform("words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1))))
     terms = words.select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """The templates' unit vectors as postings: term, idf, template, license and weight."""
+    """The templates' unit vectors as postings: term, idf, template, license, n_words and weight."""
     names, texts = zip(*templates)
     table = spark.createDataFrame(pa.table({"template": range(len(texts)), "license": names, "text": texts}))
     idf = 1 + F.log((1 + len(templates)) / (1 + F.count("*").over(Window.partitionBy("term"))))
     weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    weighted = _term_frequencies(table.coalesce(1)).withColumn("idf", idf).withColumn("weight", weight / length)
+    sized = table.coalesce(1).withColumn("n_words", F.size(_words()))
+    weighted = _term_frequencies(sized).withColumn("idf", idf).withColumn("weight", weight / length)
     return stage(weighted.drop("tf"))
 
 
@@ -79,23 +87,46 @@ def _best_match() -> Column:
     return F.min_by(F.struct("license", "similarity", "extent"), _preference()).alias("match")
 
 
+def _match_windows(candidates: DataFrame, windows: TemplateWindows) -> DataFrame:
+    """Give (passage, license, similarity, extent) for each of the ``templates`` of the candidates (passage, text)."""
+    shared = broadcast_model(candidates.sparkSession, windows)
+
+    @F.udf("array<struct<license:string,similarity:double>>", useArrow=False)
+    def scores(words: list[str], templates: list[tuple[int, str]]) -> list[tuple[str, float]]:
+        return [(name, shared.value.best_cosine(words, template)) for template, name in templates]
+
+    return candidates.select("passage", F.inline(scores(_words(), "templates")), F.lit(_WINDOW).alias("extent"))
+
+
 def _match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
-    """Give (passage, license, similarity, extent) for the passages (passage, text) that reach the threshold."""
+    """Give (passage, license, similarity, extent) for the passages (passage, text) that match, whole or in part."""
     postings = _template_vectors(passages.sparkSession, templates)
-    unseen_idf = 1 + F.log(F.lit(1 + len(templates)))
+    unseen_idf = 1 + math.log(1 + len(templates))
     vectors = (
         _term_frequencies(passages)
         .join(F.broadcast(postings.select("term", "idf").distinct()), "term", "left")
-        .select("passage", "term", (F.col("tf") * F.coalesce("idf", unseen_idf)).alias("own"))
+        .select("passage", "term", (F.col("tf") * F.coalesce("idf", F.lit(unseen_idf))).alias("own"))
         .withColumn("own", F.col("own") / F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("passage"))))
     )
-    cosines = (
+    # No part of a passage has a higher cosine than the length of the template's vector over their shared terms.
+    reach = F.round(F.sqrt(F.sum(F.col("weight") * F.col("weight"))), 9)
+    cosines = stage(
         vectors.join(F.broadcast(postings), "term")
         .groupBy("passage", "template", "license")
-        .agg(F.round(F.sum(F.col("own") * F.col("weight")), 9).alias("similarity"))
+        .agg(F.round(F.sum(F.col("own") * F.col("weight")), 9).alias("similarity"), reach.alias("reach"))
+        .where(F.col("reach") >= threshold)
     )
     close = cosines.where(F.col("similarity") >= threshold).withColumn("extent", F.lit(_PASSAGE))
-    return close.groupBy("passage").agg(_best_match()).select("passage", "match.*")
+    grants = (F.col("similarity") >= threshold) & (F.col("license") != ALL_RIGHTS_RESERVED)
+    undecided = (
+        cosines.groupBy("passage")
+        .agg(F.collect_list(F.struct("template", "license")).alias("templates"), F.bool_or(grants).alias("grants"))
+        .where("NOT grants")
+    )
+    windows = TemplateWindows.from_postings(postings, unseen_idf)
+    inside = _match_windows(passages.join(undecided, "passage"), windows).where(F.col("similarity") >= threshold)
+    matches = close.select(inside.columns).union(inside)
+    return matches.groupBy("passage").agg(_best_match()).select("passage", "match.*")
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
@@ -124,9 +155,10 @@ def scan_licenses(
 
     Notices are looked for in the whole text, and each distinct one is scored once against the
     ``templates`` (license, text), which are broadcast. A licence file that matches as a whole is not
-    judged by its single lines. A file whose best cosine is below ``threshold`` inherits from the licence
-    file in its nearest ancestor directory of the same repo. A licence file that matches nothing is
-    'NOASSERTION', and hides those above it.
+    judged by its single lines. Where no sentence or run of them grants a licence as a whole, every window
+    of a template's length in them is scored, so that the words around a notice cannot dilute it.
+    A file whose best cosine is below ``threshold`` inherits from the licence file in its nearest ancestor
+    directory of the same repo. A licence file that matches nothing is 'NOASSERTION', and hides those above it.
 
     Gives doc_id, repo, path, license, origin ('license_file', 'notice' or 'inherited'), similarity and
     license_path; the last four are null where nothing applies. A grant beats a bare reservation of

@@ -1,6 +1,7 @@
 """Licence matching against a dense cosine, and inheritance on a made-up source tree."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -14,6 +15,7 @@ from ferrocast.llm.license_templates import (
     full_texts,
     standard_templates,
 )
+from ferrocast.llm.license_windows import TemplateWindows
 from ferrocast.llm.licenses import scan_licenses
 from tests.llm.corpus import table, with_clashes
 
@@ -85,7 +87,7 @@ def test_the_similarity_is_the_best_dense_cosine(scanned):
 
 def test_a_full_length_licence_file_is_judged_as_a_whole_and_passed_down(spark):
     verbatim = full_texts()
-    assert {"GPL-2.0", "LGPL-2.1", "CC0-1.0"} <= verbatim.keys()
+    assert {"GPL-2.0", "LGPL-2.0", "LGPL-2.1", "CC0-1.0", "GFDL-1.3"} <= verbatim.keys()
     # These edits of the real texts are made up for the test.
     edited = [
         ("GPL-2.0", verbatim["GPL-2.0"].partition("END OF TERMS")[0]),
@@ -104,5 +106,42 @@ def test_a_full_length_licence_file_is_judged_as_a_whole_and_passed_down(spark):
     assert found == Counter((number, spdx, origin) for number, (spdx, _) in enumerate(texts) for origin in origins)
 
 
+def test_a_notice_is_found_inside_a_longer_sentence(spark):
+    # The notices, people and firms are made up for the test.
+    filler = "and so on " * 200
+    stated = [
+        ("This project is released under the MIT License.", "MIT"),
+        ("Copyright 2020 Acme Inc, all rights reserved.", ALL_RIGHTS_RESERVED),
+        ("Photo by Jane Doe, licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("This source code is licensed under the MIT license found in the LICENSE file in the root directory.", "MIT"),
+        ("Copyright Acme Inc, all rights reserved, but this file is released under the ISC License by us.", "ISC"),
+        (f"{filler}(CC BY-NC-SA 3.0) {filler}", "CC-BY-NC-SA-3.0"),
+        (f"{filler}under the GNU General Public License version 2 {filler}", "GPL-2.0"),
+        (f"{filler}{' '.join(STANDARD_TEXTS['BSD-3-Clause'].lower().split())} {filler}", "BSD-3-Clause"),
+        (commented("MPL-2.0") + "# An older tool that did this job came with the MIT License instead", "MPL-2.0"),
+    ]
+    silent = ["The driving license of the MIT student expired.", "The general public needs a license to fish here."]
+    rows = [(number, "a", str(number), text) for number, text in enumerate([*dict(stated), *silent])]
+    files = table(spark, [*rows, (-1, "a", "LICENSE", STANDARD_TEXTS["Apache-2.0"])], SCHEMA)
+    found = [(row.license, row.origin) for row in sorted(scan_licenses(files).collect())[1:]]
+    assert found == [(spdx, "notice") for _, spdx in stated] + [("Apache-2.0", "inherited")] * len(silent)
+
+
+@pytest.mark.parametrize("length", [1, 2, 5, 12])
+def test_a_sliding_window_gives_the_best_dense_cosine(length):
+    idf, vector = {"a": 1.5, "a b": 2.0}, {"a": 0.6, "a b": 0.8}
+
+    def cosine(words):
+        counts = Counter([*words, *map(" ".join, pairwise(words))])
+        weights = {term: (1 + math.log(count)) * idf.get(term, 3.0) for term, count in counts.items()}
+        return sum(weight * vector.get(term, 0) for term, weight in weights.items()) / math.hypot(*weights.values())
+
+    windows, rng = TemplateWindows(idf, 3.0, {0: length}, {0: vector}), random.Random(0)
+    for size in range(40):
+        words = rng.choices("abc", k=size)
+        best = max((cosine(words[at : at + length]) for at in range(size - length + 1)), default=0)
+        assert windows.best_cosine(words, 0) == pytest.approx(best)
+
+
 def test_no_files_give_no_rows(spark):
     assert scan_licenses(table(spark, [], SCHEMA), [("Own", "Our own licence")]).isEmpty()
