@@ -19,6 +19,15 @@ from ferrocast.llm.texts import unwrapped, wrapped
 # The parts of a type such as OBJECT<messages: ARRAY<OBJECT<role: STRING>>>.
 _TYPE_PARTS = r"(?:(?:`[^`]*+`)++|\w+): |\w+<|>|\w+(?:\([\d,]+\))?"
 
+# try_parse_json refuses longer strings; from_json can be told to take them.
+_LONGEST_STRING = 20_000_000
+_LONG_JSON = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parsed(record: Column) -> Column:
+    listed = F.from_json(F.concat(F.lit("["), record, F.lit("]")), "array<variant>", _LONG_JSON)
+    return F.coalesce(F.try_parse_json(record), F.when(F.octet_length(record) > _LONGEST_STRING, F.get(listed, 0)))
+
 
 def _text_at(value: Column, path: str) -> Column:
     """The text at a path; the texts below a list are joined."""
@@ -159,7 +168,7 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
         for name, layout in layouts.items()
     )
     converted = (
-        wrapped(records, value=F.try_parse_json("record"))
+        wrapped(records, value=_parsed(F.col("record")))
         .withColumn("paths", field_paths(F.col("value")))
         .withColumn("fingerprint", fingerprint)
         .withColumn("layout", _looked_up(_layout_by_fingerprint(layouts), F.col("fingerprint")))
@@ -168,10 +177,11 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     return unwrapped(converted, "paths", "fingerprint", "layout", "turns")
 
 
-def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def gather_turns(rows: DataFrame, turns_per_part: int = 256, bytes_per_part: int = 2**22) -> DataFrame:
     """Gather a table with a row per turn (conv_id, turn, role, text) into (conv_id, part, turns).
 
-    A part holds at most ``turns_per_part`` turns, so an endless conversation is spread over many rows
+    A part holds at most ``turns_per_part`` turns and ``bytes_per_part`` bytes of roles and texts; a larger
+    turn stays whole, in a part of its own. So an endless conversation is spread over many rows
     and tasks; parts sort in the order of their turns. Null turns come last, ties go by role and text,
     and repeated rows are repeated turns. A null role or text is empty, and rows without an id form
     one conversation.
@@ -182,10 +192,15 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
         F.floor(position / turns_per_part).alias("span"),
         F.struct(position.alias("position"), _turn(F.col("role"), F.col("text")).alias("turn")).alias("entry"),
     )
-    # Turn numbers may repeat, so a span of them can overflow into further parts.
-    place = F.row_number().over(Window.partitionBy("conv_id", "span").orderBy("entry")) - 1
+    # Turn numbers may repeat and texts may be long, so a span can overflow into further parts.
+    so_far = Window.partitionBy("conv_id", "span").orderBy("entry").rowsBetween(Window.unboundedPreceding, 0)
+    place = F.row_number().over(so_far) - 1
+    size = F.octet_length("entry.turn.role").cast("long") + F.octet_length("entry.turn.text")
+    # Counting both ends of a turn sets apart any that crosses a multiple of the bytes.
+    crossings = F.floor((F.col("end") - size) / bytes_per_part) + F.floor(F.col("end") / bytes_per_part)
     return (
-        entries.withColumn("overflow", F.floor(place / turns_per_part))
+        entries.withColumns({"place": place, "end": F.sum(size).over(so_far)})
+        .withColumn("overflow", F.floor(F.col("place") / turns_per_part) + crossings)
         .groupBy("conv_id", "span", "overflow")
         .agg(F.sort_array(F.collect_list("entry"))["turn"].alias("turns"))
         .select("conv_id", F.struct("span", "overflow").alias("part"), "turns")

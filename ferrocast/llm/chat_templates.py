@@ -24,6 +24,7 @@ _DIGESTS = pa.schema(
         "loss_chars": pa.int64(),
         "loss_sha256": pa.string(),
         "formatted_chars": pa.int64(),
+        "unparsed_parts": pa.int64(),
     }
 )
 
@@ -111,7 +112,7 @@ def format_chats(
 
 
 def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
-    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "unparsed_parts"), 0)
     turns, loss = hashlib.sha256(), hashlib.sha256()
     for part in parts:
         turns.update(part["turns"])
@@ -132,7 +133,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
 
     Gives per conversation n_turns, turns_sha256 (over role, line break, text, line break per turn),
     loss_chars, loss_sha256 and formatted_chars. A digest is sequential, so a conversation's parts are
-    streamed through it in order, but never held together. Parts without text are skipped.
+    streamed through it in order, but never held together. unparsed_parts counts the parts with a null
+    text, whose records could not be read; unless it is 0, the other columns cover only the rest.
     """
     read_back = formatted.select(
         "conv_id",
@@ -150,6 +152,7 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
         F.array_size("turns").alias("n_turns"),
         F.length("loss").alias("loss_chars"),
         "formatted_chars",
+        F.isnull("formatted_chars").cast("int").alias("unparsed_parts"),
     ).fillna(0, ["n_turns", "loss_chars", "formatted_chars"])
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(_digest_in_order, from_arrow_schema(_DIGESTS))

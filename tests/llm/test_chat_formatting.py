@@ -93,6 +93,29 @@ def test_a_long_conversation_is_split_into_parts_and_digested_in_order(spark):
         assert digests[conv_id][1:5] == (len(turns), spoken_digest, len(trained), trained_digest)
 
 
+def test_parts_are_cut_by_bytes_and_a_larger_turn_stays_whole(spark):
+    # Turns made up for the test.
+    texts = ["é" * size for size in (5, 5, 20, 30, 400, 0, 1, 48, 48, 3, 3, 3, 3, 3, 3)]
+    turns = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    rows = table(spark, turns[::-1], "conv_id long, turn long, role string, text string")
+    parts = [row.turns for row in sorted(gather_turns(rows, bytes_per_part=100).collect())]
+    assert [turn.text for part in parts for turn in part] == texts
+    sizes = [sum(len((turn.role + turn.text).encode()) for turn in part) for part in parts if len(part) > 1]
+    assert sizes and max(sizes) <= 100
+
+
+def test_a_very_long_turn_is_read_and_unreadable_parts_are_reported(spark):
+    # Records made up for the test; one is cut short on purpose.
+    answer = "a" * 21_000_000
+    short, long = (json.dumps({"prompt": "hi", "completion": text}) for text in ("yo", answer))
+    rows = [(1, 0, long), (2, 0, short), (2, 1, short[:-3]), (2, 2, "{}")]
+    records = table(spark, rows, "conv_id long, part long, record string").repartition(1)
+    whole, partial = sorted(conversation_digests(format_chats(records)).collect())
+    assert (whole.n_turns, whole.unparsed_parts) == (2, 0)
+    assert whole.loss_sha256 == hashlib.sha256(answer.encode()).hexdigest()
+    assert (partial.n_turns, partial.unparsed_parts) == (2, 2)
+
+
 def test_no_records_give_no_digests(spark):
     assert conversation_digests(format_chats(table(spark, [], "conv_id long, part long, record string"))).isEmpty()
 
