@@ -12,6 +12,20 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """The rows that an action on ``df`` wrote to its shuffles."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(number)) for number in range(node.children().size()))
+
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 def scan_details(df: DataFrame, detail: str) -> list[str]:
     """One detail, such as 'ReadSchema', of each file scan in the plan."""
     with redirect_stdout(io.StringIO()) as printed:
