@@ -12,11 +12,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferrocast.columns import SERIES_KEY
+from ferrocast.columns import MODEL_KEY, SERIES_KEY
 from ferrocast.jobs.build import TABLES, Build
 from ferrocast.jobs.merges import MergedTable
 from ferrocast.jobs.threads import side_by_side
-from ferrocast.operators.joins import keep_keys
+from ferrocast.operators.joins import keep_keys, keep_likely
 from ferrocast.plans import gold, silver
 from ferrocast.plans.changes import EDITS, RELEASES, ChangeFeed, countries_named, series_of
 from ferrocast.settings import DEFAULTS, Settings
@@ -68,21 +68,24 @@ def _refresh_indicators(build: Build, merged: MergedTable, version: int) -> None
     table = build.table("clean_indicators")
     released = silver.country_series(merged.changed_rows(table.tag(RELEASES.name)))
     series = stage(released.select(*SERIES_KEY))
-    rows = keep_keys(silver.country_series(merged.read()), series, SERIES_KEY, nulls_match=True)
+    sheet = merged.read(thin=lambda rows: keep_likely(rows, silver.cleaned_key(SERIES_KEY), series))
+    rows = keep_keys(silver.country_series(sheet), series, SERIES_KEY, nulls_match=True)
     values = silver.yearly_values(rows, build.settings).select(*silver.INDICATOR_COLUMNS)
     table.upsert(values, clearing=series, **{RELEASES.name: version})
     build.publish("clean_indicators")
 
 
 def _refresh_forecasts(build: Build, merged: MergedTable, version: int) -> None:
-    sheet, params, settings = merged.read(), build.read("clean_model_params"), build.settings
+    params, settings = build.read("clean_model_params"), build.settings
     released = gold.forecast_series(merged.changed_rows(_completed_version(build, RELEASES)), params, settings)
     countries = stage(countries_named(released))
     models = gold.usable_models(keep_keys(params, countries, ["country"]))
-    driving = gold.driving_series(series_of(sheet, countries, as_typed=False), models)
+    modeled = merged.read(thin=lambda rows: keep_likely(rows, silver.cleaned_key(MODEL_KEY), gold.model_keys(models)))
+    typed = merged.read(thin=lambda rows: keep_likely(rows, ["location"], countries))
+    driving = gold.driving_series(series_of(modeled, countries, as_typed=False), models)
     changed = {
         "clean_indicators": silver.clean_indicators(driving, settings),
-        "positional_sheet": series_of(sheet, countries, as_typed=True),
+        "positional_sheet": series_of(typed, countries, as_typed=True),
     }
     _propagate(build, countries, changed, {RELEASES.name: version})
 
