@@ -248,9 +248,8 @@ class Build:
 
     def _source(self, name: str, stored: Collection[str]) -> DataFrame:
         if name == "indicator_sheet":
-            # Gathering a country's series while they are wide puts it in few files of the long table, and lets
-            # adaptive execution size the tasks that sort it, splitting a dominant country.
-            return self.inputs.indicator_sheet.hint("rebalance", "location")
+            # Gathering a country's series while they are wide puts it in few files of the long table.
+            return silver.gathered_series(self.inputs.indicator_sheet, self.settings)
         if name not in TABLES:
             return getattr(self.inputs, name)
         if name in stored:

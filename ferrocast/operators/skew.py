@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from ferrocast.storage.scratch import stage
 
 # More parts than a cluster has tasks gain nothing, so the parts of a larger key grow instead.
 _MOST_PARTS = 100_000
+# What a small machine writes should still split well for a larger one that reads it.
+_FEWEST_TASKS = 8
 
 
 def lookup(
@@ -59,6 +62,25 @@ def salted_join(
     return joined.where("_met OR _parts IS NULL").drop("_parts", "_part", "_met")
 
 
+def gather(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """Bring each key's rows together, in tasks of about ``most`` rows or fewer.
+
+    Adaptive execution sizes tasks by their shuffled bytes, which is no guide for rows that multiply
+    afterwards. Keys that exceed a task's share are dealt over further tasks. They are fewer than the
+    tasks, and only their hashes and sizes are collected.
+    """
+    total, hashed = rows.count(), F.hash(key).cast("long")
+    tasks = max(ceil(total / most), rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_TASKS)
+    sizes = rows.groupBy(hashed).agg(parts_for(F.count("*"), total // tasks + 1).alias("_parts"))
+    task = F.pmod(hashed, F.lit(tasks))
+    if large := dict(sizes.where("_parts > 1").collect()):
+        parts = F.try_element_at(F.map_from_arrays(F.lit([*large]), F.lit([*large.values()])), hashed)
+        part = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), parts)
+        task = F.when(parts.isNull(), task).otherwise(tasks + F.pmod(hashed + part, F.lit(tasks)))
+        tasks *= 2
+    return rows.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task").drop("_task")
+
+
 def parts_for(rows: Column, fan_out: int) -> Column:
     """Into how many parts of about ``fan_out`` so many rows are cut."""
     return F.least(F.greatest(F.ceil(rows / fan_out), F.lit(1)), F.lit(_MOST_PARTS))

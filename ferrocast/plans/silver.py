@@ -23,7 +23,8 @@ from ferrocast.operators.cleaning import (
 )
 from ferrocast.operators.filters import drop_pattern_rows, drop_sentinel_rows, require_values, select_series
 from ferrocast.operators.measures import route_by_correlation
-from ferrocast.operators.reshape import label_columns, unpivot_years
+from ferrocast.operators.reshape import label_columns, unpivot_years, year_column
+from ferrocast.operators.skew import gather
 from ferrocast.settings import DEFAULTS, Settings
 from ferrocast.sources.schemas import INDICATOR_SHEET, MODEL_SHEET
 
@@ -46,6 +47,9 @@ PARAM_CELLS = {"best_correlation": "corr", "slope": "slope", "intercept": "inter
 INDICATOR_COLUMNS = ("country", "indicator", "sector", "nace_code", "source", "contact_email", "year", "value")
 PARAM_COLUMNS = ("country", "indicator_used", *PARAM_CELLS.values(), "primary_indicator", "swip_flag")
 
+# So many rows of the long table take about 130 MB while a task sorts them.
+_VALUES_PER_TASK = 500_000
+
 
 def _carried(sheet: DataFrame) -> list[str]:
     return [name for name in sheet.columns if name not in INDICATOR_SHEET]
@@ -77,6 +81,24 @@ def clean_indicators(sheet: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return yearly_values(country_series(sheet), settings).select(*_carried(sheet), *INDICATOR_COLUMNS)
 
 
+def gathered_series(sheet: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The wide rows by location, in tasks small enough to sort their yearly values in memory.
+
+    The horizon's cells travel as one text, which is far smaller than a field each. A null cell arrives
+    empty and a '|' as '#'; neither has a value before or after.
+    """
+    labels, years = label_columns(sheet), [name for name in map(year_column, settings.years) if name in sheet.columns]
+    cells = (F.expr(f"coalesce(replace({name}, '|', '#'), '')") for name in years)
+    packed = sheet.select(*labels, F.concat_ws("|", *cells).alias("_cells"))
+    return (
+        gather(packed, "location", _VALUES_PER_TASK // len(settings.years))
+        # Ordering the few wide rows leaves the many long ones nearly sorted.
+        .sortWithinPartitions("location")
+        .withColumn("_cells", F.split("_cells", r"\|"))
+        .select(*labels, *(F.expr(f"_cells[{position}] AS {name}") for position, name in enumerate(years)))
+    )
+
+
 def named_rows(sheet: DataFrame) -> DataFrame:
     """Rows of either sheet other than totals and rulers, with the location as ``country`` untouched.
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ferrocast.jobs.build import Build
 from ferrocast.jobs.single_tables import clean_indicators, global_steel_dashboard
@@ -18,7 +19,7 @@ from ferrocast.sources.inputs import Inputs
 from ferrocast.storage.scratch import stage
 from tests.compare import assert_same_rows, defined
 from tests.plans import executed_plan, scan_details
-from tests.tables import day, land, series, write_tables
+from tests.tables import arrow_table, day, land, series, write_tables
 
 # Thresholds under which Spark treats a few thousand rows as it would treat terabytes.
 AS_IF_LARGE = {
@@ -89,6 +90,23 @@ def test_the_long_table_is_gathered_by_country_and_a_dominant_one_is_split(spark
     assert 4 < files_of["Bigland"] < len(files)
 
 
+def test_a_larger_sheet_gives_more_sorts_rather_than_larger_ones(spark, tmp_path):
+    size = 24_000 * max(spark.sparkContext.defaultParallelism, 8)
+    blank = spark.createDataFrame(arrow_table("indicator_sheet", [{}])).drop("location", "sector")
+    labels = spark.range(size).selectExpr("if(id % 4 = 0, 'Bigland', string(id div 8)) location", "string(id) sector")
+    sheet = labels.crossJoin(F.broadcast(blank)).withColumn("y2024", F.lit("1"))
+    values = Build.at(spark, Inputs(spark, indicator_sheet=sheet), str(tmp_path)).plan("clean_indicators")
+    series_per_task = [row["count"] for row in values.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(series_per_task) == size
+    assert max(series_per_task) < 20_000
+
+
+def test_cells_keep_their_year_when_another_holds_a_bar_or_nothing(spark, tmp_path):
+    cells = {2003: "|", 2004: "1|2", 2005: None, 2006: "", 2007: "7", 2008: "8|", 2033: "33"}
+    data_dir = write_tables(tmp_path, indicator_sheet=[series("Aland", "Output", cells)])
+    assert [(row.year, row.value) for row in clean_indicators(spark, data_dir).collect()] == [(2007, 7), (2033, 33)]
+
+
 def test_the_long_table_shuffles_only_wide_rows_of_the_horizon(spark, small_dir):
     values = Build.at(spark, small_dir, None).plan("clean_indicators")
     assert re.findall("Generate|Exchange", executed_plan(values)) == ["Generate", "Generate", "Exchange"]
